@@ -1,0 +1,22 @@
+"""Running independent Spark fits at the same time."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_Item = TypeVar("_Item")
+_Result = TypeVar("_Result")
+
+_AT_ONCE = 4
+
+
+def in_parallel(
+    spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]
+) -> list[_Result]:
+    """Apply ``work`` to a few items at a time, so that one fit's pauses don't idle the cluster."""
+    with ThreadPoolExecutor(_AT_ONCE) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [run.result() for run in runs]

@@ -1,0 +1,13 @@
+"""Making the library's few Python helpers available inside tasks."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it.
+
+    Executors then need NumPy, pandas and PyArrow, but no installed copy of this library.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
