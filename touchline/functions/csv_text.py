@@ -12,7 +12,8 @@ from touchline.functions.columns import ColumnOrName, as_column
 # Cell contents that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "#N/A", "NaN", "NULL")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
+_FIRST_LINE = r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
@@ -23,20 +24,23 @@ def split_lines(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def first_line(text: ColumnOrName) -> Column:
+    """The first of ``split_lines``, found without splitting the rest; null if there is none."""
+    return F.nullif(F.regexp_extract(text, _FIRST_LINE, 1), F.lit(""))
+
+
 def split_fields(line: ColumnOrName) -> Column:
-    """The comma-separated fields of a line, with their quotes still on."""
+    """The comma-separated fields of a line, unquoted but never trimmed."""
     line = as_column(line)
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field's text: outer quotes removed and doubled inner quotes halved."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def cell_value(field: Column) -> Column:
+    """A field's text, or null if it stands for a missing value."""
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
-def cell_value(field: Column) -> Column:
-    """A field's text, never trimmed, or null if it stands for a missing value."""
-    text = unquote(field)
-    return F.when(~text.isin(*NULL_TOKENS), text)
+def _unquote(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -49,7 +49,7 @@ def season_from_filename(path: ColumnOrName) -> Column:
     """The season ``20aa/20bb`` named by the first four digits ``aabb`` of a file's stem, if any."""
     name = F.substring_index(path, "/", -1)
     dotted = F.when(name.contains("."), name).otherwise(F.concat(name, F.lit(".")))
-    digits = F.regexp_substr(dotted, F.lit(r"(?s)\d{4}(?=.*\.)"))
+    digits = F.get(F.regexp_extract_all(dotted, F.lit(r"(?s)\d{4}(?=.*\.)"), 0), 0)
     return F.concat(F.lit("20"), F.overlay(digits, F.lit("/20"), 3, 0))
 
 

@@ -10,25 +10,29 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, as_column
 
-# Spark's cast also takes Java literals such as 2d, 2f and 0x1p3, which are not numbers in a CSV.
-_JAVA_LITERAL_MARK = "[dDfFxX]"
+# Spark's cast alone would also take Java literals such as 2d and 0x1p3.
+_NUMBER = r"\A[-+.\deE\s]+\z"
+
+
+def is_finite(number: ColumnOrName) -> Column:
+    """Whether a number is neither NaN nor infinite."""
+    return F.abs(number) < math.inf
 
 
 def finite(number: ColumnOrName) -> Column:
     """The number itself, or null for NaN and the infinities."""
-    number = as_column(number)
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when(is_finite(number), as_column(number))
 
 
 def parse_number(text: ColumnOrName) -> Column:
-    """Read a finite number with a decimal point; anything else is null."""
+    """Read a number written with a decimal point or an exponent; anything else is null."""
     text = as_column(text)
-    return finite(F.when(~text.rlike(_JAVA_LITERAL_MARK), text).try_cast("double"))
+    return F.when(text.rlike(_NUMBER), text).try_cast("double")
 
 
-def parse_whole_number(text: ColumnOrName) -> Column:
-    """Read ``2`` or ``2.0`` as an integer; fractions and anything unreadable are null."""
-    number = parse_number(text)
+def whole(number: ColumnOrName) -> Column:
+    """The number as an integer, or null if it has a fraction or is too large."""
+    number = as_column(number)
     return F.when(number == F.rint(number), number).try_cast("int")
 
 

@@ -20,20 +20,20 @@ _STARTED = "started"
 
 
 def season_files_to_predictions(
-    spark: SparkSession, files_path: str, output_dir: str, strict: bool = False
+    spark: SparkSession, files_path: str, output_path: str, strict: bool = False
 ) -> DataFrame:
     """Build the history and fixtures, train and evaluate the odds model, and score the fixtures.
 
-    Each stage reads what earlier ones wrote to ``output_dir``. Run again on unchanged files, the
+    Each stage reads what earlier ones wrote to ``output_path``. Run again on unchanged files, the
     job resumes at the first unfinished stage; on changed files it starts over. Returns the
     predictions as written.
     """
     version = f"{Location(spark, files_path).require('season files').fingerprint()} {strict=}"
-    stages = _Stages(spark, f"{output_dir}/progress", version)
-    history, fixtures = f"{output_dir}/history.csv", f"{output_dir}/fixtures.csv"
-    model, predictions = f"{output_dir}/model", f"{output_dir}/predictions.csv"
-    trained = [model, f"{output_dir}/training_metrics.json"]
-    evaluated = [f"{output_dir}/evaluation_metrics.json", f"{output_dir}/test_predictions.csv"]
+    stages = _Stages(spark, f"{output_path}/progress", version)
+    history, fixtures = f"{output_path}/history.csv", f"{output_path}/fixtures.csv"
+    model, predictions = f"{output_path}/model", f"{output_path}/predictions.csv"
+    trained = [model, f"{output_path}/training_metrics.json"]
+    evaluated = [f"{output_path}/evaluation_metrics.json", f"{output_path}/test_predictions.csv"]
     unplayed = Selection(unplayed_only=True)
 
     stages.run("history", [history], lambda: history_from_files(spark, files_path, history, strict))

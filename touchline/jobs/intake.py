@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.cleaning import rejected_rows
 from touchline.operators.layout import present
 from touchline.schema import MATCH_KEY
-from touchline.sources.files import Location
-from touchline.sources.season_files import SeasonFiles
+from touchline.sources.season_files import SeasonFiles, check_files
 from touchline.sources.tables import read_table, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
@@ -26,11 +25,9 @@ def admit_season_files(
     stops there if it is ``strict``, or if no usable file is left.
     """
     files = SeasonFiles.open(spark, path)
-    refused = files.refused(required)
     report_path = f"{output_path.rstrip('/')}.refused"
-    first = refused.orderBy("file_name").take(_FILES_IN_MESSAGE)
-    if first or Location(spark, report_path).exists():
-        write_csv(refused, report_path)
+    write_csv(files.refused(required), report_path)
+    first = read_table(spark, report_path).orderBy("file_name").take(_FILES_IN_MESSAGE)
     if first:
         faults = "; ".join(f"{name} lacks {columns}" for name, columns in first)
         message = f"season files without required columns, all listed in {report_path}: {faults}"
@@ -40,6 +37,11 @@ def admit_season_files(
     return files
 
 
+def check_season_files(spark: SparkSession, files_path: str, output_path: str) -> None:
+    """Write a CSV report on whether each season file can be loaded, and what it lacks."""
+    write_csv(check_files(spark, files_path), output_path, order_by=["file_name"])
+
+
 def quarantine_rejected_rows(spark: SparkSession, rows_path: str, output_path: str) -> DataFrame:
     """Write the season rows that cleaning drops, with their reasons, and return them as stored."""
     rejected = rejected_rows(read_table(spark, rows_path, "season rows"))

@@ -16,7 +16,7 @@ from touchline.models.per_league import fit_per_league, league_splits, predict_b
 from touchline.operators.layout import require_columns
 from touchline.operators.skew import salted_join
 from touchline.operators.splits import split_chronological, split_last_season
-from touchline.schema import ALL_FEATURES, ODDS, ROW_ID
+from touchline.schema import ALL_FEATURES, ODDS, PROBABILITIES, ROW_ID
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import write_json, write_parquet
 
@@ -48,6 +48,7 @@ def train_model(
 
     model = load_model(spark, model_path)
     scored = model.predict(split.test.withColumnRenamed("ftr", "true_ftr"))
+    scored = materialize(scored.select("true_ftr", "pred_ftr", *PROBABILITIES))
     metrics = {
         "model": name,
         "split": split.name,
@@ -72,9 +73,10 @@ def train_per_league(
     history = read_labelled_history(spark, history_path, features)
     require_columns(history, [*ROW_ID, "league", "season"], "the history")
     leagues = materialize(league_splits(history))
-    rows = salted_join(history, leagues.where("is_fitted"), ["league"], ROW_ID)
+    learnable = leagues.where("is_fitted")
+    rows = salted_join(history, learnable, ["league"], ROW_ID)
     is_test = F.col("season").eqNullSafe(F.col("test_season"))
-    models = write_parquet(fit_per_league(rows.where(~is_test), features), models_path)
+    models = write_parquet(fit_per_league(rows.where(~is_test), learnable, features), models_path)
 
     test = rows.where(is_test).withColumnRenamed("ftr", "true_ftr")
     scored = predict_by_league(test, models, features)

@@ -1,10 +1,9 @@
 """Comparing fitted models, and the parts of one, on the same held-out matches.
 
-The matches carry their result as ``true_ftr``. Nothing is refitted, and every variant is scored in
-the same scan.
+The matches carry their result as ``true_ftr``. Nothing is refitted.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from touchline.models.outcome_model import OutcomeModel, with_predictions, with_
 from touchline.operators.bootstrap import metric_intervals
 
 
-def rank_models(test: DataFrame, models: Mapping[str, OutcomeModel]) -> DataFrame:
+def rank_models(test: DataFrame, models: Sequence[OutcomeModel]) -> DataFrame:
     """Each model's headline metrics, and its ``place`` by log loss."""
     metrics = (
         with_predictions(with_scores_of_each(test, models))

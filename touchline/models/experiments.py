@@ -1,7 +1,7 @@
 """Experiments that fit the outcome model several times over a labelled history.
 
-The history is read once per fit, so it should be a stored or materialized table. Preprocessing is
-learned once for all fits, and the fits run concurrently.
+All fits of an experiment share their passes over the history, which should be a stored or
+materialized table.
 """
 
 from collections import Counter
@@ -10,11 +10,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import season_start_year
+from touchline.functions.dates import season_name, season_start_year
 from touchline.functions.metrics import headline_metrics, log_loss
-from touchline.models.concurrency import in_parallel
-from touchline.models.logistic import TrainingSet, fit_logreg
-from touchline.models.outcome_model import OutcomeModel, with_predictions, with_scores_of_each
+from touchline.models.joint_fit import Candidate, fit_together
+from touchline.models.logistic import TrainingSet
+from touchline.models.outcome_model import (
+    OutcomeModel,
+    to_model_table,
+    with_predictions,
+    with_scores_of_each,
+    with_scores_of_own_model,
+)
 from touchline.models.preprocessing import statistics_from_counts, to_scalings
 from touchline.operators.feature_profile import value_counts
 from touchline.operators.splits import split_last_season
@@ -47,16 +53,28 @@ def walk_forward_backtest(
         .agg(F.sum("n").alias("n"))
     )
     statistics = statistics_from_counts(earlier_counts, ["fold"]).collect()
-
-    def run(fold: int) -> tuple:
-        season = f"{fold}/{fold + 1}"
-        scalings = to_scalings((row for row in statistics if row.fold == fold), features)
-        training = TrainingSet(rows.where(year < fold), folds[fold], scalings)
-        test = rows.where(year == fold).withColumnRenamed("ftr", "true_ftr")
-        scored = fit_logreg(training, season).predict(test)
-        return season, training.size, *scored.agg(F.count("*"), *headline_metrics()).first()
-
-    return small_table(spark, in_parallel(spark, run, folds), schema)
+    candidates = [
+        Candidate(
+            f"{fold}/{fold + 1}",
+            class_sizes,
+            to_scalings((row for row in statistics if row.fold == fold), features),
+            groups=range(fold),
+        )
+        for fold, class_sizes in folds.items()
+    ]
+    # One row per season, so the calendar bounds both of these tables.
+    models = to_model_table(spark, fit_together(rows, candidates, group="year"))
+    sizes = [(candidate.name, candidate.class_sizes.total()) for candidate in candidates]
+    train_sizes = small_table(spark, sizes, "test_season string, n_train bigint")
+
+    test = rows.withColumnRenamed("ftr", "true_ftr").withColumn("model_name", season_name(year))
+    scores = with_scores_of_own_model(test.join(F.broadcast(models), "model_name"), features)
+    results = (
+        with_predictions(scores)
+        .groupBy(F.col("model_name").alias("test_season"))
+        .agg(F.count("*").alias("n_test"), *headline_metrics())
+    )
+    return train_sizes.join(results, "test_season")
 
 
 def tune_regularization(
@@ -71,9 +89,11 @@ def tune_regularization(
     spark = history.sparkSession
     split = split_last_season(split_last_season(history).train)
     training = TrainingSet.of(split.train, features)
-    models = in_parallel(
-        spark, lambda power: fit_logreg(training, str(power), c=10.0**power), c_exponents
-    )
+    candidates = [
+        Candidate(str(power), training.class_sizes, training.scalings, c=10.0**power)
+        for power in c_exponents
+    ]
+    models = fit_together(training.rows, candidates)
     scores = _score_all(split.test, models).groupBy("model_name").agg(log_loss(), F.count("*"))
     results = sorted((loss, int(name), size) for name, loss, size in scores.collect())
     return small_table(
@@ -91,23 +111,22 @@ def compare_feature_sets(
     split = split_last_season(history)
     every_feature = list(dict.fromkeys(name for group in feature_sets.values() for name in group))
     training = TrainingSet.of(split.train, every_feature)
-
-    def fit(name: str) -> OutcomeModel:
-        return fit_logreg(training.restricted_to(feature_sets[name]), name)
-
-    models = dict(zip(feature_sets, in_parallel(spark, fit, feature_sets), strict=True))
-    losses = _score_all(split.rows, list(models.values())).groupBy("model_name", "is_test")
+    candidates = [
+        Candidate(name, training.class_sizes, [s for s in training.scalings if s.feature in used])
+        for name, used in feature_sets.items()
+    ]
+    models = fit_together(training.rows, candidates)
+    losses = _score_all(split.rows, models).groupBy("model_name", "is_test")
     loss = {(name, is_test): value for name, is_test, value in losses.agg(log_loss()).collect()}
     return small_table(
         spark,
-        [(name, len(m.features), loss[name, False], loss[name, True]) for name, m in models.items()],
+        [(c.name, len(c.scalings), loss[c.name, False], loss[c.name, True]) for c in candidates],
         "feature_set string, n_features int, train_log_loss double, test_log_loss double",
     )
 
 
 def _score_all(rows: DataFrame, models: Sequence[OutcomeModel]) -> DataFrame:
-    by_name = {model.model_name: model for model in models}
-    return with_predictions(with_scores_of_each(rows.withColumnRenamed("ftr", "true_ftr"), by_name))
+    return with_predictions(with_scores_of_each(rows.withColumnRenamed("ftr", "true_ftr"), models))
 
 
 def _earlier_class_sizes(rows: DataFrame, min_seasons: int) -> dict[int, Counter]:

@@ -21,15 +21,17 @@ _MISSING = -1
 def fit_forest(
     train: DataFrame,
     features: Sequence[str],
-    n_trees: int = 40,
-    max_depth: int = 7,
+    n_trees: int = 16,
+    max_depth: int = 6,
     min_leaf_rows: int = 40,
     seed: int = 42,
 ) -> PipelineModel:
     """Fit the forest. Large leaves keep its probabilities away from 0 and 1."""
     require_columns(train, [*features, "ftr"], "the training rows")
     require_rows(train, "there are no training rows: no labelled match precedes the test set")
-    filled = ", ".join(f"coalesce({name}, {_MISSING}) AS _filled_{name}" for name in features)
+    filled = ", ".join(
+        f"if(abs({name}) < double('inf'), {name}, {_MISSING}) AS _filled_{name}" for name in features
+    )
     forest = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",

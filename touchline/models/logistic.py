@@ -1,11 +1,11 @@
 """Fitting the multinomial outcome model with MLlib."""
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from statistics import fmean
+from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from touchline.models.outcome_model import OutcomeModel, Scaling, Term
 from touchline.models.preprocessing import fit_scalings, label_index
 from touchline.operators.layout import require_columns
+from touchline.sources.scratch import materialize
 
 MAX_ITERATIONS = 2000
 
 _TOLERANCE = 1e-7
+_LEAST_VARIANCE_SHARE = 1e-12
 
 # With this few features, matches repeat one another's values so often that merging them into
 # weighted rows pays for its shuffle many times over in the solver's passes.
@@ -45,10 +47,6 @@ class TrainingSet:
         """The number of rows."""
         return sum(self.class_sizes.values())
 
-    def restricted_to(self, features: Sequence[str]) -> "TrainingSet":
-        """The same rows with only some of the features."""
-        return replace(self, scalings=[s for s in self.scalings if s.feature in features])
-
 
 def fit_logreg(
     training: TrainingSet, name: str, c: float = 1.0, balanced: bool = False
@@ -59,45 +57,58 @@ def fit_logreg(
     every class carries the same total weight in the loss, so that draws get predicted too.
     """
     classes = sorted(training.class_sizes)
-    sizes = [training.class_sizes[code] for code in classes]
-    class_weights = [training.size / (len(sizes) * size) if balanced else 1.0 for size in sizes]
+    sizes = np.array([training.class_sizes[code] for code in classes])
+    class_weights = sizes.mean() / sizes if balanced else np.ones(len(classes))
+    intercepts = np.log(sizes * class_weights)
+    weights = np.zeros((len(training.scalings), len(classes)))
+
     if training.scalings and len(classes) > 1:
-        solver = LogisticRegression(
-            family="multinomial",
-            weightCol="weight",
-            # MLlib penalises against the mean loss, where c weighs the summed loss.
-            regParam=1 / (c * training.size),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        )
-        fitted = solver.fit(_instances(training, classes, class_weights))
-        intercepts = fitted.interceptVector.toArray().tolist()
-        weights = fitted.coefficientMatrix.toArray().T.tolist()
-    else:
-        intercepts = [math.log(size * w) for size, w in zip(sizes, class_weights, strict=True)]
-        weights = [[0.0] * len(classes) for _ in training.scalings]
+        rotated, axes = _decorrelated(_instances(training, classes, class_weights), len(weights))
+        if axes.size:
+            fitted = LogisticRegression(
+                family="multinomial",
+                weightCol="weight",
+                # MLlib penalises against the mean loss, where c weighs the summed loss.
+                regParam=1 / (c * training.size),
+                standardization=False,
+                maxIter=MAX_ITERATIONS,
+                tol=_TOLERANCE,
+            ).fit(rotated)
+            intercepts = fitted.interceptVector.toArray()
+            weights = axes @ fitted.coefficientMatrix.toArray().T
+
     terms = [
-        Term(**asdict(scaling), weights=_centred(row))
+        Term(**asdict(scaling), weights=(row - row.mean()).tolist())
         for scaling, row in zip(training.scalings, weights, strict=True)
     ]
-    return OutcomeModel(name, classes, _centred(intercepts), terms)
+    return OutcomeModel(name, classes, (intercepts - intercepts.mean()).tolist(), terms)
 
 
-def _instances(
-    training: TrainingSet, classes: Sequence[str], class_weights: list[float]
-) -> DataFrame:
+def _instances(training: TrainingSet, classes: list[str], class_weights: np.ndarray) -> DataFrame:
     features = [scaling.feature for scaling in training.scalings]
     if len(features) <= _MERGE_REPEATS_UP_TO:
-        rows = training.rows.groupBy("ftr", *features).count()
+        rows = materialize(training.rows.groupBy("ftr", *features).count())
     else:
         rows = training.rows.withColumn("count", F.lit(1))
     label = label_index(classes)
     vector = array_to_vector(F.array(*(scaling.standardized() for scaling in training.scalings)))
-    weight = F.col("count") * F.get(F.lit(class_weights), label)
-    return rows.select(label.alias("label"), vector.alias("features"), weight.alias("weight"))
+    weight = F.col("count") * F.get(F.lit(class_weights.tolist()), label)
+    return rows.select(label.alias("label"), vector.alias("scaled"), weight.alias("weight"))
 
 
-def _centred(values: list[float]) -> list[float]:
-    mean = fmean(values)
-    return [value - mean for value in values]
+def _decorrelated(instances: DataFrame, n_features: int) -> tuple[DataFrame, np.ndarray]:
+    """Add ``features``: the scaled values turned onto their principal axes, which are returned too.
+
+    A rotation leaves the penalty, and so the minimiser, unchanged. But odds and form are strongly
+    correlated, and rid of that correlation L-BFGS needs a third of the passes. Axes along which the
+    data does not vary would get no weight, and are left out.
+    """
+    pca = PCA(k=n_features, inputCol="scaled", outputCol="rotated").fit(instances)
+    varying = np.flatnonzero(pca.explainedVariance.toArray() > _LEAST_VARIANCE_SHARE)
+    rotated = pca.transform(instances)
+    if 0 < len(varying) < n_features:
+        slicer = VectorSlicer(inputCol="rotated", outputCol="features", indices=varying.tolist())
+        rotated = slicer.transform(rotated)
+    else:
+        rotated = rotated.withColumnRenamed("rotated", "features")
+    return rotated, pca.pc.toArray()[:, varying]

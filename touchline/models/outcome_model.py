@@ -6,13 +6,14 @@ the same on tables and on streams.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import add_up, finite
+from touchline.functions.numbers import add_up, is_finite
 from touchline.functions.probabilities import pred_confidence, pred_margin, predict_label
 from touchline.operators.layout import require_columns
 from touchline.schema import CLASSES, PROBABILITIES
@@ -39,9 +40,9 @@ _MAX_MODELS_IN_MEMORY = 100
 
 def standardize(value: Column, median, mean, deviation) -> Column:
     """Fill a null, NaN or infinite value with the median, then centre and scale it."""
-    filled = F.coalesce(finite(value), F.lit(median))
-    bounded = F.greatest(F.least(filled, F.lit(_LARGEST_VALUE)), F.lit(-_LARGEST_VALUE))
-    return (bounded - mean) / deviation
+    bounded = F.greatest(F.least(value, F.lit(_LARGEST_VALUE)), F.lit(-_LARGEST_VALUE))
+    scaled = F.when(is_finite(value), (bounded - mean) / deviation)
+    return F.coalesce(scaled, F.lit((median - mean) / deviation))
 
 
 @dataclass(frozen=True)
@@ -86,28 +87,25 @@ class OutcomeModel:
         """The columns that scoring needs."""
         return [term.feature for term in self.features]
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as one row of ``MODEL_SCHEMA``."""
-        return small_table(spark, [asdict(self).values()], MODEL_SCHEMA)
-
-    def scores(self) -> dict[str, Column]:
-        """The ``SCORES`` of a match. A class that the model never saw cannot win."""
-        values = [term.standardized() for term in self.features]
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add the ``SCORES``. A class that the model never saw cannot win."""
+        require_columns(rows, self.feature_names, f"the input of model {self.model_name}")
+        scaled = {f"_scaled_{term.feature}": term.standardized() for term in self.features}
+        terms = list(zip(self.features, map(F.col, scaled), strict=True))
 
         def score(code: str) -> Column:
             if code not in self.classes:
                 return F.lit(-math.inf)
             index = self.classes.index(code)
-            terms = zip(self.features, values, strict=True)
             weighted = (value * term.weights[index] for term, value in terms)
             return add_up([F.lit(self.intercepts[index]), *weighted])
 
-        return dict(zip(SCORES, map(score, CLASSES), strict=True))
+        scores = dict(zip(SCORES, map(score, CLASSES), strict=True))
+        return rows.withColumns(scaled).withColumns(scores).drop(*scaled)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the prediction columns to every row, however incomplete."""
-        require_columns(rows, self.feature_names, f"the input of model {self.model_name}")
-        return with_predictions(rows.withColumns(self.scores()))
+        return with_predictions(self.with_scores(rows))
 
 
 def with_predictions(rows: DataFrame) -> DataFrame:
@@ -128,17 +126,45 @@ def with_predictions(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_scores_of_each(rows: DataFrame, models: Mapping[str, OutcomeModel]) -> DataFrame:
-    """A copy of each row per model, with ``model_name`` and its ``SCORES``, from one scan."""
-    for name, model in models.items():
-        require_columns(rows, model.feature_names, f"the input of model {name}")
-    variants = (F.struct(F.lit(name), *model.scores().values()) for name, model in models.items())
-    return rows.select("*", F.inline(F.array(*variants)).alias("model_name", *SCORES))
+def with_scores_of_each(rows: DataFrame, models: Iterable[OutcomeModel]) -> DataFrame:
+    """A copy of each row per model, with ``model_name`` and its ``SCORES``.
+
+    Each model reads its own columns of ``rows``, which should therefore be a stored table.
+    """
+    copies = (
+        model.with_scores(rows).withColumn("model_name", F.lit(model.model_name)) for model in models
+    )
+    return reduce(lambda left, right: left.union(right), copies)
+
+
+def with_scores_of_own_model(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``SCORES`` to rows that are each joined to a model's row, and drop that row.
+
+    The models must know all three classes, and use no features but the given ones.
+    """
+    values = F.map_from_arrays(F.lit(list(features)), F.array(*features))
+
+    def add_term(scores: Column, term: Column) -> Column:
+        value = F.col("_values")[term["feature"]]
+        scaled = standardize(value, term["median"], term["mean"], term["deviation"])
+        return F.zip_with(scores, term["weights"], lambda score, weight: score + weight * scaled)
+
+    return (
+        rows.withColumn("_values", values)
+        .withColumn("_scores", F.aggregate("features", "intercepts", add_term))
+        .withColumns({name: F.col("_scores")[index] for index, name in enumerate(SCORES)})
+        .drop("_values", "_scores", "classes", "intercepts", "features")
+    )
+
+
+def to_model_table(spark: SparkSession, models: Iterable[OutcomeModel]) -> DataFrame:
+    """The models as rows of ``MODEL_SCHEMA``."""
+    return small_table(spark, [asdict(model).values() for model in models], MODEL_SCHEMA)
 
 
 def save_model(spark: SparkSession, model: OutcomeModel, path: str) -> None:
     """Write a model, replacing the one stored at the path."""
-    write_parquet(model.to_table(spark), path)
+    write_parquet(to_model_table(spark, [model]), path)
 
 
 def read_model_table(spark: SparkSession, path: str) -> DataFrame:
@@ -158,12 +184,12 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Outco
     return OutcomeModel.from_row(found[0])
 
 
-def load_models(spark: SparkSession, path: str) -> dict[str, OutcomeModel]:
-    """Load a shortlist of models by name, to be scored side by side."""
+def load_models(spark: SparkSession, path: str) -> list[OutcomeModel]:
+    """Load a shortlist of models, to be scored side by side."""
     found = read_model_table(spark, path).take(_MAX_MODELS_IN_MEMORY + 1)
     if not 0 < len(found) <= _MAX_MODELS_IN_MEMORY:
         raise ValueError(f"{path} must hold between 1 and {_MAX_MODELS_IN_MEMORY} models")
-    return {row.model_name: OutcomeModel.from_row(row) for row in found}
+    return [OutcomeModel.from_row(row) for row in found]
 
 
 def coefficients(model_table: DataFrame) -> DataFrame:

@@ -1,21 +1,31 @@
 """A separate model for every league, each holding out its own latest season."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict
+from itertools import batched
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import settings
-from touchline.models.concurrency import in_parallel
-from touchline.models.logistic import TrainingSet, fit_logreg
-from touchline.models.outcome_model import MODEL_SCHEMA, SCORES, standardize, with_predictions
+from touchline.models.joint_fit import Candidate, fit_together
+from touchline.models.outcome_model import (
+    MODEL_SCHEMA,
+    OutcomeModel,
+    to_model_table,
+    with_predictions,
+    with_scores_of_own_model,
+)
+from touchline.models.preprocessing import statistics_from_counts, to_scalings
 from touchline.models.small_fit import fit_small_logreg
+from touchline.operators.feature_profile import value_counts
 from touchline.operators.skew import salted_join
 from touchline.schema import CLASSES, ROW_ID
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import small_table
+from touchline.workers import ship_library
+
+_LARGE_LEAGUES_AT_ONCE = 1000
 
 
 def league_splits(labelled: DataFrame) -> DataFrame:
@@ -41,55 +51,48 @@ def league_splits(labelled: DataFrame) -> DataFrame:
     )
 
 
-def fit_per_league(train: DataFrame, features: Sequence[str], c: float = 1.0) -> DataFrame:
-    """A table of models named after their leagues, from rows that carry their league's ``n_train``.
+def fit_per_league(
+    train: DataFrame, leagues: DataFrame, features: Sequence[str], c: float = 1.0
+) -> DataFrame:
+    """A table of models named after their leagues, from training rows joined to ``leagues``.
 
-    Leagues within ``settings.max_task_rows`` are fitted side by side, one to a task. Each larger
-    league is fitted by MLlib over the whole cluster.
+    Leagues within ``settings.max_task_rows`` are fitted side by side, one to a task. The larger
+    ones stay spread over the cluster and are fitted together.
     """
-    spark = train.sparkSession
-    is_small = F.col("n_train") <= settings.max_task_rows(spark)
-    columns = ["league", "ftr", *features]
+    is_small = F.col("n_train") <= settings.max_task_rows(train.sparkSession)
 
     def fit_small(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([fit_small_logreg(rows, features, key[0], c)])
 
-    small = train.where(is_small).select(*columns).groupBy("league")
+    ship_library(train.sparkSession)
+    small = train.where(is_small).select("league", "ftr", *features).groupBy("league")
     models = small.applyInPandas(fit_small, MODEL_SCHEMA)
-
-    # At most one name per max_task_rows rows.
-    names = [row.league for row in train.where(~is_small).select("league").distinct().collect()]
-    if not names:
-        return models
-    # Stored in league order, so that each fit skips the files of the other leagues.
-    large = materialize(
-        train.where(~is_small).repartitionByRange("league", *ROW_ID).select(*columns)
-    )
-
-    def fit_large(league: str) -> dict:
-        training = TrainingSet.of(large.where(F.col("league") == league), features)
-        return asdict(fit_logreg(training, league, c))
-
-    records = [record.values() for record in in_parallel(spark, fit_large, names)]
-    return models.union(small_table(spark, records, MODEL_SCHEMA))
+    large = leagues.where(~is_small).select("league").repartition(1).toLocalIterator()
+    for batch in batched((row.league for row in large), _LARGE_LEAGUES_AT_ONCE):
+        fitted = _fit_large(train.where(F.col("league").isin(*batch)), features, c)
+        models = models.union(to_model_table(train.sparkSession, fitted))
+    return models
 
 
 def predict_by_league(
     rows: DataFrame, model_table: DataFrame, features: Sequence[str], ids: Sequence[str] = ROW_ID
 ) -> DataFrame:
     """Score each row with the model named after its league, dropping rows that have none."""
-    models = model_table.select(
-        F.col("model_name").alias("league"), F.struct("intercepts", "features").alias("_model")
-    )
-    values = F.map_from_arrays(F.lit(list(features)), F.array(*features))
-
-    def score(index: int) -> Column:
-        def add_term(total: Column, term: Column) -> Column:
-            scaling = term["median"], term["mean"], term["deviation"]
-            return total + term["weights"][index] * standardize(values[term["feature"]], *scaling)
-
-        return F.aggregate("_model.features", F.col("_model.intercepts")[index], add_term)
-
-    scores = {name: score(index) for index, name in enumerate(SCORES)}
+    models = model_table.withColumnRenamed("model_name", "league")
     joined = salted_join(rows, models, ["league"], ids)
-    return with_predictions(joined.withColumns(scores).drop("_model"))
+    return with_predictions(with_scores_of_own_model(joined, features))
+
+
+def _fit_large(train: DataFrame, features: Sequence[str], c: float) -> list[OutcomeModel]:
+    train = materialize(train.select("league", "ftr", *features))
+    class_sizes, statistics = defaultdict(dict), defaultdict(list)
+    for league, result, count in train.groupBy("league", "ftr").count().collect():
+        class_sizes[league][result] = count
+    counts = value_counts(train, features, ["league"])
+    for row in statistics_from_counts(counts, ["league"]).collect():
+        statistics[row.league].append(row)
+    candidates = [
+        Candidate(league, sizes, to_scalings(statistics[league], features), c, groups={league})
+        for league, sizes in class_sizes.items()
+    ]
+    return fit_together(train, candidates, group="league")

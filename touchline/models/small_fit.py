@@ -1,64 +1,31 @@
-"""The outcome model for a training set that fits one task, so that many can be fitted at once.
-
-It minimises the same objective as ``logistic.fit_logreg``, after the same preprocessing.
-"""
+"""The outcome model for a training set that fits one task, so that each task can fit its own."""
 
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 
-from touchline.workers import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-_MAX_STEPS = 100
-_TOLERANCE = 1e-13
+from touchline.models.newton import NewtonSearch, loss_sums
 
 
 def fit_small_logreg(train: pd.DataFrame, features: Sequence[str], name: str, c: float) -> dict:
-    """Fit ``ftr`` on the features and return the model as a record of ``MODEL_SCHEMA``."""
+    """Fill, scale and fit as ``logistic.fit_logreg`` does; return a record of ``MODEL_SCHEMA``."""
     values = train[list(features)].dropna(axis="columns", how="all")
     median = values.median()
     filled = values.fillna(median)
-    varies = filled.nunique() > 1
+    varies = filled.min() < filled.max()
     mean, deviation = filled.mean().where(varies, median), filled.std(ddof=0).where(varies, 1.0)
-    design = np.column_stack([np.ones(len(train)), ((filled - mean) / deviation).to_numpy(float)])
+    scaled = ((filled - mean) / deviation).to_numpy(float)
     outcomes = pd.get_dummies(train["ftr"])
-    intercepts, *weights = _newton(design, outcomes.to_numpy(float), c).tolist()
-    terms = [
-        {"feature": f, "median": median[f], "mean": mean[f], "deviation": deviation[f], "weights": w}
-        for f, w in zip(values.columns, weights, strict=True)
-    ]
-    classes = list(outcomes.columns)
-    return {"model_name": name, "classes": classes, "intercepts": intercepts, "features": terms}
-
-
-def _newton(design: np.ndarray, outcomes: np.ndarray, c: float) -> np.ndarray:
-    """The coefficients, a row per column of the design; the first row is not penalised."""
-    shape = (design.shape[1], outcomes.shape[1])
-    penalty = np.full(shape, 1 / c)
-    penalty[0] = 0
-
-    def evaluate(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = design @ coefficients
-        log_p = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
-        return (penalty * coefficients**2).sum() / 2 - (outcomes * log_p).sum(), np.exp(log_p)
 
-    coefficients = np.zeros(shape)
-    loss, p = evaluate(coefficients)
-    for _ in range(_MAX_STEPS):
-        gradient = design.T @ (p - outcomes) + penalty * coefficients
-        weighted = (design[:, :, None] * p[:, None, :]).reshape(len(design), -1)
-        same_class = np.tile(np.eye(shape[1]), (shape[0], shape[0]))
-        hessian = same_class * np.repeat(design.T @ weighted, shape[1], axis=0)
-        hessian += np.diag(penalty.ravel()) - weighted.T @ weighted
-        # Shifting all intercepts together changes nothing; this term holds their sum at 0.
-        hessian[: shape[1], : shape[1]] += 1
-        step = np.linalg.solve(hessian, gradient.ravel()).reshape(shape)
-        if (step * gradient).sum() <= _TOLERANCE * loss:
-            return coefficients - step
-        while (trial := evaluate(coefficients - step))[0] > loss:
-            step /= 2
-        coefficients, (loss, p) = coefficients - step, trial
-    return coefficients
+    search = NewtonSearch(len(median), outcomes.sum().tolist(), c)
+    while not search.is_done:
+        search.advance(loss_sums(scaled, outcomes.to_numpy(), search.coefficients))
+
+    intercepts, *weights = search.coefficients.tolist()
+    terms = pd.DataFrame({"median": median, "mean": mean, "deviation": deviation})
+    return {
+        "model_name": name,
+        "classes": list(outcomes.columns),
+        "intercepts": intercepts,
+        "features": terms.assign(feature=terms.index, weights=weights).to_dict("records"),
+    }

@@ -4,7 +4,7 @@ Dividing all class scores by the temperature never changes the predicted class.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ COLDEST, HOTTEST = 0.05, 20.0
 _RELATIVE_TOLERANCE = 1e-5
 
 
-def recalibrate(train: DataFrame, test: DataFrame, models: Mapping[str, OutcomeModel]) -> DataFrame:
+def recalibrate(train: DataFrame, test: DataFrame, models: Sequence[OutcomeModel]) -> DataFrame:
     """Per model, the temperature fitted on ``train``, and the test log loss before and after."""
     temperatures = constant(fit_temperatures(train, models), "map<string, double>")
     is_after = F.col("is_after")
@@ -49,33 +49,39 @@ def recalibrate(train: DataFrame, test: DataFrame, models: Mapping[str, OutcomeM
     )
 
 
-def fit_temperatures(train: DataFrame, models: Mapping[str, OutcomeModel]) -> dict[str, float]:
+def fit_temperatures(train: DataFrame, models: Sequence[OutcomeModel]) -> dict[str, float]:
     """The temperature between ``COLDEST`` and ``HOTTEST`` with the least unclipped log loss.
 
     The loss is convex in the inverse temperature. Each pass over the rows gives its slope and
     curvature for all models at once, and so one Newton step for each.
     """
-    top = F.greatest(*SCORES)
-    gaps = materialize(
-        with_scores_of_each(train, models).select(
+    scores, label = F.array(*SCORES), F.col("label")
+    rivals = {f"lead_{turn}": (label + turn) % len(SCORES) for turn in (1, 2)}
+    # All that the loss depends on: how far each wrong class scores above the true one.
+    leads = materialize(
+        with_scores_of_each(train.withColumn("label", label_index()), models).select(
             "model_name",
-            label_index().alias("label"),
-            *((F.col(score) - top).alias(score) for score in SCORES),
+            *((scores[rival] - scores[label]).alias(name) for name, rival in rivals.items()),
         )
     )
-    masses = {score: F.exp(F.col("sharpness") * F.col(score)) for score in SCORES}
-    total = add_up(masses.values())
-    mean = add_up(mass * F.col(score) for score, mass in masses.items()) / total
-    square = add_up(mass * F.col(score) * F.col(score) for score, mass in masses.items()) / total
-    derivatives = F.avg(mean - F.get(F.array(*SCORES), "label")), F.avg(square - mean * mean)
-
-    searches = {name: _Search() for name in models}
+    first, second = map(F.col, rivals)
+    top = F.greatest(first, second, F.lit(0.0))
+    masses = {
+        f"mass_{index}": F.exp(F.col("sharpness") * (lead - top))
+        for index, lead in enumerate([F.lit(0.0), first, second])
+    }
+    total = add_up(map(F.col, masses))
+    mean = (F.col("mass_1") * first + F.col("mass_2") * second) / total
+    square = (F.col("mass_1") * first * first + F.col("mass_2") * second * second) / total
+
+    searches = {model.model_name: _Search() for model in models}
     while trials := {name: s.sharpness for name, s in searches.items() if not s.is_done}:
         measured = (
-            gaps.where(F.col("model_name").isin(*trials))
+            leads.where(F.col("model_name").isin(*trials))
             .withColumn("sharpness", constant(trials, "map<string, double>")[F.col("model_name")])
+            .withColumns(masses)
             .groupBy("model_name")
-            .agg(*derivatives)
+            .agg(F.avg(mean).alias("slope"), F.avg(square - mean * mean).alias("curvature"))
             .collect()
         )
         if not measured:

@@ -21,9 +21,7 @@ from touchline.operators.skew import Salt, constant
 from touchline.schema import ROW_ID
 from touchline.sources.scratch import materialize, scratch_folder
 from touchline.sources.tables import small_table, write_parquet
-from touchline.workers import ship_with_tasks
-
-ship_with_tasks(__name__)
+from touchline.workers import ship_library
 
 
 @dataclass(frozen=True)
@@ -130,6 +128,7 @@ def _play_through(rated: DataFrame, rules: EloRules) -> DataFrame:
             elo[active] += k * np.bincount(index, np.concatenate([surprise, -surprise]))
         yield games.assign(home_elo=before[0], away_elo=before[1])
 
+    ship_library(rated.sparkSession)
     return rated.repartition(1).mapInPandas(play, rated.schema)
 
 

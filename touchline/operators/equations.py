@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from touchline import settings
 from touchline.operators.skew import Salt
 from touchline.sources.scratch import materialize
-from touchline.workers import ship_with_tasks
-
-ship_with_tasks(__name__)
+from touchline.workers import ship_library
 
 _MAX_ITERATIONS = 5000
 _UNKNOWN, _OTHER = ["season", "unknown"], ["season", "other"]
@@ -68,6 +66,7 @@ class Equations:
         """Add ``x``, such that no equation is off by more than its own ``tolerance``."""
         if not self._fits_tasks:
             return self._solve_across_cluster(unknowns)
+        ship_library(unknowns.sparkSession)
         schema = unknowns.withColumn("x", F.lit(0.0)).schema.toNullable()
         seasons = unknowns.groupBy("season").cogroup(self._links.groupBy("season"))
         return seasons.applyInPandas(_solve_season, schema)

@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.numbers import finite
 from touchline.operators.ordered import with_running_sums
 from touchline.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (
     values = F.posexplode(F.array(*features).cast("array<double>")).alias("index", "value")
     return (
         rows.select(*by, values)
-        .groupBy(*by, "index", "value")
+        .groupBy(*by, "index", finite("value").alias("value"))
         .agg(F.count("*").alias("n"))
         .select(*by, F.get(F.lit(list(features)), "index").alias("feature"), "value", "n")
     )

@@ -21,12 +21,13 @@ def build_history(
     """
     wanted = F.lit(True) if only is None else only
     form = with_form(to_team_rows(matches.withColumn("_wanted", wanted)), ids).where("_wanted")
-    return matches.where(wanted).join(pair_sides(form, ids, FORM), list(ids), "left")
+    # Both sides grow with the data, though Spark's estimate may suggest broadcasting one.
+    return matches.where(wanted).join(pair_sides(form, ids, FORM).hint("merge"), list(ids), "left")
 
 
-def history_summary(history: DataFrame) -> DataFrame:
-    """One row with the numbers of matches and of seasons."""
-    return history.agg(F.count("*").alias("n_rows"), F.count_distinct("season").alias("n_seasons"))
+def history_size() -> list[Column]:
+    """Aggregates for the numbers of matches and seasons, which can be observed during a write."""
+    return [F.count("*").alias("n_rows"), F.size(F.collect_set("season")).alias("n_seasons")]
 
 
 def assign_match_id(matches: DataFrame, ids: Sequence[str] = ROW_ID) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.numbers import finite, parse_number, whole
 from touchline.schema import HEADER_COLUMNS
 
 # Other names under which match tables arrive. The _x forms are left behind by pandas merges.
@@ -57,6 +58,14 @@ def ensure_columns(rows: DataFrame, names: Sequence[str], data_type: str = "doub
     )
 
 
+def parse_numbers(rows: DataFrame, integers: Sequence[str], doubles: Sequence[str]) -> DataFrame:
+    """Type those of the text columns that exist. Unreadable and non-finite values become null."""
+    integers, doubles = present(rows, integers), present(rows, doubles)
+    return rows.withColumns({name: parse_number(name) for name in integers + doubles}).withColumns(
+        {name: whole(name) for name in integers} | {name: finite(name) for name in doubles}
+    )
+
+
 def drop_label_columns(rows: DataFrame) -> DataFrame:
     """Remove results that were left in a fixture list, whatever the case of their names."""
     return rows.drop(*(name for name in rows.columns if name.lower() in LABEL_COLUMNS))

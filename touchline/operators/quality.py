@@ -38,7 +38,8 @@ def file_quality(raw: DataFrame) -> DataFrame:
 
 def duplicate_matches(matches: DataFrame) -> DataFrame:
     """The matches that occur more than once, flagging those whose copies disagree on the score."""
-    score = F.struct(*GOALS, "ftr")
+    # A number in place of the score keeps this a hash aggregation, with no sorting.
+    score = F.xxhash64(*(F.isnull(name) for name in GOALS), *GOALS, "ftr")
     return (
         matches.groupBy(*MATCH_KEY)
         .agg(

@@ -7,7 +7,7 @@ from touchline.models import comparison
 from touchline.operators import auc, diagnostics, evaluation
 from touchline.plans import inputs
 from touchline.plans.inputs import FULL_MODEL, ODDS_MODEL
-from touchline.schema import CLASSES, HISTORY_COLUMNS, PROBABILITIES
+from touchline.schema import ALL_FEATURES, CLASSES, HISTORY_COLUMNS, PROBABILITIES
 from touchline.sources.scratch import materialize, scratch_folder, store
 from touchline.sources.tables import small_table
 
@@ -88,7 +88,8 @@ def value_bet_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models, ranked by their log loss on the latest season."""
-    return comparison.rank_models(_holdout(spark, data_dir), inputs.saved_models(spark, data_dir))
+    test = materialize(_holdout(spark, data_dir).select("true_ftr", *ALL_FEATURES))
+    return comparison.rank_models(test, inputs.saved_models(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals on the metrics, and on the loss relative to the odds model's."""
-    models = inputs.saved_models(spark, data_dir)
+    models = {model.model_name: model for model in inputs.saved_models(spark, data_dir)}
     test = _holdout(spark, data_dir)
     return comparison.intervals_against(test, models[FULL_MODEL], models[ODDS_MODEL])
 

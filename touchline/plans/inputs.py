@@ -75,6 +75,6 @@ def saved_model(spark: SparkSession, data_dir: str, name: str) -> OutcomeModel:
     return load_model(spark, path(data_dir, "saved_models"), name)
 
 
-def saved_models(spark: SparkSession, data_dir: str) -> dict[str, OutcomeModel]:
-    """All saved models, by name."""
+def saved_models(spark: SparkSession, data_dir: str) -> list[OutcomeModel]:
+    """All saved models."""
     return load_models(spark, path(data_dir, "saved_models"))

@@ -7,6 +7,12 @@ DEFAULTS = {
     "spark.app.name": "touchline",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile larger methods, so Spark is faster without them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The streaming jobs never expire state, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

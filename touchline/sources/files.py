@@ -29,6 +29,10 @@ class Location:
         """Whether a folder is at the path."""
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def count(self, pattern: str) -> int:
         """How many paths under this folder match a glob pattern."""
         return len(self._glob(pattern))
@@ -53,9 +57,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create or replace a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create or replace a small file."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -6,26 +6,28 @@ scan with no shuffle, however many layouts there are.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import evaluated_once
-from touchline.functions.csv_text import cell_value, split_fields, split_lines, unquote
-from touchline.functions.numbers import parse_number, parse_whole_number
+from touchline.functions.csv_text import cell_value, first_line, split_fields, split_lines
+from touchline.operators.layout import parse_numbers
 from touchline.operators.skew import salted_join
 from touchline.schema import (
     FIXTURE_HEADERS,
     GOALS,
     HEADER_COLUMNS,
     LINE_ID,
+    MATCH_KEY,
     ODDS,
     ODDS_HEADERS,
     RESULT_HEADERS,
 )
 from touchline.sources.files import Location
 from touchline.sources.scratch import materialize
+from touchline.sources.tables import is_csv, read_table
 
 # A larger file is read in blocks, by several tasks.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -49,12 +51,11 @@ class SeasonFiles:
         """Open a folder, one CSV file or a ``.parquet`` archive. No CSV file there is an error."""
         location = Location(spark, path).require("season files")
         if is_archive(path):
-            files = cls.from_texts(spark.read.parquet(path))
-        else:
-            files = cls._from_folder(spark, location, max_whole_bytes)
-        if files.headers.where(_is_season_file()).isEmpty():
-            raise FileNotFoundError(f"no CSV file in {location}")
-        return files
+            if not spark.read.parquet(path).where(_is_season_file()).isEmpty():
+                return cls.from_texts(read_table(spark, path))
+        elif location.count("*.csv") if location.is_folder() else is_csv(path):
+            return cls._from_folder(spark, location, max_whole_bytes)
+        raise FileNotFoundError(f"no CSV file in {location}")
 
     @classmethod
     def from_texts(cls, texts: DataFrame) -> "SeasonFiles":
@@ -63,7 +64,7 @@ class SeasonFiles:
         files = _with_layout(split, F.get("lines", 0))
         lines = files.select("file_name", "layout", F.posexplode("lines").alias("line_no", "line"))
         return cls(
-            headers=files.select("file_name", "layout"),
+            headers=_with_layout(texts, first_line("csv_text")).select("file_name", "layout"),
             lines=lines.where(F.col("line_no") > 0).withColumn("block", F.lit(0)),
         )
 
@@ -139,14 +140,26 @@ class SeasonFiles:
         split = self.lines.where(_is_season_file() & _has(required)).select(
             *LINE_ID, "layout", evaluated_once(split_fields("line")).alias("fields")
         )
-        cells = (
-            cell_value(F.get("fields", F.col(f"layout.{header}") - 1)).alias(name)
+        fields = (
+            F.get("fields", F.col(f"layout.{header}") - 1).alias(name)
             for header, name in HEADER_COLUMNS.items()
         )
-        return split.select(*LINE_ID, *cells).withColumns(
-            {name: parse_whole_number(name) for name in GOALS}
-            | {name: parse_number(name) for name in ODDS}
+        cells = split.select(*LINE_ID, *fields).withColumns(
+            {name: cell_value(F.col(name)) for name in (*MATCH_KEY, "ftr")}
         )
+        return parse_numbers(cells, GOALS, ODDS)
+
+
+def check_files(spark: SparkSession, path: str) -> DataFrame:
+    """``SeasonFiles.check`` for everything at a path, including files of no bytes."""
+    files = SeasonFiles.open(spark, path)
+    if is_archive(path):
+        return files.check()
+    # Spark lists such files but never scans them.
+    uris = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    file_name = name_within(Location(spark, path), F.col("uri"))
+    listed = small_table(spark, zip(uris), "uri string").select(file_name)
+    return replace(files, headers=listed.join(files.headers, "file_name", "left")).check()
 
 
 def is_archive(path: str) -> bool:
@@ -163,7 +176,7 @@ def name_within(location: Location, file_uri: Column) -> Column:
 
 
 def _with_layout(files: DataFrame, header_line: Column) -> DataFrame:
-    names = evaluated_once(F.transform(split_fields(header_line), unquote))
+    names = evaluated_once(split_fields(header_line))
     positions = (F.array_position("names", name).cast("int").alias(name) for name in HEADER_COLUMNS)
     layout = evaluated_once(F.when(F.col("names").isNotNull(), F.struct(*positions)))
     return files.withColumn("names", names).withColumn("layout", layout).drop("names")

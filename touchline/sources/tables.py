@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.functions.numbers import parse_number, parse_whole_number
-from touchline.operators.layout import normalize_names
+from touchline.operators.layout import normalize_names, parse_numbers, present
 from touchline.schema import ALL_FEATURES, GOALS, PROBABILITIES
 from touchline.sources.files import Location
 
@@ -23,16 +22,18 @@ _CSV_DIALECT = {
 }
 
 # With a null marker that no text equals, an empty field reads as null and "" as empty text.
-_UNUSED_NULL_MARKER = "￿"
+_UNUSED_NULL_MARKER = "\uffff"
+
+_MIN_BYTES_PER_TASK = 256 * 1024
 
 _IDS = ("row_id", "fixture_id", "request_id", "update_id")
-_PARSERS = {
-    **dict.fromkeys(_IDS, lambda name: F.col(name).try_cast("bigint")),
-    **dict.fromkeys((*GOALS, "round_no"), parse_whole_number),
-    **dict.fromkeys((*ALL_FEATURES, *PROBABILITIES), parse_number),
-    **dict.fromkeys(("pred_confidence", "pred_margin"), parse_number),
-    **dict.fromkeys(("unplayed_only", "withdrawn"), lambda name: F.col(name).try_cast("boolean")),
-    "published_at": F.try_to_timestamp,
+_INTEGERS = (*GOALS, "round_no")
+_DOUBLES = (*ALL_FEATURES, *PROBABILITIES, "pred_confidence", "pred_margin")
+_OTHER_TYPES = {
+    **dict.fromkeys(_IDS, "bigint"),
+    "unplayed_only": "boolean",
+    "withdrawn": "boolean",
+    "published_at": "timestamp",
 }
 
 
@@ -44,20 +45,18 @@ def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame
     """
     location = Location(spark, path).require(what)
     if not (is_csv(path) or location.count("*.csv")):
-        return normalize_names(spark.read.parquet(path))
-    text = normalize_names(
-        spark.read.csv(
-            path,
-            enforceSchema=False,
-            nullValue=_UNUSED_NULL_MARKER,
-            # Parts are small enough to be read whole; a single file must stay splittable.
-            multiLine=location.is_folder(),
-            **_CSV_DIALECT,
-        )
-    )
-    return text.withColumns(
-        {name: parse(name) for name, parse in _PARSERS.items() if name in text.columns}
+        return _use_idle_cores(normalize_names(spark.read.parquet(path)), location)
+    text = spark.read.csv(
+        path,
+        enforceSchema=False,
+        nullValue=_UNUSED_NULL_MARKER,
+        # Parts are small enough to be read whole; a single file must stay splittable.
+        multiLine=location.is_folder(),
+        **_CSV_DIALECT,
     )
+    text = _use_idle_cores(normalize_names(text), location)
+    others = {name: F.col(name).try_cast(_OTHER_TYPES[name]) for name in present(text, _OTHER_TYPES)}
+    return parse_numbers(text.withColumns(others), _INTEGERS, _DOUBLES)
 
 
 def is_csv(path: str) -> bool:
@@ -92,6 +91,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def _use_idle_cores(rows: DataFrame, location: Location) -> DataFrame:
+    """Deal out a table that comes in too few splits to keep the cores busy with parsing it.
+
+    Only a small table can be short of splits, so a large one is never shuffled for this.
+    """
+    splits = max(rows.rdd.getNumPartitions(), 2)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if cores < 2 * splits:
+        return rows
+    tasks = min(cores, location.size() // _MIN_BYTES_PER_TASK)
+    return rows if tasks < 2 * splits else rows.repartition(tasks, *present(rows, _IDS))
+
+
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output, and refuses a path that holds anything else."""
     target = Location(rows.sparkSession, path)

@@ -1,13 +1,36 @@
-"""Making the library's few Python helpers available inside tasks."""
+"""Making the library's few Python helpers importable inside tasks."""
 
-import sys
+import io
+import zipfile
+from importlib import resources
+from importlib.resources.abc import Traversable
 
-from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
+from touchline.sources.files import Location
+from touchline.sources.scratch import scratch_folder
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it.
+_shipped_to: set[str] = set()
 
-    Executors then need NumPy, pandas and PyArrow, but no installed copy of this library.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library to the executors, once, so that it need not be installed there."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped_to:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        _add_sources(archive, resources.files(__package__), __package__)
+    folder = scratch_folder(spark)
+    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
+    Location(spark, path).write_bytes(content.getvalue())
+    context.addPyFile(path)
+    _shipped_to.add(context.applicationId)
+
+
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
