@@ -17,12 +17,13 @@ import pyarrow.parquet as pq
 from touchline.schema import HEADER_COLUMNS
 
 TEAMS = ["Ash", "Birch", "Cedar", "Dune", "Elm", "Fir", "Gorse", "Hazel", "Ivy", "Juniper"]
-ODD_TEAMS = ["ash", "Ash ", "Cédar", "Cédar", 'Elm "B"', "Fir, Old", "Ωmega", "\U0001d400", "Ａ"]
+ODD_TEAMS = ["ash", "Ash ", "Cédar", "Ce\u0301dar", 'Elm "B"', "Fir, Old"]
+ODD_TEAMS += ["Ωmega", "\U0001d400", "Ａ"]
 ODD_DATES = [
     *("31/02/2024", "13/13/13", "TBD", " ", "", "2024-8-3", "1/1/202", "03/08/2024x", "00/00/00"),
     *("01/01/70", "31/12/68", " 3/8/2024 ", "29/02/2024", "30/06/2024", "1/7/24", "05/10/1582"),
 ]
-ODD_CODES = ["h", " H", "X", "", " ", "\t", " "]
+ODD_CODES = ["h", " H", "X", "", " ", "\t", "\u00a0"]
 ODD_ODDS = [0.0, 1.0, -2.0, 45.0, math.nan, math.inf]
 LAYOUTS = [
     list(HEADER_COLUMNS),
@@ -94,20 +95,21 @@ def _season_rows(dice: random.Random) -> list[dict]:
 
 def _season_files(dice: random.Random, rows: list[dict]) -> list[dict]:
     texts = {
-        "empty.csv": "﻿\r\n\n",
+        "empty.csv": "\ufeff\r\n\n",
         "header_only.csv": "Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR",
         "semicolons.csv": "Date;HomeTeam;AwayTeam;FTHG;FTAG;FTR\n01/08/24;Ash;Elm;1;0;H\n",
         "fixtures_2526.csv": "Date,HomeTeam,AwayTeam\n" + "01/05/26,Ash,Elm\n" * 140,
         "notes.txt": "Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR\n01/08/24,Ash,Elm,1,0,H\n",
         "ragged_2425.csv": (
-            '﻿\n"Date",HomeTeam,AwayTeam,FTHG,FTAG,FTR,AvgH,FTR\r\n\r\n'
+            '\ufeff\n"Date",HomeTeam,AwayTeam,FTHG,FTAG,FTR,AvgH,FTR\r\n\r\n'
             '2/8/24,Ash,"Elm ""B""",2.0,1.5,H,"2,35",A,surplus\r\n'
             '3/8/24, Ash ,N/A,NA,-,"D",1e1\n4/8/24,Ash,Elm\n,,,\n5/8/24,Ash,Elm,1,1,#N/A,inf'
         ),
     }
     for name in sorted({row["file_name"] for row in rows}):
         header, text = dice.choice(LAYOUTS), io.StringIO()
-        lines = [[r.get(HEADER_COLUMNS.get(h)) for h in header] for r in rows if r["file_name"] == name]
+        columns = [HEADER_COLUMNS.get(title) for title in header]
+        lines = [list(map(row.get, columns)) for row in rows if row["file_name"] == name]
         csv.writer(text, lineterminator=dice.choice(["\n", "\r\n"])).writerows([header, *lines])
         texts[name] = text.getvalue()
     return [

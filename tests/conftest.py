@@ -58,5 +58,6 @@ def configured(spark: SparkSession, values: dict[str, int]) -> Iterator[None]:
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Treat groups of a few dozen rows as crowded, and never broadcast unasked."""
-    with configured(spark, {settings.MIN_SLICE_ROWS: 1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    values = {settings.MIN_SLICE_ROWS: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, values):
         yield

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.conftest import configured
 from touchline import settings
 from touchline.operators import ordered
 from touchline.operators.skew import ROWS_SEEN_PER_SLICE, glimpse, salted_join
@@ -62,7 +63,9 @@ def test_totals_of_earlier_days(rows):
     by_day = Window.partitionBy("key").orderBy(F.unix_date("day"))
     earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
     plain = {"total": F.sum("value").over(earlier), "last": F.max("day").over(earlier)}
-    totals = ordered.with_earlier_days(rows, ["key"], "day", ["id"], {"total": "value"}, {"last": "day"})
+    totals = ordered.with_earlier_days(
+        rows, ["key"], "day", ["id"], sums={"total": "value"}, maxima={"last": "day"}
+    )
     assert_same_rows(totals, rows.withColumns(plain))
 
 
@@ -73,12 +76,9 @@ def test_salted_joins(rows, how):
 
 
 def test_a_salted_key_reaches_several_partitions(spark, rows):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         joined = salted_join(rows, rows.select("key").distinct(), ["key"], ["id"])
         sizes = joined.groupBy(F.spark_partition_id().alias("task")).count().collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(size for _, size in sizes) < N_ROWS / 4
 
 

@@ -75,7 +75,8 @@ def test_input_without_a_date_or_team_column_is_refused(spark, season, tmp_path)
     folder = write_files(tmp_path / "raw", {"N1.csv": "Day,HomeTeam\n"})
     with pytest.raises(ValueError, match="N1.csv lacks Date,AwayTeam"):
         fixtures_from_files(spark, folder, output, first_round)
+    rows_path = store(season.drop("match_date", "away_team"))
     with pytest.raises(ValueError, match="match_date, away_team"):
-        fixtures_from_rows(spark, store(season.drop("match_date", "away_team")), output, first_round)
+        fixtures_from_rows(spark, rows_path, output, first_round)
     with pytest.raises(FileNotFoundError):
         fixtures_from_rows(spark, str(tmp_path / "nowhere"), output, first_round)

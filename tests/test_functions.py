@@ -32,8 +32,9 @@ def test_dates_are_read_day_first_or_iso(check):
 
 def test_anything_but_a_real_day_is_null(check):
     impossible = ["31/02/2024", "29/02/23", "08/13/2024", "0/1/2024", "1/1/0000", "0000-01-01"]
-    misshapen = ["", "x", "2024", "2024-8-3", "1/1/202", "3/8/24\n", "\t3/8/24", "2024-08-03T1", "٣/٨/٢٤"]
-    check(dates.parse_date, dict.fromkeys([*impossible, *misshapen, None]))
+    misshapen = ["", "x", "2024", "2024-8-3", "1/1/202", "٣/٨/٢٤"]
+    padded = ["3/8/24\n", "\t3/8/24", "2024-08-03T1"]
+    check(dates.parse_date, dict.fromkeys([*impossible, *misshapen, *padded, None]))
 
 
 def test_iso_dates_must_be_exact(check):
@@ -62,13 +63,14 @@ def test_numbers(check):
 
 def test_points_need_an_exact_code(check):
     unknown = dict.fromkeys(["h", " H", "X", None])
-    check(lambda code: results.points_for_side(code, F.lit(True)), {"H": 3, "D": 1, "A": 0} | unknown)
+    at_home = {"H": 3, "D": 1, "A": 0} | unknown
+    check(lambda code: results.points_for_side(code, F.lit(True)), at_home)
     check(lambda code: results.points_for_side(code, F.lit(False)), {"H": 0, "D": 1, "A": 3})
 
 
 def test_white_space_is_no_result(check):
-    blank = dict.fromkeys([None, "", " ", "\t", " ", " \n"], True)
-    check(results.is_unplayed, blank | {"H": False, " X": False, "​": False})
+    blank = dict.fromkeys([None, "", " ", "\t", "\u00a0", "\u2003\n"], True)
+    check(results.is_unplayed, blank | {"H": False, " X": False, "\u200b": False})
 
 
 def test_fields_are_unquoted_but_not_trimmed(check):
@@ -84,11 +86,13 @@ def test_fields_are_unquoted_but_not_trimmed(check):
 
 
 def test_first_line_agrees_with_splitting(check):
-    lines = {"﻿\r\n\na\rb\r\nc": ["a\rb", "c"], "﻿": [], " \n": [" "], "a\r": ["a\r"], "": []}
+    lines = {"\ufeff\r\n\na\rb\r\nc": ["a\rb", "c"], "\ufeff": []}
+    lines |= {" \n": [" "], "a\r": ["a\r"], "": []}
     check(csv_text.split_lines, lines)
     check(csv_text.first_line, {text: next(iter(found), None) for text, found in lines.items()})
 
 
 def test_folding_ignores_case_accents_and_spacing(check):
-    variants = dict.fromkeys(["São  Tomé ", "são tomé", "SAO\tTOME"], "SAO TOME")
+    spellings = ["São  Tomé ", "sa\u0303o\u00a0tome\u0301", "SAO\tTOME"]
+    variants = dict.fromkeys(spellings, "SAO TOME")
     check(names.fold_name, variants | {"Ωμέγας": "ΩΜΕΓΑΣ", "Straße": "STRASSE", None: None})

@@ -75,8 +75,8 @@ def test_evaluation_needs_test_rows(spark, path, model_path):
 
 
 def test_prediction_drops_labels_and_needs_no_ids(spark, tmp_path, path, model_path):
-    texts = {"bare.csv": "FTR,true_FTR,result,label,AvgH,AvgD,AvgA\nA,A,A,A,1.5,4,6\n", "no.csv": "AvgD\n"}
-    write_files(tmp_path, texts)
+    labelled = "FTR,true_FTR,result,label,AvgH,AvgD,AvgA\nA,A,A,A,1.5,4,6\n"
+    write_files(tmp_path, {"bare.csv": labelled, "no.csv": "AvgD\n"})
     predictions = predict_fixtures(spark, model_path, path("bare.csv"), path("out.csv"))
     assert csv_lines(path("out.csv"))[0] == ",".join(PREDICTION_COLUMNS)
     assert tuples(predictions, "pred_ftr") == [("H",)]
@@ -87,9 +87,12 @@ def test_prediction_drops_labels_and_needs_no_ids(spark, tmp_path, path, model_p
 def test_a_form_model_scores_a_plain_fixture_list(spark, tmp_path, path):
     term = Term("home_points_last5", 0.0, 1.0, 1.0, [-1.0, 0.0, 1.0])
     save_model(spark, OutcomeModel("form", list("ADH"), [0.0] * 3, [term]), path("model"))
-    write_files(tmp_path, {"f.csv": "date,home_team,away_team\n2024-08-01,Ash,Elm\n2/8/24,Ash,Elm\n"})
+    fixtures = "date,home_team,away_team\n2024-08-01,Ash,Elm\n2/8/24,Ash,Elm\n"
+    write_files(tmp_path, {"f.csv": fixtures})
     rows_path = store(season_rows(spark, [match("1/8/24", "Ash", "Fir", 1, 0, "H")]))
-    predictions = predict_fixtures(spark, path("model"), path("f.csv"), path("out"), None, rows_path)
+    predictions = predict_fixtures(
+        spark, path("model"), path("f.csv"), path("out.csv"), rows_path=rows_path
+    )
     assert tuples(predictions, "match_date", "pred_ftr") == [("2/8/24", "H"), ("2024-08-01", "A")]
 
 
@@ -124,9 +127,10 @@ def test_the_whole_run_resumes_after_a_stop_and_restarts_on_new_files(spark, tmp
 class TestCommandLine:
     def test_fixtures_then_predictions(self, spark, tmp_path, path, model_path, caplog):
         folder = write_files(tmp_path / "raw", {"N1_2425.csv": season_file(2024)})
-        cli.main(["fixtures", "--files", folder, "--round", "3", "--output", path("f.csv")])
-        cli.main(["predict", "--model", model_path, "--fixtures", path("f.csv"), "--output", path("p")])
-        assert len(csv_lines(path("p"))) == 1 + 7
+        fixtures, output = path("fixtures.csv"), path("predictions.csv")
+        cli.main(["fixtures", "--files", folder, "--round", "3", "--output", fixtures])
+        cli.main(["predict", "--model", model_path, "--fixtures", fixtures, "--output", output])
+        assert len(csv_lines(output)) == 1 + 7
         assert "Wrote 7 predictions" in caplog.text
         assert "pred_proba_h  pred_proba_d  pred_proba_a" in caplog.text
 

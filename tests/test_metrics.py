@@ -6,7 +6,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.tables import tuples
-from touchline.functions.metrics import headline_metrics, log_loss
+from touchline.functions.metrics import headline_metrics, log_loss, match_loss
 from touchline.functions.probabilities import pred_confidence, pred_margin, predict_label
 from touchline.operators import diagnostics
 from touchline.operators.auc import approx_class_auc, class_auc, macro_auc
@@ -25,7 +25,8 @@ PREDICTIONS = [
 
 
 def scored(spark, predictions=PREDICTIONS):
-    schema = "row_id bigint, true_ftr string, pred_proba_a double, pred_proba_d double, pred_proba_h double"
+    schema = """row_id bigint, true_ftr string,
+                pred_proba_a double, pred_proba_d double, pred_proba_h double"""
     numbered = [(row_id, *row) for row_id, row in enumerate(predictions)]
     return small_table(spark, numbered, schema).withColumn("pred_ftr", predict_label())
 
@@ -43,7 +44,8 @@ def test_headline_metrics(spark):
 
 
 def test_confusion_matrix_keeps_empty_cells(spark):
-    assert [row[2] for row in tuples(confusion_matrix(scored(spark)))] == [1, 0, 1, 1, 0, 1, 0, 0, 2]
+    cells = tuples(confusion_matrix(scored(spark)))
+    assert [count for *_, count in cells] == [1, 0, 1, 1, 0, 1, 0, 0, 2]
 
 
 def test_report_tells_macro_from_weighted_means(spark):
@@ -65,7 +67,8 @@ def test_a_class_that_never_occurs(spark):
 
 
 def test_a_certain_mistake_has_a_finite_loss(spark):
-    assert scored(spark, [("A", 0.0, 0.0, 1.0)]).agg(log_loss()).first()[0] == approx(52 * np.log(2))
+    mistake = scored(spark, [("A", 0.0, 0.0, 1.0)])
+    assert mistake.agg(log_loss()).first()[0] == approx(52 * np.log(2))
 
 
 def test_an_unknown_result_is_an_error(spark):
@@ -89,7 +92,7 @@ def test_estimated_auc_holds_its_error_bound_when_scores_crowd_one_bin(spark):
     random = np.random.default_rng(3)
     results = random.choice(list("ADH"), 300)
     probabilities = 1 / 3 + 1e-7 * (brute_force.one_hot(results) + random.normal(size=(300, 3)))
-    rows = [(str(result), *row) for result, row in zip(results, probabilities.tolist(), strict=True)]
+    rows = list(zip(results.tolist(), *probabilities.T.tolist(), strict=True))
     for (code, *_, roc_auc, precision), scores in zip(
         tuples(approx_class_auc(scored(spark, rows))), probabilities.T, strict=True
     ):
@@ -97,6 +100,7 @@ def test_estimated_auc_holds_its_error_bound_when_scores_crowd_one_bin(spark):
 
 
 def test_intervals_do_not_depend_on_the_layout_of_the_rows(spark):
-    rows = scored(spark, PREDICTIONS * 900)
-    first, second = (metric_intervals(rows.repartition(n), "pred_proba_a") for n in (1, 5))
+    rows = scored(spark, PREDICTIONS * 900).withColumn("loss", match_loss())
+    rows = rows.withColumn("baseline_loss", rows.loss + 0.1)
+    first, second = (metric_intervals(rows.repartition(n)) for n in (1, 5))
     assert tuples(first) == tuples(second)

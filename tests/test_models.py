@@ -120,4 +120,5 @@ def test_temperatures_stay_within_their_bounds(spark):
         OutcomeModel(name, list("ADH"), [0.0, 0.0, lean], [])
         for name, lean in {"right": 0.1, "wrong": -1.0, "blank": 0.0}.items()
     ]
-    assert fit_temperatures(results, models) == approx({"right": COLDEST, "wrong": HOTTEST, "blank": 1})
+    expected = {"right": COLDEST, "wrong": HOTTEST, "blank": 1}
+    assert fit_temperatures(results, models) == approx(expected)

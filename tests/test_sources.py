@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows
+from tests.conftest import configured
 from tests.tables import HEADER, tuples, write_files
 from touchline.schema import LINE_ID
 from touchline.sources.keyed_table import KeyedTable
@@ -16,22 +17,23 @@ from touchline.sources.tables import read_table, small_table, write_csv
 
 @pytest.fixture
 def small_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        yield
 
 
 @pytest.mark.parametrize("max_whole_bytes", [100, 10**9])
-def test_a_folder_reads_like_its_archive(spark, awkward_dir, tmp_path, small_blocks, max_whole_bytes):
+@pytest.mark.usefixtures("small_blocks")
+def test_a_folder_reads_like_its_archive(spark, awkward_dir, tmp_path, max_whole_bytes):
     archive_path = f"{awkward_dir}/season_files.parquet"
     texts = {row["file_name"]: row["csv_text"] for row in pq.read_table(archive_path).to_pylist()}
     folder = SeasonFiles.open(spark, write_files(tmp_path / "raw 1+1 é", texts), max_whole_bytes)
-    archive = SeasonFiles.open(spark, archive_path)
+    archive = SeasonFiles.open(spark, archive_path, max_whole_bytes)
 
     def in_file_order(files: SeasonFiles) -> list[tuple]:
         return [(row[0], *row[len(LINE_ID) :]) for row in tuples(files.rows())]
 
-    assert in_file_order(folder) == in_file_order(archive)
+    expected = in_file_order(SeasonFiles.open(spark, archive_path))
+    assert in_file_order(folder) == in_file_order(archive) == expected
     assert_same_rows(folder.check(), archive.check())
 
 
@@ -50,7 +52,8 @@ def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
 
 
 def test_csv_keeps_every_text_and_number(spark, tmp_path):
-    names = [None, "", " ", "\t", " Ash ", 'a "b", c', "a\\", "two\nlines", "a\rb", "#1", "NA", "Ωé"]
+    names = [None, "", " ", "\t", " Ash ", 'a "b", c', "a\\"]
+    names += ["two\nlines", "a\rb", "#1", "NA", "Ωé"]
     rows = [(name, number, 0.1 * number**9) for number, name in enumerate(names)]
     table = small_table(spark, rows, "home_team string, row_id bigint, avgh double")
     path = str(tmp_path / "table")

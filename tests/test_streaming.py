@@ -73,7 +73,8 @@ def test_season_files_are_loaded_once_however_old(spark, tmp_path, output):
         ("N1 2425.csv", "2024/2025", "H"),
         ("N1_1516.csv", "2015/2016", "D"),
     ]
-    assert tuples(spark.read.parquet(f"{output}.refused")) == [("bad.csv", "AwayTeam,FTHG,FTAG,FTR")]
+    refused = spark.read.parquet(f"{output}.refused")
+    assert tuples(refused) == [("bad.csv", "AwayTeam,FTHG,FTAG,FTR")]
 
 
 def test_latest_matches_survive_late_repeats_and_a_crash(spark, deliver, output, monkeypatch):
@@ -92,7 +93,8 @@ def test_latest_matches_survive_late_repeats_and_a_crash(spark, deliver, output,
     with pytest.raises(StreamingQueryException):
         deliver(start, HOME_QUOTE, RESULT)
     deliver(start, HOME_QUOTE)
-    assert tuples(read_latest_matches(spark, output), "update_id", "ftr", "n_updates") == [(3, "H", 2)]
+    latest = read_latest_matches(spark, output)
+    assert tuples(latest, "update_id", "ftr", "n_updates") == [(3, "H", 2)]
 
 
 def test_each_quote_is_predicted_once(spark, deliver, model_path, output):

@@ -13,12 +13,12 @@ from touchline.jobs.reports import classification_metrics
 from touchline.models.logistic import TrainingSet, fit_logreg
 from touchline.models.outcome_model import load_model, save_model
 from touchline.models.per_league import fit_per_league, league_splits, predict_by_league
-from touchline.operators.layout import require_columns
+from touchline.operators.layout import present, require_columns
 from touchline.operators.skew import salted_join
 from touchline.operators.splits import split_chronological, split_last_season
-from touchline.schema import ALL_FEATURES, ODDS, PROBABILITIES, ROW_ID
+from touchline.schema import ALL_FEATURES, MATCH_KEY, ODDS, PROBABILITIES, ROW_ID
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import write_json, write_parquet
+from touchline.sources.tables import holds_csv, write_json, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,10 @@ def train_model(
     Returns the metrics document.
     """
     history = read_labelled_history(spark, history_path, features)
+    if holds_csv(spark, history_path):
+        # Fitting takes many passes, so the text is parsed only once.
+        used = present(history, [*ROW_ID, *MATCH_KEY, "season", "ftr", *features])
+        history = materialize(history.select(*used))
     has_seasons = "season" in history.columns
     split = split_last_season(history) if has_seasons else split_chronological(history)
     training = TrainingSet.of(split.train, features)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from touchline.functions.metrics import accuracy, headline_metrics, log_loss, match_loss
 from touchline.models.outcome_model import OutcomeModel, with_predictions, with_scores_of_each
 from touchline.operators.bootstrap import metric_intervals
+from touchline.schema import ROW_ID
+from touchline.sources.scratch import materialize
 
 
 def rank_models(test: DataFrame, models: Sequence[OutcomeModel]) -> DataFrame:
@@ -54,5 +56,7 @@ def feature_importance(test: DataFrame, model: OutcomeModel) -> DataFrame:
 
 def intervals_against(test: DataFrame, model: OutcomeModel, baseline: OutcomeModel) -> DataFrame:
     """Bootstrap intervals on a model's metrics, and on its loss relative to a baseline's."""
-    with_baseline = baseline.predict(test).select(*test.columns, match_loss().alias("baseline"))
-    return metric_intervals(model.predict(with_baseline), baseline_loss="baseline")
+    verdict = F.struct(*ROW_ID, "true_ftr", "pred_ftr", match_loss().alias("loss")).alias("verdict")
+    scored = materialize(model.predict(test).select(verdict, "true_ftr", *baseline.feature_names))
+    both = baseline.predict(scored).select("verdict.*", match_loss().alias("baseline_loss"))
+    return metric_intervals(both)

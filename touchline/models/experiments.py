@@ -10,18 +10,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import season_name, season_start_year
+from touchline.functions.dates import season_start_year
 from touchline.functions.metrics import headline_metrics, log_loss
 from touchline.models.joint_fit import Candidate, fit_together
 from touchline.models.logistic import TrainingSet
+from touchline.models.model_per_row import flatten_models, predict_with_own_model
 from touchline.models.outcome_model import (
     OutcomeModel,
+    Scaling,
     to_model_table,
     with_predictions,
     with_scores_of_each,
-    with_scores_of_own_model,
 )
-from touchline.models.preprocessing import statistics_from_counts, to_scalings
+from touchline.models.preprocessing import scalings_by
 from touchline.operators.feature_profile import value_counts
 from touchline.operators.splits import split_last_season
 from touchline.schema import ALL_FEATURES, CLASSES, FEATURE_SETS
@@ -37,44 +38,25 @@ def walk_forward_backtest(
     tested once ``min_seasons`` others precede it and hold all three results.
     """
     spark = history.sparkSession
-    schema = """test_season string, n_train bigint, n_test bigint,
-                accuracy double, f1_macro double, log_loss double"""
-    year = F.col("year")
     rows = history.select(season_start_year("match_date").alias("year"), "ftr", *features)
     folds = _earlier_class_sizes(rows, min_seasons)
-    if not folds:
-        return small_table(spark, [], schema)
-
-    earlier_counts = (
-        value_counts(rows, features, ["year"])
-        .withColumn("fold", F.explode(F.lit(list(folds))))
-        .where(year < F.col("fold"))
-        .groupBy("fold", "feature", "value")
-        .agg(F.sum("n").alias("n"))
-    )
-    statistics = statistics_from_counts(earlier_counts, ["fold"]).collect()
+    scalings = _earlier_scalings(rows, features, list(folds))
     candidates = [
-        Candidate(
-            f"{fold}/{fold + 1}",
-            class_sizes,
-            to_scalings((row for row in statistics if row.fold == fold), features),
-            groups=range(fold),
-        )
-        for fold, class_sizes in folds.items()
+        Candidate(str(year), class_sizes, scalings.get(year, []), groups=range(year))
+        for year, class_sizes in folds.items()
     ]
-    # One row per season, so the calendar bounds both of these tables.
-    models = to_model_table(spark, fit_together(rows, candidates, group="year"))
-    sizes = [(candidate.name, candidate.class_sizes.total()) for candidate in candidates]
-    train_sizes = small_table(spark, sizes, "test_season string, n_train bigint")
-
-    test = rows.withColumnRenamed("ftr", "true_ftr").withColumn("model_name", season_name(year))
-    scores = with_scores_of_own_model(test.join(F.broadcast(models), "model_name"), features)
+    fitted = to_model_table(spark, fit_together(rows, candidates, group="year"))
+    models = flatten_models(fitted, features).withColumn("year", F.col("model_name").cast("int"))
+    # One model per season, so the calendar bounds their number.
+    test = rows.withColumnRenamed("ftr", "true_ftr").join(F.broadcast(models), "year")
     results = (
-        with_predictions(scores)
-        .groupBy(F.col("model_name").alias("test_season"))
+        predict_with_own_model(test, features)
+        .groupBy("year")
         .agg(F.count("*").alias("n_test"), *headline_metrics())
     )
-    return train_sizes.join(results, "test_season")
+    sizes = [(year, f"{year}/{year + 1}", counts.total()) for year, counts in folds.items()]
+    described = small_table(spark, sizes, "year int, test_season string, n_train bigint")
+    return described.join(results, "year").drop("year")
 
 
 def tune_regularization(
@@ -129,6 +111,20 @@ def _score_all(rows: DataFrame, models: Sequence[OutcomeModel]) -> DataFrame:
     return with_predictions(with_scores_of_each(rows.withColumnRenamed("ftr", "true_ftr"), models))
 
 
+def _earlier_scalings(
+    rows: DataFrame, features: Sequence[str], years: list[int]
+) -> dict[int, list[Scaling]]:
+    """For each of the years, the preprocessing learned from the rows before it, in one pass."""
+    counts = (
+        value_counts(rows, features, ["year"])
+        .withColumn("tested", F.explode(F.lit(years).cast("array<int>")))
+        .where(F.col("year") < F.col("tested"))
+        .groupBy("tested", "feature", "value")
+        .agg(F.sum("n").alias("n"))
+    )
+    return scalings_by(counts, "tested", features)
+
+
 def _earlier_class_sizes(rows: DataFrame, min_seasons: int) -> dict[int, Counter]:
     """For each year that can be tested, how many rows of each result precede it."""
     sizes: dict[int, Counter] = {}

@@ -30,7 +30,8 @@ def fit_forest(
     require_columns(train, [*features, "ftr"], "the training rows")
     require_rows(train, "there are no training rows: no labelled match precedes the test set")
     filled = ", ".join(
-        f"if(abs({name}) < double('inf'), {name}, {_MISSING}) AS _filled_{name}" for name in features
+        f"if(abs({name}) < double('inf'), {name}, {_MISSING}) AS _filled_{name}"
+        for name in features
     )
     forest = RandomForestClassifier(
         featuresCol="_features",

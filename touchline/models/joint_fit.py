@@ -70,7 +70,8 @@ class _Fit:
                 return None
             batch = batch[batch["group"].isin(self._groups)]
         values = batch[self._features].to_numpy(float)
-        scaled = (np.where(np.isfinite(values), values, self._median) - self._mean) / self._deviation
+        filled = np.where(np.isfinite(values), values, self._median)
+        scaled = (filled - self._mean) / self._deviation
         outcomes = batch[["label"]].to_numpy() == self._labels
         return loss_sums(scaled, outcomes, self.search.coefficients)
 

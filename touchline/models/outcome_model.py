@@ -6,7 +6,7 @@ the same on tables and on streams.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -132,31 +132,12 @@ def with_scores_of_each(rows: DataFrame, models: Iterable[OutcomeModel]) -> Data
     Each model reads its own columns of ``rows``, which should therefore be a stored table.
     """
     copies = (
-        model.with_scores(rows).withColumn("model_name", F.lit(model.model_name)) for model in models
+        model.with_scores(rows).withColumn("model_name", F.lit(model.model_name))
+        for model in models
     )
     return reduce(lambda left, right: left.union(right), copies)
 
 
-def with_scores_of_own_model(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the ``SCORES`` to rows that are each joined to a model's row, and drop that row.
-
-    The models must know all three classes, and use no features but the given ones.
-    """
-    values = F.map_from_arrays(F.lit(list(features)), F.array(*features))
-
-    def add_term(scores: Column, term: Column) -> Column:
-        value = F.col("_values")[term["feature"]]
-        scaled = standardize(value, term["median"], term["mean"], term["deviation"])
-        return F.zip_with(scores, term["weights"], lambda score, weight: score + weight * scaled)
-
-    return (
-        rows.withColumn("_values", values)
-        .withColumn("_scores", F.aggregate("features", "intercepts", add_term))
-        .withColumns({name: F.col("_scores")[index] for index, name in enumerate(SCORES)})
-        .drop("_values", "_scores", "classes", "intercepts", "features")
-    )
-
-
 def to_model_table(spark: SparkSession, models: Iterable[OutcomeModel]) -> DataFrame:
     """The models as rows of ``MODEL_SCHEMA``."""
     return small_table(spark, [asdict(model).values() for model in models], MODEL_SCHEMA)

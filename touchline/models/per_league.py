@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 
 from touchline import settings
 from touchline.models.joint_fit import Candidate, fit_together
-from touchline.models.outcome_model import (
-    MODEL_SCHEMA,
-    OutcomeModel,
-    to_model_table,
-    with_predictions,
-    with_scores_of_own_model,
-)
-from touchline.models.preprocessing import statistics_from_counts, to_scalings
+from touchline.models.model_per_row import flatten_models, predict_with_own_model
+from touchline.models.outcome_model import MODEL_SCHEMA, OutcomeModel, to_model_table
+from touchline.models.preprocessing import scalings_by
 from touchline.models.small_fit import fit_small_logreg
 from touchline.operators.feature_profile import value_counts
 from touchline.operators.skew import salted_join
@@ -78,21 +73,18 @@ def predict_by_league(
     rows: DataFrame, model_table: DataFrame, features: Sequence[str], ids: Sequence[str] = ROW_ID
 ) -> DataFrame:
     """Score each row with the model named after its league, dropping rows that have none."""
-    models = model_table.withColumnRenamed("model_name", "league")
-    joined = salted_join(rows, models, ["league"], ids)
-    return with_predictions(with_scores_of_own_model(joined, features))
+    models = flatten_models(model_table, features).withColumnRenamed("model_name", "league")
+    return predict_with_own_model(salted_join(rows, models, ["league"], ids), features)
 
 
 def _fit_large(train: DataFrame, features: Sequence[str], c: float) -> list[OutcomeModel]:
     train = materialize(train.select("league", "ftr", *features))
-    class_sizes, statistics = defaultdict(dict), defaultdict(list)
+    class_sizes = defaultdict(dict)
     for league, result, count in train.groupBy("league", "ftr").count().collect():
         class_sizes[league][result] = count
-    counts = value_counts(train, features, ["league"])
-    for row in statistics_from_counts(counts, ["league"]).collect():
-        statistics[row.league].append(row)
+    scalings = scalings_by(value_counts(train, features, ["league"]), "league", features)
     candidates = [
-        Candidate(league, sizes, to_scalings(statistics[league], features), c, groups={league})
+        Candidate(league, sizes, scalings.get(league, []), c, groups={league})
         for league, sizes in class_sizes.items()
     ]
     return fit_together(train, candidates, group="league")

@@ -4,7 +4,9 @@ MLlib's ``Imputer`` takes an approximate, lower median and its ``StandardScaler`
 deviation. Here all statistics are exact and come from one pass that counts distinct values.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,12 +25,42 @@ def feature_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
     A constant feature has deviation 1. One without any value has null statistics.
     """
     names = small_table(train.sparkSession, zip(features), "feature string")
-    statistics = statistics_from_counts(value_counts(train, features))
+    statistics = _statistics(value_counts(train, features))
     return names.join(statistics, "feature", "left").fillna({"n_missing": 0})
 
 
-def statistics_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``feature_statistics`` for each of a few training sets, given their ``value_counts``."""
+def fit_scalings(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
+    """Learn from the training rows how to fill and scale each feature that has any value."""
+    if not features:
+        return []
+    return _to_scalings(_statistics(value_counts(train, features)).collect(), features)
+
+
+def scalings_by(counts: DataFrame, key: str, features: Sequence[str]) -> dict[Any, list[Scaling]]:
+    """``fit_scalings`` for a bounded number of training sets, from their ``value_counts``."""
+    statistics = defaultdict(list)
+    for row in _statistics(counts, [key]).collect():
+        statistics[row[key]].append(row)
+    return {name: _to_scalings(rows, features) for name, rows in statistics.items()}
+
+
+def label_index(classes: Sequence[str] = CLASSES) -> Column:
+    """The position of a match's result among the classes, from 0."""
+    return (F.array_position(F.lit(list(classes)), F.col("ftr")) - 1).cast("int")
+
+
+def model_ready_columns(scalings: Sequence[Scaling], features: Sequence[str]) -> list[Column]:
+    """The scaled features as ``z_*``, the ``label_index``, and a 0/1 column per class."""
+    scaled = {scaling.feature: scaling.standardized() for scaling in scalings}
+    unknown = F.lit(None).cast("double")
+    return [
+        *(scaled.get(name, unknown).alias(f"z_{name}") for name in features),
+        label_index().alias("label_index"),
+        *((F.col("ftr") == code).cast("int").alias(f"is_{code.lower()}") for code in CLASSES),
+    ]
+
+
+def _statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = [*by, "feature"]
     counts = materialize(counts)
     n, value, n_known, n_missing = map(F.col, ("n", "value", "n_known", "n_missing"))
@@ -69,34 +101,10 @@ def statistics_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
-def to_scalings(statistics: Iterable[Row], features: Sequence[str]) -> list[Scaling]:
-    """The scalings in the order of ``features``, without those features that have no value."""
+def _to_scalings(statistics: Iterable[Row], features: Sequence[str]) -> list[Scaling]:
     known = {
         row.feature: Scaling(row.feature, row.median, row.mean, row.deviation)
         for row in statistics
         if row.median is not None
     }
     return [known[name] for name in features if name in known]
-
-
-def fit_scalings(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
-    """Learn from the training rows how to fill and scale each feature that has any value."""
-    if not features:
-        return []
-    return to_scalings(statistics_from_counts(value_counts(train, features)).collect(), features)
-
-
-def label_index(classes: Sequence[str] = CLASSES) -> Column:
-    """The position of a match's result among the classes, from 0."""
-    return (F.array_position(F.lit(list(classes)), F.col("ftr")) - 1).cast("int")
-
-
-def model_ready_columns(scalings: Sequence[Scaling], features: Sequence[str]) -> list[Column]:
-    """The scaled features as ``z_*``, the ``label_index``, and a 0/1 column per class."""
-    scaled = {scaling.feature: scaling.standardized() for scaling in scalings}
-    unknown = F.lit(None).cast("double")
-    return [
-        *(scaled.get(name, unknown).alias(f"z_{name}") for name in features),
-        label_index().alias("label_index"),
-        *((F.col("ftr") == code).cast("int").alias(f"is_{code.lower()}") for code in CLASSES),
-    ]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 
 from touchline.models.newton import NewtonSearch, loss_sums
@@ -9,7 +10,7 @@ from touchline.models.newton import NewtonSearch, loss_sums
 
 def fit_small_logreg(train: pd.DataFrame, features: Sequence[str], name: str, c: float) -> dict:
     """Fill, scale and fit as ``logistic.fit_logreg`` does; return a record of ``MODEL_SCHEMA``."""
-    values = train[list(features)].dropna(axis="columns", how="all")
+    values = train[list(features)].where(np.isfinite).dropna(axis="columns", how="all")
     median = values.median()
     filled = values.fillna(median)
     varies = filled.min() < filled.max()

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.metrics import class_counts, match_loss
+from touchline.functions.metrics import class_counts
 from touchline.schema import CLASSES, ROW_ID
 from touchline.sources.tables import small_table
 
@@ -22,7 +22,6 @@ _SCHEMA = "metric string, estimate double, lower_bound double, upper_bound doubl
 
 def metric_intervals(
     scored: DataFrame,
-    baseline_loss: str,
     ids: Sequence[str] = ROW_ID,
     level: float = 0.95,
     resamples: int = 2000,
@@ -30,14 +29,10 @@ def metric_intervals(
 ) -> DataFrame:
     """Accuracy, macro F1, log loss and ``loss_ratio``, each with a repeatable interval.
 
-    ``baseline_loss`` names a column with another model's loss on the same match; the ratio is this
-    model's loss over that one's, both seeing the same resamples.
+    Besides ``true_ftr`` and ``pred_ftr``, each match needs its ``loss`` and another model's
+    ``baseline_loss``. The ratio is the first over the second, both seeing the same resamples.
     """
-    sums = [
-        F.count("*").alias("n"),
-        _exact_sum(match_loss()).alias("loss"),
-        _exact_sum(F.col(baseline_loss)).alias("baseline_loss"),
-    ]
+    sums = [F.count("*").alias("n"), _exact_sum("loss"), _exact_sum("baseline_loss")]
     for code in CLASSES:
         counts = zip(_CLASS_COUNTS, class_counts(code), strict=True)
         sums += [count.alias(f"{name}_{code}") for name, count in counts]
@@ -59,9 +54,9 @@ def metric_intervals(
     return small_table(scored.sparkSession, rows, _SCHEMA)
 
 
-def _exact_sum(loss: Column) -> Column:
+def _exact_sum(name: str) -> Column:
     """A sum that does not depend on the order of the rows, as a floating-point sum would."""
-    return F.sum(loss.cast("decimal(24,22)")).cast("double")
+    return F.sum(F.col(name).cast("decimal(24,22)")).cast("double").alias(name)
 
 
 def _metrics(totals: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:

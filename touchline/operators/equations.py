@@ -1,7 +1,14 @@
-"""The simultaneous equations behind team ratings: one unknown per team, linked by its matches."""
+"""The simultaneous equations behind team ratings: one unknown per team, linked by its matches.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+For every ``season`` and ``unknown``, ``diagonal * x + sum(weight * x of other) = target``. The
+links (``season``, ``unknown``, ``other``, ``weight``) are symmetric and the system is positive
+definite, so it is solved by preconditioned conjugate gradients, until no equation is off by more
+than a tolerance. A season that fits one task is solved there; larger ones use the whole cluster.
+"""
+
+from collections.abc import Callable
+from contextlib import closing
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -13,104 +20,120 @@ from touchline.operators.skew import Salt
 from touchline.sources.scratch import materialize
 from touchline.workers import ship_library
 
-_MAX_ITERATIONS = 5000
+_MAX_STEPS = 5000
 _UNKNOWN, _OTHER = ["season", "unknown"], ["season", "other"]
 
 
-class Equations:
-    """``diagonal * x + sum(weight * x of other) = target``, for every ``season`` and ``unknown``.
+class SeasonEquations:
+    """The equations of one season, in memory.
+
+    ``totals`` has a row per unknown, with the sums of the links' further columns.
+    """
+
+    def __init__(self, links: pd.DataFrame):
+        further = links.drop(columns=["other", "weight"])
+        self.totals = further.groupby(_UNKNOWN, as_index=False).sum()
+        index = pd.Index(self.totals["unknown"])
+        self._own, self._other = map(index.get_indexer, (links["unknown"], links["other"]))
+        self._weight = links["weight"].to_numpy()
+
+    def linked_sum(self, values: np.ndarray) -> np.ndarray:
+        """The weighted sum of the values over each unknown's links."""
+        return np.bincount(self._own, self._weight * values[self._other], len(values))
 
-    The links (``season``, ``unknown``, ``other``, ``weight``) are fixed and symmetric, and the
-    system must be positive definite. It is solved by preconditioned conjugate gradients: a season
-    per task while every season is within ``settings.max_task_rows`` links, and otherwise with each
-    step as a join and an aggregation over the cluster.
+    def solve(self, diagonal: np.ndarray, target: np.ndarray, tolerance: float) -> np.ndarray:
+        """The ``x`` of each unknown."""
+        x, residual, direction, last_size = np.zeros(len(target)), target, 0.0, np.inf
+        for _ in range(_MAX_STEPS):
+            if abs(residual).max() <= tolerance:
+                return x
+            size = (residual * residual / diagonal).sum()
+            direction, last_size = residual / diagonal + size / last_size * direction, size
+            image = diagonal * direction + self.linked_sum(direction)
+            step = size / (direction * image).sum()
+            x, residual = x + step * direction, residual - step * image
+        raise ArithmeticError(f"the ratings did not settle in {_MAX_STEPS} steps")
+
+
+class ClusterEquations:
+    """The equations of seasons of any size, with each step a join and an aggregation.
+
+    ``totals`` has a row per unknown, with the sums of the links' further columns.
     """
 
-    def __init__(self, links: DataFrame, salt: Salt, fits_tasks: bool):
-        self._links = links
-        self._salt = salt
-        self._fits_tasks = fits_tasks
-
-    @classmethod
-    @contextmanager
-    def linked_by(cls, links: DataFrame) -> Iterator["Equations"]:
-        """Prepare the links for repeated use."""
-        links = materialize(links)
-        largest = links.groupBy("season").count().agg(F.max("count")).first()[0] or 0
-        salt = Salt(links, _OTHER, [*_UNKNOWN, "other"])
-        if largest <= settings.max_task_rows(links.sparkSession):
-            yield cls(links, salt, fits_tasks=True)
-            return
+    def __init__(self, links: DataFrame):
+        self.totals = _sum_by_unknown(links.drop("other", "weight"))
+        self._salt = Salt(links, _OTHER, [*_UNKNOWN, "other"])
         # Partitioned once by the join key, the links stay put and each step moves only a vector.
-        links = salt.partition(links).persist()
-        try:
-            yield cls(links, salt, fits_tasks=False)
-        finally:
-            links.unpersist()
+        self._links = self._salt.partition(links.select(*_UNKNOWN, "other", "weight")).persist()
+
+    def close(self) -> None:
+        """Release the cached links."""
+        self._links.unpersist()
 
     def with_linked_sum(self, unknowns: DataFrame, value: Column) -> DataFrame:
-        """Add ``linked``, the weighted sum of ``value`` over an unknown's links.
+        """Add ``linked``, the weighted sum of ``value`` over each unknown's links."""
+        values = unknowns.select("season", F.col("unknown").alias("other"), value.alias("value"))
+        term = (F.col("weight") * F.col("value")).alias("linked")
+        terms = self._salt.join(self._links, values).select(*_UNKNOWN, term)
+        return _sum_by_unknown(unknowns.drop("linked").unionByName(terms, allowMissingColumns=True))
 
-        Apart from their keys, ``unknowns`` must have only numeric columns.
+    def solve(self, unknowns: DataFrame, tolerance: float) -> DataFrame:
+        """Add ``x`` to unknowns that have a ``diagonal`` and a ``target``.
+
+        This is the variant of Chronopoulos and Gear (1989), which needs one pass per step.
         """
-        values = unknowns.select("season", F.col("unknown").alias("other"), value.alias("value"))
-        terms = self._salt.join(self._links, values)
-        merged = unknowns.drop("linked").unionByName(
-            terms.select(*_UNKNOWN, (F.col("weight") * F.col("value")).alias("linked")),
-            allowMissingColumns=True,
-        )
-        numbers = [name for name in merged.columns if name not in _UNKNOWN]
-        return merged.groupBy(*_UNKNOWN).sum(*numbers).toDF(*_UNKNOWN, *numbers)
-
-    def solve(self, unknowns: DataFrame) -> DataFrame:
-        """Add ``x``, such that no equation is off by more than its own ``tolerance``."""
-        if not self._fits_tasks:
-            return self._solve_across_cluster(unknowns)
-        ship_library(unknowns.sparkSession)
-        schema = unknowns.withColumn("x", F.lit(0.0)).schema.toNullable()
-        seasons = unknowns.groupBy("season").cogroup(self._links.groupBy("season"))
-        return seasons.applyInPandas(_solve_season, schema)
-
-    def _solve_across_cluster(self, unknowns: DataFrame) -> DataFrame:
-        """The variant of Chronopoulos and Gear (1989), which needs one pass per step."""
         residual = F.col("residual")
         scaled = residual / F.col("diagonal")
         scaled_image = residual + F.col("linked")
         measures = (
             F.sum(residual * scaled).alias("size"),
             F.sum(scaled_image * scaled).alias("curvature"),
-            F.count_if(F.abs(residual) > F.col("tolerance")).alias("n_open"),
+            F.max(F.abs(residual)).alias("worst"),
         )
         start = dict.fromkeys(("x", "direction", "image"), F.lit(0.0))
         state = unknowns.withColumns({**start, "residual": F.col("target")})
         last_size, step = np.inf, 1.0
-        for _ in range(_MAX_ITERATIONS):
+        for _ in range(_MAX_STEPS):
             observed = Observation()
             state = materialize(self.with_linked_sum(state, scaled).observe(observed, *measures))
-            totals = observed.get
-            if not totals["n_open"]:
+            size, curvature, worst = itemgetter("size", "curvature", "worst")(observed.get)
+            if worst <= tolerance:
                 return state.select(*unknowns.columns, "x")
-            momentum, last_size = totals["size"] / last_size, totals["size"]
-            step = totals["size"] / (totals["curvature"] - momentum * totals["size"] / step)
+            momentum, last_size = size / last_size, size
+            step = size / (curvature - momentum * size / step)
             direction = scaled + momentum * F.col("direction")
             image = scaled_image + momentum * F.col("image")
             moved = {"x": F.col("x") + step * direction, "residual": residual - step * image}
             state = state.withColumns({**moved, "direction": direction, "image": image})
-        raise ArithmeticError(f"the ratings did not settle in {_MAX_ITERATIONS} steps")
-
-
-def _solve_season(unknowns: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    index = pd.Index(unknowns["unknown"])
-    own, other = index.get_indexer(links["unknown"]), index.get_indexer(links["other"])
-    weight = links["weight"].to_numpy()
-    diagonal, residual, tolerance = unknowns[["diagonal", "target", "tolerance"]].to_numpy(float).T
-    x, direction, last_size = np.zeros(len(index)), 0.0, np.inf
-    for _ in range(_MAX_ITERATIONS):
-        if (abs(residual) <= tolerance).all():
-            return unknowns.assign(x=x)
-        size = (residual * residual / diagonal).sum()
-        direction, last_size = residual / diagonal + size / last_size * direction, size
-        image = diagonal * direction + np.bincount(own, weight * direction[other], len(index))
-        step = size / (direction * image).sum()
-        x, residual = x + step * direction, residual - step * image
-    raise ArithmeticError(f"the ratings did not settle in {_MAX_ITERATIONS} steps")
+        raise ArithmeticError(f"the ratings did not settle in {_MAX_STEPS} steps")
+
+
+def solve_by_season(
+    links: DataFrame,
+    schema: str,
+    in_task: Callable[[SeasonEquations], pd.DataFrame],
+    across_cluster: Callable[[ClusterEquations], DataFrame],
+) -> DataFrame:
+    """Solve seasons of up to ``settings.max_task_rows`` links one way, and the rest the other."""
+    spark = links.sparkSession
+    # Names and dates allow only so many seasons, so this list is bounded.
+    sizes = links.groupBy("season").count().collect()
+    limit = settings.max_task_rows(spark)
+    large = [season for season, size in sizes if size > limit]
+    is_large = F.col("season").isin(large)
+
+    def solve_season(season_links: pd.DataFrame) -> pd.DataFrame:
+        return in_task(SeasonEquations(season_links))
+
+    ship_library(spark)
+    solved = links.where(~is_large).groupBy("season").applyInPandas(solve_season, schema)
+    if not large:
+        return solved
+    with closing(ClusterEquations(links.where(is_large))) as equations:
+        return solved.union(across_cluster(equations).select(*solved.columns))
+
+
+def _sum_by_unknown(rows: DataFrame) -> DataFrame:
+    numbers = [name for name in rows.columns if name not in _UNKNOWN]
+    return rows.groupBy(*_UNKNOWN).sum(*numbers).toDF(*_UNKNOWN, *numbers)

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from touchline.functions.columns import ColumnOrName, as_column
-from touchline.operators.skew import ROWS_SEEN_PER_SLICE, constant, glimpse, has_key_hash, key_hash
+from touchline.operators.skew import (
+    ROWS_SEEN_IF_CROWDED,
+    ROWS_SEEN_PER_SLICE,
+    constant,
+    glimpse,
+    has_key_hash,
+    key_hash,
+)
 
 _SLICE, _BAND, _SPREAD, _GROUP, _CARRY = "_slice", "_band", "_spread", "_group", "_carry"
 
@@ -140,6 +147,7 @@ class _Cuts:
         cuts = [
             (place, group)
             for (group, _), places in groups.items()
+            if len(places) >= ROWS_SEEN_IF_CROWDED
             for place in sorted(places, key=_nulls_first)[step - 1 : -step // 2 : step]
         ]
         self._count = len(cuts)
@@ -174,7 +182,7 @@ class _Cuts:
         tasks freely.
         """
         is_tie = F.get(self._places, _SLICE).eqNullSafe(self._place)
-        spread = F.when(is_tie, F.pmod(F.hash(*self._identity), F.lit(self._count)))
+        spread = F.when(is_tie, F.pmod(F.hash(*self._identity), F.lit(self._count + 1)))
         bands = {_BAND: 2 * F.col(_SLICE) + is_tie.cast("int"), _SPREAD: spread}
         return self.sliced(rows).withColumns({**bands, _GROUP: F.struct(F.lit(0), *self._keys)})
 

@@ -3,73 +3,67 @@
 Each season stands alone. Within it a team is its exact name, across leagues.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import LOSS, WIN, is_labelled
-from touchline.operators.equations import Equations
+from touchline.operators.equations import ClusterEquations, SeasonEquations, solve_by_season
 from touchline.operators.form import to_team_rows
 from touchline.sources.scratch import materialize
 
 # Every team is treated as having also scored and conceded this many goals, exactly as expected.
 PRIOR_GOALS = 5
 
-_MAX_NEWTON_STEPS = 100
+# No Colley rating is further from the exact one than half of this.
+_COLLEY_RESIDUAL = 2e-6
+
+# Nor is an attack or defence rating, relative to its size, further than this over PRIOR_GOALS.
+_GOAL_RESIDUAL = 5e-4
+
+# Real scores take about five steps; absurd ones, such as a billion goals, take over a hundred.
+_MAX_NEWTON_STEPS = 1000
+
 _ATTACK, _DEFENCE = "A", "D"
 
 
-def colley_ratings(matches: DataFrame, max_error: float = 1e-6) -> DataFrame:
+def colley_ratings(matches: DataFrame) -> DataFrame:
     """The Colley rating of each team from its wins and losses; a season's ratings average 0.5.
 
     For all teams at once, ``(2 + matches) * rating`` equals ``1 + (won - lost) / 2`` plus the
-    rating of the opponent in each match. No rating is further than ``max_error`` from that.
+    rating of the opponent in each match.
     """
     games = matches.where(is_labelled() & (F.col("home_team") != F.col("away_team")))
-    pairings = materialize(
+    links = materialize(
         to_team_rows(games)
         .groupBy("season", F.col("team").alias("unknown"), F.col("opponent").alias("other"))
         .agg(
+            F.sum(F.lit(-1.0)).alias("weight"),
             F.count("*").alias("n_matches"),
             F.count_if(F.col("points") == WIN).alias("won"),
             F.count_if(F.col("points") == LOSS).alias("lost"),
         )
     )
-    record = ("n_matches", "won", "lost")
-    # The unknown is the rating minus 0.5. Its error is at most half the largest residual.
-    teams = (
-        pairings.groupBy("season", "unknown")
-        .agg(*(F.sum(name).alias(name) for name in record))
-        .withColumns(
-            {
-                "diagonal": 2.0 + F.col("n_matches"),
-                "target": (F.col("won") - F.col("lost")) / 2,
-                "tolerance": F.lit(2 * max_error),
-            }
-        )
+    schema = "season string, unknown string, n_matches bigint, won bigint, lost bigint, x double"
+    return (
+        solve_by_season(links, schema, _colley_in_task, _colley_across_cluster)
+        .withColumns({"team": F.col("unknown"), "rating": 0.5 + F.col("x")})
+        .select("season", "team", "n_matches", "won", "lost", "rating")
     )
-    weight = -F.col("n_matches").cast("double")
-    links = pairings.select("season", "unknown", "other", weight.alias("weight"))
-    with Equations.linked_by(links) as equations:
-        return equations.solve(teams).select(
-            "season", F.col("unknown").alias("team"), *record, (0.5 + F.col("x")).alias("rating")
-        )
 
 
-def attack_defence_ratings(matches: DataFrame, max_error: float = 1e-4) -> DataFrame:
+def attack_defence_ratings(matches: DataFrame) -> DataFrame:
     """Each team's attack and defence from its goals; 1 is average, and lower defence is better.
 
     A side expects the season's mean home or away goals times its attack times the opponent's
     defence. The ratings make every team's expected goals, for and against, match the real ones
-    after ``PRIOR_GOALS`` are added to both, to a relative error of about ``max_error``.
+    once ``PRIOR_GOALS`` are added. They are found by Newton's method on their logarithms.
     """
-    roles = materialize(_goal_links(matches))
-    unknowns = roles.groupBy("season", "unknown").agg(
-        F.sum("n_matches").alias("n_matches"), F.sum("goals").alias("goals")
-    )
-    with Equations.linked_by(roles.select("season", "unknown", "other", "weight")) as equations:
-        solved = _match_goals(equations, unknowns, max_error)
+    schema = "season string, unknown string, n_matches bigint, goals bigint, rating double"
+    solved = solve_by_season(_goal_links(matches), schema, _goals_in_task, _goals_across_cluster)
 
-    def of_role(role: str, name: str):
+    def of_role(role: str, name: str) -> Column:
         return F.max(F.when(F.col("unknown").startswith(role), F.col(name)))
 
     return solved.groupBy("season", F.substr("unknown", F.lit(2)).alias("team")).agg(
@@ -81,6 +75,21 @@ def attack_defence_ratings(matches: DataFrame, max_error: float = 1e-4) -> DataF
     )
 
 
+def _colley_equation(teams: DataFrame | pd.DataFrame) -> dict:
+    """The equation for a team's rating minus 0.5."""
+    return {"diagonal": 2.0 + teams["n_matches"], "target": (teams["won"] - teams["lost"]) / 2}
+
+
+def _colley_in_task(equations: SeasonEquations) -> pd.DataFrame:
+    diagonal, target = map(np.asarray, _colley_equation(equations.totals).values())
+    return equations.totals.assign(x=equations.solve(diagonal, target, _COLLEY_RESIDUAL))
+
+
+def _colley_across_cluster(equations: ClusterEquations) -> DataFrame:
+    teams = equations.totals
+    return equations.solve(teams.withColumns(_colley_equation(teams)), _COLLEY_RESIDUAL)
+
+
 def _goal_links(matches: DataFrame) -> DataFrame:
     """Link each attack with the defences it met, both ways, weighted by the baseline goals."""
     is_home = F.col("is_home") == 1
@@ -111,28 +120,37 @@ def _goal_links(matches: DataFrame) -> DataFrame:
     )
 
 
-def _match_goals(equations: Equations, unknowns: DataFrame, max_error: float) -> DataFrame:
-    """Add the ``rating`` at which expected goals equal real ones: Newton's method on its log."""
+def _goals_in_task(equations: SeasonEquations) -> pd.DataFrame:
+    real = PRIOR_GOALS + equations.totals["goals"].to_numpy(float)
+    rating = np.ones(len(real))
+    for _ in range(_MAX_NEWTON_STEPS):
+        exposure = PRIOR_GOALS + equations.linked_sum(rating)
+        worst = abs(real / rating - exposure).max()
+        if worst <= _GOAL_RESIDUAL:
+            return equations.totals.assign(rating=rating)
+        target = exposure * np.log(real / (rating * exposure))
+        x = equations.solve(exposure / rating, target, _step_tolerance(worst))
+        rating = rating * np.exp(np.clip(x / rating, -1, 1))
+    raise ArithmeticError(f"the ratings did not settle in {_MAX_NEWTON_STEPS} Newton steps")
+
+
+def _goals_across_cluster(equations: ClusterEquations) -> DataFrame:
     rating = F.col("rating")
-    real = PRIOR_GOALS + F.col("goals")
-    expected = rating * (PRIOR_GOALS + F.col("linked"))
-    # The prior dominates each equation by PRIOR_GOALS * rating, which turns a gap into an error.
-    error = F.max(F.abs(real - expected) / (PRIOR_GOALS * rating))
-    state = unknowns.withColumn("rating", F.lit(1.0))
-    columns = state.columns
+    real, exposure = PRIOR_GOALS + F.col("goals"), PRIOR_GOALS + F.col("linked")
+    target = exposure * F.log(real / (rating * exposure))
+    equation = {"diagonal": exposure / rating, "target": target}
+    stepped = rating * F.exp(F.greatest(F.least(F.col("x") / rating, F.lit(1.0)), F.lit(-1.0)))
+    state = materialize(equations.totals).withColumn("rating", F.lit(1.0))
     for _ in range(_MAX_NEWTON_STEPS):
         state = materialize(equations.with_linked_sum(state, rating))
-        worst = state.agg(error).first()[0] or 0.0
-        if worst <= max_error:
+        worst = state.agg(F.max(F.abs(real / rating - exposure))).first()[0]
+        if worst <= _GOAL_RESIDUAL:
             return state
-        # Early steps are rough anyway, so their equations are solved only roughly.
-        tolerance = PRIOR_GOALS * max(min(worst, 1.0) / 100, max_error / 2)
-        linearised = {
-            "diagonal": expected / (rating * rating),
-            "target": expected * F.log(real / expected) / rating,
-            "tolerance": F.lit(tolerance),
-        }
-        log_step = F.greatest(F.least(F.col("x") / rating, F.lit(1.0)), F.lit(-1.0))
-        solved = equations.solve(state.withColumns(linearised))
-        state = materialize(solved.withColumn("rating", rating * F.exp(log_step)).select(*columns))
+        solved = equations.solve(state.withColumns(equation), _step_tolerance(worst))
+        state = solved.withColumn("rating", stepped).drop("x", *equation)
     raise ArithmeticError(f"the ratings did not settle in {_MAX_NEWTON_STEPS} Newton steps")
+
+
+def _step_tolerance(worst_residual: float) -> float:
+    """Early Newton steps are rough anyway, so their equations are solved only roughly."""
+    return max(min(worst_residual, PRIOR_GOALS) / 100, _GOAL_RESIDUAL / 2)

@@ -20,6 +20,9 @@ from touchline.functions.columns import ColumnOrName
 # So many glimpsed rows stand for one slice, the unit of work that crowded keys are split into.
 ROWS_SEEN_PER_SLICE = 32
 
+# A key is crowded from three slices on, which is about a whole shuffle partition to itself.
+ROWS_SEEN_IF_CROWDED = 3 * ROWS_SEEN_PER_SLICE
+
 _SALT = "_salt"
 
 
@@ -71,8 +74,11 @@ class Salt:
     def __init__(self, rows: DataFrame, keys: Sequence[str], identity: Sequence[str]):
         self._keys, self._identity = list(keys), identity
         seen = Counter(row[0] for row in glimpse(rows, [key_hash(keys)], identity))
-        slices = {key: round(count / ROWS_SEEN_PER_SLICE) for key, count in seen.items()}
-        self._crowded = {key: count for key, count in slices.items() if count > 1}
+        self._crowded = {
+            key: count // ROWS_SEEN_PER_SLICE
+            for key, count in seen.items()
+            if count >= ROWS_SEEN_IF_CROWDED
+        }
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the crowded table to a ``lookup`` that has few rows per key, of the same types.

@@ -1,27 +1,25 @@
-"""League tables, at the end of a season and on the eve of every match.
+"""League tables.
 
 Teams are ranked by points, then goal difference, then goals scored; teams equal on all three share
 a place. Results come from the result code alone, and unknown goals count as 0.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import DRAW, LOSS, WIN, is_labelled
-from touchline.operators.form import pair_sides, to_team_rows
-from touchline.operators.ordered import first_rows, with_rank, with_running_sums
-from touchline.operators.skew import salted_join
+from touchline.operators.form import to_team_rows
+from touchline.operators.ordered import first_rows, with_rank
 from touchline.schema import GOALS, MATCH_KEY, ROW_ID
 from touchline.sources.scratch import materialize
 
-_COMPETITION = ["league", "season"]
-_RECORD = ["points", "goal_difference", "gf"]
+COMPETITION = ("league", "season")
 
 
 def counted_matches(matches: DataFrame) -> DataFrame:
     """The matches that count towards a table: in a league, with a result, and the last copy."""
     eligible = matches.where(F.col("league").isNotNull() & is_labelled())
-    needed = eligible.select(*ROW_ID, *_COMPETITION, *MATCH_KEY, *GOALS, "ftr")
+    needed = eligible.select(*ROW_ID, *COMPETITION, *MATCH_KEY, *GOALS, "ftr")
     return first_rows(needed, MATCH_KEY, [F.desc("row_id")])
 
 
@@ -30,7 +28,7 @@ def league_standings(matches: DataFrame) -> DataFrame:
     points = F.col("points")
     totals = materialize(
         to_team_rows(counted_matches(matches))
-        .groupBy(*_COMPETITION, "team")
+        .groupBy(*COMPETITION, "team")
         .agg(
             F.count("*").alias("played"),
             F.count_if(points == WIN).alias("won"),
@@ -42,105 +40,5 @@ def league_standings(matches: DataFrame) -> DataFrame:
         )
     )
     best_first = [-points, F.col("ga") - F.col("gf"), -F.col("gf")]
-    ranked = with_rank(totals, _COMPETITION, best_first, [*_COMPETITION, "team"], "place")
+    ranked = with_rank(totals, COMPETITION, best_first, [*COMPETITION, "team"], "place")
     return ranked.withColumn("place", F.col("place").cast("int"))
-
-
-def standings_before_match(matches: DataFrame) -> DataFrame:
-    """Per counted match, both teams' matches played, points and place from earlier days.
-
-    A team that has not played yet has no place. Rather than rebuilding the table of teams for each
-    day, this tracks how many teams hold each distinct record, so even a huge league stays cheap.
-    """
-    sides = to_team_rows(_on_match_days(materialize(counted_matches(matches))))
-    progress = materialize(_team_progress(sides))
-    on_the_eve = salted_join(
-        sides.select(*ROW_ID, "is_home", "table_id", "team", "day"),
-        progress.select("table_id", "team", "day", "played", "before.*"),
-        ["table_id", "team", "day"],
-        ROW_ID,
-    )
-    # A side sorts just before the holders of its own record, so only better teams precede it.
-    line_up = materialize(
-        on_the_eve.drop("team")
-        .withColumn("n_teams", F.lit(0))
-        .unionByName(_record_holders(progress), allowMissingColumns=True)
-    )
-    best_first = [*(-F.col(name) for name in _RECORD), "n_teams", *ROW_ID, "is_home"]
-    placed = (
-        with_running_sums(line_up, ["table_id", "day"], best_first, {"n_ahead": "n_teams"})
-        .where(F.col("is_home").isNotNull())
-        .withColumn("place", F.when(F.col("played") > 0, F.col("n_ahead") + 1).cast("int"))
-    )
-    return pair_sides(placed, ROW_ID, ["played", "points", "place"])
-
-
-def _on_match_days(counted: DataFrame) -> DataFrame:
-    """Add a compact ``table_id`` for the league and season, and number its days up to ``n_days``."""
-    # One row per day, so the calendar bounds these windows.
-    whole = Window.partitionBy(*_COMPETITION)
-    calendar = (
-        counted.groupBy(*_COMPETITION, "match_date")
-        .agg(F.min("row_id").alias("table_id"))
-        .withColumns(
-            {
-                "table_id": F.min("table_id").over(whole),
-                "day": F.row_number().over(whole.orderBy("match_date")),
-                "n_days": F.count("*").over(whole).cast("int"),
-            }
-        )
-    )
-    return salted_join(counted, materialize(calendar), [*_COMPETITION, "match_date"], ROW_ID)
-
-
-def _team_progress(sides: DataFrame) -> DataFrame:
-    """For each day on which a team plays, its record ``before`` and ``after`` that day."""
-    scored, conceded = F.zeroifnull(F.sum("gf")), F.zeroifnull(F.sum("ga"))
-    daily = sides.groupBy("table_id", "n_days", "team", "day").agg(
-        F.count("*").alias("played"),
-        F.sum("points").alias("points"),
-        (scored - conceded).alias("goal_difference"),
-        scored.alias("gf"),
-    )
-    so_far = Window.partitionBy("table_id", "team").orderBy("day")
-
-    def after(name: str) -> Column:
-        return F.sum(name).over(so_far).alias(name)
-
-    def before(name: str) -> Column:
-        return (F.sum(name).over(so_far) - F.col(name)).alias(name)
-
-    return daily.select(
-        "table_id",
-        "n_days",
-        "team",
-        "day",
-        before("played"),
-        F.struct(*map(before, _RECORD)).alias("before"),
-        F.struct(*map(after, _RECORD)).alias("after"),
-    )
-
-
-def _record_holders(progress: DataFrame) -> DataFrame:
-    """For each match day, the records held on its eve and by how many teams (``n_teams``)."""
-    moves = F.stack(F.lit(2), "after", F.lit(1), "before", -(F.col("played") > 0).cast("int"))
-    by_day = Window.partitionBy("table_id", *_RECORD).orderBy("day")
-    return (
-        progress.select("table_id", "n_days", "day", moves.alias("record", "change"))
-        .select("table_id", "n_days", "day", "record.*", "change")
-        .groupBy("table_id", "n_days", *_RECORD, "day")
-        .agg(F.sum("change").alias("change"))
-        .withColumns(
-            {
-                "n_teams": F.sum("change").over(by_day),
-                "until": F.coalesce(F.lead("day").over(by_day), "n_days"),
-            }
-        )
-        .where((F.col("n_teams") > 0) & (F.col("day") < F.col("until")))
-        .select(
-            "table_id",
-            F.explode(F.sequence(F.col("day") + 1, "until")).alias("day"),
-            *_RECORD,
-            "n_teams",
-        )
-    )

@@ -108,8 +108,9 @@ def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_league_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model's metrics in every league and season."""
     groups = ["league", "season"]
-    scored = _scored_history(spark, data_dir).select(*groups, "true_ftr", "pred_ftr", *PROBABILITIES)
-    return evaluation.metrics_by(materialize(scored), groups)
+    scored = _scored_history(spark, data_dir)
+    needed = scored.select(*groups, "true_ftr", "pred_ftr", *PROBABILITIES)
+    return evaluation.metrics_by(materialize(needed), groups)
 
 
 def approx_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:

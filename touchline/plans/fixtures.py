@@ -23,7 +23,8 @@ def fixtures_by_date_window(
     spark: SparkSession, data_dir: str, date_from: str = "2025-12-20", date_to: str = "2026-01-04"
 ) -> DataFrame:
     """The matches of all leagues between two days, played or not."""
-    rows_path, output = inputs.path(data_dir, "season_rows"), f"{scratch_folder(spark)}/fixtures.csv"
+    rows_path = inputs.path(data_dir, "season_rows")
+    output = f"{scratch_folder(spark)}/fixtures.csv"
     window = Selection(date_from=date_from, date_to=date_to)
     return fixtures.fixtures_from_rows(spark, rows_path, output, window)
 

@@ -5,7 +5,8 @@ WITH inputs AS (
 ), market AS (
     SELECT *, 1 / avga / overround AS pred_proba_a, 1 / avgd / overround AS pred_proba_d,
            1 / avgh / overround AS pred_proba_h,
-           CASE least(avgh, avgd, avga) WHEN avga THEN 'A' WHEN avgd THEN 'D' ELSE 'H' END AS pred_ftr
+           CASE least(avgh, avgd, avga)
+               WHEN avga THEN 'A' WHEN avgd THEN 'D' ELSE 'H' END AS pred_ftr
     FROM inputs
 )
 FROM (

@@ -2,7 +2,8 @@ WITH winners AS (${winning_updates}), loaded AS (
     FROM (${listed_rows})
     QUALIFY row_id = max(row_id) OVER (PARTITION BY match_date, home_team, away_team)
 )
-SELECT match_date, home_team, away_team, file_name, league, fthg, ftag, ftr, avgh, avgd, avga, origin
+SELECT match_date, home_team, away_team, file_name, league,
+       fthg, ftag, ftr, avgh, avgd, avga, origin
 FROM (
     SELECT *, 'loaded' AS origin
     FROM loaded ANTI JOIN winners USING (match_date, home_team, away_team)

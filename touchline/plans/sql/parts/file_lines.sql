@@ -7,7 +7,8 @@ WITH split AS (${file_fields}), cells AS (
     WHERE head.line_no = 1 AND body.line_no > 1
 ), named AS (
     SELECT file_name, line_no,
-           list_has_all(names, ['Date', 'HomeTeam', 'AwayTeam', 'FTHG', 'FTAG', 'FTR']) AS is_usable,
+           list_has_all(names, ['Date', 'HomeTeam', 'AwayTeam', 'FTHG', 'FTAG', 'FTR'])
+               AS is_usable,
            list_contains(names, 'FTR') AS has_results,
            cell[list_position(names, 'Date')] AS match_date,
            cell[list_position(names, 'HomeTeam')] AS home_team,

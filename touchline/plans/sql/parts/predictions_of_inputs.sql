@@ -7,7 +7,8 @@ WITH linear AS (
            ))) AS scores
     FROM inputs JOIN saved_models USING (model_name)
 ), masses AS (
-    SELECT *, list_transform(scores, lambda score: exp(score - list_max(scores))) AS mass FROM linear
+    SELECT *, list_transform(scores, lambda score: exp(score - list_max(scores))) AS mass
+    FROM linear
 ), shares AS (
     SELECT *, list_transform(mass, lambda part: part / list_sum(mass)) AS p FROM masses
 )

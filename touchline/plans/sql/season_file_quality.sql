@@ -6,7 +6,8 @@ SELECT loaded.file_name,
        count(*) FILTER (ftr NOT IN ('H', 'D', 'A')) AS n_unknown_code,
        count(ftr) FILTER (fthg IS NULL OR ftag IS NULL) AS n_no_goals,
        count(*) FILTER (
-           CASE ftr WHEN 'H' THEN fthg <= ftag WHEN 'D' THEN fthg <> ftag WHEN 'A' THEN fthg >= ftag END
+           CASE ftr WHEN 'H' THEN fthg <= ftag WHEN 'D' THEN fthg <> ftag
+                    WHEN 'A' THEN fthg >= ftag END
        ) AS n_contradictory,
        count(ftr) FILTER (avgh IS NULL OR avgd IS NULL OR avga IS NULL) AS n_no_odds,
        count(*) FILTER (avgh <= 1 OR avgd <= 1 OR avga <= 1) AS n_bad_odds

@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT class_name, threshold_permille,
            count(*) FILTER (is_positive AND proba >= threshold_permille / 1000) AS tp,
            count(*) FILTER (NOT is_positive AND proba >= threshold_permille / 1000) AS fp,
-           count(*) FILTER (is_positive) AS positives, count(*) FILTER (NOT is_positive) AS negatives
+           count(*) FILTER (is_positive) AS positives,
+           count(*) FILTER (NOT is_positive) AS negatives
     FROM (SELECT *, unnest(range(1000))::INT AS threshold_permille FROM (${holdout_cases}))
     GROUP BY class_name, threshold_permille
 )

@@ -11,7 +11,7 @@ _SLICE_LIMIT = 32_768
 
 def min_slice_rows(spark: SparkSession) -> int:
     """The size below which a part of a crowded group is not worth a task of its own."""
-    return int(spark.conf.get(MIN_SLICE_ROWS, "50000"))
+    return int(spark.conf.get(MIN_SLICE_ROWS, "4000"))
 
 
 def max_slices(spark: SparkSession) -> int:
@@ -22,4 +22,4 @@ def max_slices(spark: SparkSession) -> int:
 
 def max_task_rows(spark: SparkSession) -> int:
     """The most rows that one task may solve in memory; larger problems use the whole cluster."""
-    return int(spark.conf.get(MAX_TASK_ROWS, "250000"))
+    return int(spark.conf.get(MAX_TASK_ROWS, "100000"))

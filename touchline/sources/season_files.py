@@ -1,8 +1,8 @@
 """Season CSV files, each read by its own header.
 
 Files come from a download folder, or from an archive: a Parquet table of ``file_name`` and
-``csv_text``, which is how millions of small files are best kept. Either way they are parsed in one
-scan with no shuffle, however many layouts there are.
+``csv_text``, which is how millions of small files are best kept. Either way, files of ordinary size
+are parsed in one scan with no shuffle, however many layouts there are.
 """
 
 from collections.abc import Sequence
@@ -27,10 +27,10 @@ from touchline.schema import (
 )
 from touchline.sources.files import Location
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import is_csv, read_table
+from touchline.sources.tables import is_csv, read_table, small_table
 
-# A larger file is read in blocks, by several tasks.
-MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# A larger file, a hundred times the usual size, is parsed by several tasks.
+MAX_WHOLE_FILE_BYTES = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class SeasonFiles:
         location = Location(spark, path).require("season files")
         if is_archive(path):
             if not spark.read.parquet(path).where(_is_season_file()).isEmpty():
-                return cls.from_texts(read_table(spark, path))
+                return cls._from_archive(spark, path, max_whole_bytes)
         elif location.count("*.csv") if location.is_folder() else is_csv(path):
             return cls._from_folder(spark, location, max_whole_bytes)
         raise FileNotFoundError(f"no CSV file in {location}")
@@ -68,6 +68,16 @@ class SeasonFiles:
             lines=lines.where(F.col("line_no") > 0).withColumn("block", F.lit(0)),
         )
 
+    @classmethod
+    def _from_archive(cls, spark: SparkSession, path: str, max_whole_bytes: int) -> "SeasonFiles":
+        texts = read_table(spark, path)
+        is_large = F.octet_length("csv_text") > max_whole_bytes
+        if texts.where(is_large).isEmpty():
+            return cls.from_texts(texts)
+        large = cls.from_texts(texts.where(is_large))
+        dealt_out = replace(large, lines=large.lines.repartition(*LINE_ID))
+        return cls.from_texts(texts.where(~is_large))._union(dealt_out)
+
     @classmethod
     def _from_folder(
         cls, spark: SparkSession, location: Location, max_whole_bytes: int
@@ -89,7 +99,7 @@ class SeasonFiles:
                 F.regexp_replace("value", r"\r\z", "").alias("line"),
             )
         )
-        return cls(files.headers.union(large.headers), files.lines.unionByName(large.lines))
+        return files._union(large)
 
     @classmethod
     def _from_lines(cls, lines: DataFrame) -> "SeasonFiles":
@@ -105,6 +115,9 @@ class SeasonFiles:
             lines=data.where(position > F.col("header_position")).drop("header_position"),
         )
 
+    def _union(self, other: "SeasonFiles") -> "SeasonFiles":
+        return SeasonFiles(self.headers.union(other.headers), self.lines.unionByName(other.lines))
+
     def check(self, required: Sequence[str] = RESULT_HEADERS) -> DataFrame:
         """A row per file saying whether it can be loaded, and which required columns it lacks.
 

@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame
     that calls the table ``what``.
     """
     location = Location(spark, path).require(what)
-    if not (is_csv(path) or location.count("*.csv")):
+    if not holds_csv(spark, path):
         return _use_idle_cores(normalize_names(spark.read.parquet(path)), location)
     text = spark.read.csv(
         path,
@@ -55,8 +55,13 @@ def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame
         **_CSV_DIALECT,
     )
     text = _use_idle_cores(normalize_names(text), location)
-    others = {name: F.col(name).try_cast(_OTHER_TYPES[name]) for name in present(text, _OTHER_TYPES)}
-    return parse_numbers(text.withColumns(others), _INTEGERS, _DOUBLES)
+    casts = {name: F.col(name).try_cast(_OTHER_TYPES[name]) for name in present(text, _OTHER_TYPES)}
+    return parse_numbers(text.withColumns(casts), _INTEGERS, _DOUBLES)
+
+
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the table at a path is stored as CSV rather than Parquet."""
+    return is_csv(path) or Location(spark, path).count("*.csv") > 0
 
 
 def is_csv(path: str) -> bool:

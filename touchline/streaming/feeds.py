@@ -1,7 +1,9 @@
 """The input streams, and the way every streaming job is started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -42,6 +44,21 @@ def read_season_file_stream(
     )
 
 
+def drop_repeated_deliveries(updates: DataFrame) -> DataFrame:
+    """Keep one row per ``update_id``, however much later a repeat comes.
+
+    Spark's stateful deduplication sends all copies of an id to one task. They are thinned before
+    that shuffle, so that a source which floods one update cannot stall the stream.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["update_id"], return_index=True)
+            yield batch.take(first_copies)
+
+    return updates.mapInArrow(thin, updates.schema).dropDuplicates(["update_id"])
+
+
 def append_to_table(rows: DataFrame, path: str, interval: str | None) -> StreamingQuery:
     """Append a stream's rows to a Parquet table exactly once."""
     return _start(rows.writeStream.format("parquet").option("path", path), path, interval)

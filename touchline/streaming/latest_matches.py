@@ -10,7 +10,7 @@ from touchline.operators.cleaning import listed_matches
 from touchline.operators.updates import VERSION
 from touchline.schema import GOALS, MATCH_KEY, ODDS
 from touchline.sources.keyed_table import KeyedTable
-from touchline.streaming.feeds import apply_changes
+from touchline.streaming.feeds import apply_changes, drop_repeated_deliveries
 
 _STATE = ("withdrawn", *GOALS, "ftr", *ODDS)
 
@@ -30,8 +30,7 @@ def start_latest_matches(
 ) -> StreamingQuery:
     """Keep a table with each match's winning update, withdrawn or not, and its ``n_updates``."""
     latest = (
-        listed_matches(updates)
-        .dropDuplicates(["update_id"])
+        drop_repeated_deliveries(listed_matches(updates).select(*MATCH_KEY, *VERSION, *_STATE))
         .groupBy(*MATCH_KEY)
         .agg(latest_update(_STATE).alias("latest"), F.count("*").alias("n_updates"))
         .select(*MATCH_KEY, "latest.*", "n_updates")

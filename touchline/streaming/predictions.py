@@ -8,7 +8,7 @@ from touchline.functions.dates import iso_date
 from touchline.models.outcome_model import load_model
 from touchline.operators.cleaning import listed_matches
 from touchline.schema import MATCH_KEY, PREDICTION_COLUMNS
-from touchline.streaming.feeds import append_to_table
+from touchline.streaming.feeds import append_to_table, drop_repeated_deliveries
 
 
 def start_predictions(
@@ -24,7 +24,7 @@ def start_predictions(
     """
     model = load_model(updates.sparkSession, model_path, model_name)
     is_open = ~F.col("withdrawn") & F.col("ftr").isNull()
-    quotes = listed_matches(updates.where(is_open)).dropDuplicates(["update_id"])
+    quotes = drop_repeated_deliveries(listed_matches(updates.where(is_open)))
     predictions = (
         model.predict(quotes)
         .withColumn("match_date", iso_date("match_date"))
