@@ -2,14 +2,13 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_tables
-from touchline import settings
+from tests.running import TINY_SLICES, configured
 from touchline.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -43,21 +42,7 @@ def awkward_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@contextmanager
-def configured(spark: SparkSession, values: dict[str, int]) -> Iterator[None]:
-    """Change session settings for a while."""
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
-    """Treat groups of a few dozen rows as crowded, and never broadcast unasked."""
-    values = {settings.MIN_SLICE_ROWS: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with configured(spark, values):
+    with configured(spark, TINY_SLICES):
         yield

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.conftest import configured
+from tests.running import configured
 from touchline import settings
 from touchline.operators import ordered
 from touchline.operators.skew import ROWS_SEEN_PER_SLICE, glimpse, salted_join

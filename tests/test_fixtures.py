@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.conftest import configured
+from tests.running import configured
 from tests.tables import HEADER, csv_lines, match, season_rows, tuples, write_files
 from touchline.jobs.fixtures import fixtures_from_files, fixtures_from_rows
 from touchline.operators.fixtures import Selection, build_fixtures

@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from tests.brute_force import CLASSES, Logreg, last_season_split, softmax
-from tests.conftest import configured
+from tests.running import configured
 from tests.tables import ODDS_MODEL, tuples
 from touchline import settings
 from touchline.jobs.training import train_per_league

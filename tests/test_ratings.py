@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.conftest import configured
+from tests.running import configured
 from tests.tables import match, season_rows, tuples
 from touchline import settings
 from touchline.operators.cleaning import clean_matches

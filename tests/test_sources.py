@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.conftest import configured
+from tests.running import configured
 from tests.tables import HEADER, tuples, write_files
 from touchline.schema import LINE_ID
 from touchline.sources.keyed_table import KeyedTable

@@ -1,3 +1,10 @@
 """Football match analytics on Spark: histories, team form, fixtures and outcome models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

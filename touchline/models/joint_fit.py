@@ -18,7 +18,6 @@ from touchline.models.newton import NewtonSearch, loss_sums
 from touchline.models.outcome_model import OutcomeModel, Scaling, Term
 from touchline.models.preprocessing import label_index
 from touchline.schema import CLASSES
-from touchline.workers import ship_library
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,6 @@ def fit_together(
         label_index().alias("label"),
         *features,
     )
-    ship_library(rows.sparkSession)
     fits = [_Fit(candidate) for candidate in candidates]
     while unfinished := [fit for fit in fits if not fit.search.is_done]:
         for fit, sums in zip(unfinished, _sum_over_table(table, unfinished), strict=True):

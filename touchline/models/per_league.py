@@ -18,7 +18,6 @@ from touchline.operators.feature_profile import value_counts
 from touchline.operators.skew import salted_join
 from touchline.schema import CLASSES, ROW_ID
 from touchline.sources.scratch import materialize
-from touchline.workers import ship_library
 
 _LARGE_LEAGUES_AT_ONCE = 1000
 
@@ -59,7 +58,6 @@ def fit_per_league(
     def fit_small(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([fit_small_logreg(rows, features, key[0], c)])
 
-    ship_library(train.sparkSession)
     small = train.where(is_small).select("league", "ftr", *features).groupBy("league")
     models = small.applyInPandas(fit_small, MODEL_SCHEMA)
     large = leagues.where(~is_small).select("league").repartition(1).toLocalIterator()

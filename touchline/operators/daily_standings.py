@@ -14,7 +14,6 @@ from touchline.operators.skew import Salt, salted_join
 from touchline.operators.standings import COMPETITION, counted_matches
 from touchline.schema import GOALS, ROW_ID
 from touchline.sources.scratch import materialize
-from touchline.workers import ship_library
 
 _RECORD = ["points", "goal_difference", "gf"]
 _STANDINGS_BEFORE = """row_id bigint, home_played bigint, home_points bigint, home_place int,
@@ -44,7 +43,6 @@ def _replay_each(counted: DataFrame) -> DataFrame:
     points = {
         f"{side}_points": points_for_side("ftr", F.lit(side == "home")) for side in ("home", "away")
     }
-    ship_library(counted.sparkSession)
     competitions = counted.withColumns(points).fillna(0, GOALS).groupBy(*COMPETITION)
     return competitions.applyInArrow(_replay, _STANDINGS_BEFORE)
 

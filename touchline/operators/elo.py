@@ -21,7 +21,9 @@ from touchline.operators.skew import Salt, constant
 from touchline.schema import ROW_ID
 from touchline.sources.scratch import materialize, scratch_folder
 from touchline.sources.tables import small_table, write_parquet
-from touchline.workers import ship_library
+
+# However small the table, a run of quiet months is only a part of it.
+_MAX_RUN_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -80,10 +82,11 @@ def elo_ratings(
 
 def _periods(games: DataFrame) -> list[list[int]]:
     """The months that have matches, in order, grouped so that a run of several fits one task."""
-    limit = settings.max_task_rows(games.sparkSession)
+    sizes = dict(sorted(games.groupBy("month").count().collect()))
+    limit = min(settings.max_task_rows(games.sparkSession), sum(sizes.values()) * _MAX_RUN_SHARE)
     periods: list[list[int]] = []
     size = 0
-    for month, count in sorted(games.groupBy("month").count().collect()):
+    for month, count in sizes.items():
         if not periods or size + count > limit:
             periods.append([])
             size = 0
@@ -128,7 +131,6 @@ def _play_through(rated: DataFrame, rules: EloRules) -> DataFrame:
             elo[active] += k * np.bincount(index, np.concatenate([surprise, -surprise]))
         yield games.assign(home_elo=before[0], away_elo=before[1])
 
-    ship_library(rated.sparkSession)
     return rated.repartition(1).mapInPandas(play, rated.schema)
 
 

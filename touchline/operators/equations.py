@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from touchline import settings
 from touchline.operators.skew import Salt
 from touchline.sources.scratch import materialize
-from touchline.workers import ship_library
 
 _MAX_STEPS = 5000
 _UNKNOWN, _OTHER = ["season", "unknown"], ["season", "other"]
@@ -126,7 +125,6 @@ def solve_by_season(
     def solve_season(season_links: pd.DataFrame) -> pd.DataFrame:
         return in_task(SeasonEquations(season_links))
 
-    ship_library(spark)
     solved = links.where(~is_large).groupBy("season").applyInPandas(solve_season, schema)
     if not large:
         return solved

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import DRAW, LOSS, WIN, is_labelled
-from touchline.operators.form import to_team_rows
+from touchline.operators.form import by_venue, to_sides, to_team_rows
 from touchline.operators.ordered import first_rows, with_rank
-from touchline.schema import GOALS, MATCH_KEY, ROW_ID
+from touchline.operators.skew import salted_join
+from touchline.schema import GOALS, MATCH_KEY, PROBABILITIES, PROBABILITY_BY_CLASS, ROW_ID
 from touchline.sources.scratch import materialize
 
 COMPETITION = ("league", "season")
@@ -42,3 +43,38 @@ def league_standings(matches: DataFrame) -> DataFrame:
     best_first = [-points, F.col("ga") - F.col("gf"), -F.col("gf")]
     ranked = with_rank(totals, COMPETITION, best_first, [*COMPETITION, "team"], "place")
     return ranked.withColumn("place", F.col("place").cast("int"))
+
+
+def projected_standings(matches: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The final tables to expect: the points won so far plus those that predictions imply.
+
+    ``predictions`` are scored fixtures with their league and season. Only seasons that still have
+    one are listed. A fixture counts once, and not at all if its match already has a result.
+    """
+    columns = [*ROW_ID, *COMPETITION, *MATCH_KEY]
+    certain = (
+        (F.col("ftr") == code).cast("double").alias(name)
+        for code, name in PROBABILITY_BY_CLASS.items()
+    )
+    played = matches.where(is_labelled()).select(*columns, *certain, F.lit(False).alias("is_open"))
+    listed = played.union(predictions.select(*columns, *PROBABILITIES, F.lit(True)))
+    games = first_rows(listed.dropna(subset="league"), MATCH_KEY, ["is_open", F.desc("row_id")])
+
+    is_open = F.col("is_open")
+    expected = WIN * by_venue("pred_proba_h", "pred_proba_a") + DRAW * F.col("pred_proba_d")
+    totals = materialize(
+        to_sides(games)
+        .groupBy(*COMPETITION, "team")
+        .agg(
+            F.count_if(~is_open).alias("played"),
+            F.count_if(is_open).alias("remaining"),
+            F.sum(F.when(is_open, 0).otherwise(expected)).cast("bigint").alias("points"),
+            # Rounded, so that the order of summation cannot separate teams that are level.
+            F.round(F.sum(expected), 6).alias("expected_points"),
+        )
+    )
+    entry = [*COMPETITION, "team"]
+    unfinished = totals.where(F.col("remaining") > 0).select(*COMPETITION).distinct()
+    racing = salted_join(totals, unfinished, COMPETITION, entry, "left_semi")
+    ranked = with_rank(racing, COMPETITION, [-F.col("expected_points")], entry, "expected_place")
+    return ranked.withColumn("expected_place", F.col("expected_place").cast("int"))

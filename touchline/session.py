@@ -1,11 +1,17 @@
 """The Spark session used by the command line."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+_STARTUP = {
     "spark.app.name": "touchline",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile larger methods, so Spark is faster without them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -13,12 +19,13 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of every expression makes plans much slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the library's defaults and the given settings."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(overrides or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. SQL settings made by the cluster or the caller are respected."""
+    spark = SparkSession.builder.config(map={**_STARTUP, **(overrides or {})}).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -29,6 +29,10 @@ class Location:
         """Whether a folder is at the path."""
         return self._fs.isDirectory(self._path)
 
+    def depth(self) -> int:
+        """How many names the path has below the root of its file system."""
+        return self._fs.makeQualified(self._path).depth()
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -57,13 +61,9 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create or replace a small UTF-8 file."""
-        self.write_bytes(text.encode())
-
-    def write_bytes(self, content: bytes) -> None:
-        """Create or replace a small file."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(content)
+            stream.write(text.encode())
         finally:
             stream.close()
 

@@ -27,7 +27,7 @@ from touchline.schema import (
 )
 from touchline.sources.files import Location
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import is_csv, read_table, small_table
+from touchline.sources.tables import holds_csv, read_table, small_table
 
 # A larger file, a hundred times the usual size, is parsed by several tasks.
 MAX_WHOLE_FILE_BYTES = 2 * 1024 * 1024
@@ -51,9 +51,13 @@ class SeasonFiles:
         """Open a folder, one CSV file or a ``.parquet`` archive. No CSV file there is an error."""
         location = Location(spark, path).require("season files")
         if is_archive(path):
-            if not spark.read.parquet(path).where(_is_season_file()).isEmpty():
-                return cls._from_archive(spark, path, max_whole_bytes)
-        elif location.count("*.csv") if location.is_folder() else is_csv(path):
+            texts = read_table(spark, path)
+            largest = texts.where(_is_season_file()).agg(F.max(_text_bytes())).first()[0]
+            if largest is not None and largest > max_whole_bytes:
+                return cls._from_uneven_texts(texts, max_whole_bytes)
+            if largest is not None:
+                return cls.from_texts(texts)
+        elif holds_csv(spark, path):
             return cls._from_folder(spark, location, max_whole_bytes)
         raise FileNotFoundError(f"no CSV file in {location}")
 
@@ -69,11 +73,8 @@ class SeasonFiles:
         )
 
     @classmethod
-    def _from_archive(cls, spark: SparkSession, path: str, max_whole_bytes: int) -> "SeasonFiles":
-        texts = read_table(spark, path)
-        is_large = F.octet_length("csv_text") > max_whole_bytes
-        if texts.where(is_large).isEmpty():
-            return cls.from_texts(texts)
+    def _from_uneven_texts(cls, texts: DataFrame, max_whole_bytes: int) -> "SeasonFiles":
+        is_large = _text_bytes() > max_whole_bytes
         large = cls.from_texts(texts.where(is_large))
         dealt_out = replace(large, lines=large.lines.repartition(*LINE_ID))
         return cls.from_texts(texts.where(~is_large))._union(dealt_out)
@@ -182,10 +183,13 @@ def is_archive(path: str) -> bool:
 
 def name_within(location: Location, file_uri: Column) -> Column:
     """``file_name``: a file's path below the folder, or its own name if it was opened alone."""
-    path = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
-    if not location.is_folder():
-        return F.substring_index(path, "/", -1).alias("file_name")
-    return F.substr(path, F.lit(len(str(location).rstrip("/")) + 2)).alias("file_name")
+    if location.is_folder():
+        scheme_and_host = r"\A[^/]*(?://[^/]*)?"
+        name = F.regexp_replace(file_uri, f"{scheme_and_host}(?:/[^/]+){{{location.depth()}}}/", "")
+    else:
+        name = F.substring_index(file_uri, "/", -1)
+    # A URI escapes spaces as %20 and leaves + alone, which url_decode would turn into a space.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _with_layout(files: DataFrame, header_line: Column) -> DataFrame:
@@ -195,6 +199,10 @@ def _with_layout(files: DataFrame, header_line: Column) -> DataFrame:
     return files.withColumn("names", names).withColumn("layout", layout).drop("names")
 
 
+def _text_bytes() -> Column:
+    return F.octet_length("csv_text")
+
+
 def _is_season_file() -> Column:
     name = F.col("file_name")
     return name.endswith(".csv") & ~name.contains("/")
