@@ -53,7 +53,8 @@ def fit_per_league(
     Leagues within ``settings.max_task_rows`` are fitted side by side, one to a task. The larger
     ones stay spread over the cluster and are fitted together.
     """
-    is_small = F.col("n_train") <= settings.max_task_rows(train.sparkSession)
+    total_rows = leagues.agg(F.sum("n_train")).first()[0] or 0
+    is_small = F.col("n_train") <= settings.max_task_rows(train.sparkSession, total_rows)
 
     def fit_small(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([fit_small_logreg(rows, features, key[0], c)])

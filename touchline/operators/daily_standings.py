@@ -20,7 +20,7 @@ _STANDINGS_BEFORE = """row_id bigint, home_played bigint, home_points bigint, ho
                        away_played bigint, away_points bigint, away_place int"""
 
 # A replay needs memory for its matches times its teams, so it is kept to leagues of real size.
-_MAX_MATCHES_TO_REPLAY = 1000
+_MAX_REPLAY_ROWS = 1000
 
 
 def standings_before_match(matches: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def standings_before_match(matches: DataFrame) -> DataFrame:
     task, after a single shuffle; a larger one is spread over the cluster.
     """
     counted = materialize(counted_matches(matches))
-    limit = min(settings.max_task_rows(counted.sparkSession), _MAX_MATCHES_TO_REPLAY)
+    limit = min(settings.max_task_rows(counted.sparkSession, counted.count()), _MAX_REPLAY_ROWS)
     large = counted.groupBy(*COMPETITION).count().where(F.col("count") > limit).drop("count")
     if large.isEmpty():
         return _replay_each(counted)

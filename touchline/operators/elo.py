@@ -22,9 +22,6 @@ from touchline.schema import ROW_ID
 from touchline.sources.scratch import materialize, scratch_folder
 from touchline.sources.tables import small_table, write_parquet
 
-# However small the table, a run of quiet months is only a part of it.
-_MAX_RUN_SHARE = 0.25
-
 
 @dataclass(frozen=True)
 class EloRules:
@@ -83,7 +80,7 @@ def elo_ratings(
 def _periods(games: DataFrame) -> list[list[int]]:
     """The months that have matches, in order, grouped so that a run of several fits one task."""
     sizes = dict(sorted(games.groupBy("month").count().collect()))
-    limit = min(settings.max_task_rows(games.sparkSession), sum(sizes.values()) * _MAX_RUN_SHARE)
+    limit = settings.max_task_rows(games.sparkSession, sum(sizes.values()))
     periods: list[list[int]] = []
     size = 0
     for month, count in sizes.items():

@@ -115,11 +115,10 @@ def solve_by_season(
     across_cluster: Callable[[ClusterEquations], DataFrame],
 ) -> DataFrame:
     """Solve seasons of up to ``settings.max_task_rows`` links one way, and the rest the other."""
-    spark = links.sparkSession
     # Names and dates allow only so many seasons, so this list is bounded.
-    sizes = links.groupBy("season").count().collect()
-    limit = settings.max_task_rows(spark)
-    large = [season for season, size in sizes if size > limit]
+    sizes = dict(links.groupBy("season").count().collect())
+    limit = settings.max_task_rows(links.sparkSession, sum(sizes.values()))
+    large = [season for season, size in sizes.items() if size > limit]
     is_large = F.col("season").isin(large)
 
     def solve_season(season_links: pd.DataFrame) -> pd.DataFrame:

@@ -187,7 +187,7 @@ def with_form_as_of(
         *fixture_ids, match_day(fixtures).alias("match_date"), "home_team", "away_team"
     )
     sides = to_sides(dated).select(*fixture_ids, "is_home", *_TEAM_DAY).dropna(subset=_TEAM_DAY)
-    form = _form_on_days(sides.select(*_TEAM_DAY).distinct(), team_rows, ids)
+    form = _form_on_days(sides.select(*_TEAM_DAY), team_rows, ids)
     paired = pair_sides(salted_join(sides, form, _TEAM_DAY, fixture_ids), fixture_ids, FORM)
     return fixtures.join(paired, list(fixture_ids), "left")
 
@@ -195,12 +195,16 @@ def with_form_as_of(
 def _form_on_days(team_days: DataFrame, team_rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     """The form with which a team starts a day: an as-of join by merging the two timelines.
 
-    Only the last five matches of a day can reach a later one. Thinned to these, a team's timeline
-    is bounded by the calendar however often it plays.
+    Only the last five matches of a day can reach a later one, and likewise only the last five
+    before the first day asked for. Thinned to these ahead of the shuffle, little of the history is
+    moved, and a team's timeline is bounded by the calendar however often it plays.
     """
-    played = latest_appearances(team_rows, _TEAM_DAY, ids).select(*_TEAM_DAY, "recency", *_MEASURES)
+    first_day = team_days.agg(F.min(F.unix_date("match_date"))).first()[0]
+    stretch = F.greatest(F.unix_date("match_date") + 1, F.lit(first_day))
+    played = latest_appearances(team_rows.withColumn("stretch", stretch), ["team", "stretch"], ids)
     timeline = (
-        played.unionByName(team_days, allowMissingColumns=True)
+        played.select(*_TEAM_DAY, "recency", *_MEASURES)
+        .unionByName(team_days.distinct(), allowMissingColumns=True)
         .withColumn("is_played", F.col("recency").isNotNull())
         .repartition("team")
     )

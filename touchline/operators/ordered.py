@@ -153,7 +153,8 @@ class _Cuts:
         self._count = len(cuts)
         if cuts:
             places = sorted((place for place, _ in cuts), key=_nulls_first)
-            place_type = rows.select(self._place).schema[0].dataType
+            place_type = rows.select(self._place).schema[0].dataType.toNullable()
+            self._place = self._place.cast(place_type)
             self._places = constant([place.asDict() for place in places], ArrayType(place_type))
             self._is_crowded = has_key_hash(keys, {group for _, group in cuts})
 
@@ -168,12 +169,16 @@ class _Cuts:
         """Add the number of cuts before each row of a crowded group, found by binary search."""
         steps = F.lit([1 << bit for bit in reversed(range(self._count.bit_length()))])
 
-        def advance(passed: Column, step: Column) -> Column:
-            is_before = F.get(self._places, passed + step - 1) < self._place
-            return F.when(is_before, passed + step).otherwise(passed)
+        def search(place: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                is_before = F.get(self._places, passed + step - 1) < place
+                return F.when(is_before, passed + step).otherwise(passed)
 
-        search = F.aggregate(steps, F.lit(0), advance)
-        return rows.withColumn(_SLICE, F.when(self._is_crowded, search))
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # Passed in as a lambda's argument, the row's place is built once rather than at each step.
+        found = F.transform(F.array(self._place), search)[0]
+        return rows.withColumn(_SLICE, F.when(self._is_crowded, found))
 
     def banded(self, rows: DataFrame) -> DataFrame:
         """Add bands: the rows between two cuts are one band, and the ties of a cut another.

@@ -7,6 +7,8 @@ MAX_TASK_ROWS = "spark.touchline.maxTaskRows"
 
 _SLICES_PER_PARTITION = 4
 _SLICE_LIMIT = 32_768
+_MIN_TASKS = 5
+_TINY_TABLE_ROWS = 10_000
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -20,6 +22,11 @@ def max_slices(spark: SparkSession) -> int:
     return min(_SLICES_PER_PARTITION * partitions, _SLICE_LIMIT)
 
 
-def max_task_rows(spark: SparkSession) -> int:
-    """The most rows that one task may solve in memory; larger problems use the whole cluster."""
-    return int(spark.conf.get(MAX_TASK_ROWS, "100000"))
+def max_task_rows(spark: SparkSession, total_rows: int) -> int:
+    """The most rows of a table that one task may solve in memory; more take the whole cluster.
+
+    Memory is not the only limit. A task with a large share of the table would keep all others
+    waiting, unless the table is tiny.
+    """
+    fair_share = max(total_rows // _MIN_TASKS, _TINY_TABLE_ROWS)
+    return min(int(spark.conf.get(MAX_TASK_ROWS, "1000000")), fair_share)
