@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.models.outcome_model import Scaling
-from touchline.operators.feature_profile import value_counts
+from touchline.operators.feature_profile import listing_every_feature, value_counts
 from touchline.operators.ordered import with_running_sums
 from touchline.schema import CLASSES
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import small_table
 
 
 def feature_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -24,9 +23,8 @@ def feature_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
 
     A constant feature has deviation 1. One without any value has null statistics.
     """
-    names = small_table(train.sparkSession, zip(features), "feature string")
     statistics = _statistics(value_counts(train, features))
-    return names.join(statistics, "feature", "left").fillna({"n_missing": 0})
+    return listing_every_feature(statistics, features).fillna({"n_missing": 0})
 
 
 def fit_scalings(train: DataFrame, features: Sequence[str]) -> list[Scaling]:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import finite
 from touchline.operators.ordered import with_running_sums
+from touchline.operators.skew import constant
 from touchline.sources.scratch import materialize
+from touchline.sources.tables import small_table
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -28,6 +30,12 @@ def value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (
     )
 
 
+def listing_every_feature(report: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Give a report by ``feature`` a row of nulls for each feature that it has nothing on."""
+    names = small_table(report.sparkSession, zip(features), "feature string")
+    return names.join(report, "feature", "left")
+
+
 def feature_drift(split_rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, how the rows marked ``is_test`` differ from the others.
 
@@ -60,7 +68,7 @@ def feature_drift(split_rows: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy("feature")
         .agg(F.max(F.abs(train_share - test_share)).alias("ks_distance"))
     )
-    return totals.join(distances, "feature", "left").select(
+    return listing_every_feature(totals.join(distances, "feature", "left"), features).select(
         "feature", "train_null_share", "test_null_share", "train_mean", "test_mean", "ks_distance"
     )
 
@@ -71,26 +79,26 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     It is null where either column is constant over those rows.
     """
     names = sorted(variables)
-    index_pairs = ", ".join(f"({a}, {b})" for a, b in combinations(range(len(names)), 2))
-    pairs = (
+    pairs = list(combinations(range(len(names)), 2))
+    each_pair = constant([{"a": a, "b": b} for a, b in pairs], "array<struct<a: int, b: int>>")
+    values = (
         rows.select(F.array(*names).cast("array<double>").alias("values"))
-        .select("values", F.inline(F.expr(f"array({index_pairs})")).alias("a", "b"))
+        .select("values", F.inline(each_pair))
         .select("a", "b", F.get("values", "a").alias("x"), F.get("values", "b").alias("y"))
     )
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return (
-        pairs.groupBy("a", "b")
-        .agg(F.count(x).alias("n_pairs"), F.when(varies, correlation).alias("correlation"))
-        .select(
-            F.get(F.lit(names), "a").alias("variable_a"),
-            F.get(F.lit(names), "b").alias("variable_b"),
-            "n_pairs",
-            "correlation",
-        )
+    measured = values.groupBy("a", "b").agg(
+        F.count(x).alias("n_pairs"), F.when(varies, correlation).alias("correlation")
+    )
+    named = small_table(
+        rows.sparkSession,
+        [(a, b, names[a], names[b]) for a, b in pairs],
+        "a int, b int, variable_a string, variable_b string",
     )
+    return named.join(measured, ["a", "b"], "left").drop("a", "b").fillna({"n_pairs": 0})
 
 
 def approx_quantiles(
