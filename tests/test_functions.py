@@ -1,4 +1,4 @@
-"""Column expressions on hand-picked values."""
+"""Column expressions on made-up values, many of them deliberately malformed."""
 
 import math
 

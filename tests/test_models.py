@@ -100,8 +100,9 @@ def test_small_large_and_hopeless_leagues_are_trained_side_by_side(spark, tmp_pa
     }
     history = pd.concat(leagues, names=["league"]).reset_index("league")
     history_path = store(spark.createDataFrame(history.assign(row_id=range(len(history)))))
+    models_path = str(tmp_path / "models")
     with configured(spark, {settings.MAX_TASK_ROWS: 100}):
-        report = train_per_league(spark, history_path, str(tmp_path / "models"))
+        report = train_per_league(spark, history_path, models_path, str(tmp_path / "metrics"))
     losses = dict(tuples(report, "league", "log_loss"))
 
     assert losses.pop("no draws") is None
@@ -110,7 +111,7 @@ def test_small_large_and_hopeless_leagues_are_trained_side_by_side(spark, tmp_pa
         train, test = last_season_split(leagues[league])
         expected = Logreg.fit(train, ODDS)
         assert loss == approx(expected.measure(test)["log_loss"])
-        reloaded = load_model(spark, str(tmp_path / "models"), league)
+        reloaded = load_model(spark, models_path, league)
         np.testing.assert_allclose(weights_of(reloaded), expected.weights, atol=1e-6)
 
 

@@ -1,6 +1,7 @@
 """Season files on disk, CSV tables, scratch space and keyed tables."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,6 +83,12 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert folder != scratch_folder(spark)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 class TestKeyedTable:
     @pytest.fixture
     def rows(self, spark):

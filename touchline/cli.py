@@ -65,7 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        text = job.__doc__.replace("``", "")
+        sub = commands.add_parser(name, help=text.splitlines()[0], description=text)
         sub.set_defaults(job=job)
         for path in paths:
             sub.add_argument(
@@ -86,7 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     train = _add_features(command("train", training.train_model, "history", "model", "metrics"))
     train.add_argument("--c", type=float, default=1.0, help="inverse strength of the penalty")
     train.add_argument("--balanced", action="store_true", help="weigh all results equally")
-    _add_features(command("train-per-league", training.train_per_league, "history", "models"))
+    _add_features(
+        command("train-per-league", training.train_per_league, "history", "models", "output")
+    )
     _add_model_name(
         command("evaluate", evaluation.evaluate_model, "history", "model", "metrics", "predictions")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, as_column
 
+# Seasons start on 1 July.
 SEASON_START_MONTH = 7
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"

@@ -67,9 +67,13 @@ def train_model(
 
 
 def train_per_league(
-    spark: SparkSession, history_path: str, models_path: str, features: Sequence[str] = ODDS
+    spark: SparkSession,
+    history_path: str,
+    models_path: str,
+    output_path: str,
+    features: Sequence[str] = ODDS,
 ) -> DataFrame:
-    """Fit and save a model for every league, and return each league's split and test metrics.
+    """Fit and save a model for every league, and write a table of their splits and test metrics.
 
     ``load_model(spark, models_path, league)`` reloads one. A league whose training rows lack one of
     the three results gets no model and null metrics, and does not stop the others.
@@ -84,4 +88,5 @@ def train_per_league(
 
     test = rows.where(is_test).withColumnRenamed("ftr", "true_ftr")
     scored = predict_by_league(test, models, features)
-    return leagues.join(scored.groupBy("league").agg(log_loss(), accuracy()), "league", "left")
+    metrics = scored.groupBy("league").agg(log_loss(), accuracy())
+    return write_parquet(leagues.join(metrics, "league", "left"), output_path)

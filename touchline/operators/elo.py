@@ -2,8 +2,8 @@
 
 Months depend on one another, but the matches of one month do not. The job therefore walks through
 the calendar in periods, each a join of its matches to the ratings table and one aggregation. A busy
-month is a period of its own, spread over the cluster. Quiet months are not worth a round of
-shuffles each: a run of them, up to ``settings.max_task_rows`` matches, forms one period.
+month is a period of its own, spread over the cluster. Quiet months are not worth shuffles of
+their own: a run of them, up to ``settings.max_task_rows`` matches, forms one period.
 """
 
 from collections.abc import Iterator, Sequence

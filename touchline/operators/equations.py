@@ -75,7 +75,7 @@ class ClusterEquations:
         values = unknowns.select("season", F.col("unknown").alias("other"), value.alias("value"))
         term = (F.col("weight") * F.col("value")).alias("linked")
         terms = self._salt.join(self._links, values).select(*_UNKNOWN, term)
-        return _sum_by_unknown(unknowns.drop("linked").unionByName(terms, allowMissingColumns=True))
+        return unknowns.drop("linked").join(_sum_by_unknown(terms).hint("merge"), _UNKNOWN)
 
     def solve(self, unknowns: DataFrame, tolerance: float) -> DataFrame:
         """Add ``x`` to unknowns that have a ``diagonal`` and a ``target``.

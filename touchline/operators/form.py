@@ -17,6 +17,7 @@ from touchline.operators.ordered import first_rows, with_trailing
 from touchline.operators.skew import salted_join
 from touchline.schema import FORM, ROW_ID
 
+# The number of matches that make up form, and the rest assumed before a team's first match.
 FORM_SPAN = 5
 DEBUT_REST_DAYS = 7
 

@@ -15,6 +15,11 @@ ALIASES = {
     "Date_x": "match_date",
     "HomeTeam_x": "home_team",
     "AwayTeam_x": "away_team",
+    "true_FTR": "true_ftr",
+    "pred_FTR": "pred_ftr",
+    "pred_proba_A": "pred_proba_a",
+    "pred_proba_D": "pred_proba_d",
+    "pred_proba_H": "pred_proba_h",
 }
 
 # Columns that give a result away and must not reach a model.

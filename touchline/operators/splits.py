@@ -7,7 +7,7 @@ both can be read any number of times.
 import math
 import operator
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -23,6 +23,7 @@ from touchline.operators.skew import constant
 from touchline.schema import MATCH_KEY, ROW_ID
 from touchline.sources.scratch import materialize
 
+# The share of rows held out where there are no seasons, and the seed of the random draw.
 TEST_SHARE = Fraction(1, 5)
 SEED = 42
 
@@ -156,5 +157,5 @@ def _locate(sizes: Mapping[Any, int], position: int) -> tuple[Any, int]:
     raise ValueError("the share of test rows must lie between 0 and 1")
 
 
-def _any(conditions) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))

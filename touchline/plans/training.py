@@ -71,7 +71,8 @@ def train_per_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and measure a separate odds model for every league."""
     matches = inputs.labelled_matches(spark, data_dir)
     history = store(matches.select("row_id", "league", "season", "ftr", *ODDS))
-    return training.train_per_league(spark, history, f"{scratch_folder(spark)}/models")
+    folder = scratch_folder(spark)
+    return training.train_per_league(spark, history, f"{folder}/models", f"{folder}/metrics")
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

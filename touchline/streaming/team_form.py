@@ -61,11 +61,14 @@ class _FormStore:
 
     def apply(self, changed: DataFrame) -> None:
         """Take in the matches whose winning update may have changed."""
-        changed = self._winners.upsert(changed)
+        teams = to_sides(self._winners.upsert(changed)).select("team").distinct()
         winners = self._winners.read()
-        standing = self._by_match.join(self._loaded, winners.select(*MATCH_KEY), "left_anti")
-        results = standing.unionByName(updated_results(winners).select(*_RESULT))
-        teams = to_sides(changed).select("team").distinct()
-        appearances = self._by_team.join(to_team_rows(results), teams, "left_semi")
+        # The past is narrowed to these teams first, so that the rest of it is never shuffled.
+        loaded, updated = (
+            self._by_team.join(to_team_rows(results), teams, "left_semi")
+            for results in (self._loaded, updated_results(winners).select(*_RESULT))
+        )
+        standing = self._by_match.join(loaded, winners.select(*MATCH_KEY), "left_anti")
+        appearances = standing.unionByName(updated)
         # A team that has lost its last match gets a row of nulls, which replaces its old form.
         self._form.upsert(teams.join(current_form(appearances, SOURCE_ID), "team", "left"))
