@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import constant
 from touchline.functions.metrics import match_loss
 from touchline.functions.numbers import add_up
 from touchline.models.outcome_model import (
@@ -19,7 +20,6 @@ from touchline.models.outcome_model import (
     with_scores_of_each,
 )
 from touchline.models.preprocessing import label_index
-from touchline.operators.skew import constant
 from touchline.sources.scratch import materialize
 
 COLDEST, HOTTEST = 0.05, 20.0

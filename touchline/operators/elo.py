@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import settings
+from touchline.functions.columns import constant
 from touchline.functions.results import home_result, is_labelled
 from touchline.operators.form import by_venue, to_sides
-from touchline.operators.skew import Salt, constant
+from touchline.operators.skew import Salt
 from touchline.schema import ROW_ID
 from touchline.sources.scratch import materialize, scratch_folder
 from touchline.sources.tables import small_table, write_parquet

@@ -6,9 +6,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import constant
 from touchline.functions.numbers import finite
 from touchline.operators.ordered import with_running_sums
-from touchline.operators.skew import constant
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import small_table
 

@@ -1,13 +1,13 @@
 """Exact window functions over groups that may be too large for one task.
 
 A plain window sorts a whole group in one task. Here a crowded group is cut, along its order, into
-slices that are windowed side by side. What a slice needs from the earlier ones is handed over:
-their totals for ranks and running sums, their last rows for trailing frames. Groups of ordinary
-size are not cut, and without crowded groups the plan is that of a plain window.
+slices that are windowed side by side. Each slice is given what it needs from the earlier ones:
+their totals for ranks and running sums, and an overlap of rows for trailing frames. Groups of
+ordinary size are not cut, and without crowded groups the plan is that of a plain window.
 
 Throughout, ``keys`` define the groups (none means one group), ``order`` is ascending, and
-``identity`` names columns that tell rows apart. The input is read up to three times, so
-materialize it first if it is costly.
+``identity`` names columns that tell rows apart. The input is read more than once, so materialize it
+first if it is costly.
 """
 
 from collections import defaultdict
@@ -17,19 +17,22 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from touchline.functions.columns import ColumnOrName, as_column
+from touchline.functions.columns import ColumnOrName, as_column, constant
 from touchline.operators.skew import (
     ROWS_SEEN_IF_CROWDED,
     ROWS_SEEN_PER_SLICE,
-    constant,
     glimpse,
     has_key_hash,
     key_hash,
 )
 
-_SLICE, _BAND, _SPREAD, _GROUP, _CARRY = "_slice", "_band", "_spread", "_group", "_carry"
+_PASSED, _BAND, _SPREAD, _GROUP, _CARRY = "_passed", "_band", "_spread", "_group", "_carry"
 
-_Combine = Callable[[ColumnOrName], Column]
+# The columns to add, by name, given the window to compute them over.
+WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+
+# For each column to add: F.sum or F.max, and what it is applied to.
+_Totals = Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]]
 
 
 def first_rows(
@@ -56,22 +59,26 @@ def with_trailing(
     order: Sequence[ColumnOrName],
     identity: Sequence[str],
     depth: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    columns: WindowColumns,
 ) -> DataFrame:
-    """Add window columns that look back at most ``depth`` rows. The order must have no ties."""
-    cuts = _Cuts(rows, keys, order, identity, min_rows=depth)
+    """Add window columns that look back at most ``depth`` rows. The order must have no ties.
+
+    The rows at the end of a slice are also sent to the next one, which reads but does not emit
+    them. This takes one shuffle, like a plain window.
+    """
+    cuts = _Cuts(rows, keys, order, identity, overlap=depth)
     if not cuts:
         return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
-    backwards = [as_column(column).desc() for column in order]
-    tails = first_rows(cuts.sliced(cuts.crowded(rows)), [*keys, _SLICE], backwards, depth)
-    lead_ins = tails.withColumns({_SLICE: F.col(_SLICE) + 1, "_is_own": F.lit(False)})
+    # Each slice ends in two cuts that enclose its overlap, so an odd count falls inside one.
+    passed = F.col(_PASSED)
+    onward = F.when(passed % 2 == 1, F.lit([0, 1])).otherwise(F.lit([0]))
     return (
-        cuts.sliced(rows)
-        .withColumn("_is_own", F.lit(True))
-        .unionByName(lead_ins)
-        .withColumns(columns(Window.partitionBy(*keys, _SLICE).orderBy(*order)))
-        .where("_is_own")
-        .drop(_SLICE, "_is_own")
+        cuts.located(rows)
+        .withColumn("_onward", F.explode(onward))
+        .withColumn("_slice", F.floor(passed / 2) + F.col("_onward"))
+        .withColumns(columns(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+        .where(F.col("_onward") == 0)
+        .drop(_PASSED, "_onward", "_slice")
     )
 
 
@@ -83,22 +90,21 @@ def with_rank(
     name: str,
 ) -> DataFrame:
     """Add 1 plus the number of rows that come strictly earlier in the group, as a bigint."""
-    cuts = _Cuts(rows, keys, order, identity)
-    ranked = cuts.windowed(rows, lambda window: {name: F.rank().over(window).cast("bigint")})
-    return cuts.carried(rows, ranked, {name: (F.sum, F.lit(1))})
+    return _Cuts(rows, keys, order, identity).accumulate(
+        rows, lambda window: {name: F.rank().over(window).cast("bigint")}, {name: (F.sum, F.lit(1))}
+    )
 
 
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], sums: Mapping[str, str]
 ) -> DataFrame:
     """Add sums from the start of the group through each row. The order must have no ties."""
-    cuts = _Cuts(rows, keys, order, [*keys, *order])
     totals = {name: (F.sum, source) for name, source in sums.items()}
 
     def so_far(window: WindowSpec) -> dict[str, Column]:
         return _over(totals, window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    return cuts.carried(rows, cuts.windowed(rows, so_far), totals)
+    return _Cuts(rows, keys, order, [*keys, *order]).accumulate(rows, so_far, totals)
 
 
 def with_earlier_days(
@@ -110,22 +116,22 @@ def with_earlier_days(
     maxima: Mapping[str, ColumnOrName],
 ) -> DataFrame:
     """Add sums and maxima over the group's rows of strictly earlier days; null without any."""
-    cuts = _Cuts(rows, keys, [F.unix_date(date)], identity)
     totals = {name: (F.sum, source) for name, source in sums.items()}
     totals |= {name: (F.max, source) for name, source in maxima.items()}
 
     def earlier(window: WindowSpec) -> dict[str, Column]:
         return _over(totals, window.rangeBetween(Window.unboundedPreceding, -1))
 
-    return cuts.carried(rows, cuts.windowed(rows, earlier), totals)
+    return _Cuts(rows, keys, [F.unix_date(date)], identity).accumulate(rows, earlier, totals)
 
 
 class _Cuts:
     """The places at which a table's crowded groups are cut.
 
     The cuts are rows of the table, kept in the plan as a sorted literal. A row's slice is thus a
-    pure function of its values and stays the same when a lost task is run again. There are at
-    most ``settings.max_slices`` cuts, whatever the size of the table.
+    pure function of its values and stays the same when a lost task is run again. There are at most
+    ``settings.max_slices`` slices, whatever the size of the table. With an ``overlap``, each cut is
+    preceded by another that lies at least so many rows earlier.
     """
 
     def __init__(
@@ -134,112 +140,104 @@ class _Cuts:
         keys: Sequence[str],
         order: Sequence[ColumnOrName],
         identity: Sequence[ColumnOrName],
-        min_rows: int = 1,
+        overlap: int = 0,
     ):
         self._keys, self._order, self._identity = keys, order, identity
         parts = enumerate([*keys, *order])
-        self._place = F.struct(*(as_column(part).alias(f"c{index}") for index, part in parts))
+        place = F.struct(*(as_column(part).alias(f"c{index}") for index, part in parts))
 
         groups = defaultdict(list)
-        for group, place in glimpse(rows, [key_hash(keys), self._place], identity):
-            groups[group, place[: len(keys)]].append(place)
-        step = max(ROWS_SEEN_PER_SLICE, min_rows)
-        cuts = [
-            (place, group)
-            for (group, _), places in groups.items()
-            if len(places) >= ROWS_SEEN_IF_CROWDED
-            for place in sorted(places, key=_nulls_first)[step - 1 : -step // 2 : step]
-        ]
+        for group_hash, seen in glimpse(rows, [key_hash(keys), place], identity):
+            groups[group_hash, seen[: len(keys)]].append(seen)
+        crowded = {key: seen for key, seen in groups.items() if len(seen) >= ROWS_SEEN_IF_CROWDED}
+        cuts = [cut for seen in crowded.values() for cut in _choose_cuts(seen, overlap)]
         self._count = len(cuts)
         if cuts:
-            places = sorted((place for place, _ in cuts), key=_nulls_first)
-            place_type = rows.select(self._place).schema[0].dataType.toNullable()
-            self._place = self._place.cast(place_type)
-            self._places = constant([place.asDict() for place in places], ArrayType(place_type))
-            self._is_crowded = has_key_hash(keys, {group for _, group in cuts})
+            place_type = rows.select(place).schema[0].dataType.toNullable()
+            in_order = [cut.asDict() for cut in sorted(cuts, key=_nulls_first)]
+            self._place = place.cast(place_type)
+            self._cuts = constant(in_order, ArrayType(place_type))
+            self._is_crowded = has_key_hash(keys, (group_hash for group_hash, _ in crowded))
 
     def __bool__(self) -> bool:
         return self._count > 0
 
-    def crowded(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that are cut."""
-        return rows.where(self._is_crowded)
-
-    def sliced(self, rows: DataFrame) -> DataFrame:
+    def located(self, rows: DataFrame) -> DataFrame:
         """Add the number of cuts before each row of a crowded group, found by binary search."""
         steps = F.lit([1 << bit for bit in reversed(range(self._count.bit_length()))])
 
         def search(place: Column) -> Column:
             def advance(passed: Column, step: Column) -> Column:
-                is_before = F.get(self._places, passed + step - 1) < place
+                is_before = F.get(self._cuts, passed + step - 1) < place
                 return F.when(is_before, passed + step).otherwise(passed)
 
             return F.aggregate(steps, F.lit(0), advance)
 
         # Passed in as a lambda's argument, the row's place is built once rather than at each step.
         found = F.transform(F.array(self._place), search)[0]
-        return rows.withColumn(_SLICE, F.when(self._is_crowded, found))
+        return rows.withColumn(_PASSED, F.when(self._is_crowded, found))
 
-    def banded(self, rows: DataFrame) -> DataFrame:
-        """Add bands: the rows between two cuts are one band, and the ties of a cut another.
-
-        A band of ties may be huge. As none of its rows precedes another, they can be spread over
-        tasks freely.
-        """
-        is_tie = F.get(self._places, _SLICE).eqNullSafe(self._place)
-        spread = F.when(is_tie, F.pmod(F.hash(*self._identity), F.lit(self._count + 1)))
-        bands = {_BAND: 2 * F.col(_SLICE) + is_tie.cast("int"), _SPREAD: spread}
-        return self.sliced(rows).withColumns({**bands, _GROUP: F.struct(F.lit(0), *self._keys)})
-
-    def windowed(
-        self, rows: DataFrame, columns: Callable[[WindowSpec], Mapping[str, Column]]
-    ) -> DataFrame:
-        """Add window columns that start afresh in every band."""
+    def accumulate(self, rows: DataFrame, columns: WindowColumns, totals: _Totals) -> DataFrame:
+        """Compute ``columns`` within each band, and add in the ``totals`` of the earlier bands."""
         if not self:
             return rows.withColumns(columns(Window.partitionBy(*self._keys).orderBy(*self._order)))
-        window = Window.partitionBy(*self._keys, _BAND, _SPREAD).orderBy(*self._order)
-        return self.banded(rows).withColumns(columns(window))
-
-    def carried(
-        self,
-        rows: DataFrame,
-        windowed: DataFrame,
-        totals: Mapping[str, tuple[_Combine, ColumnOrName]],
-    ) -> DataFrame:
-        """Complete the sums and maxima of ``windowed`` with those of the group's earlier bands."""
-        if not self:
-            return windowed
-        per_band = (
-            self.banded(self.crowded(rows))
-            .groupBy(_GROUP, _BAND)
-            .agg(*(combine(source).alias(name) for name, (combine, source) in totals.items()))
-        )
-        earlier = (
-            Window.partitionBy(_GROUP).orderBy(_BAND).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carry = F.struct(
-            *(combine(name).over(earlier).alias(name) for name, (combine, _) in totals.items())
-        )
-        # At most three bands per cut, so this table is bounded by the settings, not by the data.
-        carries = F.broadcast(per_band.select(_GROUP, _BAND, carry.alias(_CARRY)))
+        in_band = Window.partitionBy(*self._keys, _BAND, _SPREAD).orderBy(*self._order)
         merged = {
             name: _merge(combine, F.col(name), F.col(_CARRY)[name])
             for name, (combine, _) in totals.items()
         }
+        # At most three bands per cut, so the settings bound this table, not the data.
+        carries = F.broadcast(self._carries(rows, totals))
         return (
-            windowed.join(carries, [_GROUP, _BAND], "left")
+            self._banded(rows)
+            .withColumns(columns(in_band))
+            .withColumn(_GROUP, self._group())
+            .join(carries, [_GROUP, _BAND], "left")
             .withColumns(merged)
-            .drop(_SLICE, _BAND, _SPREAD, _GROUP, _CARRY)
+            .drop(_PASSED, _BAND, _SPREAD, _GROUP, _CARRY)
+        )
+
+    def _banded(self, rows: DataFrame) -> DataFrame:
+        """Add bands: the rows between two cuts are one band, and the ties of a cut another.
+
+        A band of ties may be huge. As none of its rows precedes another, they can be spread over
+        tasks freely.
+        """
+        is_tie = F.get(self._cuts, _PASSED).eqNullSafe(self._place)
+        spread = F.when(is_tie, F.pmod(F.hash(*self._identity), F.lit(self._count + 1)))
+        band = 2 * F.col(_PASSED) + is_tie.cast("int")
+        return self.located(rows).withColumns({_BAND: band, _SPREAD: spread})
+
+    def _carries(self, rows: DataFrame, totals: _Totals) -> DataFrame:
+        """For each band of a crowded group, the totals of the bands before it."""
+        by_band = Window.partitionBy(_GROUP).orderBy(_BAND)
+        earlier = by_band.rowsBetween(Window.unboundedPreceding, -1)
+        carry = (combine(name).over(earlier).alias(name) for name, (combine, _) in totals.items())
+        return (
+            self._banded(rows.where(self._is_crowded))
+            .groupBy(self._group().alias(_GROUP), _BAND)
+            .agg(*(combine(source).alias(name) for name, (combine, source) in totals.items()))
+            .select(_GROUP, _BAND, F.struct(*carry).alias(_CARRY))
         )
 
+    def _group(self) -> Column:
+        """The keys as one value that can be joined on, even if they are null or there are none."""
+        return F.struct(F.lit(0), *self._keys)
+
+
+def _choose_cuts(seen: list[Row], overlap: int) -> list[Row]:
+    """Evenly spaced rows among those seen of one group, leaving no tiny slice at the end."""
+    in_order = sorted(seen, key=_nulls_first)
+    step = max(ROWS_SEEN_PER_SLICE, overlap + 1)
+    ends = range(step - 1, len(in_order) - step // 2, step)
+    return [in_order[end - back] for end in ends for back in {overlap, 0}]
+
 
-def _over(
-    totals: Mapping[str, tuple[_Combine, ColumnOrName]], frame: WindowSpec
-) -> dict[str, Column]:
+def _over(totals: _Totals, frame: WindowSpec) -> dict[str, Column]:
     return {name: combine(source).over(frame) for name, (combine, source) in totals.items()}
 
 
-def _merge(combine: _Combine, own: Column, carried: Column) -> Column:
+def _merge(combine: Callable, own: Column, carried: Column) -> Column:
     """The sum or maximum of two partial results, either of which may be null."""
     if combine is F.max:
         return F.greatest(own, carried)

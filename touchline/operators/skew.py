@@ -4,18 +4,15 @@ One team, file, day or repeated match may hold a large part of a table. A quick
 table shows which keys do. It only decides where rows are processed: every row still is.
 """
 
-import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import cached_property
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from touchline import settings
-from touchline.functions.columns import ColumnOrName
+from touchline.functions.columns import ColumnOrName, constant
 
 # So many glimpsed rows stand for one slice, the unit of work that crowded keys are split into.
 ROWS_SEEN_PER_SLICE = 32
@@ -58,11 +55,6 @@ def has_key_hash(keys: Sequence[ColumnOrName], hashes: Iterable[int]) -> Column:
     return key_hash(keys).isin(list(hashes))
 
 
-def constant(value: Any, data_type: DataType | str) -> Column:
-    """A nested literal. It is sent to Spark in one call and parsed once, while planning."""
-    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
-
-
 class Salt:
     """An extra join key that splits the crowded keys of one table into slices.
 

@@ -16,10 +16,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import ColumnOrName, as_column
+from touchline.functions.columns import ColumnOrName, as_column, constant
 from touchline.operators.layout import present
 from touchline.operators.ordered import with_rank
-from touchline.operators.skew import constant
 from touchline.schema import MATCH_KEY, ROW_ID
 from touchline.sources.scratch import materialize
 
