@@ -65,18 +65,26 @@ def test_statistics_are_exact(spark):
     assert spread == ("spread", 1, 2.5, approx(3.7), approx(3.218695))
 
 
-def test_both_solvers_cope_with_useless_features(spark):
+@pytest.mark.parametrize("useful", [["avgh"], ODDS], ids=["merged rows", "whole table"])
+def test_a_balanced_fit_copes_with_useless_features(spark, useful):
     matches = random_matches(300, 1).assign(constant=2.0, absent=np.nan, copy=lambda m: m.avgh)
-    features = [*ODDS, "constant", "absent", "copy"]
+    features = [*useful, "constant", "absent", "copy"]
     training = TrainingSet.of(spark.createDataFrame(matches), features)
-    single = fit_logreg(training, "single", c=0.5)
-    candidate = Candidate("joint", training.class_sizes, training.scalings, c=0.5)
-    (joint,) = fit_together(training.rows, [candidate])
-
-    assert single.feature_names == [*ODDS, "constant", "copy"]
-    expected = Logreg.fit(matches, features, c=0.5).weights
-    np.testing.assert_allclose(weights_of(single), expected, atol=1e-5)
-    np.testing.assert_allclose(weights_of(joint), expected, atol=1e-7)
+    model = fit_logreg(training, "balanced", c=0.5, balanced=True)
+
+    assert model.feature_names == [*useful, "constant", "copy"]
+    expected = Logreg.fit(matches, features, c=0.5, balanced=True).weights
+    np.testing.assert_allclose(weights_of(model), expected, atol=1e-5)
+
+
+def test_models_fitted_together_equal_their_exact_minimisers_despite_an_outlier(spark):
+    matches = random_matches(300, 1)
+    matches.loc[7, "avga"] = 1e5
+    training = TrainingSet.of(spark.createDataFrame(matches), ODDS)
+    candidates = [Candidate(str(c), training.class_sizes, training.scalings, c) for c in (0.01, 10)]
+    for candidate, model in zip(candidates, fit_together(training.rows, candidates), strict=True):
+        expected = Logreg.fit(matches, ODDS, candidate.c).weights
+        np.testing.assert_allclose(weights_of(model), expected, atol=1e-7)
 
 
 @pytest.mark.parametrize("seen", ["H", "AH"])

@@ -1,8 +1,7 @@
-"""Fitting a family of outcome models in the same few passes over one table.
+"""Fitting any number of outcome models in the same few passes over one table.
 
 In each pass every task adds up the derivatives of all unfinished models over its rows, Spark sums
-them across tasks, and each model takes a Newton step. About six passes suffice, where fitting the
-models one by one would take twenty or more for each.
+them across tasks, and each model takes a Newton step. About six passes suffice.
 """
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -28,34 +27,62 @@ class Candidate:
     class_sizes: Mapping[str, int]
     scalings: Sequence[Scaling]
     c: float = 1.0
+    balanced: bool = False
     groups: Collection | None = None
 
+    @property
+    def classes(self) -> list[str]:
+        """The results that occur in its training rows, in model order."""
+        return sorted(self.class_sizes)
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of training rows of each class."""
+        return np.array([self.class_sizes[code] for code in self.classes])
+
+    @property
+    def class_weights(self) -> np.ndarray:
+        """How much a row of each class counts in the loss."""
+        return self.sizes.mean() / self.sizes if self.balanced else np.ones(len(self.classes))
+
+    def to_model(self, coefficients: np.ndarray) -> OutcomeModel:
+        """The model with these coefficients: a row of intercepts, then a row per feature."""
+        intercepts, *weights = (coefficients - coefficients.mean(axis=1, keepdims=True)).tolist()
+        terms = [
+            Term(**asdict(scaling), weights=row)
+            for scaling, row in zip(self.scalings, weights, strict=True)
+        ]
+        return OutcomeModel(self.name, self.classes, intercepts, terms)
+
 
 def fit_together(
     rows: DataFrame, candidates: Sequence[Candidate], group: ColumnOrName | None = None
 ) -> list[OutcomeModel]:
-    """Fit every candidate to its labelled rows. The models equal those of ``fit_logreg``."""
+    """Fit every candidate to its labelled rows, by the objective of ``logistic.fit_logreg``."""
     features = sorted({s.feature for candidate in candidates for s in candidate.scalings})
     table = rows.select(
         as_column(F.lit(0) if group is None else group).alias("group"),
         label_index().alias("label"),
-        *features,
+        *(F.col(name).cast("double") for name in features),
     )
     fits = [_Fit(candidate) for candidate in candidates]
     while unfinished := [fit for fit in fits if not fit.search.is_done]:
         for fit, sums in zip(unfinished, _sum_over_table(table, unfinished), strict=True):
             fit.search.advance(sums)
-    return [_to_model(*pair) for pair in zip(candidates, fits, strict=True)]
+    return [
+        candidate.to_model(fit.search.coefficients)
+        for candidate, fit in zip(candidates, fits, strict=True)
+    ]
 
 
 class _Fit:
     """A candidate in the form that tasks work with, and the state of its search."""
 
     def __init__(self, candidate: Candidate):
-        classes = sorted(candidate.class_sizes)
-        sizes = [candidate.class_sizes[code] for code in classes]
-        self.search = NewtonSearch(len(candidate.scalings), sizes, candidate.c)
-        self._labels = np.array([CLASSES.index(code) for code in classes])
+        self._class_weights = candidate.class_weights
+        class_totals = candidate.sizes * self._class_weights
+        self.search = NewtonSearch(len(candidate.scalings), class_totals, candidate.c)
+        self._labels = np.array([CLASSES.index(code) for code in candidate.classes])
         self._groups = candidate.groups
         self._features = [scaling.feature for scaling in candidate.scalings]
         statistics = [(s.median, s.mean, s.deviation) for s in candidate.scalings]
@@ -70,7 +97,7 @@ class _Fit:
         values = batch[self._features].to_numpy(float)
         filled = np.where(np.isfinite(values), values, self._median)
         scaled = (filled - self._mean) / self._deviation
-        outcomes = batch[["label"]].to_numpy() == self._labels
+        outcomes = (batch[["label"]].to_numpy() == self._labels) * self._class_weights
         return loss_sums(scaled, outcomes, self.search.coefficients)
 
 
@@ -93,12 +120,3 @@ def _sum_over_table(table: DataFrame, fits: Sequence[_Fit]) -> list[np.ndarray]:
         .to_pandas()
     )
     return [sums.to_numpy() for _, sums in cells.sort_values("cell").groupby("fit")["value"]]
-
-
-def _to_model(candidate: Candidate, fit: _Fit) -> OutcomeModel:
-    intercepts, *weights = fit.search.coefficients.tolist()
-    terms = [
-        Term(**asdict(scaling), weights=row)
-        for scaling, row in zip(candidate.scalings, weights, strict=True)
-    ]
-    return OutcomeModel(candidate.name, sorted(candidate.class_sizes), intercepts, terms)

@@ -1,27 +1,25 @@
-"""Fitting the multinomial outcome model with MLlib."""
+"""Fitting the multinomial outcome model."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.outcome_model import OutcomeModel, Scaling, Term
+from touchline.models.joint_fit import Candidate, fit_together
+from touchline.models.outcome_model import OutcomeModel, Scaling
 from touchline.models.preprocessing import fit_scalings, label_index
 from touchline.operators.layout import require_columns
 from touchline.sources.scratch import materialize
 
 MAX_ITERATIONS = 2000
 
-_TOLERANCE = 1e-7
-_LEAST_VARIANCE_SHARE = 1e-12
+_TOLERANCE = 1e-10
 
-# With this few features, matches repeat one another's values so often that merging them into
-# weighted rows pays for its shuffle many times over in the solver's passes.
+# So few features, such as the three odds, take far fewer combinations than there are matches.
 _MERGE_REPEATS_UP_TO = 3
 
 
@@ -55,60 +53,29 @@ def fit_logreg(
 
     Intercepts are not penalised and sum to 0. Classes are in alphabetical order. With ``balanced``
     every class carries the same total weight in the loss, so that draws get predicted too.
-    """
-    classes = sorted(training.class_sizes)
-    sizes = np.array([training.class_sizes[code] for code in classes])
-    class_weights = sizes.mean() / sizes if balanced else np.ones(len(classes))
-    intercepts = np.log(sizes * class_weights)
-    weights = np.zeros((len(training.scalings), len(classes)))
-
-    if training.scalings and len(classes) > 1:
-        rotated, axes = _decorrelated(_instances(training, classes, class_weights), len(weights))
-        if axes.size:
-            fitted = LogisticRegression(
-                family="multinomial",
-                weightCol="weight",
-                # MLlib penalises against the mean loss, where c weighs the summed loss.
-                regParam=1 / (c * training.size),
-                standardization=False,
-                maxIter=MAX_ITERATIONS,
-                tol=_TOLERANCE,
-            ).fit(rotated)
-            intercepts = fitted.interceptVector.toArray()
-            weights = axes @ fitted.coefficientMatrix.toArray().T
-
-    terms = [
-        Term(**asdict(scaling), weights=(row - row.mean()).tolist())
-        for scaling, row in zip(training.scalings, weights, strict=True)
-    ]
-    return OutcomeModel(name, classes, (intercepts - intercepts.mean()).tolist(), terms)
-
-
-def _instances(training: TrainingSet, classes: list[str], class_weights: np.ndarray) -> DataFrame:
-    features = [scaling.feature for scaling in training.scalings]
-    if len(features) <= _MERGE_REPEATS_UP_TO:
-        rows = materialize(training.rows.groupBy("ftr", *features).count())
-    else:
-        rows = training.rows.withColumn("count", F.lit(1))
-    label = label_index(classes)
-    vector = array_to_vector(F.array(*(scaling.standardized() for scaling in training.scalings)))
-    weight = F.col("count") * F.get(F.lit(class_weights.tolist()), label)
-    return rows.select(label.alias("label"), vector.alias("scaled"), weight.alias("weight"))
 
+    With few features, equal rows merge into a small weighted table, which MLlib fits. With more,
+    every pass reads the whole history; Newton's method then needs about six, and L-BFGS sixty.
+    """
+    candidate = Candidate(name, training.class_sizes, training.scalings, c, balanced)
+    if 0 < len(training.scalings) <= _MERGE_REPEATS_UP_TO and len(training.class_sizes) > 1:
+        return _fit_merged(training, candidate)
+    return fit_together(training.rows, [candidate])[0]
 
-def _decorrelated(instances: DataFrame, n_features: int) -> tuple[DataFrame, np.ndarray]:
-    """Add ``features``: the scaled values turned onto their principal axes, which are returned too.
 
-    A rotation leaves the penalty, and so the minimiser, unchanged. But odds and form are strongly
-    correlated, and rid of that correlation L-BFGS needs a third of the passes. Axes along which the
-    data does not vary would get no weight, and are left out.
-    """
-    pca = PCA(k=n_features, inputCol="scaled", outputCol="rotated").fit(instances)
-    varying = np.flatnonzero(pca.explainedVariance.toArray() > _LEAST_VARIANCE_SHARE)
-    rotated = pca.transform(instances)
-    if 0 < len(varying) < n_features:
-        slicer = VectorSlicer(inputCol="rotated", outputCol="features", indices=varying.tolist())
-        rotated = slicer.transform(rotated)
-    else:
-        rotated = rotated.withColumnRenamed("rotated", "features")
-    return rotated, pca.pc.toArray()[:, varying]
+def _fit_merged(training: TrainingSet, candidate: Candidate) -> OutcomeModel:
+    label = label_index(candidate.classes).alias("label")
+    weight = F.sum(F.get(F.lit(candidate.class_weights.tolist()), label)).alias("weight")
+    merged = training.rows.groupBy("ftr", *(s.feature for s in training.scalings)).agg(weight)
+    vector = array_to_vector(F.array(*(scaling.standardized() for scaling in training.scalings)))
+    fitted = LogisticRegression(
+        family="multinomial",
+        weightCol="weight",
+        # MLlib penalises against the mean loss, where c weighs the summed loss.
+        regParam=1 / (candidate.c * training.size),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=_TOLERANCE,
+    ).fit(materialize(merged).select(label, vector.alias("features"), "weight"))
+    intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
+    return candidate.to_model(np.vstack([intercepts, weights.T]))

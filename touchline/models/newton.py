@@ -1,7 +1,7 @@
 """Newton's method for the objective of ``logistic.fit_logreg``.
 
-MLlib fits one model at a time. Where many are needed, this method serves instead: all it asks of
-the data is one vector of sums per step, which tasks can compute for any number of models at once.
+With a dozen features the Hessian is tiny, so all that a step asks of the data is a short vector of
+sums. Tasks can compute it for many models at once, and few steps reach the exact minimiser.
 Coefficients have a column per class and a row per feature, after a first row of intercepts.
 """
 
@@ -14,20 +14,24 @@ _TOLERANCE = 1e-10
 
 
 def loss_sums(scaled: np.ndarray, outcomes: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """The log loss, its gradient and its Hessian, summed over rows and laid end to end."""
+    """The log loss, its gradient and its Hessian, summed over rows and laid end to end.
+
+    ``outcomes`` holds each row's weight in the column of its class, and 0 in the others.
+    """
     design = np.column_stack([np.ones(len(scaled)), scaled])
     scores = coefficients.T @ design.T
     scores -= scores.max(axis=0)
     log_p = scores - np.log(np.exp(scores).sum(axis=0))
     p = np.exp(log_p)
+    weighted_p = p * outcomes.sum(axis=1)
     hessian = np.zeros(coefficients.shape * 2)
     for a in range(len(p)):
         for b in range(a):
-            block = (design.T * (p[a] * p[b])) @ design
+            block = (design.T * (weighted_p[a] * p[b])) @ design
             hessian[:, [a, b], :, [a, b]] += block
             hessian[:, [a, b], :, [b, a]] -= block
-    gradient = design.T @ (p.T - outcomes)
-    return np.concatenate([[-log_p.T[outcomes].sum()], gradient.ravel(), hessian.ravel()])
+    gradient = design.T @ (weighted_p.T - outcomes)
+    return np.concatenate([[-(outcomes * log_p.T).sum()], gradient.ravel(), hessian.ravel()])
 
 
 class NewtonSearch:
