@@ -2,6 +2,7 @@
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,11 @@ def test_first_line_agrees_with_splitting(check):
     check(csv_text.first_line, {text: next(iter(found), None) for text, found in lines.items()})
 
 
+def test_names_are_numbered_by_their_whole_text():
+    codes, n_names = names.number_names(pd.Series(["a\0b", "a"]), pd.Series(["a\0c", "a\0b"]))
+    assert (codes.tolist(), n_names) == ([[0, 1], [2, 0]], 3)
+
+
 def test_folding_ignores_case_accents_and_spacing(check):
     spellings = ["São  Tomé ", "sa\u0303o\u00a0tome\u0301", "SAO\tTOME"]
     variants = dict.fromkeys(spellings, "SAO TOME")

@@ -3,7 +3,9 @@
 import re
 import unicodedata
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,12 @@ def near_spelling_keys(name: ColumnOrName) -> Column:
         return F.xxhash64(F.overlay(name, F.lit(""), position, F.lit(1)))
 
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without))
+
+
+def number_names(*columns: pd.Series | np.ndarray) -> tuple[np.ndarray, int]:
+    """Within a task: a row of codes from 0 for each column of names, and how many names there are.
+
+    Arrow does the numbering, because pandas compares names only up to a NUL character.
+    """
+    encoded = pa.array(np.concatenate(columns)).dictionary_encode()
+    return encoded.indices.to_numpy().reshape(len(columns), -1), len(encoded.dictionary)

@@ -105,7 +105,7 @@ def _sum_over_table(table: DataFrame, fits: Sequence[_Fit]) -> list[np.ndarray]:
     def sum_over_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = {}
         for batch in batches:
-            groups = set(batch["group"].unique())
+            groups = set(batch["group"].tolist())
             for number, fit in enumerate(fits):
                 if (sums := fit.sums(batch, groups)) is not None:
                     totals[number] = totals.get(number, 0) + sums

@@ -1,12 +1,12 @@
 """League tables on the eve of every match, by the rules of ``standings``."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import settings
+from touchline.functions.names import number_names
 from touchline.functions.results import points_for_side
 from touchline.operators.form import pair_sides, to_team_rows
 from touchline.operators.ordered import with_running_sums
@@ -53,12 +53,12 @@ def _replay(games: pa.Table) -> pa.Table:
     def both_sides(home: str, away: str) -> np.ndarray:
         return np.concatenate([games[home].to_numpy(), games[away].to_numpy()])
 
-    team, teams = pd.factorize(both_sides("home_team", "away_team"))
-    day, days = pd.factorize(both_sides("match_date", "match_date"), sort=True)
+    (team,), n_teams = number_names(both_sides("home_team", "away_team"))
+    days, day = np.unique(both_sides("match_date", "match_date"), return_inverse=True)
     points = both_sides("home_points", "away_points")
     scored, conceded = both_sides("fthg", "ftag").astype(np.int64), both_sides("ftag", "fthg")
     gains = [np.ones_like(points), points, scored - conceded, scored]
-    totals = np.zeros((len(gains), len(days) + 1, len(teams)), np.int64)
+    totals = np.zeros((len(gains), len(days) + 1, n_teams), np.int64)
     np.add.at(totals, (slice(None), day + 1, team), gains)
     played, *record = totals.cumsum(axis=1)
 

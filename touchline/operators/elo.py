@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline import settings
 from touchline.functions.columns import constant
+from touchline.functions.names import number_names
 from touchline.functions.results import home_result, is_labelled
 from touchline.operators.form import by_venue, to_sides
 from touchline.operators.skew import Salt
@@ -114,10 +115,9 @@ def _play_through(rated: DataFrame, rules: EloRules) -> DataFrame:
 
     def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         games = pd.concat(batches, ignore_index=True)
-        codes, teams = pd.factorize(pd.concat([games.home_team, games.away_team]))
-        sides = codes.reshape(2, -1)
+        sides, n_teams = number_names(games.home_team, games.away_team)
         before = games[["home_elo", "away_elo"]].to_numpy(copy=True).T
-        elo = np.empty(len(teams))
+        elo = np.empty(n_teams)
         elo[sides] = before
         for _, rows in sorted(games.groupby("month").indices.items()):
             before[:, rows] = elo[sides[:, rows]]

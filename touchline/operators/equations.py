@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline import settings
+from touchline.functions.names import number_names
 from touchline.operators.skew import Salt
 from touchline.sources.scratch import materialize
 
@@ -30,10 +31,10 @@ class SeasonEquations:
     """
 
     def __init__(self, links: pd.DataFrame):
-        further = links.drop(columns=["other", "weight"])
-        self.totals = further.groupby(_UNKNOWN, as_index=False).sum()
-        index = pd.Index(self.totals["unknown"])
-        self._own, self._other = map(index.get_indexer, (links["unknown"], links["other"]))
+        (self._own, self._other), _ = number_names(links["unknown"], links["other"])
+        kept = links.columns.drop(["other", "weight"])
+        combine = {name: "first" if name in _UNKNOWN else "sum" for name in kept}
+        self.totals = links.groupby(self._own).agg(combine)
         self._weight = links["weight"].to_numpy()
 
     def linked_sum(self, values: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Finding crowded keys, and joining on them without overloading one task.
 
-One team, file, day or repeated match may hold a large part of a table. A quick look at the
-table shows which keys do. It only decides where rows are processed: every row still is.
+One team, file, day or repeated match may hold a large part of a table. A glimpse of the table
+shows which keys do. It only decides in which task a row is processed; no row is ever left out.
 """
 
 from collections import Counter
