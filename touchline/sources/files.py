@@ -11,6 +11,7 @@ class Location:
         self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._created = False
 
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
@@ -73,6 +74,15 @@ class Location:
             raise FileExistsError(f"scratch folder is already there: {self}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+        self._created = True
+
+    def discard(self) -> None:
+        """Remove early the folder that this very object made with ``create_until_exit``."""
+        if not self._created:
+            raise PermissionError(f"not a scratch folder of this run: {self}")
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+        self._created = False
 
     def _glob(self, pattern: str):
         matcher = self._spark._jvm.org.apache.hadoop.fs.Path(self._path, pattern)

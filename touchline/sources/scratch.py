@@ -12,9 +12,7 @@ _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
-    folder = Location(spark, f"{_shared_root(spark)}/touchline-{uuid.uuid4().hex}")
-    folder.create_until_exit()
-    return str(folder)
+    return str(_new_folder(spark))
 
 
 def store(rows: DataFrame) -> str:
@@ -33,6 +31,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(store(rows))
 
 
+class Workbench:
+    """Scratch tables for the steps of an iteration, whose space does not grow with the steps."""
+
+    def __init__(self):
+        self._folders: dict[str, Location] = {}
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Materialize rows, and then free the table that was last stored here under ``name``."""
+        spark = rows.sparkSession
+        folder = _new_folder(spark)
+        rows.write.parquet(f"{folder}/rows")
+        if name in self._folders:
+            self._folders[name].discard()
+        self._folders[name] = folder
+        return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_folder(spark: SparkSession) -> Location:
+    folder = Location(spark, f"{_shared_root(spark)}/touchline-{uuid.uuid4().hex}")
+    folder.create_until_exit()
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
