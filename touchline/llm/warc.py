@@ -95,7 +95,7 @@ def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> Da
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             with opened(listed["uri"]) as file:
-                for span in scan(file, file.seek(0, io.SEEK_END)):
+                for span in scan(file, compressed=listed["file"].endswith(".gz")):
                     content = span.content if with_content else None
                     digest = stored_digest(file, span)
                     yield vars(span) | {

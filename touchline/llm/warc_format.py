@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -13,7 +14,6 @@ from urllib.parse import quote
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + re.escape(_VERSION))
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x20\x7f]")
 _CHUNK = 1 << 13
 _MAX_HEADER_BYTES = 1 << 20
@@ -47,17 +47,18 @@ def resource_record(key: str, uri: str | None, content: bytes, date: str, level:
     return gzip.compress(head.encode() + _BLANK_LINE + content + _BLANK_LINE, level, mtime=0)
 
 
-def scan(file: BinaryIO, size: int) -> Iterator[Span]:
+def scan(file: BinaryIO, compressed: bool) -> Iterator[Span]:
     """Spans that cover the file from end to end, holding one record in memory at a time.
 
-    Records may be plain or one gzip member each. After damage the scan resumes at the next place
-    where a whole record can be read. Header names are lower-cased.
+    In a ``compressed`` file each record is one gzip member. After damage the scan resumes at the
+    next place where a whole record can be read. Header names are lower-cased.
     """
-    offset = covered = 0
+    mark, record_at = (_GZIP_MAGIC, _gzip_record) if compressed else (_VERSION, _plain_record)
+    size, offset, covered = file.seek(0, io.SEEK_END), 0, 0
     while offset < size:
-        record = _record_at(file, offset, size)
+        record = record_at(file, offset, size)
         if record is None:
-            offset = _next_start(file, offset + 1, size)
+            offset = _find(mark, file, offset + 1, size)
             continue
         if covered < offset:
             yield Span(covered, offset - covered)
@@ -76,20 +77,12 @@ def stored_digest(file: BinaryIO, span: Span) -> bytes:
     return digest.digest()
 
 
-def _record_at(file: BinaryIO, offset: int, size: int) -> Span | None:
+def _gzip_record(file: BinaryIO, offset: int, size: int) -> Span | None:
     file.seek(offset)
-    start = file.read(_CHUNK)
-    if start.startswith(_GZIP_MAGIC):
-        return _gzip_record(file, offset, start)
-    return _plain_record(file, offset, start, size) if start.startswith(_VERSION) else None
-
-
-def _gzip_record(file: BinaryIO, offset: int, start: bytes) -> Span | None:
-    member = zlib.decompressobj(zlib.MAX_WBITS + 16)
+    member, parts = zlib.decompressobj(zlib.MAX_WBITS + 16), []
     try:
-        parts = [member.decompress(start)]
-        while not member.eof and (chunk := file.read(_CHUNK)):
-            parts.append(member.decompress(chunk))
+        while not member.eof and file.tell() < size:
+            parts.append(member.decompress(file.read(_CHUNK)))
     except zlib.error:
         return None
     head, _, rest = b"".join(parts).partition(_BLANK_LINE)
@@ -100,7 +93,9 @@ def _gzip_record(file: BinaryIO, offset: int, start: bytes) -> Span | None:
     return Span(offset, length, headers, rest.removesuffix(_BLANK_LINE))
 
 
-def _plain_record(file: BinaryIO, offset: int, start: bytes, size: int) -> Span | None:
+def _plain_record(file: BinaryIO, offset: int, size: int) -> Span | None:
+    file.seek(offset)
+    start = file.read(_CHUNK)
     if _BLANK_LINE not in start:
         start += file.read(_MAX_HEADER_BYTES)
     head = start.partition(_BLANK_LINE)[0]
@@ -124,9 +119,9 @@ def _headers(head: bytes) -> dict[str, str] | None:
     return headers if head.startswith(_VERSION) and has_length else None
 
 
-def _next_start(file: BinaryIO, offset: int, size: int) -> int:
+def _find(mark: bytes, file: BinaryIO, offset: int, size: int) -> int:
     for place in range(offset, size, _CHUNK):
         file.seek(place)
-        if found := _RECORD_START.search(file.read(_CHUNK + len(_VERSION))):
-            return place + found.start()
+        if (found := file.read(_CHUNK + len(mark)).find(mark)) >= 0:
+            return place + found
     return size
