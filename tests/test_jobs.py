@@ -53,6 +53,20 @@ def test_training_fails_clearly(spark, path):
         train(store(one_season))
 
 
+def test_without_seasons_training_splits_by_date_and_evaluation_by_result(spark, path, caplog):
+    results = "HAHDHAHDHAHDHAHH" + "DDDA"
+    dated = [(f"2024-08-{n + 1:02}", code, 2.0 + n % 4, 3.0, 4.0) for n, code in enumerate(results)]
+    history = store(small_table(spark, dated[::-1], HISTORY_SCHEMA.replace("season", "match_date")))
+
+    trained = train_model(spark, history, path("model"), path("trained.json"))
+    assert (trained["split"], trained["n_train"]) == ("last_20_percent_as_test", 16)
+    assert list(map(sum, trained["confusion_matrix"])) == [1, 3, 0]
+    evaluated = evaluate_model(spark, history, path("model"), path("tested.json"), path("test.csv"))
+    assert evaluated["split"] == "stratified_random_80_20"
+    assert evaluated["class_distribution_test"] == {"A": 0.25, "D": 0.25, "H": 0.5}
+    assert "may include training matches" in caplog.text
+
+
 def test_evaluation_keeps_an_undefined_auc_as_null(spark, path, model_path):
     rows = [("1", "D", 3.0, 2.5, 3.5), ("2", "H", 1.5, 4.0, 6.0), ("2", "A", None, 3.5, 3.7)]
     history = store(small_table(spark, [*rows, ("3", "X", 1.0, 1.0, 1.0)], HISTORY_SCHEMA))
@@ -65,6 +79,9 @@ def test_evaluation_keeps_an_undefined_auc_as_null(spark, path, model_path):
     report = metrics["classification_report"]
     assert list(report) == ["A", "H", "accuracy", "macro avg", "weighted avg"]
     assert report["H"] == {"precision": 0.5, "recall": 1, "f1-score": 2 / 3, "support": 1}
+    assert report["macro avg"] == {
+        "precision": 0.25, "recall": 0.5, "f1-score": 1 / 3, "support": 2
+    }
     assert sorted(csv_lines(path("test.csv")))[0].startswith("2,,3.5,3.7,A,H,0.3172")
 
 

@@ -4,12 +4,13 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.metrics import confusion_counts, headline_metrics
-from touchline.operators.evaluation import MACRO_AVERAGE, WEIGHTED_AVERAGE, class_report
+from touchline.operators.evaluation import MACRO_AVERAGE, WEIGHTED_AVERAGE
 from touchline.schema import CLASSES
 
 PREVIEW_ROWS = 10
@@ -29,15 +30,10 @@ def classification_metrics(scored: DataFrame, classes: Sequence[str]) -> dict[st
         raise ValueError("there are no test rows: the history holds no match with a result")
     matrix = metrics.pop("confusion_matrix")
     positions = [CLASSES.index(code) for code in classes]
-    report = {
-        name: dict(zip(_REPORT_FIELDS, figures, strict=True))
-        for name, *figures in sorted(class_report(scored).collect())
-    }
-    averages = {name: report.pop(name) for name in (MACRO_AVERAGE, WEIGHTED_AVERAGE)}
     return {
         "classes": list(classes),
         **metrics,
-        "classification_report": {**report, "accuracy": metrics["accuracy"], **averages},
+        "classification_report": _class_report(np.array(matrix), metrics["accuracy"]),
         "confusion_matrix": [[matrix[row][column] for column in positions] for row in positions],
     }
 
@@ -47,3 +43,20 @@ def log_preview(log: logging.Logger, title: str, rows: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
         table = pd.DataFrame(rows.take(PREVIEW_ROWS), columns=rows.columns)
         log.info("%s:\n%s", title, table.to_string(index=False, max_colwidth=40))
+
+
+def _class_report(matrix: np.ndarray, accuracy: float) -> dict[str, Any]:
+    """What ``evaluation.class_report`` gives, from confusion counts that are already at hand."""
+    hits, support, predicted = matrix.diagonal(), matrix.sum(axis=1), matrix.sum(axis=0)
+    bases = np.column_stack([predicted, support, (support + predicted) / 2])
+    scores, occurs = hits[:, None] / np.where(bases > 0, bases, 1), support + predicted > 0
+
+    def entry(figures: np.ndarray, n_matches: int) -> dict[str, float]:
+        return dict(zip(_REPORT_FIELDS, [*figures.tolist(), int(n_matches)], strict=True))
+
+    return {
+        **{CLASSES[code]: entry(scores[code], support[code]) for code in np.flatnonzero(occurs)},
+        "accuracy": accuracy,
+        MACRO_AVERAGE: entry(scores[occurs].mean(axis=0), support.sum()),
+        WEIGHTED_AVERAGE: entry(np.average(scores, axis=0, weights=support), support.sum()),
+    }

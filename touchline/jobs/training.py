@@ -16,7 +16,7 @@ from touchline.models.per_league import fit_per_league, league_splits, predict_b
 from touchline.operators.layout import present, require_columns
 from touchline.operators.skew import salted_join
 from touchline.operators.splits import split_chronological, split_last_season
-from touchline.schema import ALL_FEATURES, MATCH_KEY, ODDS, PROBABILITIES, ROW_ID
+from touchline.schema import ALL_FEATURES, MATCH_KEY, ODDS, POSITION, ROW_ID
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import holds_csv, write_json, write_parquet
 
@@ -36,15 +36,16 @@ def train_model(
 ) -> dict[str, Any]:
     """Fit and save a model, measure the saved copy on held-out matches, and write the metrics.
 
-    The latest season is held out, or the last fifth by date if the history has no seasons.
-    Returns the metrics document.
+    The latest season is held out. Without seasons it is the last fifth by date, and without dates
+    the last fifth of the stored rows. Returns the metrics document.
     """
-    history = read_labelled_history(spark, history_path, features)
+    history = read_labelled_history(spark, history_path, features, positioned=True)
+    has_seasons = "season" in history.columns
+    order = [*present(history, MATCH_KEY), *(present(history, ROW_ID) or POSITION)]
+    history = history.select(*(["season"] if has_seasons else order), "ftr", *features)
     if holds_csv(spark, history_path):
         # Fitting takes many passes, so the text is parsed only once.
-        used = present(history, [*ROW_ID, *MATCH_KEY, "season", "ftr", *features])
-        history = materialize(history.select(*used))
-    has_seasons = "season" in history.columns
+        history = materialize(history)
     split = split_last_season(history) if has_seasons else split_chronological(history)
     training = TrainingSet.of(split.train, features)
     name = _MODEL_NAMES.get(tuple(features), "custom_logreg")
@@ -52,7 +53,6 @@ def train_model(
 
     model = load_model(spark, model_path)
     scored = model.predict(split.test.withColumnRenamed("ftr", "true_ftr"))
-    scored = materialize(scored.select("true_ftr", "pred_ftr", *PROBABILITIES))
     metrics = {
         "model": name,
         "split": split.name,

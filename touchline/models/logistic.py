@@ -25,20 +25,28 @@ _MERGE_REPEATS_UP_TO = 3
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows with what has been learned about them before fitting."""
+    """Labelled rows with what has been learned about them before fitting.
+
+    With few features, ``merged`` is a small table of the distinct rows and their ``repeats``.
+    """
 
     rows: DataFrame
     class_sizes: Mapping[str, int]
     scalings: Sequence[Scaling]
+    merged: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingSet":
         """Count the classes and fit the preprocessing. Having no rows is an error."""
         require_columns(rows, [*features, "ftr"], "the training rows")
-        class_sizes = dict(rows.groupBy("ftr").count().collect())
+        merged = None
+        if len(features) <= _MERGE_REPEATS_UP_TO:
+            merged = materialize(rows.groupBy("ftr", *features).agg(F.count("*").alias("repeats")))
+        counted = rows.withColumn("repeats", F.lit(1)) if merged is None else merged
+        class_sizes = dict(counted.groupBy("ftr").sum("repeats").collect())
         if not class_sizes:
             raise ValueError("there are no training rows: no labelled match precedes the test set")
-        return cls(rows, class_sizes, fit_scalings(rows, features))
+        return cls(rows, class_sizes, fit_scalings(counted, features, "repeats"), merged)
 
     @property
     def size(self) -> int:
@@ -58,15 +66,14 @@ def fit_logreg(
     every pass reads the whole history; Newton's method then needs about six, and L-BFGS sixty.
     """
     candidate = Candidate(name, training.class_sizes, training.scalings, c, balanced)
-    if 0 < len(training.scalings) <= _MERGE_REPEATS_UP_TO and len(training.class_sizes) > 1:
+    if training.merged is not None and training.scalings and len(training.class_sizes) > 1:
         return _fit_merged(training, candidate)
     return fit_together(training.rows, [candidate])[0]
 
 
 def _fit_merged(training: TrainingSet, candidate: Candidate) -> OutcomeModel:
     label = label_index(candidate.classes).alias("label")
-    weight = F.sum(F.get(F.lit(candidate.class_weights.tolist()), label)).alias("weight")
-    merged = training.rows.groupBy("ftr", *(s.feature for s in training.scalings)).agg(weight)
+    weight = F.col("repeats") * F.get(F.lit(candidate.class_weights.tolist()), label)
     vector = array_to_vector(F.array(*(scaling.standardized() for scaling in training.scalings)))
     fitted = LogisticRegression(
         family="multinomial",
@@ -76,6 +83,6 @@ def _fit_merged(training: TrainingSet, candidate: Candidate) -> OutcomeModel:
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=_TOLERANCE,
-    ).fit(materialize(merged).select(label, vector.alias("features"), "weight"))
+    ).fit(training.merged.select(label, vector.alias("features"), weight.alias("weight")))
     intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
     return candidate.to_model(np.vstack([intercepts, weights.T]))

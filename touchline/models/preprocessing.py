@@ -27,11 +27,14 @@ def feature_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
     return listing_every_feature(statistics, features).fillna({"n_missing": 0})
 
 
-def fit_scalings(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
+def fit_scalings(
+    train: DataFrame, features: Sequence[str], repeats: str | None = None
+) -> list[Scaling]:
     """Learn from the training rows how to fill and scale each feature that has any value."""
     if not features:
         return []
-    return _to_scalings(_statistics(value_counts(train, features)).collect(), features)
+    counts = value_counts(train, features, repeats=repeats)
+    return _to_scalings(_statistics(counts).collect(), features)
 
 
 def scalings_by(counts: DataFrame, key: str, features: Sequence[str]) -> dict[Any, list[Scaling]]:

@@ -15,17 +15,20 @@ from touchline.sources.tables import small_table
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
-def value_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def value_counts(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), repeats: str | None = None
+) -> DataFrame:
     """How often (``n``) each ``feature`` has each ``value``, null included, within each group.
 
     Odds and form take few distinct values, so this shrinks a table by orders of magnitude before
-    the shuffle, and exact order statistics can be taken from the counts.
+    the shuffle, and exact order statistics can be taken from the counts. ``repeats`` names a column
+    that says how many rows each one stands for.
     """
     values = F.posexplode(F.array(*features).cast("array<double>")).alias("index", "value")
     return (
-        rows.select(*by, values)
+        rows.select(*by, F.expr(repeats or "1").alias("n"), values)
         .groupBy(*by, "index", finite("value").alias("value"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .select(*by, F.get(F.lit(list(features)), "index").alias("feature"), "value", "n")
     )
 

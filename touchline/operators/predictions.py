@@ -7,7 +7,8 @@ from touchline.operators.layout import present
 from touchline.schema import MATCH_KEY
 
 # What identifies a fixture, as far as a list has it. These columns are copied to its prediction.
-FIXTURE_IDS = ("fixture_id", "request_id", "row_id", "file_name")
+FIXTURE_NUMBERS = ("fixture_id", "request_id", "row_id")
+FIXTURE_IDS = (*FIXTURE_NUMBERS, "file_name")
 FIXTURE_LABELS = (*FIXTURE_IDS, "match_date", "season", "home_team", "away_team")
 
 _HOME_FIRST = ("pred_proba_h", "pred_proba_d", "pred_proba_a")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import ColumnOrName, as_column, constant
 from touchline.operators.layout import present
 from touchline.operators.ordered import with_rank
-from touchline.schema import MATCH_KEY, ROW_ID
+from touchline.schema import MATCH_KEY, POSITION, ROW_ID
 from touchline.sources.scratch import materialize
 
 # The share of rows held out where there are no seasons, and the seed of the random draw.
@@ -62,15 +62,15 @@ def split_last_season(rows: DataFrame) -> Split:
 def split_chronological(rows: DataFrame, test_share: Fraction = TEST_SHARE) -> Split:
     """Hold out the last rows by date and teams; the training rows' number is rounded down.
 
-    A table without dates is taken in order of ``row_id``, or else as it is read.
+    A table without dates is taken in order of ``row_id`` or ``POSITION``, or else as it is read.
     """
     order = present(rows, MATCH_KEY) if "match_date" in rows.columns else [F.lit(0)]
-    rows = _with_row_id(rows)
+    rows, ids = _identified(rows)
 
     def quotas(sizes: Mapping[Any, int]) -> dict[Any, int]:
         return {group: math.floor(size * (1 - test_share)) for group, size in sizes.items()}
 
-    is_train = _is_among_first(rows, F.lit("all"), [*order, *ROW_ID], quotas)
+    is_train = _is_among_first(rows, F.lit("all"), [*order, *ids], ids, quotas)
     name = f"last_{round(100 * test_share)}_percent_as_test"
     return Split(rows.withColumn("is_test", ~is_train), name)
 
@@ -82,10 +82,10 @@ def split_stratified(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: i
     depend on how the table is stored or ordered.
     """
     draw = F.xxhash64(F.lit(seed), *(present(rows, ROW_ID) or sorted(rows.columns)))
-    rows = _with_row_id(rows)
-    order = [F.shiftright(draw, 64 - _DRAW_BUCKET_BITS), draw, *ROW_ID]
+    rows, ids = _identified(rows)
+    order = [F.shiftright(draw, 64 - _DRAW_BUCKET_BITS), draw, *ids]
     is_test = _is_among_first(
-        rows, F.col("ftr"), order, lambda sizes: stratified_quotas(sizes, test_share)
+        rows, F.col("ftr"), order, ids, lambda sizes: stratified_quotas(sizes, test_share)
     )
     percent = round(100 * test_share)
     name = f"stratified_random_{100 - percent}_{percent}"
@@ -103,16 +103,18 @@ def stratified_quotas(sizes: Mapping[str, int], test_share: Fraction) -> dict[st
     return quotas
 
 
-def _with_row_id(rows: DataFrame) -> DataFrame:
-    if present(rows, ROW_ID):
-        return rows
-    return materialize(rows.withColumn(*ROW_ID, F.monotonically_increasing_id()))
+def _identified(rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+    """The rows, numbered if need be, and the columns that tell them apart."""
+    if ids := present(rows, ROW_ID) or present(rows, POSITION):
+        return rows, ids
+    return materialize(rows.withColumn(*ROW_ID, F.monotonically_increasing_id())), ROW_ID
 
 
 def _is_among_first(
     rows: DataFrame,
     group: Column,
     order: Sequence[ColumnOrName],
+    ids: Sequence[str],
     quotas: Callable[[Mapping[Any, int]], Mapping[Any, int]],
 ) -> Column:
     """A condition that holds for the first rows of each of a few groups, up to the group's quota.
@@ -123,7 +125,7 @@ def _is_among_first(
     """
     place = F.struct(*(as_column(part).alias(f"c{index}") for index, part in enumerate(order)))
     places = rows.select(
-        group.alias("group"), as_column(order[0]).alias("bucket"), place.alias("place"), *ROW_ID
+        group.alias("group"), as_column(order[0]).alias("bucket"), place.alias("place"), *ids
     )
     sizes = defaultdict(dict)
     for name, bucket, count in places.groupBy("group", "bucket").count().collect():
@@ -139,7 +141,7 @@ def _is_among_first(
         (F.col("group") == name) & (F.col("rank") == rank) for name, (_, rank) in ends.items()
     )
     parts = [f"place.c{index}" for index in range(len(order))]
-    ranked = with_rank(places.where(in_last_bucket), ["group"], parts, ROW_ID, "rank")
+    ranked = with_rank(places.where(in_last_bucket), ["group"], parts, ids, "rank")
     place_type = places.schema["place"].dataType
     return _any(
         (group == last.group) & (place <= constant(last.place.asDict(), place_type))

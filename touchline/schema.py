@@ -10,6 +10,9 @@ MATCH_KEY = ("match_date", "home_team", "away_team")
 ROW_ID = ("row_id",)
 LINE_ID = ("file_name", "block", "line_no")
 
+# Where a row stands in a table whose files are taken in name order.
+POSITION = ("_file", "_block", "_line")
+
 GOALS = ("fthg", "ftag")
 ODDS = ("avgh", "avgd", "avga")
 ODDS_BY_CLASS = {"A": "avga", "D": "avgd", "H": "avgh"}

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.operators.layout import normalize_names, parse_numbers, present
-from touchline.schema import ALL_FEATURES, GOALS, PROBABILITIES
+from touchline.schema import ALL_FEATURES, GOALS, POSITION, PROBABILITIES
 from touchline.sources.files import Location
 
 _CSV_DIALECT = {
@@ -24,7 +24,8 @@ _CSV_DIALECT = {
 # With a null marker that no text equals, an empty field reads as null and "" as empty text.
 _UNUSED_NULL_MARKER = "\uffff"
 
-_MIN_BYTES_PER_TASK = 256 * 1024
+# A field may span lines, so a part is read by one task. This keeps every written part small.
+_MAX_ROWS_PER_PART = 1_000_000
 
 _IDS = ("row_id", "fixture_id", "request_id", "update_id")
 _INTEGERS = (*GOALS, "round_no")
@@ -37,15 +38,20 @@ _OTHER_TYPES = {
 }
 
 
-def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, what: str = "table", positioned: bool = False
+) -> DataFrame:
     """Read a Parquet or CSV table, as one file or a folder of parts, under the library's names.
 
     CSV columns are typed by name, never by position or by inference. A missing path is an error
-    that calls the table ``what``.
+    that calls the table ``what``. Spark reads one file in order, but deals out the parts of a
+    folder by size. ``positioned`` adds the ``POSITION`` columns, which give the stored order.
     """
     location = Location(spark, path).require(what)
+    place = "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"
+    position = dict(zip(POSITION, map(F.expr, place), strict=True)) if positioned else {}
     if not holds_csv(spark, path):
-        return _use_idle_cores(normalize_names(spark.read.parquet(path)), location)
+        return normalize_names(spark.read.parquet(path).withColumns(position))
     text = spark.read.csv(
         path,
         enforceSchema=False,
@@ -54,7 +60,7 @@ def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame
         multiLine=location.is_folder(),
         **_CSV_DIALECT,
     )
-    text = _use_idle_cores(normalize_names(text), location)
+    text = normalize_names(text.withColumns(position))
     casts = {name: F.col(name).try_cast(_OTHER_TYPES[name]) for name in present(text, _OTHER_TYPES)}
     return parse_numbers(text.withColumns(casts), _INTEGERS, _DOUBLES)
 
@@ -75,7 +81,8 @@ def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     With ``order_by`` the parts, taken in name order, hold the rows in that order.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
-    _replacing(ordered, path).csv(path, **_CSV_DIALECT)
+    writer = _replacing(ordered, path).option("maxRecordsPerFile", _MAX_ROWS_PER_PART)
+    writer.csv(path, **_CSV_DIALECT)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -96,19 +103,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def _use_idle_cores(rows: DataFrame, location: Location) -> DataFrame:
-    """Deal out a table that comes in too few splits to keep the cores busy with parsing it.
-
-    Only a small table can be short of splits, so a large one is never shuffled for this.
-    """
-    splits = max(rows.rdd.getNumPartitions(), 2)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if cores < 2 * splits:
-        return rows
-    tasks = min(cores, location.size() // _MIN_BYTES_PER_TASK)
-    return rows if tasks < 2 * splits else rows.repartition(tasks, *present(rows, _IDS))
-
-
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output, and refuses a path that holds anything else."""
     target = Location(rows.sparkSession, path)
