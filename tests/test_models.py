@@ -12,9 +12,17 @@ from tests.running import configured
 from tests.tables import ODDS_MODEL, tuples
 from touchline import settings
 from touchline.jobs.training import train_per_league
+from touchline.models.comparison import rank_models
 from touchline.models.joint_fit import Candidate, fit_together
 from touchline.models.logistic import TrainingSet, fit_logreg
-from touchline.models.outcome_model import OutcomeModel, load_model, save_model
+from touchline.models.model_per_row import with_scores_of_each
+from touchline.models.outcome_model import (
+    OutcomeModel,
+    load_model,
+    save_model,
+    to_model_table,
+    with_predictions,
+)
 from touchline.models.preprocessing import feature_statistics
 from touchline.models.temperature import COLDEST, HOTTEST, fit_temperatures
 from touchline.schema import ODDS, PROBABILITIES
@@ -40,10 +48,36 @@ def test_scoring_fills_gaps_and_survives_absurd_odds(spark):
         (3.0, 2.5, 3.5): (0.349531, 0.448807, 0.201662),
         (None, math.nan, -math.inf): (0.317271, 0.314114, 0.368616),
         (1.7e308, 1.7e308, -1.7e308): (1, 0, 0),
+        (1e301, 3.0, 1e305): (0, 0, 1),
+        (1e305, 3.0, 1e301): (1, 0, 0),
     }
     fixtures = small_table(spark, expected, "avgh double, avgd double, avga double")
-    probabilities = ODDS_MODEL.predict(fixtures).select(*PROBABILITIES).collect()
-    np.testing.assert_allclose(probabilities, list(expected.values()), atol=1e-6)
+    fixtures = fixtures.selectExpr("*", "monotonically_increasing_id() AS position")
+    from_table = with_scores_of_each(fixtures, to_model_table(spark, [ODDS_MODEL]), ODDS)
+    for scored in (ODDS_MODEL.predict(fixtures), with_predictions(from_table)):
+        probabilities = scored.orderBy("position").select(*PROBABILITIES).collect()
+        np.testing.assert_allclose(probabilities, list(expected.values()), atol=1e-6)
+
+
+def test_hundreds_of_models_are_ranked_and_recalibrated_from_their_table(spark):
+    leaning = [OutcomeModel(f"{n:03}", list("ADH"), [0, 0, n / 100], []) for n in range(10, 210)]
+    models = to_model_table(spark, [*leaning, OutcomeModel("no draws", list("AH"), [0, 0], [])])
+    results = small_table(spark, zip("HHAD", [2.0] * 4, strict=True), "ftr string, avgh double")
+
+    test = results.withColumnRenamed("ftr", "true_ftr")
+    ranking = tuples(rank_models(test, models, ["avgh"]), "place", "model_name", "log_loss")
+    assert [place for place, _, _ in ranking] == list(range(1, 202))
+    assert ranking[0][1:] == ("069", approx(1.5 * math.log(2), abs=1e-5))
+    assert ranking[-1][1:] == ("no draws", approx((3 + 52) / 4 * math.log(2)))
+    temperatures = fit_temperatures(results, models, ["avgh"])
+    assert temperatures.pop("no draws") > 0
+    assert temperatures == approx({m.model_name: m.intercepts[2] / math.log(2) for m in leaning})
+
+
+def test_a_model_in_a_table_must_find_its_features(spark):
+    rows, models = small_table(spark, [(2.0,)], "avgh double"), to_model_table(spark, [ODDS_MODEL])
+    with pytest.raises(Exception, match="fixed needs the missing columns avgd avga"):
+        with_scores_of_each(rows, models, ["avgh"]).collect()
 
 
 def test_a_saved_model_comes_back_unchanged(spark, tmp_path):
@@ -65,14 +99,17 @@ def test_statistics_are_exact(spark):
     assert spread == ("spread", 1, 2.5, approx(3.7), approx(3.218695))
 
 
-@pytest.mark.parametrize("useful", [["avgh"], ODDS], ids=["merged rows", "whole table"])
-def test_a_balanced_fit_copes_with_useless_features(spark, useful):
+@pytest.mark.parametrize(
+    "features",
+    [["avgh", "constant", "copy"], ["avgh", "absent"], [*ODDS, "constant", "absent", "copy"]],
+    ids=["merged rows", "merged rows with a gap", "whole table"],
+)
+def test_a_balanced_fit_copes_with_useless_features(spark, features):
     matches = random_matches(300, 1).assign(constant=2.0, absent=np.nan, copy=lambda m: m.avgh)
-    features = [*useful, "constant", "absent", "copy"]
     training = TrainingSet.of(spark.createDataFrame(matches), features)
     model = fit_logreg(training, "balanced", c=0.5, balanced=True)
 
-    assert model.feature_names == [*useful, "constant", "copy"]
+    assert model.feature_names == [name for name in features if name != "absent"]
     expected = Logreg.fit(matches, features, c=0.5, balanced=True).weights
     np.testing.assert_allclose(weights_of(model), expected, atol=1e-5)
 
@@ -130,4 +167,4 @@ def test_temperatures_stay_within_their_bounds(spark):
         for name, lean in {"right": 0.1, "wrong": -1.0, "blank": 0.0}.items()
     ]
     expected = {"right": COLDEST, "wrong": HOTTEST, "blank": 1}
-    assert fit_temperatures(results, models) == approx(expected)
+    assert fit_temperatures(results, to_model_table(spark, models), []) == approx(expected)

@@ -9,25 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.metrics import accuracy, headline_metrics, log_loss, match_loss
-from touchline.models.outcome_model import OutcomeModel, with_predictions, with_scores_of_each
+from touchline.models.model_per_row import with_scores_of_each
+from touchline.models.outcome_model import OutcomeModel, with_predictions
 from touchline.operators.bootstrap import metric_intervals
+from touchline.operators.ordered import with_rank
 from touchline.schema import ROW_ID
 from touchline.sources.scratch import materialize
 
 
-def rank_models(test: DataFrame, models: Sequence[OutcomeModel]) -> DataFrame:
-    """Each model's headline metrics, and its ``place`` by log loss."""
-    metrics = (
-        with_predictions(with_scores_of_each(test, models))
+def rank_models(test: DataFrame, model_table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The headline metrics of every model in a table, and its ``place`` by log loss and name."""
+    metrics = materialize(
+        with_predictions(with_scores_of_each(test, model_table, features))
         .groupBy("model_name")
         .agg(F.count("*").alias("n_test"), *headline_metrics())
     )
-    entry = F.struct("log_loss", "model_name", "n_test", "accuracy", "f1_macro")
-    return (
-        metrics.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
-        .select(F.posexplode("ranking").alias("index", "entry"))
-        .select(*(f"entry.{name}" for name in metrics.columns), (F.col("index") + 1).alias("place"))
-    )
+    ranked = with_rank(metrics, [], ["log_loss", "model_name"], ["model_name"], "place")
+    return ranked.withColumn("place", F.col("place").cast("int"))
 
 
 def feature_importance(test: DataFrame, model: OutcomeModel) -> DataFrame:

@@ -6,6 +6,7 @@ materialized table.
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,7 @@ from touchline.functions.metrics import headline_metrics, log_loss
 from touchline.models.joint_fit import Candidate, fit_together
 from touchline.models.logistic import TrainingSet
 from touchline.models.model_per_row import flatten_models, predict_with_own_model
-from touchline.models.outcome_model import (
-    OutcomeModel,
-    Scaling,
-    to_model_table,
-    with_predictions,
-    with_scores_of_each,
-)
+from touchline.models.outcome_model import OutcomeModel, Scaling, to_model_table
 from touchline.models.preprocessing import scalings_by
 from touchline.operators.feature_profile import value_counts
 from touchline.operators.splits import split_last_season
@@ -108,7 +103,10 @@ def compare_feature_sets(
 
 
 def _score_all(rows: DataFrame, models: Sequence[OutcomeModel]) -> DataFrame:
-    return with_predictions(with_scores_of_each(rows.withColumnRenamed("ftr", "true_ftr"), models))
+    """A scored copy of the rows for each model, which reads its own columns and shuffles none."""
+    rows = rows.withColumnRenamed("ftr", "true_ftr")
+    copies = (m.predict(rows).withColumn("model_name", F.lit(m.model_name)) for m in models)
+    return reduce(lambda left, right: left.union(right), copies)
 
 
 def _earlier_scalings(

@@ -10,42 +10,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import finite
-from touchline.models.outcome_model import SCORES, with_predictions
+from touchline.models.outcome_model import SCORE_UNIT, with_predictions, with_summed_scores
+from touchline.schema import CLASSES
 
 _PREFIX = "_model_"
+_LANE = f"{_PREFIX}lane"
 
 
 def flatten_models(model_table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each model as its name and working columns of numbers that apply to unscaled features.
 
-    The models must know all three classes, and use no features but the given ones.
+    A model that uses other features than the given ones is an error.
     """
-    numbers = []
+    numbers, unit = [], f"{SCORE_UNIT}D"
+    places = [f"int(array_position(classes, '{code}')) - 1" for code in CLASSES]
     for name in features:
         term = f"get(filter(features, term -> term.feature = '{name}'), 0)"
         numbers.append(f"zeroifnull({term}.median) AS {_median(name)}")
-        numbers += [
-            f"zeroifnull({term}.weights[{index}] / {term}.deviation) AS {_slope(name, index)}"
-            for index in range(len(SCORES))
-        ]
-    for index in range(len(SCORES)):
-        unscale = f"(total, term) -> total - term.weights[{index}] * term.mean / term.deviation"
-        numbers.append(f"aggregate(features, intercepts[{index}], {unscale}) AS {_offset(index)}")
-    return model_table.selectExpr("model_name", *numbers)
+        for index, place in enumerate(places):
+            slope = f"get({term}.weights, {place}) / {term}.deviation / {unit}"
+            numbers.append(f"zeroifnull({slope}) AS {_slope(name, index)}")
+    for index, place in enumerate(places):
+        unscale = f"(sum, term) -> sum - get(term.weights, {place}) * term.mean / term.deviation"
+        offset = f"aggregate(features, get(intercepts, {place}), {unscale}) / {unit}"
+        numbers.append(f"coalesce({offset}, double('-inf')) AS {_offset(index)}")
+    lacking = F.array_except("features.feature", F.lit(list(features)))
+    complaint = F.concat_ws(" ", "model_name", F.lit("needs the missing columns"), lacking)
+    name = F.when(F.size(lacking) == 0, F.col("model_name")).otherwise(F.raise_error(complaint))
+    return model_table.select(name.alias("model_name"), *map(F.expr, numbers))
 
 
 def predict_with_own_model(joined: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the working columns of each row's model by the prediction columns."""
+    return with_predictions(_with_own_scores(joined, features))
+
+
+def with_scores_of_each(
+    rows: DataFrame, model_table: DataFrame, features: Sequence[str]
+) -> DataFrame:
+    """A copy of each row per model, with ``model_name`` and its ``SCORES``.
+
+    The rows are dealt into lanes and every lane gets all models, so neither side need be small.
+    """
+    n_lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
+    models = flatten_models(model_table, features).withColumn(_LANE, every_lane)
+    dealt = rows.withColumn(_LANE, F.pmod(F.hash(*rows.columns), F.lit(n_lanes)))
+    return _with_own_scores(dealt.join(models, _LANE), features)
+
+
+def _with_own_scores(joined: DataFrame, features: Sequence[str]) -> DataFrame:
     filled = {_filled(name): F.coalesce(finite(name), _median(name)) for name in features}
 
     def linear(index: int) -> Column:
         terms = (f"{_filled(name)} * {_slope(name, index)}" for name in features)
         return F.expr(" + ".join([*terms, _offset(index)]))
 
-    scores = {score: linear(index) for index, score in enumerate(SCORES)}
-    scored = joined.withColumns(filled).withColumns(scores)
-    working = (name for name in scored.columns if name.startswith(_PREFIX))
-    return with_predictions(scored.drop(*working))
+    scored = with_summed_scores(joined.withColumns(filled), map(linear, range(len(CLASSES))))
+    return scored.drop(*(name for name in scored.columns if name.startswith(_PREFIX)))
 
 
 def _filled(feature: str) -> str:

@@ -8,12 +8,11 @@ the same on tables and on streams.
 import math
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import add_up, is_finite
+from touchline.functions.numbers import add_up, finite
 from touchline.functions.probabilities import pred_confidence, pred_margin, predict_label
 from touchline.operators.layout import require_columns
 from touchline.schema import CLASSES, PROBABILITIES
@@ -29,20 +28,12 @@ MODEL_SCHEMA = """
     >>
 """
 
-# Working columns with each class's score, in the order of CLASSES.
+# Working columns with each class's score less the best one, in the order of CLASSES.
 SCORES = tuple(f"_score_{code.lower()}" for code in CLASSES)
 
-# Probabilities have long been 0 and 1 at this size; beyond it the scores would overflow.
-_LARGEST_VALUE = 1e300
-
-_MAX_MODELS_IN_MEMORY = 100
-
-
-def standardize(value: Column, median, mean, deviation) -> Column:
-    """Fill a null, NaN or infinite value with the median, then centre and scale it."""
-    bounded = F.greatest(F.least(value, F.lit(_LARGEST_VALUE)), F.lit(-_LARGEST_VALUE))
-    scaled = F.when(is_finite(value), (bounded - mean) / deviation)
-    return F.coalesce(scaled, F.lit((median - mean) / deviation))
+# Scores are summed in this unit, so that no finite feature overflows them. As it is a power of
+# two, the sums are rounded exactly as they would be without it.
+SCORE_UNIT = 2.0**256
 
 
 @dataclass(frozen=True)
@@ -54,10 +45,10 @@ class Scaling:
     mean: float
     deviation: float
 
-    def standardized(self) -> Column:
-        """The feature as the model sees it."""
-        value = F.col(self.feature).cast("double")
-        return standardize(value, self.median, self.mean, self.deviation)
+    def standardized(self, unit: float = 1.0) -> Column:
+        """The feature centred and scaled, a null, NaN or infinite value counting as the median."""
+        value = F.coalesce(finite(F.col(self.feature).cast("double")), F.lit(self.median))
+        return (value - self.mean) / (self.deviation * unit)
 
 
 @dataclass(frozen=True)
@@ -90,7 +81,7 @@ class OutcomeModel:
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add the ``SCORES``. A class that the model never saw cannot win."""
         require_columns(rows, self.feature_names, f"the input of model {self.model_name}")
-        scaled = {f"_scaled_{term.feature}": term.standardized() for term in self.features}
+        scaled = {f"_z_{term.feature}": term.standardized(SCORE_UNIT) for term in self.features}
         terms = list(zip(self.features, map(F.col, scaled), strict=True))
 
         def score(code: str) -> Column:
@@ -98,19 +89,23 @@ class OutcomeModel:
                 return F.lit(-math.inf)
             index = self.classes.index(code)
             weighted = (value * term.weights[index] for term, value in terms)
-            return add_up([F.lit(self.intercepts[index]), *weighted])
+            return add_up([F.lit(self.intercepts[index] / SCORE_UNIT), *weighted])
 
-        scores = dict(zip(SCORES, map(score, CLASSES), strict=True))
-        return rows.withColumns(scaled).withColumns(scores).drop(*scaled)
+        return with_summed_scores(rows.withColumns(scaled), map(score, CLASSES)).drop(*scaled)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the prediction columns to every row, however incomplete."""
         return with_predictions(self.with_scores(rows))
 
 
+def with_summed_scores(rows: DataFrame, sums: Iterable[Column]) -> DataFrame:
+    """Add the ``SCORES`` from each class's sum in ``SCORE_UNIT``, shifted so that the best is 0."""
+    shifted = {score: (F.col(score) - F.greatest(*SCORES)) * SCORE_UNIT for score in SCORES}
+    return rows.withColumns(dict(zip(SCORES, sums, strict=True))).withColumns(shifted)
+
+
 def with_predictions(rows: DataFrame) -> DataFrame:
     """Replace the ``SCORES`` columns by probabilities, predicted class, confidence and margin."""
-    top = F.greatest(*SCORES)
     total = add_up(map(F.col, SCORES))
     shares = zip(PROBABILITIES, SCORES, strict=True)
     summary = {
@@ -119,25 +114,13 @@ def with_predictions(rows: DataFrame) -> DataFrame:
         "pred_margin": pred_margin(),
     }
     return (
-        rows.withColumns({score: F.exp(F.col(score) - top) for score in SCORES})
+        rows.withColumns({score: F.exp(score) for score in SCORES})
         .withColumns({name: F.col(score) / total for name, score in shares})
         .withColumns(summary)
         .drop(*SCORES)
     )
 
 
-def with_scores_of_each(rows: DataFrame, models: Iterable[OutcomeModel]) -> DataFrame:
-    """A copy of each row per model, with ``model_name`` and its ``SCORES``.
-
-    Each model reads its own columns of ``rows``, which should therefore be a stored table.
-    """
-    copies = (
-        model.with_scores(rows).withColumn("model_name", F.lit(model.model_name))
-        for model in models
-    )
-    return reduce(lambda left, right: left.union(right), copies)
-
-
 def to_model_table(spark: SparkSession, models: Iterable[OutcomeModel]) -> DataFrame:
     """The models as rows of ``MODEL_SCHEMA``."""
     return small_table(spark, [asdict(model).values() for model in models], MODEL_SCHEMA)
@@ -165,14 +148,6 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Outco
     return OutcomeModel.from_row(found[0])
 
 
-def load_models(spark: SparkSession, path: str) -> list[OutcomeModel]:
-    """Load a shortlist of models, to be scored side by side."""
-    found = read_model_table(spark, path).take(_MAX_MODELS_IN_MEMORY + 1)
-    if not 0 < len(found) <= _MAX_MODELS_IN_MEMORY:
-        raise ValueError(f"{path} must hold between 1 and {_MAX_MODELS_IN_MEMORY} models")
-    return [OutcomeModel.from_row(row) for row in found]
-
-
 def coefficients(model_table: DataFrame) -> DataFrame:
     """A row per stored model, class and ``term``: each feature, and ``intercept``."""
     intercept = F.struct(F.lit("intercept").alias("term"), F.col("intercepts").alias("weights"))

@@ -4,37 +4,38 @@ Dividing all class scores by the temperature never changes the predicted class.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import constant
 from touchline.functions.metrics import match_loss
 from touchline.functions.numbers import add_up
-from touchline.models.outcome_model import (
-    SCORES,
-    OutcomeModel,
-    with_predictions,
-    with_scores_of_each,
-)
+from touchline.models.model_per_row import with_scores_of_each
+from touchline.models.outcome_model import SCORES, with_predictions
 from touchline.models.preprocessing import label_index
 from touchline.sources.scratch import materialize
+from touchline.sources.tables import small_table
 
 COLDEST, HOTTEST = 0.05, 20.0
 
 _RELATIVE_TOLERANCE = 1e-5
 
+# A class this far behind has no chance at any temperature, and its square is still finite.
+_HOPELESS_SCORE = -1e150
 
-def recalibrate(train: DataFrame, test: DataFrame, models: Sequence[OutcomeModel]) -> DataFrame:
+
+def recalibrate(
+    train: DataFrame, test: DataFrame, model_table: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """Per model, the temperature fitted on ``train``, and the test log loss before and after."""
-    temperatures = constant(fit_temperatures(train, models), "map<string, double>")
+    temperatures = fit_temperatures(train, model_table, features)
+    scored = with_scores_of_each(test.withColumnRenamed("ftr", "true_ftr"), model_table, features)
     is_after = F.col("is_after")
     applied = F.when(is_after, F.col("temperature")).otherwise(1.0)
     both_ways = (
-        with_scores_of_each(test.withColumnRenamed("ftr", "true_ftr"), models)
-        .withColumn("temperature", temperatures[F.col("model_name")])
+        _with_value_of_model(scored, "temperature", temperatures)
         .withColumn("is_after", F.explode(F.lit([False, True])))
         .withColumns({score: F.col(score) / applied for score in SCORES})
     )
@@ -49,17 +50,20 @@ def recalibrate(train: DataFrame, test: DataFrame, models: Sequence[OutcomeModel
     )
 
 
-def fit_temperatures(train: DataFrame, models: Sequence[OutcomeModel]) -> dict[str, float]:
+def fit_temperatures(
+    train: DataFrame, model_table: DataFrame, features: Sequence[str]
+) -> dict[str, float]:
     """The temperature between ``COLDEST`` and ``HOTTEST`` with the least unclipped log loss.
 
     The loss is convex in the inverse temperature. Each pass over the rows gives its slope and
     curvature for all models at once, and so one Newton step for each.
     """
-    scores, label = F.array(*SCORES), F.col("label")
+    scores = F.array(*(F.greatest(score, F.lit(_HOPELESS_SCORE)) for score in SCORES))
+    label = F.col("label")
     rivals = {f"lead_{turn}": (label + turn) % len(SCORES) for turn in (1, 2)}
     # All that the loss depends on: how far each wrong class scores above the true one.
     leads = materialize(
-        with_scores_of_each(train.withColumn("label", label_index()), models).select(
+        with_scores_of_each(train.withColumn("label", label_index()), model_table, features).select(
             "model_name",
             *((scores[rival] - scores[label]).alias(name) for name, rival in rivals.items()),
         )
@@ -74,11 +78,10 @@ def fit_temperatures(train: DataFrame, models: Sequence[OutcomeModel]) -> dict[s
     mean = (F.col("mass_1") * first + F.col("mass_2") * second) / total
     square = (F.col("mass_1") * first * first + F.col("mass_2") * second * second) / total
 
-    searches = {model.model_name: _Search() for model in models}
+    searches = {name: _Search() for (name,) in model_table.select("model_name").collect()}
     while trials := {name: s.sharpness for name, s in searches.items() if not s.is_done}:
         measured = (
-            leads.where(F.col("model_name").isin(*trials))
-            .withColumn("sharpness", constant(trials, "map<string, double>")[F.col("model_name")])
+            _with_value_of_model(leads, "sharpness", trials)
             .withColumns(masses)
             .groupBy("model_name")
             .agg(F.avg(mean).alias("slope"), F.avg(square - mean * mean).alias("curvature"))
@@ -91,6 +94,12 @@ def fit_temperatures(train: DataFrame, models: Sequence[OutcomeModel]) -> dict[s
     return {name: 1 / search.sharpness for name, search in searches.items()}
 
 
+def _with_value_of_model(rows: DataFrame, name: str, values: Mapping[str, float]) -> DataFrame:
+    """The rows of the models that have a value, with that value as ``name``."""
+    table = small_table(rows.sparkSession, values.items(), f"model_name string, {name} double")
+    return rows.join(table, "model_name")
+
+
 @dataclass
 class _Search:
     """Newton's method on the inverse temperature, bisecting where a step leaves the bracket."""

@@ -88,8 +88,8 @@ def value_bet_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models, ranked by their log loss on the latest season."""
-    test = materialize(_holdout(spark, data_dir).select("true_ftr", *ALL_FEATURES))
-    return comparison.rank_models(test, inputs.saved_models(spark, data_dir))
+    test = _holdout(spark, data_dir).select("row_id", "true_ftr", *ALL_FEATURES)
+    return comparison.rank_models(test, inputs.saved_models(spark, data_dir), ALL_FEATURES)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals on the metrics, and on the loss relative to the odds model's."""
-    models = {model.model_name: model for model in inputs.saved_models(spark, data_dir)}
-    test = _holdout(spark, data_dir)
-    return comparison.intervals_against(test, models[FULL_MODEL], models[ODDS_MODEL])
+    full, odds = (inputs.saved_model(spark, data_dir, name) for name in (FULL_MODEL, ODDS_MODEL))
+    return comparison.intervals_against(_holdout(spark, data_dir), full, odds)
 
 
 def metrics_by_league_season(spark: SparkSession, data_dir: str) -> DataFrame:

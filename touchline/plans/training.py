@@ -93,7 +93,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def recalibrate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's fitted temperature, and its effect on the held-out log loss."""
     split = split_last_season(inputs.feature_table(spark, data_dir))
-    return recalibrate(split.train, split.test, inputs.saved_models(spark, data_dir))
+    return recalibrate(split.train, split.test, inputs.saved_models(spark, data_dir), ALL_FEATURES)
 
 
 def _verdicts(scored: DataFrame) -> DataFrame:
