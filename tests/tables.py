@@ -36,6 +36,15 @@ def match(date, home, away, fthg=None, ftag=None, ftr=None, *, odds=(None,) * 3,
     return *origin, date, home, away, fthg, ftag, ftr, *odds
 
 
+# Two teams meet twice a month. A third plays once, in May of the first year.
+THREE_YEARS = [
+    match(f"{date}/{month}/{year}", "Ash", "Elm", month, 0, "H")
+    for year in (22, 23, 24)
+    for month in range(1, 13)
+    for date in (1, 15)
+] + [match("9/5/22", "Yew", "Fir", 0, 0, "D")]
+
+
 def season_rows(spark: SparkSession, matches: list[tuple]) -> DataFrame:
     numbered = [(row_id, *row) for row_id, row in enumerate(matches)]
     return small_table(spark, numbered, f"row_id bigint, {MATCH_SCHEMA}")

@@ -1,6 +1,7 @@
 """The shapes of plan that the library's speed at scale rests on."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,12 @@ from touchline.operators.history import build_history
 from touchline.plans import features, history, inputs, prediction, teams
 
 
+@pytest.fixture(scope="module")
+def data_dir(data_dir) -> str:
+    """The largest tables, so that no plan can depend on the input being tiny."""
+    return str(Path(data_dir).with_name("sf0.1"))
+
+
 @pytest.fixture
 def plan_of(capsys):
     """Explain a query, and require that it runs no Python and no nested-loop join."""
@@ -54,9 +61,10 @@ def test_cleaning_parses_dates_once_and_pushes_its_other_filters_down(spark, dat
     assert "IsNotNull(home_team)" in re.search("PushedFilters: .*", plan)[0]
 
 
-def test_the_history_takes_one_window_and_broadcasts_nothing(spark, data_dir, plan_of):
+def test_the_history_takes_one_scan_two_shuffles_and_no_join(spark, data_dir, plan_of):
     plan = plan_of(build_history(inputs.matches(spark, data_dir)).select("ftr", "home_rest_days"))
-    assert (count("Window", plan), count("BroadcastExchange", plan)) == (1, 0)
+    assert [count(node, plan) for node in ("Scan", "Window", "Exchange")] == [1, 1, 2]
+    assert "Join" not in plan
     assert not re.search("ReadSchema: .*(remarks|avgh|fthg)", plan)
 
 

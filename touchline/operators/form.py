@@ -5,7 +5,8 @@ the places and adds nothing, and a sum without any known value is null. ``ids``
 that identify a match row; they order the copies of a repeated match.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ DEBUT_REST_DAYS = 7
 
 _MEASURES = ("points", "gf", "ga")
 _TEAM_DAY = ["team", "match_date"]
+_THINNED_GAPS = 16
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 def to_sides(matches: DataFrame) -> DataFrame:
@@ -48,21 +51,25 @@ def by_venue(at_home: ColumnOrName, away: ColumnOrName) -> Column:
     return F.when(F.col("is_home") == 1, as_column(at_home)).otherwise(as_column(away))
 
 
-def pair_sides(sides: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Fold sides back into a row per match, with the columns prefixed ``home_`` and ``away_``."""
-    venues = {"home": F.col("is_home") == 1, "away": F.col("is_home") == 0}
-    # The two sides of a match seldom share a task, so aggregating before the shuffle is wasted.
-    return (
-        sides.repartition(*ids)
-        .groupBy(*ids)
-        .agg(
-            *(
-                F.max(F.when(is_side, F.col(name))).alias(f"{side}_{name}")
-                for side, is_side in venues.items()
-                for name in columns
-            )
-        )
+def pair_sides(
+    sides: DataFrame,
+    ids: Sequence[str],
+    columns: Sequence[str],
+    from_home: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Fold sides back into a row per match, with the columns prefixed ``home_`` and ``away_``.
+
+    ``from_home`` names further columns to make, and the column of the home side that each takes.
+    """
+    picks = [(name, 1, source) for name, source in (from_home or {}).items()]
+    picks += [(f"home_{name}", 1, name) for name in columns]
+    picks += [(f"away_{name}", 0, name) for name in columns]
+    picked = (
+        F.expr(f"first(if(is_home = {is_home}, `{source}`, NULL), true) AS `{name}`")
+        for name, is_home, source in picks
     )
+    # The two sides of a match seldom share a task, so aggregating before the shuffle is wasted.
+    return sides.repartition(*ids).groupBy(*ids).agg(*picked)
 
 
 def appearance_order(ids: Sequence[str] = ROW_ID) -> list[Column]:
@@ -155,12 +162,37 @@ def latest_appearances(
     return first_rows(team_rows, keys, newest_first, FORM_SPAN, position="recency")
 
 
+def thinned_for_days(
+    team_rows: DataFrame, days: Collection[int], ids: Sequence[str] = ROW_ID
+) -> DataFrame:
+    """Leave out, ahead of the shuffle, rows that cannot affect form on the given Unix days.
+
+    These are all later rows and, in the widest gaps between the days, all but a team's last five.
+    Going by gaps keeps one stray date from holding on to all the years after it.
+    """
+    day, edges = F.unix_date("match_date"), [_BEFORE_ALL_DAYS, *sorted(days)]
+    widest = sorted(pairwise(edges), key=lambda gap: gap[0] - gap[1])[:_THINNED_GAPS]
+    gap = F.coalesce(
+        *(F.when((day > start) & (day < end), end) for start, end in widest),
+        F.lit(None).cast("int"),
+    )
+    alone = F.when(F.col("_gap").isNull(), F.struct(*ids))
+    grouped = team_rows.where(day <= edges[-1]).withColumn("_gap", gap).withColumn("_alone", alone)
+    return latest_appearances(grouped, ["team", "_gap", "_alone"], ids).select(*team_rows.columns)
+
+
 def current_form(team_rows: DataFrame, ids: Sequence[str] = ROW_ID) -> DataFrame:
+    """Per team, its number of matches and its ``recent_form``."""
+    counts = team_rows.groupBy("team").agg(F.count("*").alias("n_matches"))
+    return counts.join(recent_form(team_rows, ids), "team")
+
+
+def recent_form(team_rows: DataFrame, ids: Sequence[str] = ROW_ID) -> DataFrame:
     """Per team, its last match and the form it takes into the next, also as letters (``WDL?``)."""
     oldest_first = F.sort_array(
         F.collect_list(F.struct("recency", form_letter("points").alias("letter"))), asc=False
     )
-    recent = (
+    return (
         latest_appearances(team_rows, ["team"], ids)
         .groupBy("team")
         .agg(
@@ -170,7 +202,6 @@ def current_form(team_rows: DataFrame, ids: Sequence[str] = ROW_ID) -> DataFrame
             F.array_join(oldest_first["letter"], "").alias("form_letters"),
         )
     )
-    return team_rows.groupBy("team").agg(F.count("*").alias("n_matches")).join(recent, "team")
 
 
 def with_form_as_of(

@@ -6,9 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import home_result, is_labelled
-from touchline.operators.form import pair_sides, to_team_rows, with_form
+from touchline.operators.form import pair_sides, thinned_for_days, to_team_rows, with_form
 from touchline.operators.ordered import with_earlier_days, with_rank
 from touchline.schema import FORM, MATCH_KEY, ROW_ID
+from touchline.sources.scratch import materialize
+
+# The columns of a match that its home side has anyway, and what they are called there.
+_SEEN_FROM_HOME = {
+    "match_date": "match_date",
+    "home_team": "team",
+    "away_team": "opponent",
+    "fthg": "gf",
+    "ftag": "ga",
+}
 
 
 def build_history(
@@ -16,13 +26,28 @@ def build_history(
 ) -> DataFrame:
     """Add both sides' form and rest to cleaned matches. Repeated matches each keep one row.
 
-    ``only`` selects the matches to return. Their form still draws on all matches, but the others
-    are dropped before the sides are brought back together.
+    The home side carries the match's own columns, so this is one scan, a shuffle by team and one
+    by match. ``only`` selects the matches to return; their form still draws on all matches.
+    """
+    sides = _carrying_sides(matches, ids, F.lit(True) if only is None else only)
+    return _history_of_sides(sides, matches.columns, ids)
+
+
+def latest_season_history(
+    matches: DataFrame, only: Column, ids: Sequence[str] = ROW_ID
+) -> DataFrame:
+    """``build_history`` for the greatest season among the matches that ``only`` selects.
+
+    Of other matches only those are shuffled that can reach this season's form. They are chosen by
+    date, because a file's name can give a match the wrong season.
     """
-    wanted = F.lit(True) if only is None else only
-    form = with_form(to_team_rows(matches.withColumn("_wanted", wanted)), ids).where("_wanted")
-    # Both sides grow with the data, though Spark's estimate may suggest broadcasting one.
-    return matches.where(wanted).join(pair_sides(form, ids, FORM).hint("merge"), list(ids), "left")
+    days = F.collect_set(F.unix_date("match_date"))
+    latest = matches.where(only).groupBy("season").agg(days).orderBy(F.desc("season")).first()
+    season, match_days = latest or (None, [])
+    sides = _carrying_sides(matches, ids, only & (F.col("season") == season))
+    return _history_of_sides(
+        materialize(thinned_for_days(sides, match_days, ids)), matches.columns, ids
+    )
 
 
 def history_size() -> list[Column]:
@@ -68,3 +93,18 @@ def head_to_head(matches: DataFrame, ids: Sequence[str] = ROW_ID) -> DataFrame:
         F.when(home_is_first, second_wins).otherwise(first_wins).alias("away_team_wins"),
         "last_meeting",
     )
+
+
+def _carrying_sides(matches: DataFrame, ids: Sequence[str], wanted: Column) -> DataFrame:
+    """Team rows, of which only the home sides of wanted matches hold the match's other columns."""
+    others = (name for name in matches.columns if name not in (*ids, *_SEEN_FROM_HOME))
+    carried = (f"if(_wanted AND is_home = 1, `{name}`, NULL) AS `{name}`" for name in others)
+    sides = to_team_rows(matches.withColumn("_wanted", wanted))
+    return sides.selectExpr(
+        *ids, "_wanted", "is_home", "points", *_SEEN_FROM_HOME.values(), *carried
+    )
+
+
+def _history_of_sides(sides: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    own = {name: _SEEN_FROM_HOME.get(name, name) for name in columns if name not in ids}
+    return pair_sides(with_form(sides, ids).where("_wanted"), ids, FORM, own)

@@ -9,15 +9,13 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.functions.results import is_labelled
-from touchline.models.outcome_model import OutcomeModel, load_model, load_models
+from touchline.models.outcome_model import OutcomeModel, load_model, read_model_table
 from touchline.operators.cleaning import clean_matches
 from touchline.operators.form import to_team_rows
-from touchline.operators.history import build_history
-from touchline.operators.splits import latest_season
-from touchline.schema import ALL_FEATURES
+from touchline.operators.history import build_history, latest_season_history
+from touchline.schema import ALL_FEATURES, GOALS, MATCH_KEY, ODDS, ROW_ID
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 
@@ -65,9 +63,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_out_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest season of the labelled history."""
-    cleaned = matches(spark, data_dir)
-    season = latest_season(cleaned.where(is_labelled()))
-    return build_history(cleaned, only=is_labelled() & (F.col("season") == season))
+    needed = matches(spark, data_dir).select(*ROW_ID, *MATCH_KEY, "season", *GOALS, "ftr", *ODDS)
+    return latest_season_history(needed, only=is_labelled())
 
 
 def saved_model(spark: SparkSession, data_dir: str, name: str) -> OutcomeModel:
@@ -75,6 +72,6 @@ def saved_model(spark: SparkSession, data_dir: str, name: str) -> OutcomeModel:
     return load_model(spark, path(data_dir, "saved_models"), name)
 
 
-def saved_models(spark: SparkSession, data_dir: str) -> list[OutcomeModel]:
-    """All saved models."""
-    return load_models(spark, path(data_dir, "saved_models"))
+def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of all saved models."""
+    return read_model_table(spark, path(data_dir, "saved_models"))
