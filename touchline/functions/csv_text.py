@@ -13,15 +13,19 @@ from touchline.functions.columns import ColumnOrName, as_column
 NULL_TOKENS = ("", "NA", "N/A", "#N/A", "NaN", "NULL")
 
 _BYTE_ORDER_MARK = "\ufeff"
-_FIRST_LINE = r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+_FIRST_LINE = r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def split_lines(text: ColumnOrName) -> Column:
-    """The non-empty lines of a file with LF or CRLF line ends, without a byte order mark."""
+    """The non-empty lines of a file with LF or CRLF line ends, without a byte order mark.
+
+    The last line need not be ended, and may stop between its CR and its LF.
+    """
     text = as_column(text)
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    ended = F.concat(body, F.lit("\n"))
+    return F.array_remove(F.split(F.replace(ended, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def first_line(text: ColumnOrName) -> Column:

@@ -2,7 +2,7 @@
 WITH texts AS (
     SELECT file_name,
            list_filter(
-               regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'),
+               regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n|\r\z'),
                lambda line: line <> '') AS lines
     FROM season_files
     WHERE file_name LIKE '%.csv' AND file_name NOT LIKE '%/%'

@@ -37,87 +37,49 @@ MAX_WHOLE_FILE_BYTES = 2 * 1024 * 1024
 class SeasonFiles:
     """A set of season files.
 
-    ``headers`` has a row per file and ``lines`` a row per data line. Both carry the file's
+    ``headers`` has a row per file and ``records`` a typed row per data line. Both carry the file's
     ``layout``: for each known header name its position from 1, or 0 where the file lacks it.
     """
 
     headers: DataFrame
-    lines: DataFrame
+    records: DataFrame
 
     @classmethod
     def open(
         cls, spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
     ) -> "SeasonFiles":
-        """Open a folder, one CSV file or a ``.parquet`` archive. No CSV file there is an error."""
+        """Read a folder, one CSV file or a ``.parquet`` archive. No CSV file there is an error.
+
+        The text is read once, into a scratch table that serves both ``check`` and ``rows``.
+        """
         location = Location(spark, path).require("season files")
         if is_archive(path):
             texts = read_table(spark, path)
-            largest = texts.where(_is_season_file()).agg(F.max(_text_bytes())).first()[0]
-            if largest is not None and largest > max_whole_bytes:
-                return cls._from_uneven_texts(texts, max_whole_bytes)
-            if largest is not None:
-                return cls.from_texts(texts)
+            if not texts.where(_is_season_file()).isEmpty():
+                return cls._stored(_lines_of_texts(texts, max_whole_bytes))
         elif holds_csv(spark, path):
-            return cls._from_folder(spark, location, max_whole_bytes)
+            return cls._stored(_lines_of_folder(spark, location, max_whole_bytes))
         raise FileNotFoundError(f"no CSV file in {location}")
 
     @classmethod
     def from_texts(cls, texts: DataFrame) -> "SeasonFiles":
-        """Take the files from a table or a stream of ``file_name`` and ``csv_text``."""
-        split = texts.select("file_name", evaluated_once(split_lines("csv_text")).alias("lines"))
-        files = _with_layout(split, F.get("lines", 0))
-        lines = files.select("file_name", "layout", F.posexplode("lines").alias("line_no", "line"))
+        """Take the files from a table or a stream of ``file_name`` and ``csv_text``, lazily."""
         return cls(
             headers=_with_layout(texts, first_line("csv_text")).select("file_name", "layout"),
-            lines=lines.where(F.col("line_no") > 0).withColumn("block", F.lit(0)),
-        )
-
-    @classmethod
-    def _from_uneven_texts(cls, texts: DataFrame, max_whole_bytes: int) -> "SeasonFiles":
-        is_large = _text_bytes() > max_whole_bytes
-        large = cls.from_texts(texts.where(is_large))
-        dealt_out = replace(large, lines=large.lines.repartition(*LINE_ID))
-        return cls.from_texts(texts.where(~is_large))._union(dealt_out)
-
-    @classmethod
-    def _from_folder(
-        cls, spark: SparkSession, location: Location, max_whole_bytes: int
-    ) -> "SeasonFiles":
-        is_large = F.col("_metadata.file_size") > max_whole_bytes
-        file_name = name_within(location, F.col("_metadata.file_path"))
-        whole = spark.read.text(str(location), wholetext=True, recursiveFileLookup=True)
-        files = cls.from_texts(
-            whole.where(~is_large).select(file_name, F.col("value").alias("csv_text"))
+            records=_parsed(_lines_of_texts(texts).where("NOT is_header")),
         )
-        by_line = spark.read.text(str(location), lineSep="\n", recursiveFileLookup=True)
-        if by_line.where(is_large).isEmpty():
-            return files
-        large = cls._from_lines(
-            by_line.where(is_large).select(
-                file_name,
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("line_no"),
-                F.regexp_replace("value", r"\r\z", "").alias("line"),
-            )
-        )
-        return files._union(large)
 
     @classmethod
-    def _from_lines(cls, lines: DataFrame) -> "SeasonFiles":
-        lines = materialize(lines.where(F.col("line") != ""))
-        position = F.struct("block", "line_no")
-        first_lines = lines.groupBy("file_name").agg(
-            F.min(position).alias("header_position"), F.min_by("line", position).alias("line")
-        )
-        headers = _with_layout(first_lines, F.col("line")).drop("line")
-        data = salted_join(lines, headers, ["file_name"], LINE_ID)
-        return cls(
-            headers=headers.select("file_name", "layout"),
-            lines=data.where(position > F.col("header_position")).drop("header_position"),
-        )
-
-    def _union(self, other: "SeasonFiles") -> "SeasonFiles":
-        return SeasonFiles(self.headers.union(other.headers), self.lines.unionByName(other.lines))
+    def _stored(cls, lines: DataFrame) -> "SeasonFiles":
+        """Parse lines where they are read, but a bulky text's only after dealing them out."""
+        is_bulky, line = F.col("is_bulky"), F.col("line")
+        sorted_out = {"line": F.when(~is_bulky, line), "put_off": F.when(is_bulky, line)}
+        stored = materialize(_parsed(lines.withColumns(sorted_out), "is_header", "put_off"))
+        data = stored.where("NOT is_header").drop("is_header").withColumnRenamed("put_off", "line")
+        records, put_off = data.where(line.isNull()).drop("line"), data.where(line.isNotNull())
+        if not put_off.isEmpty():
+            records = records.union(_parsed(put_off.repartition(*LINE_ID)))
+        return cls(stored.where("is_header").select("file_name", "layout"), records)
 
     def check(self, required: Sequence[str] = RESULT_HEADERS) -> DataFrame:
         """A row per file saying whether it can be loaded, and which required columns it lacks.
@@ -151,17 +113,7 @@ class SeasonFiles:
         Columns are aligned by name. Absent columns, short lines and unreadable numbers give
         nulls; dates stay unparsed. The ``LINE_ID`` columns identify a line and follow file order.
         """
-        split = self.lines.where(_is_season_file() & _has(required)).select(
-            *LINE_ID, "layout", evaluated_once(split_fields("line")).alias("fields")
-        )
-        fields = (
-            F.get("fields", F.col(f"layout.{header}") - 1).alias(name)
-            for header, name in HEADER_COLUMNS.items()
-        )
-        cells = split.select(*LINE_ID, *fields).withColumns(
-            {name: cell_value(F.col(name)) for name in (*MATCH_KEY, "ftr")}
-        )
-        return parse_numbers(cells, GOALS, ODDS)
+        return self.records.where(_is_season_file() & _has(required)).drop("layout")
 
 
 def check_files(spark: SparkSession, path: str) -> DataFrame:
@@ -192,6 +144,59 @@ def name_within(location: Location, file_uri: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
+def _lines_of_texts(texts: DataFrame, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """The lines of whole texts, with their file's layout. An empty text gets a header row too."""
+    is_bulky = (F.octet_length("csv_text") > max_whole_bytes).alias("is_bulky")
+    split = evaluated_once(F.struct(is_bulky, split_lines("csv_text").alias("lines")))
+    files = texts.select("file_name", split.alias("split")).select("file_name", "split.*")
+    numbered = F.posexplode_outer("lines").alias("line_no", "line")
+    lines = _with_layout(files, F.get("lines", 0)).select(
+        "file_name", "layout", "is_bulky", numbered
+    )
+    return lines.withColumns({"block": F.lit(0), "is_header": F.zeroifnull("line_no") == 0})
+
+
+def _lines_of_folder(spark: SparkSession, location: Location, max_whole_bytes: int) -> DataFrame:
+    """Small files are read whole. Large ones are read in blocks, and joined to their headers."""
+    is_large = F.col("_metadata.file_size") > max_whole_bytes
+    file_name = name_within(location, F.col("_metadata.file_path"))
+    whole = spark.read.text(str(location), wholetext=True, recursiveFileLookup=True)
+    texts = whole.where(~is_large).select(file_name, F.col("value").alias("csv_text"))
+    of_small_files = _lines_of_texts(texts, max_whole_bytes)
+    by_line = spark.read.text(str(location), lineSep="\n", recursiveFileLookup=True).where(is_large)
+    if by_line.isEmpty():
+        return of_small_files
+
+    lines = by_line.select(
+        file_name,
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    lines, position = materialize(lines.where("line != ''")), F.struct("block", "line_no")
+    first_lines = lines.groupBy("file_name").agg(
+        F.min(position).alias("start"), F.min_by("line", position).alias("line")
+    )
+    headers = _with_layout(first_lines, F.col("line")).drop("line")
+    marks = {"is_header": position == F.col("start"), "is_bulky": F.lit(False)}
+    of_large_files = salted_join(lines, headers, ["file_name"], LINE_ID).withColumns(marks)
+    return of_small_files.unionByName(of_large_files.drop("start"))
+
+
+def _parsed(lines: DataFrame, *kept: str) -> DataFrame:
+    """Each ``line`` as typed columns, picked by its file's layout."""
+    kept = (*LINE_ID, "layout", *kept)
+    split = lines.select(*kept, evaluated_once(split_fields("line")).alias("fields"))
+    fields = (
+        F.get("fields", F.col(f"layout.{header}") - 1).alias(name)
+        for header, name in HEADER_COLUMNS.items()
+    )
+    cells = split.select(*kept, *fields).withColumns(
+        {name: cell_value(F.col(name)) for name in (*MATCH_KEY, "ftr")}
+    )
+    return parse_numbers(cells, GOALS, ODDS)
+
+
 def _with_layout(files: DataFrame, header_line: Column) -> DataFrame:
     names = evaluated_once(split_fields(header_line))
     positions = (F.array_position("names", name).cast("int").alias(name) for name in HEADER_COLUMNS)
@@ -199,10 +204,6 @@ def _with_layout(files: DataFrame, header_line: Column) -> DataFrame:
     return files.withColumn("names", names).withColumn("layout", layout).drop("names")
 
 
-def _text_bytes() -> Column:
-    return F.octet_length("csv_text")
-
-
 def _is_season_file() -> Column:
     name = F.col("file_name")
     return name.endswith(".csv") & ~name.contains("/")
