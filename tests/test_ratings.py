@@ -1,18 +1,18 @@
-"""Ratings when they are computed across the cluster rather than within single tasks."""
+"""Ratings on a crowded season, and the way that they are computed."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.running import configured
 from tests.tables import match, season_rows, tuples
-from touchline import settings
 from touchline.operators.cleaning import clean_matches
 from touchline.operators.elo import elo_ratings
 from touchline.operators.season_ratings import attack_defence_ratings, colley_ratings
-from touchline.sources.scratch import materialize
+from touchline.sources.files import Location
+from touchline.sources.scratch import materialize, scratch_folder
 
 
 @pytest.fixture(scope="module")
@@ -32,24 +32,38 @@ def games(matches):
     return matches.where("row_id > 1").toArrow().to_pandas()
 
 
-def test_elo_over_busy_months_and_runs_of_quiet_ones(spark, matches, games, tiny_slices):
-    with configured(spark, {settings.MAX_TASK_ROWS: 20}):
-        actual = tuples(elo_ratings(matches))
+def test_elo_over_busy_and_quiet_months(matches, games, tiny_slices):
     expected = [(row_id, *rated) for row_id, rated in sorted(brute_force.elo(games).items())]
-    np.testing.assert_allclose(actual, expected, rtol=1e-12)
+    np.testing.assert_allclose(tuples(elo_ratings(matches)), expected, rtol=1e-12)
 
 
-def test_colley_across_the_cluster(spark, matches, games):
-    with configured(spark, {settings.MAX_TASK_ROWS: 1}):
-        actual = dict(tuples(colley_ratings(matches), "team", "rating"))
+def test_colley_with_a_crowded_opponent(matches, games, tiny_slices):
+    actual = dict(tuples(colley_ratings(matches), "team", "rating"))
     assert actual == pytest.approx(dict(brute_force.colley(games)), abs=1e-6)
 
 
-def test_attack_and_defence_across_the_cluster(spark, matches, games):
-    with configured(spark, {settings.MAX_TASK_ROWS: 1}):
-        actual = tuples(attack_defence_ratings(matches), "team", "attack", "defence")
+def test_attack_and_defence_keep_no_tables_of_finished_steps(spark, matches, games):
+    scratch = Location(spark, scratch_folder(spark).rpartition("/")[0])
+    before = scratch.count("*")
+    actual = tuples(attack_defence_ratings(matches), "team", "attack", "defence")
     expected = brute_force.attack_defence(games).sort_index()
     np.testing.assert_allclose([row[1:] for row in actual], expected, rtol=2e-4)
+    assert scratch.count("*") - before <= 4
+
+
+@pytest.mark.parametrize("rate", [elo_ratings, colley_ratings])
+def test_no_step_runs_in_python_or_in_a_single_task(matches, rate, monkeypatch, capsys):
+    write = type(matches).write.fget
+
+    def explained(rows):
+        rows.explain()
+        return write(rows)
+
+    monkeypatch.setattr(type(matches), "write", property(explained))
+    rate(matches).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 5
+    assert not re.search("SinglePartition|Coalesce|Python|Pandas|InArrow", plans)
 
 
 @pytest.mark.parametrize("rate", [elo_ratings, colley_ratings, attack_defence_ratings])

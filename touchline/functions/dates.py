@@ -46,6 +46,11 @@ def iso_date(date: ColumnOrName) -> Column:
     return as_column(date).cast("string")
 
 
+def month_number(date: ColumnOrName = "match_date") -> Column:
+    """A number for a date's calendar month that rises by one from each month to the next."""
+    return 12 * F.year(date) + F.month(date)
+
+
 def season_from_filename(path: ColumnOrName) -> Column:
     """The season ``20aa/20bb`` named by the first four digits ``aabb`` of a file's stem, if any."""
     name = F.substring_index(path, "/", -1)

@@ -1,28 +1,26 @@
 """Elo ratings that are settled at the end of each calendar month.
 
-Months depend on one another, but the matches of one month do not. The job therefore walks through
-the calendar in periods, each a join of its matches to the ratings table and one aggregation. A busy
-month is a period of its own, spread over the cluster. Quiet months are not worth shuffles of
-their own: a run of them, up to ``settings.max_task_rows`` matches, forms one period.
+Months depend on one another, but the matches of one month do not. The matches are summed once
+into pairings per month. A table of ratings is then advanced through the calendar, by two joins and
+one aggregation a month, and at the end every match looks up the ratings of its month.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline import settings
-from touchline.functions.columns import constant
-from touchline.functions.names import number_names
+from touchline.functions.dates import month_number
 from touchline.functions.results import home_result, is_labelled
-from touchline.operators.form import by_venue, to_sides
 from touchline.operators.skew import Salt
 from touchline.schema import ROW_ID
 from touchline.sources.scratch import materialize, scratch_folder
-from touchline.sources.tables import small_table, write_parquet
+from touchline.sources.tables import small_table
+
+_SIDES = ("home", "away")
+# A team's rating during a month in which it plays, and its rating after the month.
+_RATINGS = "team string, elo double, next_elo double"
 
 
 @dataclass(frozen=True)
@@ -39,8 +37,8 @@ class EloRules:
     k: float = 20.0
     monthly_cap: float = 700.0
 
-    def home_expected(self, home, away):
-        """The home side's expected score, for Spark columns and NumPy arrays alike."""
+    def home_expected(self, home: Column, away: Column) -> Column:
+        """The home side's expected score."""
         return 1 / (1 + 10.0 ** ((away - home - self.home_advantage) / self.scale))
 
 
@@ -48,98 +46,66 @@ def elo_ratings(
     matches: DataFrame, ids: Sequence[str] = ROW_ID, rules: EloRules = EloRules()
 ) -> DataFrame:
     """Both teams' ratings going into each match that has a result and two different teams."""
-    spark = matches.sparkSession
-    games = matches.where(is_labelled() & (F.col("home_team") != F.col("away_team"))).select(
-        *ids,
-        (12 * F.year("match_date") + F.month("match_date")).alias("month"),
-        "home_team",
-        "away_team",
-        ((home_result() + 1) / 2).alias("home_score"),
-    )
-    periods = _periods(games)
-    folder = scratch_folder(spark)
-    games = write_parquet(
-        games.withColumn("period", _period_of_month(periods)), f"{folder}/games", ["period"]
+    games = materialize(
+        matches.where(is_labelled() & (F.col("home_team") != F.col("away_team"))).select(
+            *ids,
+            month_number().alias("month"),
+            "home_team",
+            "away_team",
+            ((home_result() + 1) / 2).alias("home_score"),
+        )
     )
-    salts = {side: Salt(games, [f"{side}_team"], ids) for side in ("home", "away")}
-
-    ratings = small_table(spark, [], "team string, elo double")
-    schema = _with_ratings(games.drop("period"), ratings, salts, rules).schema
-    paths = [f"{folder}/rated-{number}" for number in range(len(periods))]
-    for number, (months, path) in enumerate(zip(periods, paths, strict=True)):
-        period = games.where(F.col("period") == number).drop("period")
-        rated = _with_ratings(period, ratings, salts, rules)
-        if len(months) > 1:
-            rated = _play_through(rated, rules)
-        rated = write_parquet(rated, path)
-        if number + 1 < len(periods):
-            ratings = materialize(_settle(ratings, rated, rules))
-
+    ratings, rated = _monthly_ratings(games, rules), games
+    for side in _SIDES:
+        keys = [f"{side}_team", "month"]
+        rated = Salt(games, keys, ids).join(rated, ratings.toDF(*keys, f"{side}_elo"))
     expected = rules.home_expected(F.col("home_elo"), F.col("away_elo")).alias("home_expected")
-    return spark.read.schema(schema).parquet(*paths).select(*ids, "home_elo", "away_elo", expected)
-
+    return rated.select(*ids, "home_elo", "away_elo", expected)
 
-def _periods(games: DataFrame) -> list[list[int]]:
-    """The months that have matches, in order, grouped so that a run of several fits one task."""
-    sizes = dict(sorted(games.groupBy("month").count().collect()))
-    limit = settings.max_task_rows(games.sparkSession, sum(sizes.values()))
-    periods: list[list[int]] = []
-    size = 0
-    for month, count in sizes.items():
-        if not periods or size + count > limit:
-            periods.append([])
-            size = 0
-        periods[-1].append(month)
-        size += count
-    return periods
 
-
-def _period_of_month(periods: list[list[int]]) -> Column:
-    number_of = {month: number for number, months in enumerate(periods) for month in months}
-    first, last = min(number_of, default=0), max(number_of, default=0)
-    numbers = [number_of.get(month) for month in range(first, last + 1)]
-    return F.get(constant(numbers, "array<int>"), F.col("month") - first)
-
-
-def _with_ratings(
-    games: DataFrame, ratings: DataFrame, salts: dict[str, Salt], rules: EloRules
-) -> DataFrame:
-    """Add ``home_elo`` and ``away_elo`` as they stand at the start of the period."""
-    for side, salt in salts.items():
-        games = salt.join(games, ratings.toDF(f"{side}_team", f"{side}_elo"), "left")
-    return games.fillna(rules.start, ["home_elo", "away_elo"])
-
-
-def _play_through(rated: DataFrame, rules: EloRules) -> DataFrame:
-    """Move the ratings on from month to month within a period of bounded size."""
-
-    def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        games = pd.concat(batches, ignore_index=True)
-        sides, n_teams = number_names(games.home_team, games.away_team)
-        before = games[["home_elo", "away_elo"]].to_numpy(copy=True).T
-        elo = np.empty(n_teams)
-        elo[sides] = before
-        for _, rows in sorted(games.groupby("month").indices.items()):
-            before[:, rows] = elo[sides[:, rows]]
-            surprise = games.home_score.to_numpy()[rows] - rules.home_expected(*before[:, rows])
-            active, index, n_matches = np.unique(
-                sides[:, rows].ravel(), return_inverse=True, return_counts=True
-            )
-            k = np.minimum(rules.k, rules.monthly_cap / n_matches)
-            elo[active] += k * np.bincount(index, np.concatenate([surprise, -surprise]))
-        yield games.assign(home_elo=before[0], away_elo=before[1])
-
-    return rated.repartition(1).mapInPandas(play, rated.schema)
-
-
-def _settle(ratings: DataFrame, rated: DataFrame, rules: EloRules) -> DataFrame:
-    """The ratings after a period. Idle teams keep theirs."""
-    surprise = F.col("home_score") - rules.home_expected(F.col("home_elo"), F.col("away_elo"))
-    k = F.least(F.lit(rules.k), rules.monthly_cap / F.count("*"))
-    gains = (
-        to_sides(rated)
-        .groupBy("team", "month")
-        .agg((k * F.sum(by_venue(surprise, -surprise))).alias("gain"))
+def _monthly_ratings(games: DataFrame, rules: EloRules) -> DataFrame:
+    """``team``, ``month`` and ``elo`` for every month in which a team plays."""
+    spark, folder = games.sparkSession, scratch_folder(games.sparkSession)
+    pairings = games.groupBy("month", "home_team", "away_team").agg(
+        F.count("*").alias("n_matches"), F.sum("home_score").alias("home_score")
     )
-    elo = F.coalesce(F.max("elo"), F.lit(rules.start)) + F.zeroifnull(F.sum("gain"))
-    return ratings.unionByName(gains, True).groupBy("team").agg(elo.alias("elo"))
+    pairings.hint("rebalance", "month").write.partitionBy("month").parquet(f"{folder}/pairings")
+    read_pairings = spark.read.schema(pairings.drop("month").schema).parquet
+    read_ratings = spark.read.schema(_RATINGS).parquet
+
+    months = sorted(month for (month,) in games.select("month").distinct().collect())
+    if not months:
+        return small_table(spark, [], "team string, month int, elo double")
+    step = _MonthStep(read_pairings(f"{folder}/pairings"), rules)
+    ratings = small_table(spark, [], _RATINGS)
+    for month in months:
+        path = f"{folder}/ratings/month={month}"
+        step.settle(ratings, read_pairings(f"{folder}/pairings/month={month}")).write.parquet(path)
+        ratings = read_ratings(path)
+    return read_ratings(f"{folder}/ratings").select("team", "month", "elo").dropna(subset="elo")
+
+
+class _MonthStep:
+    """The plan that takes the ratings through one month. Its expressions are built only once."""
+
+    def __init__(self, all_pairings: DataFrame, rules: EloRules):
+        teams = {side: f"{side}_team" for side in _SIDES}
+        self._salts = {side: Salt(all_pairings, [teams[side]], [*teams.values()]) for side in teams}
+        start, n_matches = F.lit(rules.start), F.sum("n_matches")
+        expected = rules.home_expected(F.coalesce("home_elo", start), F.coalesce("away_elo", start))
+        surprise = F.col("home_score") - F.col("n_matches") * expected
+        sides = F.stack(F.lit(2), "home_team", surprise, "away_team", -surprise)
+        self._sides = sides.alias("team", "surprise")
+
+        before = F.coalesce(F.max("next_elo"), start)
+        gain = F.least(F.lit(rules.k), rules.monthly_cap / n_matches) * F.sum("surprise")
+        self._elo = F.when(n_matches > 0, before).alias("elo")
+        self._next_elo = (before + F.zeroifnull(gain)).alias("next_elo")
+
+    def settle(self, ratings: DataFrame, pairings: DataFrame) -> DataFrame:
+        """The ratings after a month with these pairings. Idle teams keep theirs."""
+        carried = ratings.drop("elo")
+        for side, salt in self._salts.items():
+            pairings = salt.join(pairings, carried.toDF(f"{side}_team", f"{side}_elo"), "left")
+        sides = pairings.select(self._sides, "n_matches")
+        return sides.unionByName(carried, True).groupBy("team").agg(self._elo, self._next_elo)

@@ -3,66 +3,32 @@
 For every ``season`` and ``unknown``, ``diagonal * x + sum(weight * x of other) = target``. The
 links (``season``, ``unknown``, ``other``, ``weight``) are symmetric and the system is positive
 definite, so it is solved by preconditioned conjugate gradients, until no equation is off by more
-than a tolerance. A season that fits one task is solved there; larger ones use the whole cluster.
+than a tolerance. All seasons are solved together, each step being one join and one aggregation.
 """
 
-from collections.abc import Callable
-from contextlib import closing
+import math
 from operator import itemgetter
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from touchline import settings
-from touchline.functions.names import number_names
 from touchline.operators.skew import Salt
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Workbench, materialize
 
 _MAX_STEPS = 5000
 _UNKNOWN, _OTHER = ["season", "unknown"], ["season", "other"]
 
 
-class SeasonEquations:
-    """The equations of one season, in memory.
-
-    ``totals`` has a row per unknown, with the sums of the links' further columns.
-    """
-
-    def __init__(self, links: pd.DataFrame):
-        (self._own, self._other), _ = number_names(links["unknown"], links["other"])
-        kept = links.columns.drop(["other", "weight"])
-        combine = {name: "first" if name in _UNKNOWN else "sum" for name in kept}
-        self.totals = links.groupby(self._own).agg(combine)
-        self._weight = links["weight"].to_numpy()
-
-    def linked_sum(self, values: np.ndarray) -> np.ndarray:
-        """The weighted sum of the values over each unknown's links."""
-        return np.bincount(self._own, self._weight * values[self._other], len(values))
-
-    def solve(self, diagonal: np.ndarray, target: np.ndarray, tolerance: float) -> np.ndarray:
-        """The ``x`` of each unknown."""
-        x, residual, direction, last_size = np.zeros(len(target)), target, 0.0, np.inf
-        for _ in range(_MAX_STEPS):
-            if abs(residual).max() <= tolerance:
-                return x
-            size = (residual * residual / diagonal).sum()
-            direction, last_size = residual / diagonal + size / last_size * direction, size
-            image = diagonal * direction + self.linked_sum(direction)
-            step = size / (direction * image).sum()
-            x, residual = x + step * direction, residual - step * image
-        raise ArithmeticError(f"the ratings did not settle in {_MAX_STEPS} steps")
-
-
-class ClusterEquations:
-    """The equations of seasons of any size, with each step a join and an aggregation.
+class Equations:
+    """The equations of any number of seasons of any size. Close them when done.
 
     ``totals`` has a row per unknown, with the sums of the links' further columns.
     """
 
     def __init__(self, links: DataFrame):
-        self.totals = _sum_by_unknown(links.drop("other", "weight"))
+        self.totals = materialize(_sum_by_unknown(links.drop("other", "weight")))
+        self._is_empty = self.totals.isEmpty()
+        self._bench = Workbench()
         self._salt = Salt(links, _OTHER, [*_UNKNOWN, "other"])
         # Partitioned once by the join key, the links stay put and each step moves only a vector.
         self._links = self._salt.partition(links.select(*_UNKNOWN, "other", "weight")).persist()
@@ -71,12 +37,21 @@ class ClusterEquations:
         """Release the cached links."""
         self._links.unpersist()
 
-    def with_linked_sum(self, unknowns: DataFrame, value: Column) -> DataFrame:
-        """Add ``linked``, the weighted sum of ``value`` over each unknown's links."""
+    def linked_sums(
+        self, name: str, unknowns: DataFrame, value: Column, **measures: Column
+    ) -> tuple[DataFrame, dict[str, float]]:
+        """The unknowns with ``linked``, the weighted sum of ``value`` over each one's links, and
+        the aggregates ``measures`` over them. The table lasts until ``name`` is used again."""
+        if self._is_empty:
+            return unknowns.withColumn("linked", F.lit(0.0)), dict.fromkeys(measures, 0.0)
         values = unknowns.select("season", F.col("unknown").alias("other"), value.alias("value"))
-        term = (F.col("weight") * F.col("value")).alias("linked")
-        terms = self._salt.join(self._links, values).select(*_UNKNOWN, term)
-        return unknowns.drop("linked").join(_sum_by_unknown(terms).hint("merge"), _UNKNOWN)
+        terms = self._salt.join(self._links, values).selectExpr(
+            *_UNKNOWN, "weight * value AS linked"
+        )
+        summed = _sum_by_unknown(unknowns.drop("linked").unionByName(terms, True))
+        observed = Observation()
+        named = (measure.alias(title) for title, measure in measures.items())
+        return self._bench.replace(name, summed.observe(observed, *named)), observed.get
 
     def solve(self, unknowns: DataFrame, tolerance: float) -> DataFrame:
         """Add ``x`` to unknowns that have a ``diagonal`` and a ``target``.
@@ -86,18 +61,17 @@ class ClusterEquations:
         residual = F.col("residual")
         scaled = residual / F.col("diagonal")
         scaled_image = residual + F.col("linked")
-        measures = (
-            F.sum(residual * scaled).alias("size"),
-            F.sum(scaled_image * scaled).alias("curvature"),
-            F.max(F.abs(residual)).alias("worst"),
-        )
+        measures = {
+            "size": F.sum(residual * scaled),
+            "curvature": F.sum(scaled_image * scaled),
+            "worst": F.max(F.abs(residual)),
+        }
         start = dict.fromkeys(("x", "direction", "image"), F.lit(0.0))
         state = unknowns.withColumns({**start, "residual": F.col("target")})
-        last_size, step = np.inf, 1.0
+        last_size, step = math.inf, 1.0
         for _ in range(_MAX_STEPS):
-            observed = Observation()
-            state = materialize(self.with_linked_sum(state, scaled).observe(observed, *measures))
-            size, curvature, worst = itemgetter("size", "curvature", "worst")(observed.get)
+            state, found = self.linked_sums("search", state, scaled, **measures)
+            size, curvature, worst = itemgetter("size", "curvature", "worst")(found)
             if worst <= tolerance:
                 return state.select(*unknowns.columns, "x")
             momentum, last_size = size / last_size, size
@@ -109,29 +83,6 @@ class ClusterEquations:
         raise ArithmeticError(f"the ratings did not settle in {_MAX_STEPS} steps")
 
 
-def solve_by_season(
-    links: DataFrame,
-    schema: str,
-    in_task: Callable[[SeasonEquations], pd.DataFrame],
-    across_cluster: Callable[[ClusterEquations], DataFrame],
-) -> DataFrame:
-    """Solve seasons of up to ``settings.max_task_rows`` links one way, and the rest the other."""
-    # Names and dates allow only so many seasons, so this list is bounded.
-    sizes = dict(links.groupBy("season").count().collect())
-    limit = settings.max_task_rows(links.sparkSession, sum(sizes.values()))
-    large = [season for season, size in sizes.items() if size > limit]
-    is_large = F.col("season").isin(large)
-
-    def solve_season(season_links: pd.DataFrame) -> pd.DataFrame:
-        return in_task(SeasonEquations(season_links))
-
-    solved = links.where(~is_large).groupBy("season").applyInPandas(solve_season, schema)
-    if not large:
-        return solved
-    with closing(ClusterEquations(links.where(is_large))) as equations:
-        return solved.union(across_cluster(equations).select(*solved.columns))
-
-
 def _sum_by_unknown(rows: DataFrame) -> DataFrame:
     numbers = [name for name in rows.columns if name not in _UNKNOWN]
     return rows.groupBy(*_UNKNOWN).sum(*numbers).toDF(*_UNKNOWN, *numbers)

@@ -3,13 +3,13 @@
 Each season stands alone. Within it a team is its exact name, across leagues.
 """
 
-import numpy as np
-import pandas as pd
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import LOSS, WIN, is_labelled
-from touchline.operators.equations import ClusterEquations, SeasonEquations, solve_by_season
+from touchline.operators.equations import Equations
 from touchline.operators.form import to_team_rows
 from touchline.sources.scratch import materialize
 
@@ -26,6 +26,7 @@ _GOAL_RESIDUAL = 5e-4
 _MAX_NEWTON_STEPS = 1000
 
 _ATTACK, _DEFENCE = "A", "D"
+_HAS_SCORE = "home_team != away_team AND fthg >= 0 AND ftag >= 0"
 
 
 def colley_ratings(matches: DataFrame) -> DataFrame:
@@ -45,12 +46,12 @@ def colley_ratings(matches: DataFrame) -> DataFrame:
             F.count_if(F.col("points") == LOSS).alias("lost"),
         )
     )
-    schema = "season string, unknown string, n_matches bigint, won bigint, lost bigint, x double"
-    return (
-        solve_by_season(links, schema, _colley_in_task, _colley_across_cluster)
-        .withColumns({"team": F.col("unknown"), "rating": 0.5 + F.col("x")})
-        .select("season", "team", "n_matches", "won", "lost", "rating")
-    )
+    # The unknown is the rating minus 0.5.
+    equation = {"diagonal": 2.0 + F.col("n_matches"), "target": (F.col("won") - F.col("lost")) / 2}
+    with closing(Equations(links)) as equations:
+        solved = equations.solve(equations.totals.withColumns(equation), _COLLEY_RESIDUAL)
+    rated = solved.withColumns({"team": F.col("unknown"), "rating": 0.5 + F.col("x")})
+    return rated.select("season", "team", "n_matches", "won", "lost", "rating")
 
 
 def attack_defence_ratings(matches: DataFrame) -> DataFrame:
@@ -60,8 +61,8 @@ def attack_defence_ratings(matches: DataFrame) -> DataFrame:
     defence. The ratings make every team's expected goals, for and against, match the real ones
     once ``PRIOR_GOALS`` are added. They are found by Newton's method on their logarithms.
     """
-    schema = "season string, unknown string, n_matches bigint, goals bigint, rating double"
-    solved = solve_by_season(_goal_links(matches), schema, _goals_in_task, _goals_across_cluster)
+    with closing(Equations(_goal_links(matches))) as equations:
+        solved = _fit_goals(equations)
 
     def of_role(role: str, name: str) -> Column:
         return F.max(F.when(F.col("unknown").startswith(role), F.col(name)))
@@ -75,27 +76,17 @@ def attack_defence_ratings(matches: DataFrame) -> DataFrame:
     )
 
 
-def _colley_equation(teams: DataFrame | pd.DataFrame) -> dict:
-    """The equation for a team's rating minus 0.5."""
-    return {"diagonal": 2.0 + teams["n_matches"], "target": (teams["won"] - teams["lost"]) / 2}
-
-
-def _colley_in_task(equations: SeasonEquations) -> pd.DataFrame:
-    diagonal, target = map(np.asarray, _colley_equation(equations.totals).values())
-    return equations.totals.assign(x=equations.solve(diagonal, target, _COLLEY_RESIDUAL))
-
-
-def _colley_across_cluster(equations: ClusterEquations) -> DataFrame:
-    teams = equations.totals
-    return equations.solve(teams.withColumns(_colley_equation(teams)), _COLLEY_RESIDUAL)
+def goal_baselines(matches: DataFrame) -> DataFrame:
+    """Each rated season's ``home_mean`` and ``away_mean``: the goals between two average teams."""
+    means = F.avg("fthg").alias("home_mean"), F.avg("ftag").alias("away_mean")
+    return matches.where(_HAS_SCORE).groupBy("season").agg(*means)
 
 
 def _goal_links(matches: DataFrame) -> DataFrame:
     """Link each attack with the defences it met, both ways, weighted by the baseline goals."""
     is_home = F.col("is_home") == 1
-    games = matches.where("home_team != away_team AND fthg >= 0 AND ftag >= 0")
     pairings = materialize(
-        to_team_rows(games)
+        to_team_rows(matches.where(_HAS_SCORE))
         .groupBy("season", "team", "opponent")
         .agg(
             F.count("*").alias("n_matches"),
@@ -120,33 +111,19 @@ def _goal_links(matches: DataFrame) -> DataFrame:
     )
 
 
-def _goals_in_task(equations: SeasonEquations) -> pd.DataFrame:
-    real = PRIOR_GOALS + equations.totals["goals"].to_numpy(float)
-    rating = np.ones(len(real))
-    for _ in range(_MAX_NEWTON_STEPS):
-        exposure = PRIOR_GOALS + equations.linked_sum(rating)
-        worst = abs(real / rating - exposure).max()
-        if worst <= _GOAL_RESIDUAL:
-            return equations.totals.assign(rating=rating)
-        target = exposure * np.log(real / (rating * exposure))
-        x = equations.solve(exposure / rating, target, _step_tolerance(worst))
-        rating = rating * np.exp(np.clip(x / rating, -1, 1))
-    raise ArithmeticError(f"the ratings did not settle in {_MAX_NEWTON_STEPS} Newton steps")
-
-
-def _goals_across_cluster(equations: ClusterEquations) -> DataFrame:
+def _fit_goals(equations: Equations) -> DataFrame:
     rating = F.col("rating")
     real, exposure = PRIOR_GOALS + F.col("goals"), PRIOR_GOALS + F.col("linked")
     target = exposure * F.log(real / (rating * exposure))
     equation = {"diagonal": exposure / rating, "target": target}
     stepped = rating * F.exp(F.greatest(F.least(F.col("x") / rating, F.lit(1.0)), F.lit(-1.0)))
-    state = materialize(equations.totals).withColumn("rating", F.lit(1.0))
+    misfit = F.max(F.abs(real / rating - exposure))
+    state = equations.totals.withColumn("rating", F.lit(1.0))
     for _ in range(_MAX_NEWTON_STEPS):
-        state = materialize(equations.with_linked_sum(state, rating))
-        worst = state.agg(F.max(F.abs(real / rating - exposure))).first()[0]
-        if worst <= _GOAL_RESIDUAL:
+        state, found = equations.linked_sums("ratings", state, rating, worst=misfit)
+        if found["worst"] <= _GOAL_RESIDUAL:
             return state
-        solved = equations.solve(state.withColumns(equation), _step_tolerance(worst))
+        solved = equations.solve(state.withColumns(equation), _step_tolerance(found["worst"]))
         state = solved.withColumn("rating", stepped).drop("x", *equation)
     raise ArithmeticError(f"the ratings did not settle in {_MAX_NEWTON_STEPS} Newton steps")
 
