@@ -1,11 +1,12 @@
 """The Spark session, data folders and settings that tests share."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from tests.awkward_data import write_tables
 from tests.running import TINY_SLICES, configured
@@ -46,3 +47,16 @@ def awkward_dir(data_dir, tmp_path_factory) -> str:
 def tiny_slices(spark) -> Iterator[None]:
     with configured(spark, TINY_SLICES):
         yield
+
+
+@pytest.fixture
+def partitions_read(monkeypatch) -> Callable[[str], set[int]]:
+    """Which partitions of the keyed table with a given name have been opened so far."""
+    opened, parquet = [], DataFrameReader.parquet
+
+    def noting(reader, *paths, **options):
+        opened.extend(paths)
+        return parquet(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    return lambda table: {int(n) for n in re.findall(rf"/{table}/\w+/partition=(\d+)", str(opened))}

@@ -5,11 +5,13 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.running import configured
 from tests.tables import HEADER, tuples, write_files
 from touchline.schema import LINE_ID
+from touchline.sources.files import Location
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.scratch import scratch_folder
 from touchline.sources.season_files import SeasonFiles, check_files
@@ -38,6 +40,17 @@ def test_a_folder_reads_like_its_archive(spark, awkward_dir, tmp_path, max_whole
     assert_same_rows(folder.check(), archive.check())
 
 
+@pytest.mark.parametrize("max_whole_bytes", [10, 10**9])
+def test_a_last_line_may_end_in_a_bare_carriage_return(spark, tmp_path, max_whole_bytes):
+    folder = write_files(tmp_path, {"a.csv": HEADER + "1/8/24,Ash,Elm,1,0,H\r"})
+    assert tuples(SeasonFiles.open(spark, folder, max_whole_bytes).rows(), "ftr") == [("H",)]
+
+
+def test_the_text_is_not_read_again_after_opening(spark, data_dir):
+    files = SeasonFiles.open(spark, f"{data_dir}/season_files.parquet")
+    assert "season_files" not in str(files.check().inputFiles() + files.rows().inputFiles())
+
+
 def test_files_of_no_bytes_are_reported_as_empty(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": HEADER, "b 2.csv": ""})
     report = check_files(spark, folder)
@@ -83,6 +96,12 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert folder != scratch_folder(spark)
 
 
+def test_only_a_folder_made_by_this_run_can_be_discarded(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).discard()
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -118,6 +137,28 @@ class TestKeyedTable:
         table.upsert(rows(("a", 2)))
         assert tuples(table.read()) == [("a", 2)]
 
+    def test_only_changed_partitions_are_compacted(self, spark, tmp_path, rows):
+        table = KeyedTable(spark, str(tmp_path), ["key"], F.ascii("key"), compact_after=1)
+        table.replace(rows(("a", 1), ("b", 1), ("c", 1)))
+        untouched = table.read([ord("a")]).inputFiles()
+        table.upsert(rows(("b", 2)), deletes=rows(("c", 0)))
+        assert table.read([ord("a"), ord("c")]).inputFiles() == untouched
+        assert tuples(table.read()) == [("a", 1), ("b", 2)]
+        assert len(table.read().inputFiles()) == 2
+
+    def test_listing_does_not_grow_with_the_batches(self, spark, tmp_path, rows, monkeypatch):
+        table, listed, glob = KeyedTable(spark, str(tmp_path), ["key"]), [], Location._glob
+
+        def noting(location, pattern):
+            listed.append(len(glob(location, pattern)))
+            return glob(location, pattern)
+
+        monkeypatch.setattr(Location, "_glob", noting)
+        for value in range(9):
+            table.upsert(rows(("a", value)))
+        assert tuples(table.read()) == [("a", 8)]
+        assert listed == [1] * 9
+
     def test_a_missing_table_is_an_error(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
             KeyedTable(spark, str(tmp_path), ["key"]).read()

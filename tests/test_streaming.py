@@ -11,6 +11,7 @@ from pytest import approx
 from tests.tables import (
     HEADER,
     ODDS_MODEL,
+    THREE_YEARS,
     day,
     match,
     season_rows,
@@ -138,3 +139,31 @@ def test_a_withdrawal_brings_older_matches_back_into_form(spark, deliver, output
     assert letters() == {"Ash": "DDDDW", "Elm": "L", "Fir": "WDDDD"}
     deliver(start, WITHDRAWAL, RESULT)
     assert letters() == {"Ash": "LDDDD", "Fir": "WDDDD"}
+
+
+def test_a_fresh_result_reads_only_the_months_of_its_teams_form(
+    spark, deliver, output, partitions_read
+):
+    result = update(1, "2024-12-21", match("20/12/24", "Ash", "Yew", 0, 1, "A"))
+    deliver(lambda stream: start_team_form(season_rows(spark, THREE_YEARS), stream, output), result)
+    assert partitions_read("loaded") == {12 * 2022 + 5, 12 * 2024 + 11, 12 * 2024 + 12}
+    assert tuples(read_team_form(spark, output), "team", "n_matches", "form_letters") == [
+        ("Ash", 73, "WWWWL"),
+        ("Elm", 72, "LLLLL"),
+        ("Fir", 1, "D"),
+        ("Yew", 2, "DW"),
+    ]
+
+
+def test_the_monitor_reads_only_the_weeks_of_a_batch(spark, deliver, model_path, output, request):
+    def start(stream):
+        return start_model_monitor(stream, model_path, output)
+
+    deliver(start, RESULT, update(9, "2024-09-02", match("1/9/24", "Elm", "Ash", 0, 0, "D")))
+    partitions_read = request.getfixturevalue("partitions_read")
+    deliver(start, HOME_QUOTE)
+    assert partitions_read("matches") == {(day("2024-08-05") - day("1970-01-01")).days}
+    assert tuples(read_model_monitor(spark, output), "week_start", "n_scored") == [
+        (day("2024-08-05"), 1),
+        (day("2024-08-26"), 0),
+    ]

@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach, through its Hadoop client."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,13 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Create a small UTF-8 file that gets its name only once it is whole."""
+        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}")
+        draft.write_text(text)
+        if self.exists() or not self._fs.rename(draft._path, self._path):
+            raise FileExistsError(f"another writer has already made {self}")
+
     def create_until_exit(self) -> None:
         """Make a new folder that goes away when the application ends."""
         if self.exists():

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.functions.dates import month_number
 from touchline.operators.cleaning import listed_matches
 from touchline.operators.updates import VERSION
 from touchline.schema import GOALS, MATCH_KEY, ODDS
@@ -36,7 +37,7 @@ def start_latest_matches(
         .select(*MATCH_KEY, "latest.*", "n_updates")
         .select(*MATCH_KEY, "update_id", "published_at", *_STATE, "n_updates")
     )
-    table = KeyedTable(updates.sparkSession, table_path, MATCH_KEY)
+    table = KeyedTable(updates.sparkSession, table_path, MATCH_KEY, month_number())
     return apply_changes(latest, table.upsert, table_path, interval)
 
 

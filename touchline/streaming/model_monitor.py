@@ -26,18 +26,16 @@ def start_model_monitor(
     """Keep a table of weekly figures for an odds model.
 
     Each result is paired with the last odds published before its match day began in UTC. A
-    correction replaces its match's verdict, and only the weeks that a batch touches are re-added.
+    correction replaces its match's verdict, and only the weeks that a batch touches are read.
     """
     spark = updates.sparkSession
     model = load_model(spark, model_path, model_name)
-    verdicts = KeyedTable(spark, f"{store_path}/matches", MATCH_KEY)
+    verdicts = KeyedTable(spark, f"{store_path}/matches", MATCH_KEY, F.unix_date("week_start"))
     weeks = _week_table(spark, store_path)
 
     def apply(changed: DataFrame) -> None:
-        changed = verdicts.upsert(changed)
-        # One row per week, so the calendar bounds this table.
-        touched = F.broadcast(changed.select("week_start").distinct())
-        weeks.upsert(_weekly_figures(verdicts.read().join(touched, "week_start", "left_semi")))
+        touched = verdicts.partitions_of(verdicts.upsert(changed))
+        weeks.upsert(_weekly_figures(verdicts.read(touched)))
 
     return apply_changes(_match_verdicts(updates, model), apply, store_path, interval)
 

@@ -2,18 +2,26 @@
 
 A withdrawal can bring any older match back into a team's last five, so a team's whole past is
 state, and for a busy team that is more than one task should hold. The past therefore lives in
-tables, and each batch recomputes only the teams it touches, with ordinary distributed operators.
+tables by month. A batch recomputes the teams it touches, from the months of their last matches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.functions.dates import month_number
 from touchline.operators.cleaning import listed_matches
-from touchline.operators.form import current_form, to_sides, to_team_rows
-from touchline.operators.skew import Salt
+from touchline.operators.form import current_form, recent_form, to_team_rows
+from touchline.operators.skew import salted_join
 from touchline.operators.updates import MATCH_STATE, SOURCE_ID, loaded_results, updated_results
 from touchline.schema import GOALS, MATCH_KEY
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.scratch import materialize
+from touchline.sources.team_calendars import (
+    TeamCalendars,
+    match_count,
+    months_for_form,
+    team_partition,
+)
 from touchline.streaming.feeds import apply_changes
 from touchline.streaming.latest_matches import latest_update
 
@@ -36,11 +44,11 @@ def start_team_form(
 
 def read_team_form(spark: SparkSession, store_path: str) -> DataFrame:
     """The current form of every team that has a match."""
-    return _form_table(spark, store_path).read().where("n_matches IS NOT NULL")
+    return _form_table(spark, store_path).read().where("n_matches > 0")
 
 
 def _form_table(spark: SparkSession, store_path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{store_path}/form", ["team"])
+    return KeyedTable(spark, f"{store_path}/form", ["team"], team_partition())
 
 
 class _FormStore:
@@ -48,27 +56,30 @@ class _FormStore:
 
     def __init__(self, raw: DataFrame, path: str):
         spark = raw.sparkSession
-        loaded = KeyedTable(spark, f"{path}/loaded", SOURCE_ID)
-        if not loaded.exists():
-            loaded.replace(loaded_results(raw).select(*_RESULT))
-        self._loaded = loaded.read()
-        self._winners = KeyedTable(spark, f"{path}/updates", MATCH_KEY)
+        self._loaded = KeyedTable(spark, f"{path}/loaded", SOURCE_ID, month_number())
+        self._winners = KeyedTable(spark, f"{path}/updates", MATCH_KEY, month_number())
+        self._calendars = TeamCalendars(spark, f"{path}/calendars")
         self._form = _form_table(spark, path)
         if not self._form.exists():
-            self._form.replace(current_form(to_team_rows(self._loaded), SOURCE_ID))
-        self._by_match = Salt(self._loaded, MATCH_KEY, SOURCE_ID)
-        self._by_team = Salt(to_sides(self._loaded), ["team"], SOURCE_ID)
+            loaded = materialize(loaded_results(raw).select(*_RESULT))
+            self._loaded.replace(loaded)
+            self._calendars.start(loaded)
+            self._form.replace(current_form(to_team_rows(loaded), SOURCE_ID))
 
     def apply(self, changed: DataFrame) -> None:
         """Take in the matches whose winning update may have changed."""
-        teams = to_sides(self._winners.upsert(changed)).select("team").distinct()
-        winners = self._winners.read()
-        # The past is narrowed to these teams first, so that the rest of it is never shuffled.
-        loaded, updated = (
-            self._by_team.join(to_team_rows(results), teams, "left_semi")
-            for results in (self._loaded, updated_results(winners).select(*_RESULT))
-        )
-        standing = self._by_match.join(loaded, winners.select(*MATCH_KEY), "left_anti")
-        appearances = standing.unionByName(updated)
+        changed = self._winners.upsert(changed)
+        in_touched_months = self._results(self._winners.partitions_of(changed))
+        calendars = self._calendars.recount(changed, in_touched_months)
+        teams = calendars.select("team", match_count().alias("n_matches"))
+        sides = to_team_rows(self._results(months_for_form(calendars)))
+        sides = salted_join(sides, teams.select("team"), ["team"], SOURCE_ID, "left_semi")
         # A team that has lost its last match gets a row of nulls, which replaces its old form.
-        self._form.upsert(teams.join(current_form(appearances, SOURCE_ID), "team", "left"))
+        self._form.upsert(teams.join(recent_form(sides, SOURCE_ID), "team", "left"))
+
+    def _results(self, months: list[int]) -> DataFrame:
+        """The results of some months as they stand."""
+        loaded, winners = self._loaded.read(months), self._winners.read(months)
+        addressed = winners.select(*MATCH_KEY)
+        standing = salted_join(loaded, addressed, MATCH_KEY, SOURCE_ID, "left_anti")
+        return standing.unionByName(updated_results(winners).select(*_RESULT))
