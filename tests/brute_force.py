@@ -1,5 +1,6 @@
 """Slow, direct versions of the fitted models and ratings, on pandas tables."""
 
+import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
@@ -148,3 +149,13 @@ def attack_defence(games: pd.DataFrame) -> pd.DataFrame:
         attack = scored / (5 + np.bincount(own, base * defence[other]))
         defence, before = conceded / (5 + np.bincount(other, base * attack[own])), defence
     return pd.DataFrame({"attack": attack, "defence": defence}, teams)
+
+
+def poisson_result(home: float, away: float) -> tuple[float, float, float]:
+    """The chances of an away win, a draw and a home win, summed over all scores up to 99 each."""
+    goals = range(100)
+    masses = (
+        [math.exp(-mean) * mean**n / math.factorial(n) for n in goals] for mean in (home, away)
+    )
+    scores = np.outer(*masses)
+    return np.triu(scores, 1).sum(), scores.trace(), np.tril(scores, -1).sum()

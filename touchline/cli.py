@@ -97,6 +97,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_model_name(predict).add_argument(
         "--rows", dest="rows_path", metavar="PATH", help="season rows to take the teams' form from"
     )
+    per_league = "models", "model", "fixtures", "rows", "output"
+    _add_features(command("predict-per-league", prediction.predict_per_league, *per_league))
+    _add_model_name(
+        command("replay", prediction.replay_predictions, "model", "rows", "updates", "output")
+    )
+    command("forecast", prediction.forecast_unplayed, "rows", "output")
 
     command("load-matches", updates.load_match_table, "rows", "table")
     command("merge-updates", updates.merge_match_updates, "updates", "table")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import batched
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import settings
@@ -14,7 +14,9 @@ from touchline.models.model_per_row import flatten_models, predict_with_own_mode
 from touchline.models.outcome_model import MODEL_SCHEMA, OutcomeModel, to_model_table
 from touchline.models.preprocessing import scalings_by
 from touchline.models.small_fit import fit_small_logreg
+from touchline.operators.cleaning import match_day
 from touchline.operators.feature_profile import value_counts
+from touchline.operators.form import to_sides
 from touchline.operators.skew import salted_join
 from touchline.schema import CLASSES, ROW_ID
 from touchline.sources.scratch import materialize
@@ -68,6 +70,20 @@ def fit_per_league(
     return models
 
 
+def with_league_as_of(fixtures: DataFrame, matches: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Add the ``league`` in which each fixture's home team last played before its date, if any."""
+    team_day = ["home_team", "_day"]
+    dated = fixtures.drop("league").withColumn("_day", match_day(fixtures))
+    played = to_sides(matches.dropna(subset="league")).groupBy("team", "match_date")
+    played = played.agg(F.max_by("league", *ROW_ID)).toDF(*team_day, "league")
+    # With two rows a day at most, a team's timeline is bounded by the calendar.
+    timeline = played.unionByName(dated.select(*team_day).distinct(), allowMissingColumns=True)
+    so_far = Window.partitionBy("home_team").orderBy("_day", F.asc_nulls_first("league"))
+    leagues = timeline.withColumn("latest", F.last("league", ignorenulls=True).over(so_far))
+    leagues = leagues.where("league IS NULL").select(*team_day, F.col("latest").alias("league"))
+    return salted_join(dated, leagues, team_day, ids, "left").drop("_day")
+
+
 def predict_by_league(
     rows: DataFrame, model_table: DataFrame, features: Sequence[str], ids: Sequence[str] = ROW_ID
 ) -> DataFrame:

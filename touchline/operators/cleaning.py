@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import evaluated_once
 from touchline.functions.dates import parse_date, resolve_season
 from touchline.functions.numbers import finite
+from touchline.functions.results import is_unplayed
 from touchline.operators.layout import ensure_columns, normalize_names, require_columns
 from touchline.schema import GOALS, MATCH_KEY, ODDS
 
@@ -42,6 +43,12 @@ def clean_matches(raw: DataFrame) -> DataFrame:
     return listed_matches(played).withColumn("season", resolve_season("file_name", "match_date"))
 
 
+def unplayed_matches(raw: DataFrame) -> DataFrame:
+    """The listed matches that have no result, each with its ``season``."""
+    listed = listed_matches(raw).where(is_unplayed())
+    return listed.withColumn("season", resolve_season("file_name", "match_date"))
+
+
 def rejection_reason(day: Column) -> Column:
     """Why cleaning drops a raw row whose parsed date is ``day``; null if it is kept."""
     return (

@@ -107,6 +107,21 @@ def with_running_sums(
     return _Cuts(rows, keys, order, [*keys, *order]).accumulate(rows, so_far, totals)
 
 
+def with_earlier_maxima(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    maxima: Mapping[str, ColumnOrName],
+) -> DataFrame:
+    """Add maxima over the group's earlier rows; null without any. The order must have no ties."""
+    totals = {name: (F.max, source) for name, source in maxima.items()}
+
+    def earlier(window: WindowSpec) -> dict[str, Column]:
+        return _over(totals, window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return _Cuts(rows, keys, order, [*keys, *order]).accumulate(rows, earlier, totals)
+
+
 def with_earlier_days(
     rows: DataFrame,
     keys: Sequence[str],

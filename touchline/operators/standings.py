@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import DRAW, LOSS, WIN, is_labelled
+from touchline.operators.cleaning import unplayed_matches
 from touchline.operators.form import by_venue, to_sides, to_team_rows
 from touchline.operators.ordered import first_rows, with_rank
 from touchline.operators.skew import salted_join
@@ -45,11 +46,16 @@ def league_standings(matches: DataFrame) -> DataFrame:
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 
+def remaining_fixtures(raw: DataFrame, as_of: str) -> DataFrame:
+    """The unplayed matches dated after the day ``as_of``. Earlier ones were abandoned."""
+    return unplayed_matches(raw).where(F.col("match_date") > F.to_date(F.lit(as_of)))
+
+
 def projected_standings(matches: DataFrame, predictions: DataFrame) -> DataFrame:
     """The final tables to expect: the points won so far plus those that predictions imply.
 
-    ``predictions`` are scored fixtures with their league and season. Only seasons that still have
-    one are listed. A fixture counts once, and not at all if its match already has a result.
+    ``predictions`` are the scored ``remaining_fixtures``, and only seasons that have one are
+    listed. A fixture counts once, and not at all if its match already has a result.
     """
     columns = [*ROW_ID, *COMPETITION, *MATCH_KEY]
     certain = (
