@@ -3,9 +3,8 @@
 import pytest
 
 from tests.tables import match, season_rows, tuples
-from touchline.operators.cleaning import clean_matches
-from touchline.operators.history import build_history
-from touchline.operators.team_names import link_teams, with_club_names
+from touchline.plans.quality import link_renamed_teams
+from touchline.plans.teams import club_history
 from touchline.sources.scratch import materialize
 
 # Made-up names, with deliberate slips: name, league, seasons played, matches per season.
@@ -22,12 +21,16 @@ CAREERS = [
     ("Ashcomb Town", "NORTH1", [2022], 7),
     ("Academy 21", "NORTH1", [2022], 8),
     ("Academy 23", "NORTH1", [2022], 1),
+    ("Thornbury Celtic", "EAST1", [2018, 2019], 8),
+    ("Thornbury Wasps", "EAST2", [2023, 2024], 8),
+    ("Oldfield Works", "WEST1", [2018, 2019], 8),
+    ("Riverside Athletic", "WEST1", [2020, 2021], 8),
     ("", None, [2022], 5),
 ]
 
 
 @pytest.fixture(scope="module")
-def matches(spark):
+def folder(spark, tmp_path_factory) -> str:
     rows = [
         match(f"{number + 1}/9/{year}", name, "Guest XI", 1, 0, "H", league=league)
         for name, league, years, per_season in CAREERS
@@ -35,16 +38,20 @@ def matches(spark):
         for number in range(per_season)
     ]
     stray_date = match("01/01/70", "New Marlowe", "Guest XI", 0, 0, "D")
-    return materialize(clean_matches(season_rows(spark, [*rows, stray_date])))
+    folder = tmp_path_factory.mktemp("careers")
+    season_rows(spark, [*rows, stray_date]).write.parquet(f"{folder}/season_rows.parquet")
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
-def links(matches):
-    return materialize(link_teams(matches))
+def links(spark, folder):
+    return materialize(link_renamed_teams(spark, folder))
 
 
 def test_variants_slips_and_renames_are_linked_and_nothing_else(links):
-    assert tuples(links.where("team != club"), "team", "club", "link") == [
+    assert tuples(
+        links.where("team != club AND team NOT LIKE 'Thornbury%'"), "team", "club", "link"
+    ) == [
         ("Kingsbrigde City", "Kingsbridge City", "misspelling"),
         ("Marllowe Town", "New Marlowe", "renamed"),
         ("Marlowe Town", "New Marlowe", "renamed"),
@@ -52,12 +59,18 @@ def test_variants_slips_and_renames_are_linked_and_nothing_else(links):
     ]
 
 
+def test_a_rename_is_recognised_by_the_main_word_alone(links):
+    club = dict(tuples(links, "team", "club"))
+    assert club["Thornbury Celtic"] == club["Thornbury Wasps"]
+    assert club["Oldfield Works"] != club["Riverside Athletic"]
+
+
 def test_every_name_is_listed_once(links):
     assert tuples(links, "team") == sorted([("Guest XI",), *(career[:1] for career in CAREERS)])
 
 
-def test_form_and_rest_carry_across_a_rename(matches, links):
-    history = build_history(with_club_names(matches, links)).where("match_date = '2023-09-01'")
+def test_form_and_rest_carry_across_a_rename(spark, folder):
+    history = club_history(spark, folder).where("match_date = '2023-09-01' AND home_team < 'T'")
     assert tuples(history, "home_team", "home_points_last5", "home_rest_days") == [
         ("New Marlowe", 15, 723)
     ]
