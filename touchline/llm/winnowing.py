@@ -93,21 +93,26 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def shared_grams(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Where two texts match: each gram of ``left`` that ``right`` selected too, as its
-    ``left_position`` and its first ``right_position``."""
+    """Where two texts match: the first ``left_position`` and ``right_position`` of every hash that
+    is in both fingerprints, in the order of the left text."""
 
-    def match(pair: Column) -> Column:
-        def locate(gram: Column) -> Column:
-            place = F.array_position(pair["hashes"], gram["hash"]).cast("int")
-            there = F.get(pair["right"], place - 1)["position"].alias("right_position")
-            return F.struct(gram["position"].alias("left_position"), there)
+    def listed(fingerprint: ColumnOrName, place: Callable[[Column], Column]) -> Column:
+        def entry(gram: Column) -> Column:
+            return F.struct(gram["hash"].alias("hash"), place(gram["position"]).alias("place"))
 
-        located = F.transform(pair["left"], locate)
-        return F.filter(located, lambda found: found["right_position"].isNotNull())
+        return F.transform(fingerprint, entry)
 
-    left, right = as_column(left), as_column(right)
-    pair = F.struct(left.alias("left"), right.alias("right"), right["hash"].alias("hashes"))
-    return _let(pair, match)
+    def match(one: Column, following: Column) -> Column:
+        meet = (one["hash"] == following["hash"]) & (one["place"] < 0) & (following["place"] >= 0)
+        here, there = F.bitwise_not(one["place"]), following["place"]
+        return F.when(meet, F.struct(here.alias("left_position"), there.alias("right_position")))
+
+    def matches(grams: Column) -> Column:
+        return F.array_compact(F.zip_with(grams, F.slice(grams, 2, F.size(grams)), match))
+
+    # With the left positions made negative, the first occurrences on both sides sort side by side.
+    merged = F.sort_array(F.concat(listed(left, F.bitwise_not), listed(right, F.positive)))
+    return F.sort_array(_let(merged, matches))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
