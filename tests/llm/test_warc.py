@@ -25,9 +25,8 @@ def record(number: int, size: int = 2000) -> bytes:
 
 
 def test_a_record_is_a_standard_gzip_member_with_the_mandatory_fields():
-    head, content = gzip.decompress(
-        resource_record("1", "a b\r\nX: y", b"<p>", DATE)
-    ).split(b"\r\n\r\n", 1)
+    member = resource_record("1", "a b\r\nX: y", b"<p>", DATE)
+    head, content = gzip.decompress(member).split(b"\r\n\r\n", 1)
     version, *fields = head.decode().split("\r\n")
     assert (version, content) == ("WARC/1.1", b"<p>\r\n\r\n")
     assert {"WARC-Type: resource", f"WARC-Date: {DATE}", "Content-Length: 3"} <= set(fields)
@@ -125,9 +124,8 @@ class TestAudit:
             ("shifted", 59, "moved"),
         ]
         assert tuples(audit(*trees), "file", "offset", "finding") == [
-            (
-                f"crawl/{name}.warc.gz", self.offset(number), finding
-            ) for name, number, finding in expected
+            (f"crawl/{name}.warc.gz", self.offset(number), finding)
+            for name, number, finding in expected
         ]
 
     def test_records_under_equal_nodes_are_never_compared(self, trees):

@@ -102,9 +102,9 @@ def _findings(records: DataFrame, replica: MerkleTrees) -> DataFrame:
     elsewhere = found.select(*content, F.lit(True).alias("moved")).distinct()
     sizes = replica.levels[_ROOT_LEVEL].select("file", F.col("length").alias("size"))
     finding = (
-        F.when(F.col("moved"), "moved").when(
-            F.col("offset") < F.col("size"), "damaged"
-        ).otherwise("missing")
+        F.when(F.col("moved"), "moved")
+        .when(F.col("offset") < F.col("size"), "damaged")
+        .otherwise("missing")
     )
     lost = expected.join(elsewhere, content, "left").join(sizes, "file", "left")
     added = records.where("expected IS NULL").select("found.*").join(expected, content, "anti")

@@ -37,9 +37,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked at 90% of their three-word shingles."""
-    return JaccardJoin(
-        read(spark, data_dir, "documents"), shingle_words=3, threshold=0.9
-    ).components()
+    docs = read(spark, data_dir, "documents")
+    return JaccardJoin(docs, shingle_words=3, threshold=0.9).components()
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

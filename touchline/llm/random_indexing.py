@@ -24,10 +24,10 @@ _BYTE_KINDS = (
     b".,;:!?'\"()-",
     bytes(range(0x80, 0x100)),
 )
-_KIND_BITS = np.full(256, 1 << len(_BYTE_KINDS), np.uint8)
-for _bit, _kind in enumerate(_BYTE_KINDS):
-    _KIND_BITS[list(_kind)] = 1 << _bit
+_KIND_OF = {byte: kind for kind, members in enumerate(_BYTE_KINDS) for byte in members}
+_KIND_BITS = np.array([1 << _KIND_OF.get(byte, len(_BYTE_KINDS)) for byte in range(256)], np.uint8)
 _LENGTH_BANDS = (2, 6, 20)
+# Six bits for the kinds of byte, two for the length and one for a repeat.
 _N_SHAPES = 1 << 9
 
 _SIGNS = (1, -1, 1, -1)

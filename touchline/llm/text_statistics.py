@@ -34,9 +34,8 @@ def text_statistics(text: ColumnOrName) -> Column:
 
 def _measure(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
-    histogram = np.bincount(
-        owners(np.diff(words.byte_bounds)) << 8 | words.data, minlength=len(texts) << 8
-    ).reshape(-1, 256)
+    text_and_byte = owners(np.diff(words.byte_bounds)) << 8 | words.data
+    histogram = np.bincount(text_and_byte, minlength=len(texts) << 8).reshape(-1, 256)
     continuation_bytes = histogram[:, 0x80:0xC0].sum(axis=1)
     columns = [
         words.counts,

@@ -114,10 +114,9 @@ def _one_of_each_copy(examples: DataFrame) -> DataFrame:
         smallest[filled] = np.minimum.reduceat(mix(tokens).view(np.int64), bounds[:-1][filled])
         return pa.array(smallest)
 
-    families = examples.withColumn(
-        "family", map_texts("text", min_hash, "long")
-    ).groupBy("family", "label")
-    return families.agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
+    hashed = examples.withColumn("family", map_texts("text", min_hash, "long"))
+    first = F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")
+    return hashed.groupBy("family", "label").agg(*first)
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
