@@ -16,13 +16,16 @@ TINY_SLICES = {settings.MIN_SLICE_ROWS: 1, "spark.sql.autoBroadcastJoinThreshold
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
     """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
+        for name, value in before.items():
             spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 def for_queries(*queries: Callable):

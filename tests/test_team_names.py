@@ -49,13 +49,12 @@ def links(spark, folder):
 
 
 def test_variants_slips_and_renames_are_linked_and_nothing_else(links):
-    assert tuples(
-        links.where("team != club AND team NOT LIKE 'Thornbury%'"), "team", "club", "link"
-    ) == [
+    assert tuples(links.where("team != club"), "team", "club", "link") == [
         ("Kingsbrigde City", "Kingsbridge City", "misspelling"),
         ("Marllowe Town", "New Marlowe", "renamed"),
         ("Marlowe Town", "New Marlowe", "renamed"),
         ("NEW  MARLÖWE", "New Marlowe", "variant"),
+        ("Thornbury Celtic", "Thornbury Wasps", "renamed"),
     ]
 
 

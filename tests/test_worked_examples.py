@@ -91,9 +91,8 @@ def test_the_table_counts_the_last_copy_and_unknown_goals_as_none(values):
 
 @for_queries(teams.standings_before_match)
 def test_a_team_has_no_place_before_its_first_match_of_a_season(values):
-    assert values(
-        "row_id home_played home_points home_place away_played away_points away_place"
-    ) == [
+    rows = values("row_id home_played home_points home_place away_played away_points away_place")
+    assert rows == [
         (0, 0, 0, None, 0, 0, None),
         (1, 1, 0, 2, 1, 3, 1),
         (3, 0, 0, None, 0, 0, None),

@@ -15,6 +15,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile larger methods, so Spark is faster without them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Season files are tiny and costly to parse, so splits should follow their real sizes.
+    "spark.sql.files.openCostInBytes": "256k",
     # The streaming jobs never expire state, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
