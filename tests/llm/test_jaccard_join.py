@@ -127,18 +127,23 @@ def test_links_and_copies_account_for_every_similar_pair(join, sets):
     assert tuples(join.links()) == expected
 
 
-def test_a_crowd_of_near_copies_takes_about_one_comparison_each(spark, monkeypatch):
+def test_crowds_of_near_copies_and_of_templates_take_linear_work(spark, monkeypatch):
     dice = random.Random(3)
-    original, compared, verify = prose(dice, 200), [], JaccardJoin._verified
+    original, template = prose(dice, 200), prose(dice, 170)
+    texts = [edited(dice, original, 1) for _ in range(1500)]
+    texts += [f"{template} {' '.join(f'{n}x{place}' for place in range(30))}" for n in range(1500)]
+    compared, verify = [], JaccardJoin._verified
 
     def counting(self, pairs):
         compared.append(pairs.count())
         return verify(self, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
-    crowd = documents(spark, [edited(dice, original, 1) for _ in range(1500)])
-    assert set(tuples(JaccardJoin(crowd).components(), "component_id")) == {(0,)}
+    join = JaccardJoin(documents(spark, texts))
+    expected = [(n, 0 if n < 1500 else n) for n in range(3000)]
+    assert tuples(join.components(), "doc_id", "component_id") == expected
     assert sum(compared) < 1500
+    assert join._members.where("doc_id >= 1500").isEmpty()
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -75,7 +75,8 @@ class JaccardJoin:
         )
         signatures = _signatures(self._texts.dropna(), shingle_words, scheme, sketch_cells)
         bitmaps = self._representatives.select("doc_id", "n_shingles", F.inline("levels"))
-        self._members = materialize(_circles(signatures).join(bitmaps, ["doc_id", "level"]))
+        members = materialize(_circles(signatures).join(bitmaps, ["doc_id", "level"]))
+        self._members = materialize(self._within_reach(members))
 
     def copies(self) -> DataFrame:
         """``doc_id`` and ``representative``, the smallest id with the same non-empty set."""
@@ -87,9 +88,8 @@ class JaccardJoin:
 
         A group of n near copies has some n² links. Use ``components`` unless all are needed.
         """
-        return self._verified(
-            self._open_pairs(self._members.withColumn("component_id", F.col("doc_id")))
-        )
+        each_alone = self._members.withColumn("component_id", F.col("doc_id"))
+        return self._verified(self._open_pairs(each_alone))
 
     def components(self) -> DataFrame:
         """For each input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
@@ -98,9 +98,21 @@ class JaccardJoin:
         joined = connected_components(self._verified(self._closest_leaders()))
         rest = self._verified(self._open_pairs(with_component(self._members, joined)))
         links = rest.select(*ends).union(joined.toDF(*ends)).union(self.copies().toDF(*ends))
-        return with_component(
-            self._sets.select("doc_id", "n_shingles"), connected_components(links)
-        )
+        sizes = self._sets.select("doc_id", "n_shingles")
+        return with_component(sizes, connected_components(links))
+
+    def _within_reach(self, members: DataFrame) -> DataFrame:
+        """The members whose misses still allow a link in their circle.
+
+        The smaller set of a pair could also link with one of its own size, and the larger must be
+        able to link with the smallest such set. This clears away, in linear work, the crowds of
+        documents that share much boilerplate and nothing else.
+        """
+        size, overlap = F.col("n_shingles"), F.col("n_shingles") - F.col("misses")
+        can_be_smaller = members.where(self._is_enough(overlap, 2 * size))
+        smallest = materialize(can_be_smaller.groupBy(*_CIRCLE).agg(F.min(size).alias("smallest")))
+        reaches = self._is_enough(overlap, size + F.col("smallest"))
+        return members.join(smallest, _CIRCLE).where(reaches).drop("smallest")
 
     def _closest_leaders(self) -> DataFrame:
         """At most one pair per document: with the leader whose bitmap is nearest to its own."""
@@ -136,9 +148,8 @@ class JaccardJoin:
 
         outsiders = tiled(divided.where("outside"), "a", "row", "column")
         pairs = outsiders.join(tiled(divided, "b", "column", "row"), [*_CIRCLE, "row", "column"])
-        pairs = pairs.where(
-            F.expr("NOT b.outside OR a.component_id < b.component_id") & self._may_link()
-        )
+        once = F.expr("NOT b.outside OR a.component_id < b.component_id")
+        pairs = pairs.where(once & self._may_link())
         ids = "a.doc_id", "b.doc_id"
         return pairs.select(F.least(*ids).alias("left"), F.greatest(*ids).alias("right")).distinct()
 
