@@ -75,9 +75,8 @@ def merge_one_at_a_time(word: list[int]) -> list[int]:
 @given(st.lists(st.lists(st.integers(0, 1), min_size=1, max_size=30), min_size=1))
 def test_the_pair_index_merges_like_one_pair_at_a_time(words):
     pieces, bounds = Merges(MERGES).apply(np.concatenate(words), np.cumsum([0, *map(len, words)]))
-    assert [
-        word.tolist() for word in np.split(pieces, bounds[1:-1])
-    ] == list(map(merge_one_at_a_time, words))
+    merged = [word.tolist() for word in np.split(pieces, bounds[1:-1])]
+    assert merged == list(map(merge_one_at_a_time, words))
 
 
 def test_merges_out_of_order_are_refused():
@@ -87,10 +86,12 @@ def test_merges_out_of_order_are_refused():
 
 def test_awkward_characters_are_split_and_merged_as_the_library_does(vocabulary, library):
     dice = random.Random(2)
-    anything = [chr(code) for code in dice.sample([*range(0xD800), *range(0xE000, 0x20000)], 4000)]
+    rare = dice.sample([*range(0xD800), *range(0xE000, 0x20000)], 4000)
+    anything = list(map(chr, [*range(0x200)] * 8 + rare))
     texts = [
         "".join(dice.choices([*PIECES, char], k=dice.randrange(12))) + char for char in anything
     ]
+    texts += [f"{char} a{char}B {char}{char}1 !{char}" for char in anything[:0x200]]
     words = vocabulary.split(pa.array(texts))
     pieces = vocabulary.pieces(words.distinct).take(words.numbers)
     for text, (start, end) in zip(texts, pairwise(words.bounds), strict=True):

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, as_column
 from touchline.llm.arrays import lists
+from touchline.llm.pre_tokenizer import SPLIT_BYTES
 from touchline.llm.text import blocks, from_bytes, ids_and_texts, to_bytes
-from touchline.llm.vocabulary import SPLIT_BYTES, Vocabulary
+from touchline.llm.vocabulary import Vocabulary
 
 _ID = np.dtype("<u4")
 _ENCODED = "doc_id long, n_tokens long, ids binary"

@@ -4,6 +4,7 @@ import heapq
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
 from touchline.llm.arrays import bounds_of, group_sums, places_in_runs, run_starts
 
@@ -21,9 +22,7 @@ class Merges:
         np.maximum.at(made_at, merged, ranks)
         if (np.maximum(made_at[left], made_at[right]) >= ranks).any():
             raise ValueError("every merge must come after the merges that make its two parts")
-        keys = left << 32 | right
-        self._ranks = np.argsort(keys)
-        self._keys = np.append(keys[self._ranks], np.iinfo(np.int64).max)
+        self._pairs = pd.Index(left << 32 | right)
 
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the symbols of non-empty words. Returns the pieces left, and their bounds by word.
@@ -39,10 +38,9 @@ class Merges:
         index = _Occurrences()
 
         def note_pairs(places: np.ndarray) -> None:
-            keys = symbols[places].astype(np.int64) << 32 | symbols[after[places]]
-            found = np.searchsorted(self._keys, keys)
-            known = self._keys[found] == keys
-            index.add(self._ranks[found[known]], places[known])
+            pairs = symbols[places].astype(np.int64) << 32 | symbols[after[places]]
+            ranks = self._pairs.get_indexer(pairs)
+            index.add(ranks[ranks >= 0], places[ranks >= 0])
 
         note_pairs(np.arange(end, dtype=np.int32))
         for rank, places in index.by_rank():
@@ -68,8 +66,8 @@ class _Occurrences:
         self._active: list[int] = []
 
     def add(self, ranks: np.ndarray, places: np.ndarray) -> None:
-        order = np.argsort(ranks)
-        ranks, places = ranks[order], places[order]
+        entries = np.sort(ranks << 32 | places)
+        ranks, places = entries >> 32, entries & 0xFFFFFFFF
         starts = np.flatnonzero(run_starts(ranks))
         for rank, own in zip(ranks[starts].tolist(), np.split(places, starts)[1:], strict=True):
             if rank not in self._places:

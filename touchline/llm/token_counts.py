@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bounds_of, group_sums, lists, owners, run_starts
+from touchline.llm.pre_tokenizer import SPLIT_BYTES
 from touchline.llm.text import blocks, ids_and_texts
-from touchline.llm.vocabulary import SPLIT_BYTES, Vocabulary
+from touchline.llm.vocabulary import Vocabulary
 from touchline.sources.scratch import materialize
 
 # Common pre-tokens are those that are short and recur in a glimpse of about so many documents.
@@ -55,7 +56,7 @@ def _with_pieces(pre_tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def counted(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         words = pa.concat_batches(batches)
-        pieces = vocabulary.pieces(words["pre_token"].to_pylist())
+        pieces = vocabulary.pieces(words["pre_token"])
         return words.append_column("n_pieces", pieces.value_lengths())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,16 +77,15 @@ def _common_pieces(texts: DataFrame, vocabulary: Vocabulary, max_common: int) ->
         for batch in batches:
             for block in blocks(batch["text"], SPLIT_BYTES):
                 words = vocabulary.split(batch["text"][block])
-                pre_tokens = pa.array(words.distinct, pa.string())
-                yield pa.record_batch({"pre_token": pre_tokens, "n": np.bincount(words.numbers)})
+                counts = np.bincount(words.numbers)
+                yield pa.record_batch({"pre_token": words.distinct, "n": counts})
 
     glimpse = texts.sample(min(_GLIMPSE_DOCUMENTS / max(texts.count(), 1), 1.0), seed=0)
     seen = glimpse.mapInArrow(uses, "pre_token string, n long")
     seen = seen.where(F.length("pre_token") <= _MAX_COMMON_LENGTH).groupBy("pre_token")
     common = seen.agg(F.sum("n").alias("n")).where(F.col("n") >= _MIN_COMMON_USES)
-    return _with_pieces(
-        common.orderBy(F.desc("n"), "pre_token").limit(max_common), vocabulary
-    ).toArrow()
+    commonest = common.orderBy(F.desc("n"), "pre_token").limit(max_common)
+    return _with_pieces(commonest, vocabulary).toArrow()
 
 
 def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: pa.Table) -> DataFrame:
@@ -93,8 +93,7 @@ def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: pa.Table) ->
 
     def tally(docs: pa.RecordBatch) -> pa.RecordBatch:
         words = vocabulary.split(docs["text"])
-        distinct = pa.array(words.distinct, pa.string())
-        found = pc.index_in(distinct, common["pre_token"])
+        found = pc.index_in(words.distinct, common["pre_token"])
         n_pieces = common["n_pieces"].take(found).fill_null(0).to_numpy()
 
         uses = np.sort(owners(np.diff(words.bounds)) << 32 | words.numbers)
@@ -102,7 +101,7 @@ def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: pa.Table) ->
         (doc, word), frequency = np.divmod(uses[firsts], 1 << 32), np.diff(firsts, append=len(uses))
         bounds = bounds_of(np.bincount(doc, minlength=len(docs)))
         is_rare = n_pieces[word] == 0
-        fields = [distinct.take(word[is_rare]), pa.array(frequency[is_rare])]
+        fields = [words.distinct.take(word[is_rare]), pa.array(frequency[is_rare])]
         rare = pa.StructArray.from_arrays(fields, ["pre_token", "frequency"])
         return pa.record_batch(
             {

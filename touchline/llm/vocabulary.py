@@ -1,39 +1,25 @@
-"""A byte-level BPE vocabulary, read from a JSON file of the ``tokenizers`` library.
-
-The library only normalises and splits words, so that its Unicode tables decide what a letter is.
-Merging, counting and decoding are done here.
-"""
+"""A byte-level BPE vocabulary, read from a JSON file of the ``tokenizers`` library."""
 
 import json
 import os
-import re
-from collections import defaultdict
-from dataclasses import dataclass
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
-from touchline.llm.arrays import bounds_of, lists, numbered
+from touchline.llm.arrays import lists
 from touchline.llm.pair_index import Merges
-from touchline.llm.text import from_bytes, to_bytes
-
-# So much text shares one list of distinct pre-tokens and one pair index.
-SPLIT_BYTES = 1 << 23
+from touchline.llm.pre_tokenizer import PreTokenizer, PreTokens
+from touchline.llm.text import to_bytes
 
 # Byte-level vocabularies spell these bytes as themselves, and the others in turn from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + turn): byte for turn, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
 }
-# No byte is spelled like this, so it can mark the pre-tokens that are special tokens.
-_SPECIAL = "\0"
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
-_PROBE = "It's  one.\n\n Two,\r\n\t3 4 !\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,15 +27,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@dataclass(frozen=True)
-class PreTokens:
-    """A block of texts as its ``distinct`` pre-tokens, and each text's list of their numbers."""
-
-    distinct: list[str]
-    numbers: np.ndarray
-    bounds: np.ndarray
-
-
 class Vocabulary:
     """What a tokenizer file says, in a form that travels with tasks. Executors need no file.
 
@@ -58,17 +35,14 @@ class Vocabulary:
 
     def __init__(self, path: str):
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
-        model, ids = settings["model"], settings["model"].get("vocab", {})
         _require_supported(settings)
-        suffix = model.get("end_of_word_suffix") or ""
+        model, ids = settings["model"], settings["model"]["vocab"]
+        self._pre_tokenizer = PreTokenizer(settings)
         self._specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self._splitter = json.dumps(
-            settings | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
-        )
 
-        self._inner_ids, self._final_ids = np.zeros((2, ord(max(_BYTE_OF)) + 1), np.int32)
-        for char in _BYTE_OF:
-            self._inner_ids[ord(char)], self._final_ids[ord(char)] = ids[char], ids[char + suffix]
+        alphabet, suffix = sorted(_BYTE_OF, key=_BYTE_OF.get), model.get("end_of_word_suffix") or ""
+        self._inner_ids = np.array([ids[char] for char in alphabet], np.int32)
+        self._final_ids = np.array([ids[char + suffix] for char in alphabet], np.int32)
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
 
@@ -77,31 +51,18 @@ class Vocabulary:
         spelled = {number: spell(token) for token, number in (ids | self._specials).items()}
         self._spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)])
 
-        whole, cut = self._split_chunks([_PROBE])[0], self.split(pa.array([_PROBE])).distinct
-        if whole != cut or not set("".join(whole)) <= set(_BYTE_OF):
-            raise ValueError("pre-tokens must be byte-level and end where white space begins")
-
     def split(self, texts: pa.Array) -> PreTokens:
-        """Pre-tokenize texts. They are cut before white space, and equal chunks are split once."""
-        data, text_bounds = to_bytes(texts)
-        is_cut = np.append(_starts_white_space(data), True)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        chunk_numbers, chunks = numbered(from_bytes(data, cuts))
-        distinct, by_chunk = self._split_chunks(chunks.cast(pa.large_string()).to_pylist())
-        in_order = by_chunk.take(chunk_numbers)
-        bounds = in_order.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-        return PreTokens(distinct, in_order.values.to_numpy(), bounds)
-
-    def pieces(self, pre_tokens: list[str]) -> pa.ListArray:
-        """The token ids of each pre-token."""
-        words = [_SPECIAL if word[0] == _SPECIAL else word for word in pre_tokens]
-        bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
-        chars = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
-        symbols, last = self._inner_ids[chars], bounds[1:] - 1
-        symbols[last] = self._final_ids[chars[last]]
-        for word in np.flatnonzero(chars[last] == ord(_SPECIAL)):
-            symbols[last[word]] = self._specials[pre_tokens[word][1:]]
+        """The pre-tokens of a block of texts."""
+        return self._pre_tokenizer.split(texts)
+
+    def pieces(self, pre_tokens: pa.Array) -> pa.ListArray:
+        """The token ids of each pre-token. A special token enters the merging as one symbol."""
+        special = pc.index_in(pre_tokens, pa.array(list(self._specials), pa.string()))
+        data, bounds = to_bytes(pc.if_else(special.is_valid(), "?", pre_tokens))
+        symbols, last = self._inner_ids[data], bounds[1:] - 1
+        symbols[last] = self._final_ids[data[last]]
+        special_ids = pa.array(self._specials.values(), pa.int32()).take(special.drop_null())
+        symbols[last[np.asarray(special.is_valid())]] = special_ids
         return lists(*self._merges.apply(symbols, bounds))
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
@@ -113,33 +74,14 @@ class Vocabulary:
         joined = pc.binary_join(lists(self._spellings.take(ids), bounds), self._separator)
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
-    def _split_chunks(self, chunks: list[str]) -> tuple[list[str], pa.ListArray]:
-        """The distinct pre-tokens of the chunks, and each chunk as a list of their numbers."""
-        library = Tokenizer.from_str(self._splitter)
-        normalize = library.normalizer.normalize_str if library.normalizer else str
-        pre_tokenize = library.pre_tokenizer.pre_tokenize_str
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-
-        number_of, numbers, bounds = defaultdict(count().__next__), [], [0]
-        for chunk in chunks:
-            for part in around_specials(chunk):
-                if part in self._specials:
-                    numbers.append(number_of[_SPECIAL + part])
-                else:
-                    numbers += [number_of[word] for word, _ in pre_tokenize(normalize(part))]
-            bounds.append(len(numbers))
-        return list(number_of), lists(np.array(numbers, np.int32), np.array(bounds))
-
 
 def _require_supported(settings: dict) -> None:
-    model, decoder = settings["model"], settings["decoder"]
+    model, decoder, specials = settings["model"], settings["decoder"], settings["added_tokens"]
     unsupported = [option for option in _UNSUPPORTED_OPTIONS if model.get(option)]
-    unsupported += [
-        flag for flag in _UNSUPPORTED_TOKEN_FLAGS if any(t[flag] for t in settings["added_tokens"])
-    ]
-    is_bpe = model["type"] == "BPE" and settings["pre_tokenizer"]
-    if not is_bpe or not _BYTE_OF.keys() <= model["vocab"].keys():
+    unsupported += [flag for flag in _UNSUPPORTED_TOKEN_FLAGS if any(t[flag] for t in specials)]
+    if any(char.isspace() for token in specials for char in token["content"]):
+        unsupported.append("white space in a special token")
+    if model["type"] != "BPE" or not _BYTE_OF.keys() <= model["vocab"].keys():
         unsupported.append("a model that is not byte-level BPE")
     if decoder and decoder["type"] != "ByteLevel":
         unsupported.append(f"the decoder {decoder['type']}")
@@ -149,16 +91,3 @@ def _require_supported(settings: dict) -> None:
 
 def _bytes_of(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if set(token) <= _BYTE_OF.keys() else token.encode()
-
-
-def _starts_white_space(data: np.ndarray) -> np.ndarray:
-    """Where a space or a line feed follows something that is surely not white space.
-
-    Outside ASCII, white space is two bytes from C2 on or three from E1, E2 or E3 on. Leaving out a
-    cut after any such character only makes a chunk longer.
-    """
-    starts = (data == ord(" ")) | (data == ord("\n"))
-    starts[1:] &= data[:-1] > 0x20
-    starts[2:] &= data[:-2] != 0xC2
-    starts[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    return starts
