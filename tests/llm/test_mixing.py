@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import with_clashing_columns
+from tests.running import configured
 from tests.tables import tuples
 from touchline.llm.mixing import cycling_weights, mixed_documents, plan_mix
 from touchline.llm.subset_sum import fit_budget, nearest_sum
@@ -47,7 +48,7 @@ def test_weights_cycle_over_the_sources_by_code_point_with_null_last(spark):
 def docs(spark):
     """Sources of 10,000, 2,000, 100, 50 and 0 words. One holds a crowd of equal sizes."""
     dice = random.Random(1)
-    sizes = {"big": [10] * 500 + [n for n in range(1, 100)] + [50], None: [*range(1, 62), 109]}
+    sizes = {"big": [10] * 500 + [*range(1, 100), 50], None: [*range(1, 62), 109]}
     sizes |= {"small": [30, 70], "unweighted": [50], "void": [0, None]}
     rows = [(source, size) for source, own in sizes.items() for size in own]
     dice.shuffle(rows)
@@ -88,11 +89,12 @@ def test_the_documents_of_a_source_are_taken_about_equally_often(plan):
     }
 
 
-def test_the_mix_repeats_whole_rows_and_follows_the_seed_alone(docs, weights, plan):
+def test_the_mix_repeats_whole_rows_and_follows_the_seed_alone(spark, docs, weights, plan):
     mixed = mixed_documents(plan)
     assert mixed.columns == docs.columns
     expected = Counter(row.document for row in plan.collect() for _ in range(row.copies))
     assert Counter(mixed.collect()) == expected
     for seed in (0, 1):
-        again = mixed_documents(plan_mix(docs.repartition(3), weights, "n_words", seed=seed))
+        with configured(spark, {"spark.sql.shuffle.partitions": 3}):
+            again = mixed_documents(plan_mix(docs.repartition(3), weights, "n_words", seed=seed))
         assert (Counter(again.collect()) == expected) == (seed == 0)

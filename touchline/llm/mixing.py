@@ -11,8 +11,6 @@ from touchline.functions.columns import ColumnOrName, as_column, evaluated_once
 from touchline.llm.subset_sum import fit_budget
 from touchline.sources.scratch import materialize
 
-# The documents of one source and size are ranked in so many parts, however many they are.
-_STRIPES = 4096
 _LENGTH = ["origin", "size"]
 
 
@@ -23,6 +21,7 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     placed = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     ordered = materialize(ordered.withColumns(placed))
     parts = ordered.groupBy("part").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    # This window sees one row per partition, however many sources there are.
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     ranked = ordered.join(parts.select("part", (before - F.col("first")).alias("shift")), "part")
     turn = ((F.col("place") + F.col("shift")) % len(cycle)).cast("int")
@@ -53,6 +52,8 @@ def plan_mix(
     if budget_share < 0 or max_repeats < 1:
         raise ValueError("need a budget share of at least 0 and at least one repeat")
     draw = F.xxhash64(F.lit(seed), "doc_id")
+    # Documents of one source and size are ranked in stripes of the draw, about one for each task.
+    stripe_bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     # Wrapped in a struct, a null source joins like any other value.
     origin = F.struct("source").alias("origin")
     rows = docs.select(
@@ -60,7 +61,7 @@ def plan_mix(
         origin,
         evaluated_once(F.greatest(as_column(size).cast("long"), F.lit(0))).alias("size"),
         draw.alias("draw"),
-        F.pmod(draw, F.lit(_STRIPES)).alias("stripe"),
+        F.shiftright(draw, 64 - stripe_bits).alias("stripe"),
     )
     stripes = materialize(rows.groupBy(*_LENGTH, "stripe").agg(F.count("*").alias("n")))
     sources = stripes.groupBy("origin").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
@@ -70,13 +71,11 @@ def plan_mix(
 
     lengths = stripes.groupBy(*_LENGTH).agg(F.sum("n").alias("n")).join(targets, "origin")
     before = F.sum("n").over(Window.partitionBy(*_LENGTH).orderBy("stripe")) - F.col("n")
-    quotas = stripes.join(_quotas(lengths, seed), _LENGTH).withColumn(
-        "quota", F.col("quota") - before
-    )
+    quotas = stripes.join(_quotas(lengths, seed), _LENGTH)
+    quotas = quotas.withColumn("quota", F.col("quota") - before)
 
-    in_stripe = Window.partitionBy(*_LENGTH, "stripe").orderBy(
-        "draw", F.hash(F.to_json("document"))
-    )
+    among_equal_ids = F.hash(F.to_json("document"))
+    in_stripe = Window.partitionBy(*_LENGTH, "stripe").orderBy("draw", among_equal_ids)
     chosen = F.row_number().over(in_stripe) <= F.col("quota")
     copies = (F.col("passes") + chosen.cast("int")).alias("copies")
     planned = rows.join(quotas, [*_LENGTH, "stripe"])
