@@ -54,9 +54,8 @@ def test_a_shared_run_of_the_guaranteed_length_is_found_and_located(spark):
 
     def pair(n_shared: int, shift: int) -> tuple[str, str]:
         shared = words(f"s{shift}x", n_shared)
-        return " ".join(words("a", 3) + shared + words("b", 9)), " ".join(
-            words("c", shift) + shared
-        )
+        left, right = words("a", 3) + shared + words("b", 9), words("c", shift) + shared
+        return " ".join(left), " ".join(right)
 
     for shift, (near, matches) in enumerate(compare(spark, [pair(8, n) for n in range(50)])):
         assert near > 0

@@ -23,9 +23,10 @@ def matrix_row(
         middle = (first + end) // 2
         rng = np.random.default_rng([seed, first, end])
         to_front = draw_counts(room, int(block_sizes[first:middle].sum()), rng)
-        first, end, room = (first, middle, to_front) if block < middle else (
-            middle, end, room - to_front
-        )
+        if block < middle:
+            end, room = middle, to_front
+        else:
+            first, room = middle, room - to_front
     return room
 
 

@@ -126,9 +126,8 @@ def _best_cut(
     gains = hits[cuts] * np.log(hits[cuts] / (cuts + 1) / wanted.mean())
     cut = cuts[gains.argmax()]
     low, high = sorted(values[cut : cut + 2].tolist())
-    return gains.max(), (high - low) / values.std(), Condition(
-        name, above, _round_between(low, high)
-    )
+    condition = Condition(name, above, _round_between(low, high))
+    return gains.max(), (high - low) / values.std(), condition
 
 
 def _round_between(low: float, high: float) -> float:

@@ -109,6 +109,5 @@ def _findings(records: DataFrame, replica: MerkleTrees) -> DataFrame:
     lost = expected.join(elsewhere, content, "left").join(sizes, "file", "left")
     added = records.where("expected IS NULL").select("found.*").join(expected, content, "anti")
     columns = [*_NODE, "length", "uri"]
-    return lost.select(*columns, finding.alias("finding")).union(
-        added.select(*columns, F.lit("unexpected"))
-    )
+    unexpected = added.select(*columns, F.lit("unexpected"))
+    return lost.select(*columns, finding.alias("finding")).union(unexpected)

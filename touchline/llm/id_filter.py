@@ -21,9 +21,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     marked = _marked(docs, ids)
     unwanted = ids.select(F.col("doc_id").alias("unwanted"))
     # Catalyst would move an anti join below the bit set. It leaves an outer join in place.
-    suspects = marked.where("marked").join(
-        unwanted, F.col("row.doc_id") == F.col("unwanted"), "left"
-    )
+    suspects = marked.where("marked").join(unwanted, F.expr("row.doc_id = unwanted"), "left")
     cleared = suspects.where(F.col("unwanted").isNull())
     return marked.where(~F.col("marked")).select("row.*").union(cleared.select("row.*"))
 

@@ -68,9 +68,8 @@ def learn_word_vectors(
     A context sum is scaled to unit length and joined by the word's own index vector, so that words
     of like contexts stay apart. Vectors are centred on the corpus mean.
     """
-    places = np.random.default_rng(seed).integers(
-        dimension, size=(len(_SIGNS), n_rows), dtype=np.int32
-    )
+    rng = np.random.default_rng(seed)
+    places = rng.integers(dimension, size=(len(_SIGNS), n_rows), dtype=np.int32)
     as_left, as_right = (places - 1) % dimension, (places + 1) % dimension
     width = dimension + 1
 
@@ -78,11 +77,9 @@ def learn_word_vectors(
         words = Words.of(texts)
         rows, follows = _rows(words, n_rows), np.flatnonzero(_follows_a_word(words))
         left, right = rows[follows - 1].ravel(), rows[follows].ravel()
-        for word, beside, shifted in (
-            (right * width, left, as_left), (left * width, right, as_right)
-        ):
+        for word, beside, shifted in ((right, left, as_left), (left, right, as_right)):
             for sign, place in zip(_SIGNS, shifted, strict=True):
-                np.add.at(counters, word + place[beside], sign)
+                np.add.at(counters, word * width + place[beside], sign)
         np.add.at(counters, rows.ravel() * width + dimension, 1)
 
     counted = count_over_texts(docs, n_rows * width, add_contexts).reshape(n_rows, width)

@@ -3,7 +3,7 @@ so a folder must be one that all executors can reach, and no file is ever held i
 
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import batched, chain, count
 from typing import BinaryIO
@@ -49,9 +49,8 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 1 <<
         raise FileExistsError(f"{target} is not empty")
     root = folder_uri(pages.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def write(rows: Iterator[dict]) -> Iterator[dict]:
         partition, keys = TaskContext.get().partitionId(), count()
-        rows = (page for batch in batches for part in _slices(batch) for page in part.to_pylist())
         for number, first in enumerate(rows):
             name = f"part-{partition:05}-{number:05}.warc.gz"
             with created(f"{root}/{name}") as file:
@@ -59,17 +58,13 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 1 <<
                     key = f"{page['page_id']} {partition} {next(keys)}"
                     offset = file.tell()
                     length = file.write(resource_record(key, page["url"], page["html"], date))
-                    yield {
-                        "page_id": page["page_id"], "file": name, "offset": offset, "length": length
-                    }
+                    yield dict(page_id=page["page_id"], file=name, offset=offset, length=length)
                     if offset + length >= file_bytes:
                         break
 
     html = text_or_empty("html").cast("binary").alias("html")
     rows = pages.select(F.col("page_id").cast("long"), text_or_empty("url").alias("url"), html)
-    index = materialize(
-        rows.mapInArrow(lambda batches: _batches(write(batches), _INDEX), from_arrow_schema(_INDEX))
-    )
+    index = materialize(_map_rows(rows, write, _INDEX))
     Location(pages.sparkSession, f"{target}/_SUCCESS").write_text("")
     return index
 
@@ -92,20 +87,15 @@ def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> Da
     headers, and the records after it are read as usual.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
+    def read(files: Iterator[dict]) -> Iterator[dict]:
+        for listed in files:
             with opened(listed["uri"]) as file:
                 for span in scan(file, compressed=listed["file"].endswith(".gz")):
                     content = span.content if with_content else None
                     digest = stored_digest(file, span)
-                    yield vars(span) | {
-                        "file": listed["file"], "digest": digest, "content": content
-                    }
+                    yield dict(vars(span), file=listed["file"], digest=digest, content=content)
 
-    files = list_warc_files(spark, folder)
-    return files.mapInArrow(
-        lambda batches: _batches(read(batches), _SPANS), from_arrow_schema(_SPANS)
-    )
+    return _map_rows(list_warc_files(spark, folder), read, _SPANS)
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
@@ -136,11 +126,18 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3{uri[3:]}" if uri.startswith("s3a:") else uri)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, _ROWS_PER_BATCH) for start in range(0, len(batch), _ROWS_PER_BATCH))
+def _map_rows(
+    rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition through ``work``, a few rows at a time."""
 
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (
+            batch.slice(start, _ROWS_PER_BATCH).to_pylist()
+            for batch in batches
+            for start in range(0, len(batch), _ROWS_PER_BATCH)
+        )
+        for results in batched(work(chain.from_iterable(slices)), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(results), schema)
 
-def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (
-        pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, _ROWS_PER_BATCH)
-    )
+    return rows.mapInArrow(in_batches, from_arrow_schema(schema))
