@@ -62,8 +62,9 @@ def test_cleaning_parses_dates_once_and_pushes_its_other_filters_down(spark, dat
 
 
 def test_the_history_takes_one_scan_two_shuffles_and_no_join(spark, data_dir, plan_of):
-    plan = plan_of(build_history(inputs.matches(spark, data_dir)).select("ftr", "home_rest_days"))
-    assert [count(node, plan) for node in ("Scan", "Window", "Exchange")] == [1, 1, 2]
+    rows = build_history(inputs.matches(spark, data_dir))
+    plan = plan_of(rows.select("ftr", "home_rest_days", "away_rest_days"))
+    assert [count(node, plan) for node in ("Scan", "Sort", "Exchange")] == [1, 2, 2]
     assert "Join" not in plan
     assert not re.search("ReadSchema: .*(remarks|avgh|fthg)", plan)
 

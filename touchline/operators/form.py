@@ -5,7 +5,7 @@ the places and adds nothing, and a sum without any known value is null. ``ids``
 that identify a match row; they order the copies of a repeated match.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -51,25 +51,21 @@ def by_venue(at_home: ColumnOrName, away: ColumnOrName) -> Column:
     return F.when(F.col("is_home") == 1, as_column(at_home)).otherwise(as_column(away))
 
 
-def pair_sides(
-    sides: DataFrame,
-    ids: Sequence[str],
-    columns: Sequence[str],
-    from_home: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Fold sides back into a row per match, with the columns prefixed ``home_`` and ``away_``.
-
-    ``from_home`` names further columns to make, and the column of the home side that each takes.
-    """
-    picks = [(name, 1, source) for name, source in (from_home or {}).items()]
-    picks += [(f"home_{name}", 1, name) for name in columns]
-    picks += [(f"away_{name}", 0, name) for name in columns]
-    picked = (
-        F.expr(f"first(if(is_home = {is_home}, `{source}`, NULL), true) AS `{name}`")
-        for name, is_home, source in picks
-    )
+def pair_sides(sides: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fold sides back into a row per match, with the columns prefixed ``home_`` and ``away_``."""
+    venues = {"home": F.col("is_home") == 1, "away": F.col("is_home") == 0}
     # The two sides of a match seldom share a task, so aggregating before the shuffle is wasted.
-    return sides.repartition(*ids).groupBy(*ids).agg(*picked)
+    return (
+        sides.repartition(*ids)
+        .groupBy(*ids)
+        .agg(
+            *(
+                F.max(F.when(is_side, F.col(name))).alias(f"{side}_{name}")
+                for side, is_side in venues.items()
+                for name in columns
+            )
+        )
+    )
 
 
 def appearance_order(ids: Sequence[str] = ROW_ID) -> list[Column]:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.results import home_result, is_labelled
-from touchline.operators.form import pair_sides, thinned_for_days, to_team_rows, with_form
+from touchline.operators.form import thinned_for_days, to_team_rows, with_form
 from touchline.operators.ordered import with_earlier_days, with_rank
 from touchline.schema import FORM, MATCH_KEY, ROW_ID
 from touchline.sources.scratch import materialize
@@ -106,5 +106,11 @@ def _carrying_sides(matches: DataFrame, ids: Sequence[str], wanted: Column) -> D
 
 
 def _history_of_sides(sides: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    own = {name: _SEEN_FROM_HOME.get(name, name) for name in columns if name not in ids}
-    return pair_sides(with_form(sides, ids).where("_wanted"), ids, FORM, own)
+    """Hand each away side's form to the home side, which then has all that its match needs."""
+    away_form = F.lag(F.struct(*FORM)).over(Window.partitionBy(*ids).orderBy("is_home"))
+    paired = with_form(sides, ids).where("_wanted").withColumn("_away", away_form)
+    return paired.where("is_home = 1").selectExpr(
+        *(f"`{_SEEN_FROM_HOME.get(name, name)}` AS `{name}`" for name in columns),
+        *(f"{name} AS home_{name}" for name in FORM),
+        *(f"_away.{name} AS away_{name}" for name in FORM),
+    )
