@@ -150,9 +150,7 @@ def _lines_of_texts(texts: DataFrame, max_whole_bytes: int = MAX_WHOLE_FILE_BYTE
     split = evaluated_once(F.struct(is_bulky, split_lines("csv_text").alias("lines")))
     files = texts.select("file_name", split.alias("split")).select("file_name", "split.*")
     numbered = F.posexplode_outer("lines").alias("line_no", "line")
-    lines = _with_layout(files, F.get("lines", 0)).select(
-        "file_name", "layout", "is_bulky", numbered
-    )
+    lines = _with_layout(files, F.get("lines", 0)).select("*", numbered).drop("lines")
     return lines.withColumns({"block": F.lit(0), "is_header": F.zeroifnull("line_no") == 0})
 
 
