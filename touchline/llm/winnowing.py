@@ -16,8 +16,9 @@ from touchline.llm.text import WORD, text_or_empty
 
 CHARACTER = r"(?s)."
 
-# Appending to an array copies it, so the hash is rolled over short stretches, each started afresh.
-_STRETCH = 24
+# Appending to an array copies it. So a text is cut into stretches of this many grams, and the hash
+# is rolled along all of them at once.
+_STRETCH = 16
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Winnowing:
         """
         tokens = F.regexp_extract_all(text_or_empty(text), F.lit(self.token), 0)
         token_hashes = F.transform(tokens, lambda token: F.xxhash64(token))
-        return _let(F.reverse(_let(token_hashes, self._gram_hashes)), self._select)
+        return _let(_let(token_hashes, self._gram_hashes), self._select)
 
     def with_fingerprints(self, docs: DataFrame) -> DataFrame:
         """Every row with the ``fingerprint`` of its ``text``, replacing any column of that name."""
@@ -50,39 +51,47 @@ class Winnowing:
 
     def _gram_hashes(self, tokens: Column) -> Column:
         """A cyclic polynomial hash: each step rotates it, takes one token out and puts one in."""
-        n_grams = F.greatest(F.size(tokens) - self.gram + 1, F.least(F.size(tokens), F.lit(1)))
+        n_grams = _n_runs(tokens, self.gram)
 
-        def roll(hashes: Column, change: Column) -> Column:
-            return F.concat(hashes, F.array(_push(F.element_at(hashes, -1), change)))
+        def afresh(stretch: Column) -> Column:
+            gram = F.slice(tokens, stretch * _STRETCH + 1, self.gram)
+            return F.aggregate(gram, F.lit(0).cast("long"), _push)
 
-        def stretch(number: Column) -> Column:
-            start = number * _STRETCH + 1
-            steps = F.least(n_grams - start, F.lit(_STRETCH - 1))
-            first = F.aggregate(F.slice(tokens, start, self.gram), F.lit(0).cast("long"), _push)
-            changes = F.zip_with(
-                F.slice(tokens, start, steps),
-                F.slice(tokens, start + self.gram, steps),
-                lambda leaving, entering: _rotate(leaving, self.gram).bitwiseXOR(entering),
-            )
-            return F.aggregate(changes, F.array(first), roll)
+        def roll(steps: Column, step: Column) -> Column:
+            def onward(hashed: Column, stretch: Column) -> Column:
+                leaving = F.get(tokens, stretch * _STRETCH + step)
+                entering = F.get(tokens, stretch * _STRETCH + step + self.gram)
+                return _push(hashed, entering).bitwiseXOR(_rotate(leaving, self.gram))
 
-        return F.flatten(F.transform(_indexes(F.ceil(n_grams / _STRETCH).cast("int")), stretch))
+            return F.concat(steps, F.array(F.transform(F.get(steps, step), onward)))
 
-    def _select(self, backwards: Column) -> Column:
-        """Winnow hashes that are listed backwards, where the first minimum is the rightmost."""
-        n_grams = F.size(backwards)
-        n_windows = F.greatest(n_grams - self.window + 1, F.least(n_grams, F.lit(1)))
+        def in_order(steps: Column) -> Column:
+            def along(stretch: Column) -> Column:
+                return F.transform(steps, lambda hashes: F.get(hashes, stretch))
 
-        def smallest(skipped: Column) -> Column:
-            window = F.slice(backwards, skipped + 1, self.window)
-            return skipped + F.array_position(window, F.array_min(window)).cast("int")
+            return F.slice(F.flatten(F.transform(stretches, along)), 1, n_grams)
 
-        def selected(place: Column) -> Column:
-            position = (n_grams - place).alias("position")
-            return F.struct(position, F.element_at(backwards, place).alias("hash"))
+        stretches = _indexes(F.ceil(n_grams / _STRETCH).cast("int"))
+        first_step = F.array(F.transform(stretches, afresh))
+        return _let(F.aggregate(F.lit([*range(_STRETCH - 1)]), first_step, roll), in_order)
 
-        places = F.array_distinct(F.transform(_indexes(n_windows), smallest))
-        return F.transform(F.reverse(places), selected)
+    def _select(self, hashes: Column) -> Column:
+        """A window selects anew only if its minimum has changed, or its newest hash equals it."""
+
+        def selections(minima: Column) -> Column:
+            def is_new(start: Column) -> Column:
+                least, newest = F.get(minima, start), F.get(hashes, start + (self.window - 1))
+                return ~least.eqNullSafe(F.get(minima, start - 1)) | (least == newest)
+
+            def rightmost(start: Column) -> Column:
+                backwards = F.reverse(F.slice(hashes, start + 1, self.window))
+                end, least = F.least(start + self.window, F.size(hashes)), F.get(minima, start)
+                position = end - F.array_position(backwards, least).cast("int")
+                return F.struct(position.alias("position"), least.alias("hash"))
+
+            return F.transform(F.filter(_indexes(_n_runs(hashes, self.window)), is_new), rightmost)
+
+        return _let(_running_minima(hashes, self.window), selections)
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -120,6 +129,23 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _n_runs(values: Column, width: int) -> Column:
+    """How many runs of ``width`` values there are. Fewer values, if any, make one run."""
+    return F.greatest(F.size(values) - (width - 1), F.least(F.size(values), F.lit(1)))
+
+
+def _running_minima(values: Column, width: int) -> Column:
+    """The least of the ``width`` values from each place on, from two runs of half the width."""
+    if width == 1:
+        return values
+
+    def widen(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda a, b: F.when(b < a, b).otherwise(a))
+
+    return _let(_running_minima(values, width - width // 2), widen)
+
+
 def _indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
