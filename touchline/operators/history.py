@@ -107,10 +107,11 @@ def _carrying_sides(matches: DataFrame, ids: Sequence[str], wanted: Column) -> D
 
 def _history_of_sides(sides: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
     """Hand each away side's form to the home side, which then has all that its match needs."""
-    away_form = F.lag(F.struct(*FORM)).over(Window.partitionBy(*ids).orderBy("is_home"))
-    paired = with_form(sides, ids).where("_wanted").withColumn("_away", away_form)
+    away_first = Window.partitionBy(*ids).orderBy("is_home")
+    away_form = {f"away_{name}": F.lag(name).over(away_first) for name in FORM}
+    paired = with_form(sides, ids).where("_wanted").withColumns(away_form)
     return paired.where("is_home = 1").selectExpr(
         *(f"`{_SEEN_FROM_HOME.get(name, name)}` AS `{name}`" for name in columns),
         *(f"{name} AS home_{name}" for name in FORM),
-        *(f"_away.{name} AS away_{name}" for name in FORM),
+        *away_form,
     )
