@@ -88,7 +88,7 @@ def test_fields_are_unquoted_but_not_trimmed(check):
 
 def test_first_line_agrees_with_splitting(check):
     lines = {"\ufeff\r\n\na\rb\r\nc": ["a\rb", "c"], "\ufeff": []}
-    lines |= {" \n": [" "], "a\r": ["a\r"], "": []}
+    lines |= {" \n": [" "], "a\r": ["a"], "": []}
     check(csv_text.split_lines, lines)
     check(csv_text.first_line, {text: next(iter(found), None) for text, found in lines.items()})
 
