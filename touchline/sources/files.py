@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,6 +48,18 @@ class Location:
         """The paths under this folder that match a glob pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._glob(pattern))
 
+    def listing(self) -> DataFrame:
+        """The ``uri`` of every file here, also of those without bytes, which no scan returns.
+
+        The names come straight from the index that Spark builds for any scan of the path.
+        """
+        jvm, scan = self._spark._jvm, self._spark.read.text(str(self), recursiveFileLookup=True)
+        uris = self._spark._jsparkSession.createDataset(
+            jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        return DataFrame(uris.toDF(), self._spark).toDF("uri")
+
     def fingerprint(self) -> str:
         """A text that changes when a file here is added, removed or changed. Reads no contents."""
         files = self._spark.read.load(str(self), "binaryFile", recursiveFileLookup=True)

@@ -27,7 +27,7 @@ from touchline.schema import (
 )
 from touchline.sources.files import Location
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import holds_csv, read_table, small_table
+from touchline.sources.tables import holds_csv, read_table
 
 # A larger file, a hundred times the usual size, is parsed by several tasks.
 MAX_WHOLE_FILE_BYTES = 2 * 1024 * 1024
@@ -121,10 +121,8 @@ def check_files(spark: SparkSession, path: str) -> DataFrame:
     files = SeasonFiles.open(spark, path)
     if is_archive(path):
         return files.check()
-    # Spark lists such files but never scans them.
-    uris = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    file_name = name_within(Location(spark, path), F.col("uri"))
-    listed = small_table(spark, zip(uris), "uri string").select(file_name)
+    location = Location(spark, path)
+    listed = location.listing().select(name_within(location, F.col("uri")))
     return replace(files, headers=listed.join(files.headers, "file_name", "left")).check()
 
 
