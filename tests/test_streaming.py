@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
+from tests.running import configured
 from tests.tables import (
     HEADER,
     ODDS_MODEL,
@@ -78,6 +79,22 @@ def test_season_files_are_loaded_once_however_old(spark, tmp_path, output):
     assert tuples(refused) == [("bad.csv", "AwayTeam,FTHG,FTAG,FTR")]
 
 
+def test_a_bulky_season_file_is_parsed_by_several_tasks(spark, tmp_path, output):
+    lines = [f"1/8/24,Ash,Elm {number},1,0,H\n" for number in range(500)]
+    texts = {"big_2425.csv": HEADER + "".join(lines), "small_2425.csv": HEADER + "".join(lines[:9])}
+    stream = read_season_file_stream(spark, write_files(tmp_path / "raw", texts))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        for query in start_season_file_load(stream, output, max_whole_bytes=1000):
+            query.awaitTermination()
+
+    loaded = spark.read.parquet(output).select("file_name", "away_team", "_metadata.file_path")
+    sizes = {"big_2425.csv": 500, "small_2425.csv": 9}
+    expected = [(name, f"Elm {number}") for name, size in sizes.items() for number in range(size)]
+    assert sorted(tuples(loaded, "file_name", "away_team")) == sorted(expected)
+    n_parts = dict(loaded.drop("away_team").distinct().groupBy("file_name").count().collect())
+    assert n_parts["big_2425.csv"] > n_parts["small_2425.csv"] == 1
+
+
 def test_latest_matches_survive_late_repeats_and_a_crash(spark, deliver, output, monkeypatch):
     def start(stream):
         return start_latest_matches(stream, output)

@@ -62,11 +62,22 @@ class SeasonFiles:
         raise FileNotFoundError(f"no CSV file in {location}")
 
     @classmethod
-    def from_texts(cls, texts: DataFrame) -> "SeasonFiles":
-        """Take the files from a table or a stream of ``file_name`` and ``csv_text``, lazily."""
+    def from_texts(
+        cls, texts: DataFrame, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    ) -> "SeasonFiles":
+        """Take the files from a table or a stream of ``file_name`` and ``csv_text``, lazily.
+
+        Only the lines of a text above ``max_whole_bytes`` are shuffled, to be parsed by all tasks.
+        """
+
+        def data_lines(chosen: Column) -> DataFrame:
+            return _lines_of_texts(texts.where(chosen), max_whole_bytes).where("NOT is_header")
+
+        is_bulky = _is_bulky(max_whole_bytes)
+        lines = data_lines(~is_bulky).union(data_lines(is_bulky).repartition(*LINE_ID))
         return cls(
             headers=_with_layout(texts, first_line("csv_text")).select("file_name", "layout"),
-            records=_parsed(_lines_of_texts(texts).where("NOT is_header")),
+            records=_parsed(lines),
         )
 
     @classmethod
@@ -142,9 +153,13 @@ def name_within(location: Location, file_uri: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _lines_of_texts(texts: DataFrame, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+def _is_bulky(max_whole_bytes: int) -> Column:
+    return F.octet_length("csv_text") > max_whole_bytes
+
+
+def _lines_of_texts(texts: DataFrame, max_whole_bytes: int) -> DataFrame:
     """The lines of whole texts, with their file's layout. An empty text gets a header row too."""
-    is_bulky = (F.octet_length("csv_text") > max_whole_bytes).alias("is_bulky")
+    is_bulky = _is_bulky(max_whole_bytes).alias("is_bulky")
     split = evaluated_once(F.struct(is_bulky, split_lines("csv_text").alias("lines")))
     files = texts.select("file_name", split.alias("split")).select("file_name", "split.*")
     numbered = F.posexplode_outer("lines").alias("line_no", "line")

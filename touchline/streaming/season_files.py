@@ -5,21 +5,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.cleaning import clean_matches
 from touchline.schema import GOALS, ODDS
-from touchline.sources.season_files import SeasonFiles
+from touchline.sources.season_files import MAX_WHOLE_FILE_BYTES, SeasonFiles
 from touchline.streaming.feeds import append_to_table
 
 _COLUMNS = ("file_name", "match_date", "season", "home_team", "away_team", *GOALS, "ftr", *ODDS)
 
 
 def start_season_file_load(
-    texts: DataFrame, table_path: str, interval: str | None = None
+    texts: DataFrame,
+    table_path: str,
+    interval: str | None = None,
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> list[StreamingQuery]:
     """Append each new file's cleaned matches to a Parquet table, exactly once.
 
     Files that lack required columns do not stop the stream; a second query records them in
-    ``<table_path>.refused``. Neither query shuffles or keeps state.
+    ``<table_path>.refused``. Neither query keeps state. Files are parsed where they are read,
+    except those above ``max_whole_bytes``, whose lines are first dealt out over the cluster.
     """
-    files = SeasonFiles.from_texts(texts)
+    files = SeasonFiles.from_texts(texts, max_whole_bytes)
     matches = clean_matches(files.rows()).select(*_COLUMNS)
     return [
         append_to_table(matches, table_path, interval),
