@@ -57,6 +57,27 @@ def test_files_of_no_bytes_are_reported_as_empty(spark, tmp_path):
     assert tuples(report, "file_name", "status") == [("a.csv", "ok"), ("b 2.csv", "empty")]
 
 
+@pytest.mark.parametrize("within", ["", "/part-0.csv"])
+@pytest.mark.parametrize(
+    ("cell", "team", "is_split"),
+    [
+        ('"Ash, ""Old"""', 'Ash, "Old"', True),
+        ('Ash 5" Club', 'Ash 5" Club', True),
+        ('"Ash,"', "Ash,", True),
+        ('"Ash\nTown"', "Ash\nTown", False),
+        ('"Ash ""Old""\n, Town"', 'Ash "Old"\n, Town', False),
+    ],
+)
+def test_large_csv_is_split_unless_a_field_spans_lines(
+    spark, tmp_path, small_blocks, within, cell, team, is_split
+):
+    lines = "".join(f'{number},"Elm",{cell}\n' for number in range(1000))
+    folder = write_files(tmp_path, {"part-0.csv": "row_id,away_team,home_team\n" + lines})
+    rows = read_table(spark, folder + within, max_whole_bytes=4096)
+    assert sorted(tuples(rows)) == [(number, "Elm", team) for number in range(1000)]
+    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     folder = write_files(tmp_path, {"notes.txt": HEADER, "old/N1_2324.csv": HEADER})
     with pytest.raises(FileNotFoundError, match="no CSV file"):

@@ -15,6 +15,8 @@ NULL_TOKENS = ("", "NA", "N/A", "#N/A", "NaN", "NULL")
 _BYTE_ORDER_MARK = "\ufeff"
 _FIRST_LINE = r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_LAST_FIELD_OPEN = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
 def split_lines(text: ColumnOrName) -> Column:
@@ -40,6 +42,12 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def ends_within_quotes(line: ColumnOrName) -> Column:
+    """Whether a line's last field opens a quote that it does not close, and so goes on below."""
+    line = as_column(line)
+    return line.contains('"') & line.rlike(_LAST_FIELD_OPEN)
+
+
 def cell_value(field: Column) -> Column:
     """A field's text, or null if it stands for a missing value."""
     return F.when(~field.isin(*NULL_TOKENS), field)

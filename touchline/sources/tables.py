@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.functions.csv_text import ends_within_quotes
 from touchline.operators.layout import normalize_names, parse_numbers, present
 from touchline.schema import ALL_FEATURES, GOALS, POSITION, PROBABILITIES
 from touchline.sources.files import Location
@@ -24,8 +25,11 @@ _CSV_DIALECT = {
 # With a null marker that no text equals, an empty field reads as null and "" as empty text.
 _UNUSED_NULL_MARKER = "\uffff"
 
-# A field may span lines, so a part is read by one task. This keeps every written part small.
-_MAX_ROWS_PER_PART = 1_000_000
+# CSV parts up to Spark's usual split size are read by one task each.
+MAX_WHOLE_PART_BYTES = 128 * 1024 * 1024
+
+# A part whose fields span lines cannot be split. This keeps every written part small.
+_MAX_ROWS_PER_PART = 500_000
 
 _IDS = ("row_id", "fixture_id", "request_id", "update_id")
 _INTEGERS = (*GOALS, "round_no")
@@ -39,13 +43,20 @@ _OTHER_TYPES = {
 
 
 def read_table(
-    spark: SparkSession, path: str, what: str = "table", positioned: bool = False
+    spark: SparkSession,
+    path: str,
+    what: str = "table",
+    positioned: bool = False,
+    max_whole_bytes: int = MAX_WHOLE_PART_BYTES,
 ) -> DataFrame:
     """Read a Parquet or CSV table, as one file or a folder of parts, under the library's names.
 
     CSV columns are typed by name, never by position or by inference. A missing path is an error
     that calls the table ``what``. Spark reads one file in order, but deals out the parts of a
     folder by size. ``positioned`` adds the ``POSITION`` columns, which give the stored order.
+
+    A single CSV file, or a folder with a part above ``max_whole_bytes``, is split between tasks
+    unless a quoted field spans lines. The rows are the same either way.
     """
     location = Location(spark, path).require(what)
     place = "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"
@@ -56,8 +67,7 @@ def read_table(
         path,
         enforceSchema=False,
         nullValue=_UNUSED_NULL_MARKER,
-        # Parts are small enough to be read whole; a single file must stay splittable.
-        multiLine=location.is_folder(),
+        multiLine=not _is_split_at_lines(spark, location, max_whole_bytes),
         **_CSV_DIALECT,
     )
     text = normalize_names(text.withColumns(position))
@@ -103,6 +113,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def _is_split_at_lines(spark: SparkSession, location: Location, max_whole_bytes: int) -> bool:
+    """Whether CSV input both needs splitting and allows it. Small parts are not read to tell."""
+    lines = spark.read.text(str(location))
+    in_large_parts = lines.where(F.col("_metadata.file_size") > max_whole_bytes)
+    if location.is_folder() and in_large_parts.isEmpty():
+        return False
+    return lines.where(ends_within_quotes("value")).isEmpty()
+
+
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output, and refuses a path that holds anything else."""
     target = Location(rows.sparkSession, path)
