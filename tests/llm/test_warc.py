@@ -4,6 +4,7 @@ import gzip
 import io
 import random
 import shutil
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 from tests.tables import tuples
 from touchline.llm.fixity import MerkleTrees, audit
 from touchline.llm.warc import read_warc, write_warc
-from touchline.llm.warc_format import resource_record, scan
+from touchline.llm.warc_format import Span, resource_record, scan
 from touchline.sources.tables import small_table
 
 DATE = "2026-01-01T00:00:00Z"
@@ -51,6 +52,47 @@ def test_content_that_looks_like_a_record_is_only_content():
     assert span.content == inner
 
 
+def scan_and_peak_bytes(stored: bytes, *options: bool) -> tuple[list[Span], int]:
+    file = io.BytesIO(stored)
+    tracemalloc.start()
+    try:
+        return list(scan(file, *options)), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_file_compressed_as_a_whole_is_one_stretch_and_is_not_unpacked_into_memory():
+    whole = gzip.compress(gzip.decompress(record(1, size=100_000)) * 200, 1)
+    spans, peak = scan_and_peak_bytes(whole + record(2), True)
+    assert spans[0] == Span(0, len(whole))
+    assert spans[1].headers["warc-target-uri"] == "http://example.com/2"
+    assert peak < 1_000_000
+
+
+@pytest.mark.parametrize("store", [bytes, gzip.decompress], ids=["gzip", "plain"])
+def test_a_large_record_is_not_held_unless_its_content_is_wanted(store):
+    stored = store(record(1, size=20_000_000))
+    (span,), peak = scan_and_peak_bytes(stored, store is bytes, False)
+    assert (span.length, span.content) == (len(stored), None)
+    assert span.headers["content-length"] == "20000000"
+    assert peak < 1_000_000
+
+
+@pytest.mark.parametrize("store", [bytes, gzip.decompress], ids=["gzip", "plain"])
+def test_records_may_end_anywhere_in_a_read(store):
+    sizes = [0, 1, *range(7700, 8200)]
+    stored = b"".join(store(record(size, size)) for size in sizes)
+    spans = scan(io.BytesIO(stored), compressed=store is bytes)
+    assert [span.content for span in spans] == [random.Random(n).randbytes(n) for n in sizes]
+
+
+@pytest.mark.parametrize("store", [bytes, gzip.decompress], ids=["gzip", "plain"])
+def test_a_record_cut_short_anywhere_is_no_record(store):
+    stored = store(record(1, size=50))
+    for length in range(1, len(stored)):
+        assert list(scan(io.BytesIO(stored[:length]), store is bytes)) == [Span(0, length)]
+
+
 def test_pages_come_back_as_they_were_written(spark, tmp_path):
     pages = [
         (n, f"http://example.com/é{n}", text)
@@ -71,6 +113,14 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path):
         write_warc(table, folder, DATE)
 
 
+def test_bulky_records_are_all_read(spark, tmp_path):
+    sizes = [9_000_000, 9_000_001, 5, 20_000_000, 0]
+    records = (resource_record(str(size), None, bytes(size), DATE) for size in sizes)
+    (tmp_path / "bulky.warc.gz").write_bytes(b"".join(records))
+    found = read_warc(spark, str(tmp_path)).selectExpr("offset", "length(content) AS size")
+    assert [size for _, size in sorted(found.collect())] == sizes
+
+
 class TestAudit:
     RECORDS = [record(number) for number in range(60)]
     NAMES = ("same", "flipped", "cut", "grown", "shifted", "lost")

@@ -5,7 +5,7 @@ import io
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import batched, chain, count
+from itertools import chain, count
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -22,6 +22,7 @@ from touchline.sources.files import Location
 from touchline.sources.scratch import materialize
 
 _ROWS_PER_BATCH = 256
+_CONTENT_PER_BATCH = 1 << 24
 _BUFFER_BYTES = 1 << 20
 _PLACE = {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 _INDEX = pa.schema({"page_id": pa.int64(), **_PLACE})
@@ -90,10 +91,8 @@ def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> Da
     def read(files: Iterator[dict]) -> Iterator[dict]:
         for listed in files:
             with opened(listed["uri"]) as file:
-                for span in scan(file, compressed=listed["file"].endswith(".gz")):
-                    content = span.content if with_content else None
-                    digest = stored_digest(file, span)
-                    yield dict(vars(span), file=listed["file"], digest=digest, content=content)
+                for span in scan(file, listed["file"].endswith(".gz"), with_content):
+                    yield dict(vars(span), file=listed["file"], digest=stored_digest(file, span))
 
     return _map_rows(list_warc_files(spark, folder), read, _SPANS)
 
@@ -137,7 +136,20 @@ def _map_rows(
             for batch in batches
             for start in range(0, len(batch), _ROWS_PER_BATCH)
         )
-        for results in batched(work(chain.from_iterable(slices)), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(results), schema)
+        for results in _batched(work(chain.from_iterable(slices))):
+            yield pa.RecordBatch.from_pylist(results, schema)
 
     return rows.mapInArrow(in_batches, from_arrow_schema(schema))
+
+
+def _batched(rows: Iterator[dict]) -> Iterator[list[dict]]:
+    """Rows in batches, each of which ends early once it holds much ``content``."""
+    batch, n_bytes = [], 0
+    for row in rows:
+        batch.append(row)
+        n_bytes += len(row.get("content") or b"")
+        if len(batch) == _ROWS_PER_BATCH or n_bytes >= _CONTENT_PER_BATCH:
+            yield batch
+            batch, n_bytes = [], 0
+    if batch:
+        yield batch

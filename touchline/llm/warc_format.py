@@ -8,6 +8,7 @@ import uuid
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -47,16 +48,17 @@ def resource_record(key: str, uri: str | None, content: bytes, date: str, level:
     return gzip.compress(head.encode() + _BLANK_LINE + content + _BLANK_LINE, level, mtime=0)
 
 
-def scan(file: BinaryIO, compressed: bool) -> Iterator[Span]:
-    """Spans that cover the file from end to end, holding one record in memory at a time.
+def scan(file: BinaryIO, compressed: bool, with_content: bool = True) -> Iterator[Span]:
+    """Spans that cover the file from end to end. Only ``with_content`` is a whole record held.
 
-    In a ``compressed`` file each record is one gzip member. After damage the scan resumes at the
-    next place where a whole record can be read. Header names are lower-cased.
+    In a ``compressed`` file each record is one gzip member; a member that holds anything else is
+    damage. After damage the scan resumes at the next place where a whole record can be read. Header
+    names are lower-cased.
     """
     mark, record_at = (_GZIP_MAGIC, _gzip_record) if compressed else (_VERSION, _plain_record)
     size, offset, covered = file.seek(0, io.SEEK_END), 0, 0
     while offset < size:
-        record = record_at(file, offset, size)
+        record = record_at(file, offset, size, with_content)
         if record is None:
             offset = _find(mark, file, offset + 1, size)
             continue
@@ -77,23 +79,56 @@ def stored_digest(file: BinaryIO, span: Span) -> bytes:
     return digest.digest()
 
 
-def _gzip_record(file: BinaryIO, offset: int, size: int) -> Span | None:
+def _gzip_record(file: BinaryIO, offset: int, size: int, with_content: bool) -> Span | None:
     file.seek(offset)
-    member, parts = zlib.decompressobj(zlib.MAX_WBITS + 16), []
+    pieces, kept, ending = _inflated(file, size), [], b""
     try:
-        while not member.eof and file.tell() < size:
-            parts.append(member.decompress(file.read(_CHUNK)))
-    except zlib.error:
+        head, first = _split_head(pieces)
+        if (headers := _headers(head)) is None:
+            return None
+        awaited = int(headers["content-length"]) + len(_BLANK_LINE)
+        for piece in chain([first], pieces):
+            awaited -= len(piece)
+            if awaited < 0:
+                return None
+            ending = (ending + piece)[-len(_BLANK_LINE) :]
+            if with_content:
+                kept.append(piece)
+    except (zlib.error, EOFError):
         return None
-    head, _, rest = b"".join(parts).partition(_BLANK_LINE)
-    headers = _headers(head)
-    if not member.eof or headers is None or rest[int(headers["content-length"]) :] != _BLANK_LINE:
+    if awaited or ending != _BLANK_LINE:
         return None
-    length = file.tell() - len(member.unused_data) - offset
-    return Span(offset, length, headers, rest.removesuffix(_BLANK_LINE))
+    content = b"".join(kept).removesuffix(_BLANK_LINE) if with_content else None
+    return Span(offset, file.tell() - offset, headers, content)
+
 
+def _inflated(file: BinaryIO, size: int) -> Iterator[bytes]:
+    """One gzip member piece by piece, after which the file stands at the member's end.
 
-def _plain_record(file: BinaryIO, offset: int, size: int) -> Span | None:
+    Deflate expands at most 1,032-fold, which bounds a piece at about 8 MiB.
+    """
+    member = zlib.decompressobj(zlib.MAX_WBITS + 16)
+    while not member.eof:
+        if file.tell() >= size:
+            raise EOFError("the file ends within a gzip member")
+        yield member.decompress(file.read(_CHUNK))
+    file.seek(-len(member.unused_data), io.SEEK_CUR)
+
+
+def _split_head(pieces: Iterator[bytes]) -> tuple[bytes, bytes]:
+    """Take pieces up to the first blank line. Returns what stands before it and after it."""
+    start = b""
+    for piece in pieces:
+        start += piece
+        head, blank_line, rest = start.partition(_BLANK_LINE)
+        if blank_line:
+            return head, rest
+        if len(start) > _MAX_HEADER_BYTES:
+            break
+    return b"", b""
+
+
+def _plain_record(file: BinaryIO, offset: int, size: int, with_content: bool) -> Span | None:
     file.seek(offset)
     start = file.read(_CHUNK)
     if _BLANK_LINE not in start:
@@ -108,7 +143,7 @@ def _plain_record(file: BinaryIO, offset: int, size: int) -> Span | None:
         return None
     length = file.tell() - offset
     file.seek(content_start)
-    return Span(offset, length, headers, file.read(n_bytes))
+    return Span(offset, length, headers, file.read(n_bytes) if with_content else None)
 
 
 def _headers(head: bytes) -> dict[str, str] | None:
