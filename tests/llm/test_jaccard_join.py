@@ -173,3 +173,10 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
 def test_senseless_parameters_are_refused(spark, options):
     with pytest.raises(ValueError):
         JaccardJoin(documents(spark, []), **options)
+
+
+def test_much_repeated_rows_are_verified_once(spark):
+    text = prose(random.Random(11), 200)
+    rows = [(1, text), (2, f"{text} more")] * 40 + [(3, f"{text} else"), (4, "far apart")]
+    join = JaccardJoin(small_table(spark, rows, "doc_id bigint, text string"))
+    assert tuples(join.links(), "left", "right") == [(1, 2), (1, 3), (2, 3)]

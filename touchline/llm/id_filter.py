@@ -16,6 +16,11 @@ def probably_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _marked(docs, ids).where("marked").select("row.*")
 
 
+def surely_not_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that ``probably_among`` leaves out."""
+    return _marked(docs, ids).where("NOT marked").select("row.*")
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Exactly the rows whose ``doc_id`` is null or not in ``ids``. Reads both inputs twice."""
     marked = _marked(docs, ids)

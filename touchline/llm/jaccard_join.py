@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import group_sums, mix
 from touchline.llm.components import connected_components, with_component
 from touchline.llm.counters import count_over_texts
-from touchline.llm.id_filter import probably_among, without_ids
+from touchline.llm.id_filter import probably_among, surely_not_among, without_ids
 from touchline.llm.prefix_signatures import (
     FREQUENT_BIT,
     LEVEL_MASK,
@@ -60,20 +60,20 @@ class JaccardJoin:
     ):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("need at least one word per shingle and a threshold in (0, 1]")
-        self._texts = ids_and_texts(docs)
         self._width = shingle_words
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._tile_rows = tile_rows
 
-        scheme = PrefixScheme(self._threshold)
-        self._sets = materialize(_profiles(self._texts, shingle_words, scheme))
+        texts, scheme = ids_and_texts(docs), PrefixScheme(self._threshold)
+        self._sets = materialize(_profiles(texts, shingle_words, scheme))
         self._linkable = self._sets.where("doc_id IS NOT NULL AND n_shingles > 0")
+        self._texts = _each_row_once(texts.dropna(), self._linkable.select("doc_id"))
         self._representatives = materialize(
             self._linkable.groupBy("digest", "n_shingles").agg(
                 F.min("doc_id").alias("doc_id"), F.first("levels").alias("levels")
             )
         )
-        signatures = _signatures(self._texts.dropna(), shingle_words, scheme, sketch_cells)
+        signatures = _signatures(self._texts, shingle_words, scheme, sketch_cells)
         bitmaps = self._representatives.select("doc_id", "n_shingles", F.inline("levels"))
         members = materialize(_circles(signatures).join(bitmaps, ["doc_id", "level"]))
         self._members = materialize(self._within_reach(members))
@@ -198,6 +198,18 @@ def drop_near_duplicates(
     return kept.union(rows.join(repeated, "doc_id").groupBy("doc_id").agg(first).select("row.*"))
 
 
+def _each_row_once(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Merge repeated rows, whose repeats would crowd one task and be verified pair by pair.
+
+    Texts whose id occurs only once stay clear of the shuffle.
+    """
+    repeated = materialize(ids.groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return texts
+    merged = materialize(probably_among(texts, repeated).distinct())
+    return surely_not_among(texts, repeated).union(merged)
+
+
 def _profiles(texts: DataFrame, width: int, scheme: PrefixScheme) -> DataFrame:
     """The size, a 128-bit digest and the parity bitmaps of every row's set."""
 
