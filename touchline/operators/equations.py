@@ -22,13 +22,11 @@ _UNKNOWN, _OTHER = ["season", "unknown"], ["season", "other"]
 class Equations:
     """The equations of any number of seasons of any size. Close them when done.
 
-    ``totals`` has a row per unknown, with the sums of the links' further columns.
+    The steps are stored on ``bench``, where a solution lasts until the next one is sought.
     """
 
-    def __init__(self, links: DataFrame):
-        self.totals = materialize(_sum_by_unknown(links.drop("other", "weight")))
-        self._is_empty = self.totals.isEmpty()
-        self._bench = Workbench()
+    def __init__(self, links: DataFrame, bench: Workbench):
+        self._bench = bench
         self._salt = Salt(links, _OTHER, [*_UNKNOWN, "other"])
         # Partitioned once by the join key, the links stay put and each step moves only a vector.
         self._links = self._salt.partition(links.select(*_UNKNOWN, "other", "weight")).persist()
@@ -37,26 +35,27 @@ class Equations:
         """Release the cached links."""
         self._links.unpersist()
 
-    def linked_sums(
-        self, name: str, unknowns: DataFrame, value: Column, **measures: Column
+    def _linked_sums(
+        self, unknowns: DataFrame, value: Column, **measures: Column
     ) -> tuple[DataFrame, dict[str, float]]:
         """The unknowns with ``linked``, the weighted sum of ``value`` over each one's links, and
-        the aggregates ``measures`` over them. The table lasts until ``name`` is used again."""
-        if self._is_empty:
-            return unknowns.withColumn("linked", F.lit(0.0)), dict.fromkeys(measures, 0.0)
+        the aggregates ``measures`` over them."""
         values = unknowns.select("season", F.col("unknown").alias("other"), value.alias("value"))
         term = (F.col("weight") * F.col("value")).alias("linked")
-        terms = self._salt.join(self._links, values).select(*_UNKNOWN, term)
-        summed = _sum_by_unknown(unknowns.drop("linked").unionByName(terms, True))
+        terms = self._salt.join(self._links, values.hint("shuffle_hash")).select(*_UNKNOWN, term)
+        summed = _sum_by_unknown(unknowns.withColumn("linked", F.lit(0.0)).unionByName(terms, True))
         observed = Observation()
         named = (measure.alias(title) for title, measure in measures.items())
-        return self._bench.replace(name, summed.observe(observed, *named)), observed.get
+        return self._bench.replace("search", summed.observe(observed, *named)), observed.get
 
     def solve(self, unknowns: DataFrame, tolerance: float) -> DataFrame:
         """Add ``x`` to unknowns that have a ``diagonal`` and a ``target``.
 
         This is the variant of Chronopoulos and Gear (1989), which needs one pass per step.
         """
+        if self._links.isEmpty():
+            solved = unknowns.withColumn("x", F.col("target") / F.col("diagonal"))
+            return self._bench.replace("search", solved)
         residual = F.col("residual")
         scaled = residual / F.col("diagonal")
         scaled_image = residual + F.col("linked")
@@ -69,7 +68,7 @@ class Equations:
         state = unknowns.withColumns({**start, "residual": F.col("target")})
         last_size, step = math.inf, 1.0
         for _ in range(_MAX_STEPS):
-            state, found = self.linked_sums("search", state, scaled, **measures)
+            state, found = self._linked_sums(state, scaled, **measures)
             size, curvature, worst = itemgetter("size", "curvature", "worst")(found)
             if worst <= tolerance:
                 return state.select(*unknowns.columns, "x")

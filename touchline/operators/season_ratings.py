@@ -1,6 +1,8 @@
 """Ratings of every team within a season, adjusted for the opponents it met.
 
-Each season stands alone. Within it a team is its exact name, across leagues.
+Each season stands alone. Within it a team is its exact name, across leagues. The teams of a single
+block are eliminated inside it, and the equations that remain, those of the shared teams, are solved
+across the cluster.
 """
 
 from contextlib import closing
@@ -9,23 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.results import LOSS, WIN, is_labelled
+from touchline.operators import goal_blocks
+from touchline.operators.blocks import SEASON_TEAM, Blocks, for_first
 from touchline.operators.equations import Equations
 from touchline.operators.form import to_team_rows
-from touchline.sources.scratch import materialize
-
-# Every team is treated as having also scored and conceded this many goals, exactly as expected.
-PRIOR_GOALS = 5
+from touchline.operators.goal_blocks import (
+    ATTACK,
+    DEFENCE,
+    GOAL_RESIDUAL,
+    MAX_NEWTON_STEPS,
+    PRIOR_GOALS,
+)
+from touchline.sources.scratch import Workbench, materialize
 
 # No Colley rating is further from the exact one than half of this.
 _COLLEY_RESIDUAL = 2e-6
 
-# Nor is an attack or defence rating, relative to its size, further than this over PRIOR_GOALS.
-_GOAL_RESIDUAL = 5e-4
-
-# Real scores take about five steps; absurd ones, such as a billion goals, take over a hundred.
-_MAX_NEWTON_STEPS = 1000
-
-_ATTACK, _DEFENCE = "A", "D"
 _HAS_SCORE = "home_team != away_team AND fthg >= 0 AND ftag >= 0"
 
 
@@ -48,8 +49,10 @@ def colley_ratings(matches: DataFrame) -> DataFrame:
     )
     # The unknown is the rating minus 0.5.
     equation = {"diagonal": 2.0 + F.col("n_matches"), "target": (F.col("won") - F.col("lost")) / 2}
-    with closing(Equations(links)) as equations:
-        solved = equations.solve(equations.totals.withColumns(equation), _COLLEY_RESIDUAL)
+    sums = (F.sum(name).alias(name) for name in ("n_matches", "won", "lost"))
+    totals = materialize(links.groupBy("season", "unknown").agg(*sums))
+    with closing(Equations(links, Workbench())) as equations:
+        solved = equations.solve(totals.withColumns(equation), _COLLEY_RESIDUAL)
     rated = solved.withColumns({"team": F.col("unknown"), "rating": 0.5 + F.col("x")})
     return rated.select("season", "team", "n_matches", "won", "lost", "rating")
 
@@ -61,18 +64,26 @@ def attack_defence_ratings(matches: DataFrame) -> DataFrame:
     defence. The ratings make every team's expected goals, for and against, match the real ones
     once ``PRIOR_GOALS`` are added. They are found by Newton's method on their logarithms.
     """
-    with closing(Equations(_goal_links(matches))) as equations:
-        solved = _fit_goals(equations)
-
-    def of_role(role: str, name: str) -> Column:
-        return F.max(F.when(F.col("unknown").startswith(role), F.col(name)))
-
-    return solved.groupBy("season", F.substr("unknown", F.lit(2)).alias("team")).agg(
-        F.max("n_matches").alias("n_matches"),
-        of_role(_ATTACK, "goals").alias("gf"),
-        of_role(_DEFENCE, "goals").alias("ga"),
-        of_role(_ATTACK, "rating").alias("attack"),
-        of_role(_DEFENCE, "rating").alias("defence"),
+    blocks = Blocks(
+        matches.where(_HAS_SCORE),
+        first_at_home=for_first(F.lit(1), F.lit(0)),
+        second_at_home=for_first(F.lit(0), F.lit(1)),
+        first_goals=for_first(F.col("fthg"), F.col("ftag")),
+        second_goals=for_first(F.col("ftag"), F.col("fthg")),
+        home_goals=F.col("fthg"),
+    )
+    # One row per season, of which names and dates allow fewer than 20,000.
+    weighted = blocks.spread.join(F.broadcast(_block_baselines(blocks.rows)), "season").persist()
+    try:
+        shared = _fit_shared_teams(blocks, weighted)
+    finally:
+        weighted.unpersist()
+    totals = (F.sum(name).alias(name) for name in ("n_matches", "gf", "ga"))
+    return (
+        blocks.with_shared(weighted, shared)
+        .mapInArrow(goal_blocks.team_ratings, goal_blocks.TEAM_RATINGS)
+        .groupBy(*SEASON_TEAM)
+        .agg(*totals, F.max("attack").alias("attack"), F.max("defence").alias("defence"))
     )
 
 
@@ -82,52 +93,57 @@ def goal_baselines(matches: DataFrame) -> DataFrame:
     return matches.where(_HAS_SCORE).groupBy("season").agg(*means)
 
 
-def _goal_links(matches: DataFrame) -> DataFrame:
-    """Link each attack with the defences it met, both ways, weighted by the baseline goals."""
-    is_home = F.col("is_home") == 1
-    pairings = materialize(
-        to_team_rows(matches.where(_HAS_SCORE))
-        .groupBy("season", "team", "opponent")
-        .agg(
-            F.count("*").alias("n_matches"),
-            F.sum("gf").alias("goals"),
-            F.count_if(is_home).alias("n_home"),
-            F.sum(F.when(is_home, F.col("gf")).otherwise(0)).alias("home_goals"),
-        )
-    )
-    # One row per season, of which names and dates allow fewer than 20,000.
-    means = pairings.groupBy("season").agg(
-        (F.sum("home_goals") / F.sum("n_home")).alias("home_mean"),
-        ((F.sum("goals") - F.sum("home_goals")) / F.sum("n_home")).alias("away_mean"),
-    )
-    n_home, n_away = F.col("n_home"), F.col("n_matches") - F.col("n_home")
-    attack, defence = F.concat(F.lit(_ATTACK), "team"), F.concat(F.lit(_DEFENCE), "opponent")
-    return pairings.join(F.broadcast(means), "season").select(
-        "season",
-        F.stack(F.lit(2), attack, defence, defence, attack).alias("unknown", "other"),
-        "n_matches",
-        "goals",
-        (n_home * F.col("home_mean") + n_away * F.col("away_mean")).alias("weight"),
+def _block_baselines(blocks: DataFrame) -> DataFrame:
+    """``goal_baselines`` without another pass over the matches."""
+
+    def total(name: str) -> Column:
+        return F.sum(F.aggregate(f"pairings.{name}", F.lit(0).cast("bigint"), lambda a, b: a + b))
+
+    n_matches = total("first_at_home") + total("second_at_home")
+    away_goals = total("first_goals") + total("second_goals") - total("home_goals")
+    return blocks.groupBy("season").agg(
+        (total("home_goals") / n_matches).alias("home_mean"),
+        (away_goals / n_matches).alias("away_mean"),
     )
 
 
-def _fit_goals(equations: Equations) -> DataFrame:
-    rating = F.col("rating")
-    real, exposure = PRIOR_GOALS + F.col("goals"), PRIOR_GOALS + F.col("linked")
-    target = exposure * F.log(real / (rating * exposure))
-    equation = {"diagonal": exposure / rating, "target": target}
+def _fit_shared_teams(blocks: Blocks, weighted: DataFrame) -> DataFrame:
+    """The ``attack`` and ``defence`` of the shared teams. Each step fits all blocks to them."""
+    rating, real, exposure = F.col("rating"), F.col("real"), F.col("exposure")
+    equation = {
+        "diagonal": exposure / rating + F.col("weight"),
+        "target": exposure * F.log(real / (rating * exposure)),
+    }
     stepped = rating * F.exp(F.greatest(F.least(F.col("x") / rating, F.lit(1.0)), F.lit(-1.0)))
-    misfit = F.max(F.abs(real / rating - exposure))
-    state = equations.totals.withColumn("rating", F.lit(1.0))
-    for _ in range(_MAX_NEWTON_STEPS):
-        state, found = equations.linked_sums("ratings", state, rating, worst=misfit)
-        if found["worst"] <= _GOAL_RESIDUAL:
-            return state
-        solved = equations.solve(state.withColumns(equation), _step_tolerance(found["worst"]))
-        state = solved.withColumn("rating", stepped).drop("x", *equation)
-    raise ArithmeticError(f"the ratings did not settle in {_MAX_NEWTON_STEPS} Newton steps")
+    by_role = [
+        F.max(F.when(F.col("unknown").startswith(role), stepped)).alias(name)
+        for role, name in ((ATTACK, "attack"), (DEFENCE, "defence"))
+    ]
+    bench = Workbench()
+    shared = blocks.shared_teams.withColumns({"attack": F.lit(1.0), "defence": F.lit(1.0)})
+    for _ in range(MAX_NEWTON_STEPS):
+        bordering = blocks.with_shared(weighted, shared).where(F.size("shared") > 0)
+        links = bordering.mapInArrow(goal_blocks.shared_links, goal_blocks.SHARED_LINKS)
+        links = bench.replace("links", links)
+        unknowns = (
+            links.where("unknown = other")
+            .groupBy("season", "unknown")
+            .agg(
+                F.max(rating).alias("rating"),
+                F.sum("weight").alias("weight"),
+                (PRIOR_GOALS + F.sum("goals")).alias("real"),
+                (PRIOR_GOALS + F.sum(exposure)).alias("exposure"),
+            )
+        )
+        worst = unknowns.agg(F.max(F.abs(real / rating - exposure))).first()[0] or 0.0
+        if worst <= GOAL_RESIDUAL:
+            return shared
+        with closing(Equations(links.where("unknown != other"), bench)) as equations:
+            solved = equations.solve(unknowns.withColumns(equation), _step_tolerance(worst))
+        shared = solved.groupBy("season", F.substr("unknown", F.lit(2)).alias("team")).agg(*by_role)
+    raise ArithmeticError(f"the ratings did not settle in {MAX_NEWTON_STEPS} Newton steps")
 
 
 def _step_tolerance(worst_residual: float) -> float:
     """Early Newton steps are rough anyway, so their equations are solved only roughly."""
-    return max(min(worst_residual, PRIOR_GOALS) / 100, _GOAL_RESIDUAL / 2)
+    return max(min(worst_residual, PRIOR_GOALS) / 100, GOAL_RESIDUAL / 2)

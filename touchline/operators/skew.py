@@ -88,6 +88,11 @@ class Salt:
             return rows.repartition(*self._keys)
         return self._scattered(rows).repartition(*self._keys, _SALT)
 
+    @property
+    def slice_number(self) -> Column:
+        """Which of its key's slices a row of the crowded table falls in."""
+        return F.pmod(F.hash(*self._identity), self._n_salts)
+
     @cached_property
     def _n_salts(self) -> Column:
         slices = constant(self._crowded, "map<string, int>")[key_hash(self._keys).cast("string")]
@@ -96,7 +101,7 @@ class Salt:
     def _scattered(self, rows: DataFrame) -> DataFrame:
         if _SALT in rows.columns:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.hash(*self._identity), self._n_salts))
+        return rows.withColumn(_SALT, self.slice_number)
 
 
 def salted_join(

@@ -22,6 +22,11 @@ def max_slices(spark: SparkSession) -> int:
     return min(_SLICES_PER_PARTITION * partitions, _SLICE_LIMIT)
 
 
+def n_tasks(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """The number of shuffle partitions, raised until an even share of the rows is small enough."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_rows // rows_per_task))
+
+
 def max_task_rows(spark: SparkSession, total_rows: int) -> int:
     """The most rows of a table that one task may solve in memory; more take the whole cluster.
 
