@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from touchline.functions.poisson import result_probabilities
 from touchline.functions.probabilities import predict_label
 from touchline.functions.results import DRAW, LOSS, WIN
+from touchline.operators.layout import present
 from touchline.operators.ordered import first_rows
 from touchline.operators.season_ratings import attack_defence_ratings, goal_baselines
 from touchline.operators.skew import Salt, salted_join
 from touchline.operators.standings import COMPETITION
-from touchline.schema import MATCH_KEY, PROBABILITIES, ROW_ID
+from touchline.schema import GOALS, MATCH_KEY, PROBABILITIES, ROW_ID
 from touchline.sources.scratch import materialize
 
 # The trials of one league season are shared among so many tasks.
@@ -35,7 +36,8 @@ def forecast_goals(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
     fixtures = materialize(fixtures)
     # Names and dates allow fewer than 20,000 seasons.
     seasons = [season for (season,) in fixtures.select("season").distinct().collect()]
-    matches = matches.where(F.col("season").isin(seasons))
+    needed = present(matches, [*COMPETITION, "home_team", "away_team", *GOALS])
+    matches = materialize(matches.where(F.col("season").isin(seasons)).select(*needed))
     ratings = attack_defence_ratings(matches).select("season", "team", "attack", "defence")
     rated = fixtures.join(F.broadcast(goal_baselines(matches)), "season", "left")
     for side in ("home", "away"):
