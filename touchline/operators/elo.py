@@ -1,8 +1,8 @@
 """Elo ratings that are settled at the end of each calendar month.
 
-Months depend on one another, but the matches of one month do not. The matches are summed once
-into pairings per month. A table of ratings is then advanced through the calendar, by two joins and
-one aggregation a month, and at the end every match looks up the ratings of its month.
+Months depend on one another, but the matches of one month do not. Each month is one job, which
+settles the ratings from the month before and looks them up for its own matches. The ratings grow
+with the number of teams, so they are never broadcast, and teams go by number to keep rows small.
 """
 
 from collections.abc import Sequence
@@ -16,11 +16,8 @@ from touchline.functions.results import home_result, is_labelled
 from touchline.operators.skew import Salt
 from touchline.schema import ROW_ID
 from touchline.sources.scratch import materialize, scratch_folder
-from touchline.sources.tables import small_table
 
 _SIDES = ("home", "away")
-# A team's rating during a month in which it plays, and its rating after the month.
-_RATINGS = "team string, elo double, next_elo double"
 
 
 @dataclass(frozen=True)
@@ -55,57 +52,62 @@ def elo_ratings(
             ((home_result() + 1) / 2).alias("home_score"),
         )
     )
-    ratings, rated = _monthly_ratings(games, rules), games
-    for side in _SIDES:
-        keys = [f"{side}_team", "month"]
-        rated = Salt(games, keys, ids).join(rated, ratings.toDF(*keys, f"{side}_elo"))
+    spark, folder = games.sparkSession, scratch_folder(games.sparkSession)
+    numbered = _with_team_numbers(games, ids)
+    numbered.hint("rebalance", "month").write.partitionBy("month").parquet(f"{folder}/games")
+    read_games = spark.read.schema(numbered.drop("month").schema).parquet
+
+    step = _MonthStep(read_games(f"{folder}/games"), ids, rules)
+    ledger, paths = step.empty_ledger, []
+    read_ledger = spark.read.schema(ledger.schema).parquet
+    for month in sorted(month for (month,) in games.select("month").distinct().collect()):
+        paths.append(f"{folder}/ledgers/{month}")
+        step.advance(ledger, read_games(f"{folder}/games/month={month}")).write.parquet(paths[-1])
+        ledger = read_ledger(paths[-1])
+    rated = read_ledger(*paths).where(F.col("home_team").isNotNull())
     expected = rules.home_expected(F.col("home_elo"), F.col("away_elo")).alias("home_expected")
     return rated.select(*ids, "home_elo", "away_elo", expected)
 
 
-def _monthly_ratings(games: DataFrame, rules: EloRules) -> DataFrame:
-    """``team``, ``month`` and ``elo`` for every month in which a team plays."""
-    spark, folder = games.sparkSession, scratch_folder(games.sparkSession)
-    pairings = games.groupBy("month", "home_team", "away_team").agg(
-        F.count("*").alias("n_matches"), F.sum("home_score").alias("home_score")
-    )
-    pairings.hint("rebalance", "month").write.partitionBy("month").parquet(f"{folder}/pairings")
-    read_pairings = spark.read.schema(pairings.drop("month").schema).parquet
-    read_ratings = spark.read.schema(_RATINGS).parquet
-
-    months = sorted(month for (month,) in games.select("month").distinct().collect())
-    if not months:
-        return small_table(spark, [], "team string, month int, elo double")
-    step = _MonthStep(read_pairings(f"{folder}/pairings"), rules)
-    ratings = small_table(spark, [], _RATINGS)
-    for month in months:
-        path = f"{folder}/ratings/month={month}"
-        step.settle(ratings, read_pairings(f"{folder}/pairings/month={month}")).write.parquet(path)
-        ratings = read_ratings(path)
-    return read_ratings(f"{folder}/ratings").select("team", "month", "elo").dropna(subset="elo")
+def _with_team_numbers(games: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Replace each team's name by a number of its own."""
+    names = games.select(F.explode(F.array("home_team", "away_team"))).distinct()
+    numbers = materialize(names.withColumn("number", F.monotonically_increasing_id()))
+    numbered = games
+    for team in (f"{side}_team" for side in _SIDES):
+        lookup = numbers.toDF(team, "number").hint("shuffle_hash")
+        numbered = Salt(games, [team], ids).join(numbered, lookup)
+        numbered = numbered.withColumn(team, F.col("number")).drop("number")
+    return numbered
 
 
 class _MonthStep:
-    """The plan that takes the ratings through one month. Its expressions are built only once."""
-
-    def __init__(self, all_pairings: DataFrame, rules: EloRules):
-        teams = {side: f"{side}_team" for side in _SIDES}
-        self._salts = {side: Salt(all_pairings, [teams[side]], [*teams.values()]) for side in teams}
-        start, n_matches = F.lit(rules.start), F.sum("n_matches")
-        expected = rules.home_expected(F.coalesce("home_elo", start), F.coalesce("away_elo", start))
-        surprise = F.col("home_score") - F.col("n_matches") * expected
-        sides = F.stack(F.lit(2), "home_team", surprise, "away_team", -surprise)
+    """The plan that takes the ratings through one month. Its expressions are built only once.
+
+    A month's ledger has two kinds of rows: its matches with both sides' ratings, and the ``elo``
+    that each ``team`` seen in an earlier month has during this one.
+    """
+
+    def __init__(self, all_games: DataFrame, ids: Sequence[str], rules: EloRules):
+        self._salts = {side: Salt(all_games, [f"{side}_team"], ids) for side in _SIDES}
+        start = F.lit(rules.start).cast("double")
+        self._debuts = {f"{side}_elo": F.coalesce(f"{side}_elo", start) for side in _SIDES}
+        self.empty_ledger = all_games.limit(0).withColumns(
+            {**dict.fromkeys([*self._debuts, "elo"], start), "team": F.col("home_team")}
+        )
+        surprise = F.col("home_score") - rules.home_expected(F.col("home_elo"), F.col("away_elo"))
+        sides = F.stack(F.lit(2), F.coalesce("team", "home_team"), surprise, "away_team", -surprise)
         self._sides = sides.alias("team", "surprise")
 
-        before = F.coalesce(F.max("next_elo"), start)
-        gain = F.least(F.lit(rules.k), rules.monthly_cap / n_matches) * F.sum("surprise")
-        self._elo = F.when(n_matches > 0, before).alias("elo")
-        self._next_elo = (before + F.zeroifnull(gain)).alias("next_elo")
+        k = F.least(F.lit(rules.k), F.try_divide(F.lit(rules.monthly_cap), F.count("surprise")))
+        gain = F.zeroifnull(k * F.sum("surprise"))
+        self._settled = (F.coalesce(F.max("elo"), start) + gain).alias("elo")
 
-    def settle(self, ratings: DataFrame, pairings: DataFrame) -> DataFrame:
-        """The ratings after a month with these pairings. Idle teams keep theirs."""
-        carried = ratings.drop("elo")
+    def advance(self, ledger: DataFrame, games: DataFrame) -> DataFrame:
+        """The ledger of a month with these games, from the last. Idle teams keep their rating."""
+        sides = ledger.select(self._sides, "elo").where("team IS NOT NULL")
+        ratings = sides.groupBy("team").agg(self._settled)
         for side, salt in self._salts.items():
-            pairings = salt.join(pairings, carried.toDF(f"{side}_team", f"{side}_elo"), "left")
-        sides = pairings.select(self._sides, "n_matches")
-        return sides.unionByName(carried, True).groupBy("team").agg(self._elo, self._next_elo)
+            lookup = ratings.toDF(f"{side}_team", f"{side}_elo").hint("shuffle_hash")
+            games = salt.join(games, lookup, "left")
+        return games.withColumns(self._debuts).unionByName(ratings, allowMissingColumns=True)
