@@ -10,11 +10,10 @@ from contextlib import closing
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.results import LOSS, WIN, is_labelled
+from touchline.functions.results import is_labelled
 from touchline.operators import goal_blocks
 from touchline.operators.blocks import SEASON_TEAM, Blocks, for_first
 from touchline.operators.equations import Equations
-from touchline.operators.form import to_team_rows
 from touchline.operators.goal_blocks import (
     ATTACK,
     DEFENCE,
@@ -29,6 +28,63 @@ _COLLEY_RESIDUAL = 2e-6
 
 _HAS_SCORE = "home_team != away_team AND fthg >= 0 AND ftag >= 0"
 
+# For each team of a block, its record against each opponent.
+_MEETINGS = """transform(teams, (team, i) -> transform(
+    filter(pairings, p -> p.first = i OR p.second = i),
+    p -> struct(
+        p.first + p.second - i AS other,
+        p.n_matches AS n_matches,
+        if(p.first = i, p.first_won, p.second_won) AS won,
+        if(p.first = i, p.second_won, p.first_won) AS lost)))"""
+
+_RECORDS = """transform(meetings, own -> struct(
+    aggregate(own.n_matches, 0L, (total, n) -> total + n) AS n_matches,
+    aggregate(own.won, 0L, (total, n) -> total + n) AS won,
+    aggregate(own.lost, 0L, (total, n) -> total + n) AS lost))"""
+
+# Colley's equations for the ratings minus 0.5, each ending in its target. The 2 on the diagonal of
+# a shared team is added later, once for all of its blocks.
+_COLLEY_MATRIX = """transform(
+    transform(meetings, own -> map_from_arrays(own.other, own.n_matches)),
+    (against, i) -> array_append(
+        transform(teams, (team, j) -> double(if(
+            i = j,
+            records[i].n_matches + if(array_contains(shared.place, i), 0, 2),
+            -coalesce(try_element_at(against, j), 0L)))),
+        (records[i].won - records[i].lost) / 2))"""
+
+# Gauss-Jordan elimination of the block's own teams, after which each equation holds only its own
+# team and shared ones. The matrix is diagonally dominant, so it needs no pivoting.
+_ELIMINATED = """aggregate(
+    array_except(sequence(0, size(teams) - 1), shared.place),
+    matrix,
+    (m, k) -> transform(
+        transform(m, (equation, i) -> if(i = k, 0D, equation[k] / m[k][k])),
+        (factor, i) -> if(factor = 0, m[i], zip_with(m[i], m[k], (a, b) -> a - factor * b))),
+    m -> transform(m, (equation, i) -> struct(
+        equation[i] AS diagonal,
+        equation[size(teams)] AS target,
+        transform(shared.place, j -> if(i = j, 0D, equation[j])) AS weights)))"""
+
+_SHARED_EQUATIONS = """inline(transform(shared.place, i -> struct(
+    teams[i] AS unknown,
+    equations[i].diagonal AS diagonal,
+    equations[i].target AS target,
+    filter(
+        zip_with(
+            shared.place, equations[i].weights, (j, w) -> struct(teams[j] AS other, w AS weight)),
+        link -> link.weight != 0) AS links)))"""
+
+_SUBSTITUTED = """inline(transform(equations, (equation, i) -> struct(
+    teams[i] AS team,
+    records[i] AS record,
+    coalesce(
+        get(filter(shared, seat -> seat.place = i), 0).x,
+        aggregate(
+            zip_with(equation.weights, shared.x, (w, x) -> w * x),
+            equation.target,
+            (rest, term) -> rest - term) / equation.diagonal) AS x)))"""
+
 
 def colley_ratings(matches: DataFrame) -> DataFrame:
     """The Colley rating of each team from its wins and losses; a season's ratings average 0.5.
@@ -36,25 +92,36 @@ def colley_ratings(matches: DataFrame) -> DataFrame:
     For all teams at once, ``(2 + matches) * rating`` equals ``1 + (won - lost) / 2`` plus the
     rating of the opponent in each match.
     """
-    games = matches.where(is_labelled() & (F.col("home_team") != F.col("away_team")))
-    links = materialize(
-        to_team_rows(games)
-        .groupBy("season", F.col("team").alias("unknown"), F.col("opponent").alias("other"))
-        .agg(
-            F.sum(F.lit(-1.0)).alias("weight"),
-            F.count("*").alias("n_matches"),
-            F.count_if(F.col("points") == WIN).alias("won"),
-            F.count_if(F.col("points") == LOSS).alias("lost"),
-        )
+    home_won, away_won = F.col("ftr") == "H", F.col("ftr") == "A"
+    blocks = Blocks(
+        matches.where(is_labelled() & (F.col("home_team") != F.col("away_team"))),
+        n_matches=F.lit(1),
+        first_won=for_first(home_won, away_won),
+        second_won=for_first(away_won, home_won),
+    )
+    reduced = materialize(
+        blocks.with_shared(blocks.spread)
+        .withColumn("meetings", F.expr(_MEETINGS))
+        .withColumn("records", F.expr(_RECORDS))
+        .withColumn("matrix", F.expr(_COLLEY_MATRIX))
+        .withColumn("equations", F.expr(_ELIMINATED))
+        .select("season", "block", "teams", "shared", "records", "equations")
     )
-    # The unknown is the rating minus 0.5.
-    equation = {"diagonal": 2.0 + F.col("n_matches"), "target": (F.col("won") - F.col("lost")) / 2}
-    sums = (F.sum(name).alias(name) for name in ("n_matches", "won", "lost"))
-    totals = materialize(links.groupBy("season", "unknown").agg(*sums))
+    parts = materialize(reduced.selectExpr("season", _SHARED_EQUATIONS))
+    unknowns = parts.groupBy("season", "unknown").agg(
+        (2 + F.sum("diagonal")).alias("diagonal"), F.sum("target").alias("target")
+    )
+    links = parts.select("season", "unknown", F.inline("links"))
     with closing(Equations(links, Workbench())) as equations:
-        solved = equations.solve(totals.withColumns(equation), _COLLEY_RESIDUAL)
-    rated = solved.withColumns({"team": F.col("unknown"), "rating": 0.5 + F.col("x")})
-    return rated.select("season", "team", "n_matches", "won", "lost", "rating")
+        solved = equations.solve(unknowns, _COLLEY_RESIDUAL)
+    totals = (F.sum(f"record.{name}").alias(name) for name in ("n_matches", "won", "lost"))
+    shared = solved.selectExpr("season", "unknown AS team", "x")
+    return (
+        blocks.with_shared(reduced.drop("shared"), shared)
+        .selectExpr("season", _SUBSTITUTED)
+        .groupBy(*SEASON_TEAM)
+        .agg(*totals, (0.5 + F.max("x")).alias("rating"))
+    )
 
 
 def attack_defence_ratings(matches: DataFrame) -> DataFrame:
