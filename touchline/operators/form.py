@@ -5,9 +5,12 @@ the places and adds nothing, and a sum without any known value is null. ``ids``
 that identify a match row; they order the copies of a repeated match.
 """
 
-from collections.abc import Collection, Sequence
-from itertools import pairwise
+from collections.abc import Collection, Iterator, Sequence
+from itertools import batched, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ DEBUT_REST_DAYS = 7
 _MEASURES = ("points", "gf", "ga")
 _TEAM_DAY = ["team", "match_date"]
 _THINNED_GAPS = 16
+_BATCHES_PER_CHUNK = 16
 _BEFORE_ALL_DAYS = -(2**31)
 
 
@@ -173,8 +177,35 @@ def thinned_for_days(
         F.lit(None).cast("int"),
     )
     alone = F.when(F.col("_gap").isNull(), F.struct(*ids))
-    grouped = team_rows.where(day <= edges[-1]).withColumn("_gap", gap).withColumn("_alone", alone)
-    return latest_appearances(grouped, ["team", "_gap", "_alone"], ids).select(*team_rows.columns)
+    placed = team_rows.where(day <= edges[-1]).withColumn("_gap", gap)
+    keys = ["team", "_gap", "_alone"]
+    grouped = _thinned_in_chunks(placed, ids).withColumn("_alone", alone).repartition(*keys)
+    return latest_appearances(grouped, keys, ids).select(*team_rows.columns)
+
+
+def _thinned_in_chunks(team_rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Within every few batches of rows, keep only the last five of each team and ``_gap``.
+
+    Spark's own thinning ahead of a window sorts all that a task reads, which for compact files is
+    tens of millions of rows. This takes the same memory however much a task reads.
+    """
+    newest_first = [("_group", "ascending"), ("match_date", "descending"), ("is_home", "ascending")]
+    newest_first += [(name, "descending") for name in ("opponent", *ids)]
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.concat_batches, batched(batches, _BATCHES_PER_CHUNK)):
+            team, gap = (
+                chunk[name].dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+                for name in ("team", "_gap")
+            )
+            group = (team << 32) + gap
+            order = pc.sort_indices(chunk.append_column("_group", pa.array(group)), newest_first)
+            order = order.to_numpy()
+            is_surplus = np.zeros(len(chunk), bool)
+            is_surplus[order[FORM_SPAN:]] = group[order[FORM_SPAN:]] == group[order[:-FORM_SPAN]]
+            yield chunk.filter(pc.or_(pa.array(~is_surplus), chunk["_gap"].is_null()))
+
+    return team_rows.mapInArrow(thin, team_rows.schema)
 
 
 def current_form(team_rows: DataFrame, ids: Sequence[str] = ROW_ID) -> DataFrame:
