@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.functions.dates import month_number
 from touchline.operators.cleaning import listed_matches
 from touchline.operators.form import current_form, recent_form, to_team_rows
-from touchline.operators.skew import salted_join
+from touchline.operators.sieve import without_keys
 from touchline.operators.updates import MATCH_STATE, SOURCE_ID, loaded_results, updated_results
 from touchline.schema import GOALS, MATCH_KEY
 from touchline.sources.keyed_table import KeyedTable
@@ -20,6 +20,7 @@ from touchline.sources.team_calendars import (
     TeamCalendars,
     match_count,
     months_for_form,
+    near_form,
     team_partition,
 )
 from touchline.streaming.feeds import apply_changes
@@ -64,7 +65,7 @@ class _FormStore:
             loaded = materialize(loaded_results(raw).select(*_RESULT))
             self._loaded.replace(loaded)
             self._calendars.start(loaded)
-            self._form.replace(current_form(to_team_rows(loaded), SOURCE_ID))
+            self._form.replace(current_form(to_team_rows(loaded), SOURCE_ID, in_chunks=True))
 
     def apply(self, changed: DataFrame) -> None:
         """Take in the matches whose winning update may have changed."""
@@ -72,14 +73,12 @@ class _FormStore:
         in_touched_months = self._results(self._winners.partitions_of(changed))
         calendars = self._calendars.recount(changed, in_touched_months)
         teams = calendars.select("team", match_count().alias("n_matches"))
-        sides = to_team_rows(self._results(months_for_form(calendars)))
-        sides = salted_join(sides, teams.select("team"), ["team"], SOURCE_ID, "left_semi")
+        sides = near_form(to_team_rows(self._results(months_for_form(calendars))), calendars)
         # A team that has lost its last match gets a row of nulls, which replaces its old form.
         self._form.upsert(teams.join(recent_form(sides, SOURCE_ID), "team", "left"))
 
     def _results(self, months: list[int]) -> DataFrame:
         """The results of some months as they stand."""
         loaded, winners = self._loaded.read(months), self._winners.read(months)
-        addressed = winners.select(*MATCH_KEY)
-        standing = salted_join(loaded, addressed, MATCH_KEY, SOURCE_ID, "left_anti")
+        standing = without_keys(loaded, winners, MATCH_KEY, SOURCE_ID)
         return standing.unionByName(updated_results(winners).select(*_RESULT))
