@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.functions.poisson import result_probabilities
@@ -19,8 +19,10 @@ from touchline.operators.standings import COMPETITION
 from touchline.schema import GOALS, MATCH_KEY, PROBABILITIES, ROW_ID
 from touchline.sources.scratch import materialize
 
-# The trials of one league season are shared among so many tasks.
+# The trials of one league season are drawn in so many lanes. One task plays them all, unless the
+# season has so many open pairings that each lane is worth a task of its own.
 _LANES = 8
+_MAX_PAIRINGS_FOR_ONE_TASK = 2000
 _FINISHES = (
     "league string, season string, team string, points bigint, n_open bigint, place int, n bigint"
 )
@@ -70,46 +72,59 @@ def final_place_chances(
         .groupBy(*COMPETITION, "home_team", "away_team")
         .agg(F.count("*").alias("n_meetings"), *(F.max(name).alias(name) for name in PROBABILITIES))
     )
-    running = pairings.select(*COMPETITION).distinct()
-    tables = salted_join(standings, running, COMPETITION, [*COMPETITION, "team"], "left_semi")
+    lanes = list(range(_LANES))
+    shares = F.when(F.count("*") > _MAX_PAIRINGS_FOR_ONE_TASK, F.lit([[lane] for lane in lanes]))
+    running = pairings.groupBy(*COMPETITION).agg(shares.otherwise(F.lit([lanes])).alias("shares"))
     per_lane = -(-n_trials // _LANES)
 
+    def by_task(rows: DataFrame, *teams: str) -> GroupedData:
+        shared = salted_join(rows, running, COMPETITION, [*COMPETITION, *teams])
+        tasks = materialize(shared).withColumn("lanes", F.explode("shares")).drop("shares")
+        return tasks.groupBy(*COMPETITION, "lanes")
+
     def play(key: tuple, table: pa.Table, games: pa.Table) -> pa.Table:
-        rng = np.random.default_rng([seed, *(zlib.crc32(str(part).encode()) for part in key)])
-        return _finishes(table.sort_by("team"), games, per_lane, rng)
+        names = ([str(part).encode() for part in (*key[:-1], lane)] for lane in key[-1])
+        rngs = [np.random.default_rng([seed, *map(zlib.crc32, name)]) for name in names]
+        return _finishes(table.sort_by("team"), games, per_lane, rngs)
 
-    left, right = (
-        rows.withColumn("lane", F.explode(F.lit(list(range(_LANES))))).groupBy(*COMPETITION, "lane")
-        for rows in (materialize(tables), pairings)
-    )
+    left, right = by_task(standings, "team"), by_task(pairings, "home_team", "away_team")
     finishes = left.cogroup(right).applyInArrow(play, _FINISHES)
     probability = (F.sum("n") / (per_lane * _LANES)).alias("probability")
     return finishes.groupBy(*COMPETITION, "team", "place", "points", "n_open").agg(probability)
 
 
 def _finishes(
-    table: pa.Table, games: pa.Table, n_trials: int, rng: np.random.Generator
+    table: pa.Table, games: pa.Table, per_lane: int, rngs: list[np.random.Generator]
 ) -> pa.Table:
-    """How often each team of one table ends in each place."""
+    """How often each team of one table ends in each place, over the trials of some lanes."""
     n_teams = len(table)
     for side in ("home", "away"):
         games = games.append_column(side, pc.index_in(games[f"{side}_team"], table["team"]))
     games = games.drop_null().sort_by([("home", "ascending"), ("away", "ascending")])
-    points = np.repeat(table["points"].to_numpy()[:, None], n_trials, axis=1)
+    meetings = games.select(["home", "away", "n_meetings", "pred_proba_a", "pred_proba_d"])
+    draws = np.empty((len(rngs), per_lane))
+    lanes, trials = list(zip(rngs, draws, strict=True)), draws.ravel()
+    gained = np.zeros((n_teams, draws.size), np.int32)
     n_open = np.zeros(n_teams, np.int64)
-    for game in games.to_pylist():
-        limits = np.cumsum([game["pred_proba_a"], game["pred_proba_d"]])
-        results = np.digitize(rng.random((game["n_meetings"], n_trials)), limits)
-        points[game["home"]] += np.take([LOSS, DRAW, WIN], results).sum(axis=0)
-        points[game["away"]] += np.take([WIN, DRAW, LOSS], results).sum(axis=0)
-        n_open[[game["home"], game["away"]]] += game["n_meetings"]
+    for home, away, n_meetings, away_win, draw in zip(*meetings.to_pydict().values(), strict=True):
+        for _ in range(n_meetings):
+            for rng, lane in lanes:
+                rng.random(out=lane)
+            lost, won = (trials < away_win).view(np.int8), (trials >= away_win + draw).view(np.int8)
+            gained[home] += DRAW + (WIN - DRAW) * won + (LOSS - DRAW) * lost
+            gained[away] += DRAW + (WIN - DRAW) * lost + (LOSS - DRAW) * won
+        n_open[home] += n_meetings
+        n_open[away] += n_meetings
 
     scored, conceded = table["gf"].to_numpy(), table["ga"].to_numpy()
     _, by_goals = np.unique(
         np.column_stack([scored - conceded, scored]), axis=0, return_inverse=True
     )
-    merit = points * n_teams + by_goals[:, None]
-    counts = [np.bincount((merit > own).sum(axis=0), minlength=n_teams) for own in merit]
+    merit = (table["points"].to_numpy()[:, None] + gained) * n_teams + by_goals[:, None]
+    # The narrowest types that hold the values make comparing all teams several times faster.
+    merit = merit.astype(np.min_scalar_type(-1 - np.abs(merit).max(initial=0)))
+    ahead = ((merit > own).sum(axis=0, dtype=np.min_scalar_type(n_teams)) for own in merit)
+    counts = [np.bincount(n_ahead, minlength=n_teams) for n_ahead in ahead]
     listed = table.select([*COMPETITION, "team", "points"]).append_column("n_open", [n_open])
     grid = listed.take(np.repeat(np.arange(n_teams), n_teams))
     grid = grid.append_column(

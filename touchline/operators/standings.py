@@ -4,6 +4,8 @@ Teams are ranked by points, then goal difference, then goals scored; teams equal
 a place. Results come from the result code alone, and unknown goals count as 0.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +27,17 @@ def counted_matches(matches: DataFrame) -> DataFrame:
     return first_rows(needed, MATCH_KEY, [F.desc("row_id")])
 
 
-def league_standings(matches: DataFrame) -> DataFrame:
-    """The table of every league and season."""
+def league_standings(matches: DataFrame, seasons: Sequence[str] | None = None) -> DataFrame:
+    """The table of every league, in every season or only in the given ones."""
+    is_wanted = F.lit(True)
+    if seasons is not None:
+        # The last copy of a match may be filed under another season, but it has the same day.
+        is_wanted, day = F.col("season").isin(list(seasons)), F.unix_date("match_date")
+        days = matches.where(is_wanted).agg(F.collect_set(day)).first()[0]
+        matches = matches.where(day.isin(days))
     points = F.col("points")
     totals = materialize(
-        to_team_rows(counted_matches(matches))
+        to_team_rows(counted_matches(matches).where(is_wanted))
         .groupBy(*COMPETITION, "team")
         .agg(
             F.count("*").alias("played"),
