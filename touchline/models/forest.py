@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline import settings
 from touchline.functions.probabilities import predict_label
 from touchline.models.preprocessing import label_index
 from touchline.operators.layout import require_columns, require_rows
@@ -25,8 +26,13 @@ def fit_forest(
     max_depth: int = 6,
     min_leaf_rows: int = 40,
     seed: int = 42,
+    rows_per_task: int = 500_000,
 ) -> PipelineModel:
-    """Fit the forest. Large leaves keep its probabilities away from 0 and 1."""
+    """Fit the forest. Large leaves keep its probabilities away from 0 and 1.
+
+    MLlib caches the rows at many times their stored size and reads them once per level, so they are
+    dealt out to tasks of about ``rows_per_task`` at most.
+    """
     require_columns(train, [*features, "ftr"], "the training rows")
     require_rows(train, "there are no training rows: no labelled match precedes the test set")
     filled = ", ".join(
@@ -51,7 +57,11 @@ def fit_forest(
     ]
     all_classes = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
     label = label_index().cast("double").alias("_label", metadata=all_classes)
-    return Pipeline(stages=stages).fit(train.select(*features, label))
+    labelled = train.select(*features, label)
+    if (n_rows := labelled.count()) > rows_per_task:
+        n_tasks = settings.n_tasks(train.sparkSession, n_rows, rows_per_task)
+        labelled = labelled.repartition(n_tasks, F.monotonically_increasing_id())
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def predict_with_forest(forest: PipelineModel, rows: DataFrame) -> DataFrame:
