@@ -4,21 +4,30 @@ Equal scores count half in the ROC AUC, which is null without positives or witho
 Average precision is the uninterpolated step sum, and 0 without positives.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline import settings
 from touchline.functions.probabilities import one_against_rest
 from touchline.operators.ordered import with_running_sums
+from touchline.operators.skew import ROWS_SEEN_IF_CROWDED, glimpse, has_key_hash, key_hash
 from touchline.schema import CLASSES
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import small_table
 
+_RUNNING = {"tp": "positives", "fp": "negatives"}
+_MATCHES_PER_TASK = 250_000
+
 
 def class_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact ROC AUC and average precision of each class, within each group."""
-    levels = _ranked_levels(scored, by, F.col("proba"))
+    """The exact ROC AUC and average precision of each class, within each group.
+
+    With groups, ``scored`` is read more than once, so materialize it first if it is costly.
+    """
+    levels = _levels_by_group(scored, by) if by else _ranked_levels(scored, by, F.col("proba"))
     return _every_class(levels.groupBy(*by, "class_name").agg(*_areas()), by)
 
 
@@ -56,12 +65,38 @@ def approx_class_auc(
     return class_auc(scored)
 
 
+def _levels_by_group(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``_ranked_levels`` of the exact scores, in one shuffle for all groups that are not crowded.
+
+    Within a group scores seldom repeat, so its matches are far smaller than its levels.
+    """
+    seen = Counter(row[0] for row in glimpse(_numbered(scored), [key_hash(by)], ["_number"]))
+    crowded = [group for group, count in seen.items() if count >= ROWS_SEEN_IF_CROWDED]
+    is_crowded, score = has_key_hash(by, crowded), F.col("proba")
+    n_tasks = settings.n_tasks(scored.sparkSession, scored.count(), _MATCHES_PER_TASK)
+    counts = _level_counts(scored.where(~is_crowded).repartition(n_tasks, *by), by, score)
+    best_first = Window.partitionBy(*by, "class_name").orderBy(-F.col("level"))
+    so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = counts.withColumns({name: F.sum(of).over(so_far) for name, of in _RUNNING.items()})
+    if not crowded:
+        return levels
+    return levels.unionByName(_ranked_levels(scored.where(is_crowded), by, score))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_number", F.monotonically_increasing_id())
+
+
 def _ranked_levels(scored: DataFrame, by: Sequence[str], level: Column) -> DataFrame:
     """Per class and score level, the positives and negatives at it and (tp, fp) at or above it."""
-    keys = [*by, "class_name"]
-    counts = (
+    counts = materialize(_level_counts(scored, by, level))
+    return with_running_sums(counts, [*by, "class_name"], [-F.col("level")], _RUNNING)
+
+
+def _level_counts(scored: DataFrame, by: Sequence[str], level: Column) -> DataFrame:
+    return (
         scored.select(*by, one_against_rest())
-        .groupBy(*keys, level.alias("level"))
+        .groupBy(*by, "class_name", level.alias("level"))
         .agg(
             F.count_if("is_positive").alias("positives"),
             F.count_if(~F.col("is_positive")).alias("negatives"),
@@ -69,9 +104,6 @@ def _ranked_levels(scored: DataFrame, by: Sequence[str], level: Column) -> DataF
             F.max("proba").alias("highest"),
         )
     )
-    return with_running_sums(
-        materialize(counts), keys, [-F.col("level")], {"tp": "positives", "fp": "negatives"}
-    )
 
 
 def _areas() -> list[Column]:

@@ -56,7 +56,7 @@ def class_report(scored: DataFrame) -> DataFrame:
 
 
 def metrics_by(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The headline metrics and macro ROC AUC of each group. Reads ``scored`` twice."""
+    """The headline metrics and macro ROC AUC of each group. Reads ``scored`` several times."""
     # Structs compare nulls as equal, so a null league or season finds its own row.
     group = F.struct(*by)
     headline = scored.groupBy(*by).agg(F.count("*").alias("n_matches"), *headline_metrics())
