@@ -27,6 +27,7 @@ TEST_SHARE = Fraction(1, 5)
 SEED = 42
 
 _DRAW_BUCKET_BITS = 10
+_OFFSET_DIGITS = 19
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,8 @@ def split_chronological(rows: DataFrame, test_share: Fraction = TEST_SHARE) -> S
 
     A table without dates is taken in order of ``row_id`` or ``POSITION``, or else as it is read.
     """
-    order = present(rows, MATCH_KEY) if "match_date" in rows.columns else [F.lit(0)]
     rows, ids = _identified(rows)
+    order = present(rows, MATCH_KEY) if "match_date" in rows.columns else [_stretch(ids)]
 
     def quotas(sizes: Mapping[Any, int]) -> dict[Any, int]:
         return {group: math.floor(size * (1 - test_share)) for group, size in sizes.items()}
@@ -110,6 +111,14 @@ def _identified(rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
     return materialize(rows.withColumn(*ROW_ID, F.monotonically_increasing_id())), ROW_ID
 
 
+def _stretch(ids: Sequence[str]) -> Column:
+    """A value that never falls along the ids: for positions, the file split that a row is in."""
+    if tuple(ids) != tuple(POSITION):
+        return F.lit(0)
+    file, offset, _ = POSITION
+    return F.concat_ws("\0", file, F.lpad(F.col(offset).cast("string"), _OFFSET_DIGITS, "0"))
+
+
 def _is_among_first(
     rows: DataFrame,
     group: Column,
