@@ -26,7 +26,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     yield work
     last = _stage_number(spark)
     context.listenerBus().waitUntilEmpty()
-    for number in range(first + 1, last):
+    # In a long session Spark forgets skipped stages at once. They did no work.
+    for number in filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, last)):
         stage = context.statusStore().lastStageAttempt(number)
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.largest_shuffle = max(work.largest_shuffle, stage.shuffleWriteRecords())
