@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Totals over all stages, and the most rows that any one stage shuffles."""
+    """Totals over all stages, and the most rows that one stage shuffles, or receives per task."""
 
     rows_shuffled: int = 0
     largest_shuffle: int = 0
+    largest_share: float = 0
     bytes_shuffled: int = 0
     rows_written: int = 0
 
@@ -29,8 +30,10 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     # In a long session Spark forgets skipped stages at once. They did no work.
     for number in filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, last)):
         stage = context.statusStore().lastStageAttempt(number)
+        n_tasks = max(stage.numTasks(), 1)
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.largest_shuffle = max(work.largest_shuffle, stage.shuffleWriteRecords())
+        work.largest_share = max(work.largest_share, stage.shuffleReadRecords() / n_tasks)
         work.bytes_shuffled += stage.shuffleWriteBytes()
         work.rows_written += stage.outputRecords()
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import ColumnOrName, as_column
 from touchline.functions.results import form_letter, points_for_side
 from touchline.operators.cleaning import match_day
-from touchline.operators.ordered import first_rows, with_trailing
+from touchline.operators.ordered import first_rows, spread_for_sort, with_trailing
 from touchline.operators.skew import salted_join
 from touchline.schema import FORM, ROW_ID
 
@@ -92,14 +92,18 @@ def with_form(
     ids: Sequence[str] = ROW_ID,
     span: int = FORM_SPAN,
     debut_rest: int = DEBUT_REST_DAYS,
+    n_rows: int = 0,
 ) -> DataFrame:
-    """Add ``prev_date``, ``rest_days`` and the sums over the team's ``span`` preceding rows."""
+    """Add ``prev_date``, ``rest_days`` and the sums over the team's ``span`` preceding rows.
+
+    ``n_rows``, if known, sizes the tasks that sort the team rows.
+    """
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         sums = rolling_sums(window.rowsBetween(-span, -1), f"{{}}_last{span}")
         return {"prev_date": F.lag("match_date").over(window), **sums}
 
-    form = with_trailing(team_rows, ["team"], appearance_order(ids), ids, span, columns)
+    form = with_trailing(team_rows, ["team"], appearance_order(ids), ids, span, columns, n_rows)
     return form.withColumn("rest_days", rest_days("prev_date", debut_rest))
 
 
@@ -163,12 +167,15 @@ def latest_appearances(
 
 
 def thinned_for_days(
-    team_rows: DataFrame, days: Collection[int], ids: Sequence[str] = ROW_ID
+    team_rows: DataFrame, days: Collection[int], ids: Sequence[str] = ROW_ID, n_rows: int = 0
 ) -> DataFrame:
     """Leave out, ahead of the shuffle, rows that cannot affect form on the given Unix days.
 
     These are all later rows and, in the widest gaps between the days, all but a team's last five.
     Going by gaps keeps one stray date from holding on to all the years after it.
+
+    Where a team's rows lie far apart, as in a table stored by date, most of them can only be left
+    out after the shuffle. ``n_rows``, if known, sizes the tasks that sort them there.
     """
     day, edges = F.unix_date("match_date"), [_BEFORE_ALL_DAYS, *sorted(days)]
     widest = sorted(pairwise(edges), key=lambda gap: gap[0] - gap[1])[:_THINNED_GAPS]
@@ -180,7 +187,8 @@ def thinned_for_days(
     placed = team_rows.where(day <= edges[-1]).withColumn("_gap", gap)
     keys = ["team", "_gap", "_alone"]
     grouped = _thinned_in_chunks(placed, ids).withColumn("_alone", alone).repartition(*keys)
-    return latest_appearances(grouped, keys, ids).select(*team_rows.columns)
+    spread = spread_for_sort(grouped, keys, n_rows)
+    return latest_appearances(spread, keys, ids).select(*team_rows.columns)
 
 
 def _thinned_in_chunks(team_rows: DataFrame, ids: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import home_result, is_labelled
 from touchline.operators.form import thinned_for_days, to_team_rows, with_form
-from touchline.operators.ordered import with_earlier_days, with_rank
+from touchline.operators.ordered import spread_for_sort, with_earlier_days, with_rank
 from touchline.schema import FORM, MATCH_KEY, ROW_ID
 from touchline.sources.scratch import materialize
 
@@ -39,15 +39,18 @@ def latest_season_history(
     """``build_history`` for the greatest season among the matches that ``only`` selects.
 
     Of other matches only those are shuffled that can reach this season's form. They are chosen by
-    date, because a file's name can give a match the wrong season.
+    date, because a file's name can give a match the wrong season. The rows are counted on the way,
+    so that a larger table is sorted in more tasks.
     """
-    days = F.collect_set(F.unix_date("match_date"))
-    latest = matches.where(only).groupBy("season").agg(days).orderBy(F.desc("season")).first()
-    season, match_days = latest or (None, [])
-    sides = _carrying_sides(matches, ids, only & (F.col("season") == season))
-    return _history_of_sides(
-        materialize(thinned_for_days(sides, match_days, ids)), matches.columns, ids
+    seasons = matches.groupBy(F.when(only, F.col("season")).alias("season")).agg(
+        F.collect_set(F.unix_date("match_date")).alias("days"), F.count("*").alias("n_matches")
     )
+    season, days, n_matches = seasons.agg(
+        F.max("season"), F.max_by("days", "season"), F.zeroifnull(F.sum("n_matches"))
+    ).first()
+    sides = _carrying_sides(matches, ids, only & (F.col("season") == season))
+    thinned = materialize(thinned_for_days(sides, days or [], ids, 2 * n_matches))
+    return _history_of_sides(thinned, matches.columns, ids, thinned.count())
 
 
 def history_size() -> list[Column]:
@@ -105,11 +108,14 @@ def _carrying_sides(matches: DataFrame, ids: Sequence[str], wanted: Column) -> D
     )
 
 
-def _history_of_sides(sides: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
+def _history_of_sides(
+    sides: DataFrame, columns: Sequence[str], ids: Sequence[str], n_sides: int = 0
+) -> DataFrame:
     """Hand each away side's form to the home side, which then has all that its match needs."""
     away_first = Window.partitionBy(*ids).orderBy("is_home")
     away_form = {f"away_{name}": F.lag(name).over(away_first) for name in FORM}
-    paired = with_form(sides, ids).where("_wanted").withColumns(away_form)
+    wanted = with_form(sides, ids, n_rows=n_sides).where("_wanted")
+    paired = spread_for_sort(wanted, ids, n_sides).withColumns(away_form)
     return paired.where("is_home = 1").selectExpr(
         *(f"`{_SEEN_FROM_HOME.get(name, name)}` AS `{name}`" for name in columns),
         *(f"{name} AS home_{name}" for name in FORM),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from touchline import settings
 from touchline.functions.columns import ColumnOrName, as_column, constant
 from touchline.operators.skew import (
     ROWS_SEEN_IF_CROWDED,
@@ -35,6 +36,18 @@ WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 _Totals = Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]]
 
 
+def spread_for_sort(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Give a window over ``keys`` more tasks, if ``n_rows`` is much for the shuffle partitions.
+
+    The window then uses this shuffle in place of its own.
+    """
+    spark = rows.sparkSession
+    n_tasks = settings.n_sort_tasks(spark, n_rows)
+    if n_tasks == settings.shuffle_partitions(spark):
+        return rows
+    return rows.repartition(n_tasks, *keys)
+
+
 def first_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -60,15 +73,17 @@ def with_trailing(
     identity: Sequence[str],
     depth: int,
     columns: WindowColumns,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Add window columns that look back at most ``depth`` rows. The order must have no ties.
 
     The rows at the end of a slice are also sent to the next one, which reads but does not emit
-    them. This takes one shuffle, like a plain window.
+    them. This takes one shuffle, like a plain window. ``n_rows``, if known, sizes its tasks.
     """
-    cuts = _Cuts(rows, keys, order, identity, overlap=depth)
+    cuts = _Cuts(rows, keys, order, identity, overlap=depth, n_rows=n_rows)
     if not cuts:
-        return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return spread_for_sort(rows, keys, n_rows).withColumns(columns(whole))
     # Each slice ends in two cuts that enclose its overlap, so an odd count falls inside one.
     passed = F.col(_PASSED)
     onward = F.when(passed % 2 == 1, F.lit([0, 1])).otherwise(F.lit([0]))
@@ -76,6 +91,7 @@ def with_trailing(
         cuts.located(rows)
         .withColumn("_onward", F.explode(onward))
         .withColumn("_slice", F.floor(passed / 2) + F.col("_onward"))
+        .transform(spread_for_sort, [*keys, "_slice"], n_rows)
         .withColumns(columns(Window.partitionBy(*keys, "_slice").orderBy(*order)))
         .where(F.col("_onward") == 0)
         .drop(_PASSED, "_onward", "_slice")
@@ -156,13 +172,14 @@ class _Cuts:
         order: Sequence[ColumnOrName],
         identity: Sequence[ColumnOrName],
         overlap: int = 0,
+        n_rows: int = 0,
     ):
         self._keys, self._order, self._identity = keys, order, identity
         parts = enumerate([*keys, *order])
         place = F.struct(*(as_column(part).alias(f"c{index}") for index, part in parts))
 
         groups = defaultdict(list)
-        for group_hash, seen in glimpse(rows, [key_hash(keys), place], identity):
+        for group_hash, seen in glimpse(rows, [key_hash(keys), place], identity, n_rows):
             groups[group_hash, seen[: len(keys)]].append(seen)
         crowded = {key: seen for key, seen in groups.items() if len(seen) >= ROWS_SEEN_IF_CROWDED}
         cuts = [cut for seen in crowded.values() for cut in _choose_cuts(seen, overlap)]

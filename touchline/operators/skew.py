@@ -24,18 +24,22 @@ _SALT = "_salt"
 
 
 def glimpse(
-    rows: DataFrame, columns: Sequence[ColumnOrName], identity: Sequence[ColumnOrName]
+    rows: DataFrame,
+    columns: Sequence[ColumnOrName],
+    identity: Sequence[ColumnOrName],
+    n_rows: int = 0,
 ) -> list[Row]:
     """Collect an even selection of rows, at most ``ROWS_SEEN_PER_SLICE`` per possible slice.
 
     Rows are picked by a hash of ``identity``, the columns that tell them apart. Spark applies that
     filter right at the scan, so the other rows are not even parsed. The picked rows are dealt into
     one lane per slice and each lane keeps a fixed number, which bounds the result in a single pass.
+    A table whose ``n_rows`` is known to be large has more slices.
     """
     spark = rows.sparkSession
     stride = max(1, settings.min_slice_rows(spark) // ROWS_SEEN_PER_SLICE)
     row_hash = F.xxhash64(*identity)
-    lane = F.pmod(F.xxhash64(row_hash), F.lit(settings.max_slices(spark)))
+    lane = F.pmod(F.xxhash64(row_hash), F.lit(settings.max_slices(spark, n_rows)))
     return (
         rows.where(row_hash % stride == 0)
         .withColumn("_turn", F.row_number().over(Window.partitionBy(lane).orderBy(row_hash)))

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.touchline.minSliceRows"
 MAX_TASK_ROWS = "spark.touchline.maxTaskRows"
+ROWS_PER_SORT = "spark.touchline.rowsPerSort"
 
 _SLICES_PER_PARTITION = 4
 _SLICE_LIMIT = 32_768
@@ -16,15 +17,29 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "4000"))
 
 
-def max_slices(spark: SparkSession) -> int:
+def max_slices(spark: SparkSession, n_rows: int = 0) -> int:
     """How many slices the crowded groups of one table are cut into at most, all together."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(_SLICES_PER_PARTITION * partitions, _SLICE_LIMIT)
+    return min(_SLICES_PER_PARTITION * n_sort_tasks(spark, n_rows), _SLICE_LIMIT)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has unless it asks for another."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def n_tasks(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     """The number of shuffle partitions, raised until an even share of the rows is small enough."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_rows // rows_per_task))
+    return max(shuffle_partitions(spark), -(-n_rows // rows_per_task))
+
+
+def n_sort_tasks(spark: SparkSession, n_rows: int) -> int:
+    """``n_tasks`` for a sort, raised no further than Spark's bypass threshold.
+
+    With more partitions than that, every task ahead of the shuffle holds its output in memory.
+    """
+    rows_per_task = int(spark.conf.get(ROWS_PER_SORT, "250000"))
+    most_tasks = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return n_tasks(spark, min(n_rows, most_tasks * rows_per_task), rows_per_task)
 
 
 def max_task_rows(spark: SparkSession, total_rows: int) -> int:
