@@ -44,6 +44,7 @@ def stored_by_date(spark, data_dir, tmp_path_factory) -> str:
 @for_queries(
     evaluation.threshold_curves,
     evaluation.value_bet_returns,
+    evaluation.calibration_table,
 )
 def test_tasks_stay_small_on_a_table_stored_by_date(spark, stored_by_date, query):
     with configured(spark, SMALL_TASKS), measured(spark) as work:
