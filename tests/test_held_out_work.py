@@ -46,6 +46,7 @@ def stored_by_date(spark, data_dir, tmp_path_factory) -> str:
     evaluation.value_bet_returns,
     evaluation.calibration_table,
     evaluation.class_auc,
+    evaluation.class_report,
 )
 def test_tasks_stay_small_on_a_table_stored_by_date(spark, stored_by_date, query):
     with configured(spark, SMALL_TASKS), measured(spark) as work:
