@@ -48,6 +48,7 @@ def stored_by_date(spark, data_dir, tmp_path_factory) -> str:
     evaluation.class_auc,
     evaluation.class_report,
     evaluation.compare_saved_models,
+    evaluation.confusion_matrix,
 )
 def test_tasks_stay_small_on_a_table_stored_by_date(spark, stored_by_date, query):
     with configured(spark, SMALL_TASKS), measured(spark) as work:
