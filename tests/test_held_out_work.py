@@ -13,7 +13,7 @@ from tests.tables import match, season_rows
 from touchline import settings
 from touchline.functions.results import is_labelled
 from touchline.operators.cleaning import clean_matches
-from touchline.operators.history import latest_season_history
+from touchline.operators.history import build_history, latest_season_history
 from touchline.operators.ordered import with_trailing
 from touchline.plans import evaluation, sql
 
@@ -82,3 +82,21 @@ def test_tasks_are_added_only_while_shuffles_are_written_without_sorting(spark):
 def test_without_a_labelled_match_nothing_is_held_out(spark, rows):
     matches = clean_matches(season_rows(spark, rows))
     assert latest_season_history(matches, only=is_labelled()).collect() == []
+
+
+@pytest.mark.parametrize("n_tasks", [1, 3])
+def test_of_many_seasons_a_task_reports_only_its_latest(spark, n_tasks):
+    # Made-up files whose numbers read as 300 seasons. The greatest has no valid result.
+    rows = [
+        match(f"{n % 25 + 1}/9/{2000 + n // 25}", "Ash", "Elm", n % 4, 0, code, file=f"{file}.csv")
+        for n in range(600)
+        for file in [1000 + n * 7 % 300]
+        for code in ["void" if file == 1299 else "H"]
+    ]
+    matches = clean_matches(season_rows(spark, rows).coalesce(n_tasks))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        with measured(spark) as work:
+            held_out = latest_season_history(matches, only=is_labelled()).toArrow()
+    assert len(held_out) == 2
+    assert_same_rows(held_out, build_history(matches).where("file_name = '1298.csv'"))
+    assert work.largest_shuffle < 100

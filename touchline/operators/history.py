@@ -1,9 +1,12 @@
 """The match history: every cleaned match with what was known about its teams before it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.functions.results import home_result, is_labelled
 from touchline.operators.form import thinned_for_days, to_team_rows, with_form
@@ -42,8 +45,9 @@ def latest_season_history(
     date, because a file's name can give a match the wrong season. The rows are counted on the way,
     so that a larger table is sorted in more tasks.
     """
-    seasons = matches.groupBy(F.when(only, F.col("season")).alias("season")).agg(
-        F.collect_set(F.unix_date("match_date")).alias("days"), F.count("*").alias("n_matches")
+    candidates = _latest_days_of_each_task(matches, only)
+    seasons = candidates.groupBy("season").agg(
+        F.collect_set("day").alias("days"), F.sum("n_matches").alias("n_matches")
     )
     season, days, n_matches = seasons.agg(
         F.max("season"), F.max_by("days", "season"), F.zeroifnull(F.sum("n_matches"))
@@ -98,6 +102,34 @@ def head_to_head(matches: DataFrame, ids: Sequence[str] = ROW_ID) -> DataFrame:
     )
 
 
+def _latest_days_of_each_task(matches: DataFrame, only: Column) -> DataFrame:
+    """Per task, each ``day`` of its greatest selected ``season``, and a row with its ``n_matches``.
+
+    Any four digits in a file's name make a season, and to collect the days of more than 128 seasons
+    Spark sorts all that a task reads. This holds the days of one season at a time.
+    """
+    dated = matches.select(
+        F.when(only, F.col("season")).alias("season"), F.unix_date("match_date").alias("day")
+    )
+    schema = dated.withColumn("n_matches", F.lit(None).cast("bigint")).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def latest_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest, days, n_matches = None, set(), 0
+        for batch in batches:
+            n_matches += len(batch)
+            season = pc.max(batch["season"]).as_py()
+            if season is None:
+                continue
+            if latest is None or season > latest:
+                latest, days = season, set()
+            days.update(batch["day"].filter(pc.equal(batch["season"], latest)).unique().to_pylist())
+        rows = [{"season": latest, "day": day} for day in days]
+        yield pa.RecordBatch.from_pylist([*rows, {"n_matches": n_matches}], arrow_schema)
+
+    return dated.mapInArrow(latest_days, schema)
+
+
 def _carrying_sides(matches: DataFrame, ids: Sequence[str], wanted: Column) -> DataFrame:
     """Team rows, of which only the home sides of wanted matches hold the match's other columns."""
     others = (name for name in matches.columns if name not in (*ids, *_SEEN_FROM_HOME))
