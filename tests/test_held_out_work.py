@@ -14,7 +14,7 @@ from touchline import settings
 from touchline.functions.results import is_labelled
 from touchline.operators.cleaning import clean_matches
 from touchline.operators.history import build_history, latest_season_history
-from touchline.operators.ordered import with_trailing
+from touchline.operators.ordered import with_running_sums, with_trailing
 from touchline.plans import evaluation, sql
 
 ROWS_PER_SORT = 400
@@ -23,6 +23,11 @@ SMALL_TASKS = {
     "spark.sql.shuffle.partitions": 1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 8,
 }
+MEDIUM_TASKS = {
+    settings.ROWS_PER_SORT: 2500,
+    settings.MIN_SLICE_ROWS: 320,
+    "spark.sql.shuffle.partitions": 1,
+}
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +105,13 @@ def test_of_many_seasons_a_task_reports_only_its_latest(spark, n_tasks):
     assert len(held_out) == 2
     assert_same_rows(held_out, build_history(matches).where("file_name = '1298.csv'"))
     assert work.largest_shuffle < 100
+
+
+@pytest.mark.parametrize("n_groups", [3, 1000])
+def test_running_sums_take_more_tasks_as_the_rows_grow(spark, n_groups):
+    rows = spark.range(12_000).selectExpr("id", f"id % {n_groups} AS key", "id % 7 AS value")
+    plain = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key").orderBy("id")))
+    with configured(spark, MEDIUM_TASKS), measured(spark) as work:
+        summed = with_running_sums(rows, ["key"], ["id"], {"total": "value"}, 12_000).toArrow()
+    assert_same_rows(summed, plain)
+    assert 0 < work.largest_share <= MEDIUM_TASKS[settings.ROWS_PER_SORT]

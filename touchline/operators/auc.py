@@ -90,7 +90,8 @@ def _numbered(rows: DataFrame) -> DataFrame:
 def _ranked_levels(scored: DataFrame, by: Sequence[str], level: Column) -> DataFrame:
     """Per class and score level, the positives and negatives at it and (tp, fp) at or above it."""
     counts = materialize(_level_counts(scored, by, level))
-    return with_running_sums(counts, [*by, "class_name"], [-F.col("level")], _RUNNING)
+    best_first = [-F.col("level")]
+    return with_running_sums(counts, [*by, "class_name"], best_first, _RUNNING, counts.count())
 
 
 def _level_counts(scored: DataFrame, by: Sequence[str], level: Column) -> DataFrame:

@@ -112,15 +112,23 @@ def with_rank(
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], sums: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    sums: Mapping[str, str],
+    n_rows: int = 0,
 ) -> DataFrame:
-    """Add sums from the start of the group through each row. The order must have no ties."""
+    """Add sums from the start of the group through each row. The order must have no ties.
+
+    ``n_rows``, if known, sizes the tasks that sort the rows.
+    """
     totals = {name: (F.sum, source) for name, source in sums.items()}
 
     def so_far(window: WindowSpec) -> dict[str, Column]:
         return _over(totals, window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    return _Cuts(rows, keys, order, [*keys, *order]).accumulate(rows, so_far, totals)
+    cuts = _Cuts(rows, keys, order, [*keys, *order], n_rows=n_rows)
+    return cuts.accumulate(rows, so_far, totals)
 
 
 def with_earlier_maxima(
@@ -174,7 +182,7 @@ class _Cuts:
         overlap: int = 0,
         n_rows: int = 0,
     ):
-        self._keys, self._order, self._identity = keys, order, identity
+        self._keys, self._order, self._identity, self._n_rows = keys, order, identity, n_rows
         parts = enumerate([*keys, *order])
         place = F.struct(*(as_column(part).alias(f"c{index}") for index, part in parts))
 
@@ -212,7 +220,8 @@ class _Cuts:
     def accumulate(self, rows: DataFrame, columns: WindowColumns, totals: _Totals) -> DataFrame:
         """Compute ``columns`` within each band, and add in the ``totals`` of the earlier bands."""
         if not self:
-            return rows.withColumns(columns(Window.partitionBy(*self._keys).orderBy(*self._order)))
+            whole = Window.partitionBy(*self._keys).orderBy(*self._order)
+            return spread_for_sort(rows, self._keys, self._n_rows).withColumns(columns(whole))
         in_band = Window.partitionBy(*self._keys, _BAND, _SPREAD).orderBy(*self._order)
         merged = {
             name: _merge(combine, F.col(name), F.col(_CARRY)[name])
@@ -222,6 +231,7 @@ class _Cuts:
         carries = F.broadcast(self._carries(rows, totals))
         return (
             self._banded(rows)
+            .transform(spread_for_sort, [*self._keys, _BAND, _SPREAD], self._n_rows)
             .withColumns(columns(in_band))
             .withColumn(_GROUP, self._group())
             .join(carries, [_GROUP, _BAND], "left")
