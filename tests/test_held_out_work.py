@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 from tests.measuring import measured
 from tests.running import configured, for_queries
-from tests.tables import match, season_rows
+from tests.tables import match, season_rows, tuples
 from touchline import settings
 from touchline.functions.results import is_labelled
+from touchline.operators.auc import class_auc
 from touchline.operators.cleaning import clean_matches
 from touchline.operators.history import build_history, latest_season_history
 from touchline.operators.ordered import with_running_sums, with_trailing
@@ -115,3 +117,36 @@ def test_running_sums_take_more_tasks_as_the_rows_grow(spark, n_groups):
         summed = with_running_sums(rows, ["key"], ["id"], {"total": "value"}, 12_000).toArrow()
     assert_same_rows(summed, plain)
     assert 0 < work.largest_share <= MEDIUM_TASKS[settings.ROWS_PER_SORT]
+
+
+@for_queries(evaluation.class_auc, evaluation.evaluate_model)
+def test_tasks_stay_small_on_a_large_season_of_distinct_scores(spark, data_dir, tmp_path, query):
+    matches = [
+        match(f"{n // 400 + 1}/9/24", f"Ash {n % 400}", f"Elm {n % 399}", *score, odds=odds)
+        for n in range(3000)
+        for score in [[(2, 0, "H"), (1, 1, "D"), (0, 1, "A")][n % 7 % 3]]
+        for odds in [(2 + n / 3000, 3.5, 4.0)]
+    ]
+    season_rows(spark, matches).coalesce(1).write.parquet(f"{tmp_path}/season_rows.parquet")
+    shutil.copy(f"{data_dir}/saved_models.parquet", tmp_path)
+    with configured(spark, MEDIUM_TASKS), measured(spark) as work:
+        rows = query(spark, str(tmp_path)).toArrow()
+    assert_same_rows(rows, run_sql(sql.statement(query.__name__), str(tmp_path)))
+    assert 0 < work.largest_share <= MEDIUM_TASKS[settings.ROWS_PER_SORT]
+
+
+def test_a_crowded_score_is_counted_ahead_of_the_shuffle(spark):
+    scored = spark.range(6000).selectExpr(
+        "array('A', 'D', 'H')[int(id % 7 % 3)] AS true_ftr",
+        "if(id % 10 = 0, id / 12000, 0.25D) AS pred_proba_a",
+        "if(id % 2 = 0, 0.0D, -0.0D) AS pred_proba_d",
+        "if(id % 10 = 1, id % 300 / 300, 0.75D) AS pred_proba_h",
+    )
+    with configured(spark, MEDIUM_TASKS), measured(spark) as work:
+        areas = tuples(class_auc(scored), "class_name", "roc_auc", "average_precision")
+    rows = scored.toPandas()
+    assert [code for code, *_ in areas] == list("ADH")
+    for code, *figures in areas:
+        is_positive, scores = rows.true_ftr == code, rows[f"pred_proba_{code.lower()}"]
+        assert figures == pytest.approx(brute_force.areas(is_positive.values, scores.values))
+    assert work.largest_shuffle <= MEDIUM_TASKS[settings.ROWS_PER_SORT]

@@ -14,12 +14,13 @@ from touchline import settings
 from touchline.functions.probabilities import one_against_rest
 from touchline.operators.ordered import with_running_sums
 from touchline.operators.skew import ROWS_SEEN_IF_CROWDED, glimpse, has_key_hash, key_hash
-from touchline.schema import CLASSES
+from touchline.schema import CLASSES, PROBABILITIES
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import small_table
 
 _RUNNING = {"tp": "positives", "fp": "negatives"}
 _MATCHES_PER_TASK = 250_000
+_HASH = "_hash"
 
 
 def class_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +28,7 @@ def class_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     With groups, ``scored`` is read more than once, so materialize it first if it is costly.
     """
-    levels = _levels_by_group(scored, by) if by else _ranked_levels(scored, by, F.col("proba"))
+    levels = _levels_by_group(scored, by) if by else _exact_levels(scored, by)
     return _every_class(levels.groupBy(*by, "class_name").agg(*_areas()), by)
 
 
@@ -58,7 +59,8 @@ def approx_class_auc(
     is_too_coarse = (unordered_pairs / 2 > roc_error * F.sum(positives) * F.sum(negatives)) | (
         precision_doubt > precision_error * F.sum(positives)
     )
-    levels = _ranked_levels(scored, (), F.floor(F.col("proba") * bins))
+    histogram = _level_counts(_cases(scored, ()), (), F.floor(F.col("proba") * bins))
+    levels = _ranked_levels(histogram, ())
     estimates = levels.groupBy("class_name").agg(*_areas(), is_too_coarse.alias("is_too_coarse"))
     if estimates.where("is_too_coarse").isEmpty():
         return _every_class(estimates.drop("is_too_coarse"), ())
@@ -70,40 +72,58 @@ def _levels_by_group(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Within a group scores seldom repeat, so its matches are far smaller than its levels.
     """
-    seen = Counter(row[0] for row in glimpse(_numbered(scored), [key_hash(by)], ["_number"]))
-    crowded = [group for group, count in seen.items() if count >= ROWS_SEEN_IF_CROWDED]
+    crowded = _crowded_hashes(scored, by)
     is_crowded, score = has_key_hash(by, crowded), F.col("proba")
     n_tasks = settings.n_tasks(scored.sparkSession, scored.count(), _MATCHES_PER_TASK)
-    counts = _level_counts(scored.where(~is_crowded).repartition(n_tasks, *by), by, score)
+    ordinary = scored.where(~is_crowded).repartition(n_tasks, *by)
+    counts = _level_counts(_cases(ordinary, by), by, score)
     best_first = Window.partitionBy(*by, "class_name").orderBy(-F.col("level"))
     so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = counts.withColumns({name: F.sum(of).over(so_far) for name, of in _RUNNING.items()})
     if not crowded:
         return levels
-    return levels.unionByName(_ranked_levels(scored.where(is_crowded), by, score))
+    return levels.unionByName(_exact_levels(scored.where(is_crowded), by))
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_number", F.monotonically_increasing_id())
+def _exact_levels(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``_ranked_levels`` of the exact scores, counted in more tasks as the matches grow.
 
+    Most scores occur once, so a task that counted them ahead of the shuffle would hold all that it
+    reads. Only crowded scores are counted there, and the others after the shuffle.
+    """
+    matches = materialize(scored.select(*dict.fromkeys([*by, "true_ftr", *PROBABILITIES])))
+    cases, n_cases = _cases(matches, by), len(CLASSES) * matches.count()
+    keys, score = [*by, "class_name", "proba"], F.col("proba")
+    is_crowded = has_key_hash(keys, _crowded_hashes(cases, keys, n_cases))
+    n_tasks = settings.n_sort_tasks(scored.sparkSession, n_cases)
+    # Spark normalizes a double before grouping by it, and so would repeat a shuffle by the score.
+    dealt = cases.where(~is_crowded).withColumn(_HASH, key_hash(keys)).repartition(n_tasks, _HASH)
+    counts = _level_counts(dealt, [*by, _HASH], score).drop(_HASH)
+    return _ranked_levels(counts.unionByName(_level_counts(cases.where(is_crowded), by, score)), by)
+
+
+def _crowded_hashes(rows: DataFrame, keys: Sequence[str], n_rows: int = 0) -> list[int]:
+    numbered = rows.withColumn("_number", F.monotonically_increasing_id())
+    seen = Counter(row[0] for row in glimpse(numbered, [key_hash(keys)], ["_number"], n_rows))
+    return [key for key, count in seen.items() if count >= ROWS_SEEN_IF_CROWDED]
 
-def _ranked_levels(scored: DataFrame, by: Sequence[str], level: Column) -> DataFrame:
+
+def _ranked_levels(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per class and score level, the positives and negatives at it and (tp, fp) at or above it."""
-    counts = materialize(_level_counts(scored, by, level))
-    best_first = [-F.col("level")]
+    counts, best_first = materialize(counts), [-F.col("level")]
     return with_running_sums(counts, [*by, "class_name"], best_first, _RUNNING, counts.count())
 
 
-def _level_counts(scored: DataFrame, by: Sequence[str], level: Column) -> DataFrame:
-    return (
-        scored.select(*by, one_against_rest())
-        .groupBy(*by, "class_name", level.alias("level"))
-        .agg(
-            F.count_if("is_positive").alias("positives"),
-            F.count_if(~F.col("is_positive")).alias("negatives"),
-            F.min("proba").alias("lowest"),
-            F.max("proba").alias("highest"),
-        )
+def _cases(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return scored.select(*by, one_against_rest())
+
+
+def _level_counts(cases: DataFrame, by: Sequence[str], level: Column) -> DataFrame:
+    return cases.groupBy(*by, "class_name", level.alias("level")).agg(
+        F.count_if("is_positive").alias("positives"),
+        F.count_if(~F.col("is_positive")).alias("negatives"),
+        F.min("proba").alias("lowest"),
+        F.max("proba").alias("highest"),
     )
 
 
