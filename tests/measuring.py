@@ -17,6 +17,7 @@ class Work:
     largest_share: float = 0
     bytes_shuffled: int = 0
     rows_written: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
@@ -36,6 +37,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.largest_share = max(work.largest_share, stage.shuffleReadRecords() / n_tasks)
         work.bytes_shuffled += stage.shuffleWriteBytes()
         work.rows_written += stage.outputRecords()
+        work.rows_read += stage.inputRecords()
 
 
 def _stage_number(spark: SparkSession) -> int:

stream_team_form: read each stored month once per batch

Symptom: Every batch of updates read the stored results up to six times, and the first start counted each team's matches twice.
Evidence: At ten times sf0.1, 36 of 62.5 million rows read were stored results; the recount and the form each ran a three-pass anti join over whole months.
Fix: Narrow the months to the matches that the changed teams can need in one scan, run the anti join once on those for both recount and form, and take the first match counts from the team calendars.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2281 -> 1866 s, shuffle 4.60 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 13.67 -> 6.43 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 327 -> 327 MB; at 6 GB of input CPU 9059 -> 7892 s, shuffle 32.74 -> 30.51 GB, spill 0.00 -> 0.00 GB, read 81.29 -> 42.50 GB, longest task 56 -> 56 s, peak JVM execution memory of a task 805 -> 847 MB; with hot keys, at 1 GB of input CPU 2070 -> 2133 s, shuffle 4.99 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 13.83 -> 6.69 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -217,13 +217,18 @@ def _thinned_in_chunks(team_rows: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 
 def current_form(
-    team_rows: DataFrame, ids: Sequence[str] = ROW_ID, in_chunks: bool = False
+    team_rows: DataFrame,
+    ids: Sequence[str] = ROW_ID,
+    in_chunks: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per team, its number of matches and its ``recent_form``.
 
     ``in_chunks`` is for compactly stored rows, of which a task reads more than it should sort.
+    ``counts`` saves a pass over the rows where each ``team``'s ``n_matches`` is already known.
     """
-    counts = team_rows.groupBy("team").agg(F.count("*").alias("n_matches"))
+    if counts is None:
+        counts = team_rows.groupBy("team").agg(F.count("*").alias("n_matches"))
     if in_chunks:
         needed = team_rows.select(*ids, *_TEAM_DAY, "is_home", "opponent", *_MEASURES)
         team_rows = _thinned_in_chunks(needed.withColumn("_gap", F.lit(0)), ids).repartition("team")

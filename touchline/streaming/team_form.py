@@ -15,18 +15,20 @@ from touchline.operators.sieve import without_keys
 from touchline.operators.updates import MATCH_STATE, SOURCE_ID, loaded_results, updated_results
 from touchline.schema import GOALS, MATCH_KEY
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Workbench, materialize
 from touchline.sources.team_calendars import (
     TeamCalendars,
     match_count,
     months_for_form,
     near_form,
     team_partition,
+    within_reach,
 )
 from touchline.streaming.feeds import apply_changes
 from touchline.streaming.latest_matches import latest_update
 
 _RESULT = (*SOURCE_ID, *MATCH_KEY, *GOALS, "ftr")
+_WINNER = ("update_id", "withdrawn", *MATCH_KEY, *GOALS, "ftr")
 
 
 def start_team_form(
@@ -52,6 +54,10 @@ def _form_table(spark: SparkSession, store_path: str) -> KeyedTable:
     return KeyedTable(spark, f"{store_path}/form", ["team"], team_partition())
 
 
+def _match_counts(calendars: DataFrame) -> DataFrame:
+    return calendars.select("team", match_count().alias("n_matches"))
+
+
 class _FormStore:
     """The loaded results, the winning updates that supersede some of them, and the form."""
 
@@ -61,24 +67,39 @@ class _FormStore:
         self._winners = KeyedTable(spark, f"{path}/updates", MATCH_KEY, month_number())
         self._calendars = TeamCalendars(spark, f"{path}/calendars")
         self._form = _form_table(spark, path)
+        self._bench = Workbench()
         if not self._form.exists():
             loaded = materialize(loaded_results(raw).select(*_RESULT))
             self._loaded.replace(loaded)
             self._calendars.start(loaded)
-            self._form.replace(current_form(to_team_rows(loaded), SOURCE_ID, in_chunks=True))
+            sides, counts = to_team_rows(loaded), _match_counts(self._calendars.read())
+            self._form.replace(current_form(sides, SOURCE_ID, in_chunks=True, counts=counts))
 
     def apply(self, changed: DataFrame) -> None:
-        """Take in the matches whose winning update may have changed."""
+        """Take in the matches whose winning update may have changed, reading no month twice."""
         changed = self._winners.upsert(changed)
-        in_touched_months = self._results(self._winners.partitions_of(changed))
-        calendars = self._calendars.recount(changed, in_touched_months)
-        teams = calendars.select("team", match_count().alias("n_matches"))
-        sides = near_form(to_team_rows(self._results(months_for_form(calendars))), calendars)
+        untouched = self._bench.replace("untouched", self._calendars.untouched(changed))
+        months = set(self._winners.partitions_of(changed))
+        further = set(months_for_form(untouched)) - months
+        # A few further months are read along. Of many, the recount first tells which are needed.
+        if len(further) <= len(months):
+            months, further = months | further, set()
+        results = self._bench.replace("results", self._results(months, changed, untouched))
+        calendars = self._calendars.recount(changed, results, untouched)
+        if further and (needed := further.intersection(months_for_form(calendars))):
+            results = results.unionByName(self._results(needed, changed, untouched))
+        form = recent_form(near_form(to_team_rows(results), calendars), SOURCE_ID)
         # A team that has lost its last match gets a row of nulls, which replaces its old form.
-        self._form.upsert(teams.join(recent_form(sides, SOURCE_ID), "team", "left"))
+        self._form.upsert(_match_counts(calendars).join(form, "team", "left"))
 
-    def _results(self, months: list[int]) -> DataFrame:
-        """The results of some months as they stand."""
-        loaded, winners = self._loaded.read(months), self._winners.read(months)
+    def _results(self, months: set[int], changed: DataFrame, untouched: DataFrame) -> DataFrame:
+        """The results of some months as they stand, as far as the changed teams can need them."""
+        stored = self._loaded.read(months).unionByName(
+            self._winners.read(months).select(*_WINNER), allowMissingColumns=True
+        )
+        # The anti join takes several passes, so it gets the few rows that matter, not whole months.
+        nearby = self._bench.replace("nearby", within_reach(stored, changed, untouched))
+        loaded = nearby.where("source_table IS NOT NULL").select(*_RESULT)
+        winners = nearby.where("source_table IS NULL").select(*_WINNER)
         standing = without_keys(loaded, winners, MATCH_KEY, SOURCE_ID)
         return standing.unionByName(updated_results(winners).select(*_RESULT))
