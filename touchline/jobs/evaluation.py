@@ -38,7 +38,7 @@ def evaluate_model(
     shares = {code: support / metrics["n_test"] for code, support in supports.items() if support}
     metrics = {
         "split": split_name,
-        **macro_auc(class_auc(scored)).first().asDict(),
+        **macro_auc(class_auc(scored, n_stored=metrics["n_test"])).first().asDict(),
         "class_distribution_test": shares,
         **metrics,
     }

@@ -23,12 +23,13 @@ _MATCHES_PER_TASK = 250_000
 _HASH = "_hash"
 
 
-def class_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def class_auc(scored: DataFrame, by: Sequence[str] = (), n_stored: int | None = None) -> DataFrame:
     """The exact ROC AUC and average precision of each class, within each group.
 
     With groups, ``scored`` is read more than once, so materialize it first if it is costly.
+    Without, it is stored and counted first, unless it is a stored table of ``n_stored`` rows.
     """
-    levels = _levels_by_group(scored, by) if by else _exact_levels(scored, by)
+    levels = _levels_by_group(scored, by) if by else _exact_levels(scored, by, n_stored)
     return _every_class(levels.groupBy(*by, "class_name").agg(*_areas()), by)
 
 
@@ -60,7 +61,7 @@ def approx_class_auc(
         precision_doubt > precision_error * F.sum(positives)
     )
     histogram = _level_counts(_cases(scored, ()), (), F.floor(F.col("proba") * bins))
-    levels = _ranked_levels(histogram, ())
+    levels = _ranked_levels(histogram, (), len(CLASSES) * (bins + 1))
     estimates = levels.groupBy("class_name").agg(*_areas(), is_too_coarse.alias("is_too_coarse"))
     if estimates.where("is_too_coarse").isEmpty():
         return _every_class(estimates.drop("is_too_coarse"), ())
@@ -85,21 +86,24 @@ def _levels_by_group(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return levels.unionByName(_exact_levels(scored.where(is_crowded), by))
 
 
-def _exact_levels(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def _exact_levels(scored: DataFrame, by: Sequence[str], n_stored: int | None = None) -> DataFrame:
     """``_ranked_levels`` of the exact scores, counted in more tasks as the matches grow.
 
     Most scores occur once, so a task that counted them ahead of the shuffle would hold all that it
     reads. Only crowded scores are counted there, and the others after the shuffle.
     """
-    matches = materialize(scored.select(*dict.fromkeys([*by, "true_ftr", *PROBABILITIES])))
-    cases, n_cases = _cases(matches, by), len(CLASSES) * matches.count()
+    if n_stored is None:
+        scored = materialize(scored.select(*dict.fromkeys([*by, "true_ftr", *PROBABILITIES])))
+        n_stored = scored.count()
+    cases, n_cases = _cases(scored, by), len(CLASSES) * n_stored
     keys, score = [*by, "class_name", "proba"], F.col("proba")
     is_crowded = has_key_hash(keys, _crowded_hashes(cases, keys, n_cases))
     n_tasks = settings.n_sort_tasks(scored.sparkSession, n_cases)
     # Spark normalizes a double before grouping by it, and so would repeat a shuffle by the score.
     dealt = cases.where(~is_crowded).withColumn(_HASH, key_hash(keys)).repartition(n_tasks, _HASH)
     counts = _level_counts(dealt, [*by, _HASH], score).drop(_HASH)
-    return _ranked_levels(counts.unionByName(_level_counts(cases.where(is_crowded), by, score)), by)
+    crowded_counts = _level_counts(cases.where(is_crowded), by, score)
+    return _ranked_levels(counts.unionByName(crowded_counts), by, n_cases)
 
 
 def _crowded_hashes(rows: DataFrame, keys: Sequence[str], n_rows: int = 0) -> list[int]:
@@ -108,10 +112,10 @@ def _crowded_hashes(rows: DataFrame, keys: Sequence[str], n_rows: int = 0) -> li
     return [key for key, count in seen.items() if count >= ROWS_SEEN_IF_CROWDED]
 
 
-def _ranked_levels(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _ranked_levels(counts: DataFrame, by: Sequence[str], max_levels: int) -> DataFrame:
     """Per class and score level, the positives and negatives at it and (tp, fp) at or above it."""
     counts, best_first = materialize(counts), [-F.col("level")]
-    return with_running_sums(counts, [*by, "class_name"], best_first, _RUNNING, counts.count())
+    return with_running_sums(counts, [*by, "class_name"], best_first, _RUNNING, max_levels)
 
 
 def _cases(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -104,11 +104,19 @@ def with_rank(
     order: Sequence[ColumnOrName],
     identity: Sequence[str],
     name: str,
+    is_small: bool = False,
 ) -> DataFrame:
-    """Add 1 plus the number of rows that come strictly earlier in the group, as a bigint."""
-    return _Cuts(rows, keys, order, identity).accumulate(
-        rows, lambda window: {name: F.rank().over(window).cast("bigint")}, {name: (F.sum, F.lit(1))}
-    )
+    """Add 1 plus the number of rows that come strictly earlier in the group, as a bigint.
+
+    A table known to fit one task (``is_small``) is not searched for crowded groups, and read once.
+    """
+
+    def rank(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.rank().over(window).cast("bigint")}
+
+    if is_small:
+        return rows.withColumns(rank(Window.partitionBy(*keys).orderBy(*order)))
+    return _Cuts(rows, keys, order, identity).accumulate(rows, rank, {name: (F.sum, F.lit(1))})
 
 
 def with_running_sums(

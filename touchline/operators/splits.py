@@ -29,6 +29,9 @@ SEED = 42
 _DRAW_BUCKET_BITS = 10
 _OFFSET_DIGITS = 19
 
+# About a thousandth of the draws is ranked. So many are too few to be worth cutting into slices.
+_MAX_UNCUT_DRAWS = 250_000
+
 
 @dataclass(frozen=True)
 class Split:
@@ -86,7 +89,12 @@ def split_stratified(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: i
     rows, ids = _identified(rows)
     order = [F.shiftright(draw, 64 - _DRAW_BUCKET_BITS), draw, *ids]
     is_test = _is_among_first(
-        rows, F.col("ftr"), order, ids, lambda sizes: stratified_quotas(sizes, test_share)
+        rows,
+        F.col("ftr"),
+        order,
+        ids,
+        lambda sizes: stratified_quotas(sizes, test_share),
+        max_uncut_rows=_MAX_UNCUT_DRAWS,
     )
     percent = round(100 * test_share)
     name = f"stratified_random_{100 - percent}_{percent}"
@@ -125,12 +133,13 @@ def _is_among_first(
     order: Sequence[ColumnOrName],
     ids: Sequence[str],
     quotas: Callable[[Mapping[Any, int]], Mapping[Any, int]],
+    max_uncut_rows: int = 0,
 ) -> Column:
     """A condition that holds for the first rows of each of a few groups, up to the group's quota.
 
     The leading column of ``order`` must have a bounded number of values, such as days. Counting
     these buckets shows the one in which a quota runs out; only its rows are ranked, to find the
-    last row that is in.
+    last row that is in. Up to ``max_uncut_rows`` of them are ranked in one pass, without slices.
     """
     place = F.struct(*(as_column(part).alias(f"c{index}") for index, part in enumerate(order)))
     places = rows.select(
@@ -150,7 +159,8 @@ def _is_among_first(
         (F.col("group") == name) & (F.col("rank") == rank) for name, (_, rank) in ends.items()
     )
     parts = [f"place.c{index}" for index in range(len(order))]
-    ranked = with_rank(places.where(in_last_bucket), ["group"], parts, ids, "rank")
+    is_small = sum(sizes[name][bucket] for name, (bucket, _) in ends.items()) <= max_uncut_rows
+    ranked = with_rank(places.where(in_last_bucket), ["group"], parts, ids, "rank", is_small)
     place_type = places.schema["place"].dataType
     return _any(
         (group == last.group) & (place <= constant(last.place.asDict(), place_type))
